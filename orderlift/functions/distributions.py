@@ -20,12 +20,11 @@ def normal_upper_tail(z: Column) -> Column:
 
 def student_upper_tail(t: Column, dof: Column) -> Column:
     """``P(T > t)`` for Student's ``T``; null if either argument is."""
-    beyond = _special("Beta", "regularizedBeta", dof / (dof + t * t), dof / 2, F.lit(0.5)) / 2
+    within = _special("Beta", "regularizedBeta", t * t / (dof + t * t), F.lit(0.5), dof / 2)
     return (
         F.when(t.isNull() | dof.isNull(), None)
         .when(dof >= _NORMAL_FROM_DOF, normal_upper_tail(t))
-        .when(t >= 0, beyond)
-        .otherwise(1 - beyond)
+        .otherwise((1 - F.signum(t) * within) / 2)
     )
 
 

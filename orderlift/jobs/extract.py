@@ -1,4 +1,4 @@
-"""An extract of some customers' orders from raw JSON lines."""
+"""Some customers' orders from raw JSON lines: a lenient extract and a strict load."""
 
 from __future__ import annotations
 
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from orderlift import schemas
 from orderlift.jobs.folder import JobFolder
-from orderlift.operators.limits import first_matching
-from orderlift.plans.audience import known_orders
+from orderlift.jobs.ingest import KEPT_ORDERS
+from orderlift.operators.limits import first_matching, first_scanned
+from orderlift.plans.audience import for_storage, known_orders
 from orderlift.sources.json_lines import parse_lines
 from orderlift.workspace import materialize
 
@@ -46,3 +47,16 @@ def extract_orders(
         log.warning("no order matches the allowed customers; nothing was written")
         return stamped
     return out.table(EXTRACT, lambda: stamped)
+
+
+def load_orders(
+    feed: DataFrame, allowed: DataFrame, out: JobFolder, load_date: date, max_lines: int | None = None
+) -> DataFrame:
+    """Save the allowed customers' orders among the first ``max_lines`` lines, or among all.
+
+    A line up to there that is no JSON object fails the job. An id given as a number counts as its
+    text, and a bare NaN as an amount is accepted.
+    """
+    lines = first_scanned(feed, "line_no", max_lines).drop("scan_position") if max_lines else feed
+    parsed = materialize(parse_lines(lines, schemas.KEPT_ORDER_JSON, "fail", lenient=True))
+    return out.table(KEPT_ORDERS, lambda: for_storage(known_orders(parsed, allowed), load_date))

@@ -59,6 +59,14 @@ def duplicate_key_rows(
     return attach(df, repeated, key, match_nulls=True, spread_by=spread_by)
 
 
+def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows behind the ``status`` of ``check_key``, with that status; none if it passes."""
+    incomplete = null_key_rows(df, key)
+    if not incomplete.isEmpty():
+        return incomplete.withColumn("status", F.lit("nulls"))
+    return duplicate_key_rows(df, key).drop("n_copies").withColumn("status", F.lit("duplicates"))
+
+
 def _verdict(rows: Column, incomplete: Column) -> Column:
     """The check's result, as an aggregate over a table that has each key's number of rows."""
 

@@ -58,26 +58,21 @@ def heavy_values(df: DataFrame, columns: Sequence[str], share: float) -> DataFra
     error = share / 4
     # A frequent-items sketch overcounts by at most 3.5 / size of the rows.
     tracked, listed = math.ceil(3.5 / error), math.ceil(2 / share)
-    slots = {f"key_{index}": name for index, name in enumerate(columns)}
-    keys = df.select(*(F.col(name).cast("string").alias(slot) for slot, name in slots.items()))
-    partial = _by_merge_task(keys).agg(
+    keys = df.select(*(F.col(name).cast("string") for name in columns))
+    cells = keys.unpivot([], list(columns), "key_column", "key_value")
+    partial = _by_merge_task(cells, "key_column").agg(
         F.count("*").alias("n_total"),
-        *(F.expr(f"approx_top_k_accumulate({slot}, {tracked})").alias(slot) for slot in slots),
-    )
-    merged = partial.agg(
-        F.sum("n_total").alias("n_total"),
-        *(
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine({slot}, {tracked}), {listed})").alias(name)
-            for slot, name in slots.items()
-        ),
+        F.expr(f"approx_top_k_accumulate(key_value, {tracked})").alias("sketch"),
     )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
     return (
-        merged.unpivot(["n_total"], list(columns), "key_column", "top")
+        partial.groupBy("key_column")
+        .agg(F.sum("n_total").alias("n_total"), top.alias("top"))
         .select("key_column", F.inline("top").alias("key_value", "approx_rows"), "n_total")
         .where(F.col("key_value").isNotNull())
         .where(F.col("approx_rows") >= (share - error) * F.col("n_total"))
     )
 
 
-def _by_merge_task(df: DataFrame) -> GroupedData:
-    return df.withColumn("_task", F.spark_partition_id() % MERGE_TASKS).groupBy("_task")
+def _by_merge_task(df: DataFrame, *groups: str) -> GroupedData:
+    return df.withColumn("_task", F.spark_partition_id() % MERGE_TASKS).groupBy(*groups, "_task")

@@ -31,6 +31,11 @@ class HotKeys:
     def __sub__(self, other: HotKeys) -> HotKeys:
         return HotKeys(self.columns, self.values - other.values)
 
+    @property
+    def filled(self) -> HotKeys:
+        """Those of the keys that have no null in them."""
+        return HotKeys(self.columns, frozenset(key for key in self.values if None not in key))
+
     @property
     def matches(self) -> Column:
         """True for the rows of a hot key and false for all others, never null."""
@@ -92,12 +97,15 @@ def salted_join(
     The salt is a hash of the ``spread_by`` columns, best a row id, on a side that has them, and
     otherwise the row's input partition. Both come out the same when a lost task is rerun.
     """
-    hot_right = hot_right - hot_left
+    # A key that can match nothing is spread all the same, but it has no partners to copy.
+    copied_right = hot_left if match_nulls else hot_left.filled
+    hot_right = hot_right - copied_right
+    copied_left = hot_right if match_nulls else hot_right.filled
     salted = bool(hot_left or hot_right)
     if salted:
         salts = SALTS_PER_PARTITION * shuffle_partitions(left)
-        left = _with_salt(left, hot_left, hot_right, salts, spread_by)
-        right = _with_salt(right, hot_right, hot_left, salts, spread_by)
+        left = _with_salt(left, hot_left, copied_left, salts, spread_by)
+        right = _with_salt(right, hot_right, copied_right, salts, spread_by)
 
     twins = {name: f"_right_{name}" for name in (*keys, _SALT, _IS_COPY)}
     condition = [
@@ -114,13 +122,13 @@ def salted_join(
 
 
 def _with_salt(
-    df: DataFrame, hot_here: HotKeys, hot_there: HotKeys, salts: int, spread_by: Sequence[str]
+    df: DataFrame, spread: HotKeys, copied: HotKeys, salts: int, spread_by: Sequence[str]
 ) -> DataFrame:
     has_ids = bool(spread_by) and set(spread_by) <= set(df.columns)
     source = F.hash(*spread_by) if has_ids else F.spark_partition_id()
-    salt = F.when(hot_here.matches, F.pmod(source, F.lit(salts))).otherwise(0)
-    df = df.withColumns({_SALT: salt, _IS_COPY: hot_there.matches})
-    if not hot_there:
+    salt = F.when(spread.matches, F.pmod(source, F.lit(salts))).otherwise(0)
+    df = df.withColumns({_SALT: salt, _IS_COPY: copied.matches})
+    if not copied:
         return df
     every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
     return df.withColumn(

@@ -55,6 +55,11 @@ def cohort_ticket_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_position(cohort, order).select("sort_position", *columns)
 
 
+def presence_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ordering customer and arm, whether they ordered in December and in January."""
+    return cohorts.presence_flags(read_months(spark, data_dir))
+
+
 def migration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retained, lost and new customers between December and January, per arm."""
     return cohorts.migration_matrix(read_months(spark, data_dir))

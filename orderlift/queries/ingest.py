@@ -107,6 +107,14 @@ def limit_scanned(spark: SparkSession, data_dir: str, cap: int | None = SCAN_CAP
     return kept.select("record_no", "scan_position", *audience.ORDER_COLUMNS[1:])
 
 
+def limit_matched(
+    spark: SparkSession, data_dir: str, cap: int | None = extract.DEFAULT_CAP
+) -> DataFrame:
+    """A trial load: the first ``cap`` records among the known customers' orders."""
+    known = partial(audience.known_orders, customers=read_table(spark, data_dir, "consumers"))
+    return limits.first_matching(read_orders(spark, data_dir), "record_no", cap, known)
+
+
 def sample_orders(
     spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED
 ) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlift.operators.joins import count_joined, merge
+from orderlift.operators.joins import count_joined, drop_matching, keep_matching, merge
 from orderlift.operators.ordering import with_position
 from orderlift.plans.audience import CUSTOMER
-from orderlift.sources.tables import read_inputs
+from orderlift.queries.common import read_orders
+from orderlift.sources.tables import read_inputs, read_table
 
 
 def join_left(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +22,30 @@ def join_left(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_right(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every consumer with their arm, assigned or not."""
-    inputs = read_inputs(spark, data_dir)
-    arms = inputs.assignments.withColumnRenamed("is_target", "arm")
-    return merge(arms, inputs.consumers.drop("customer_name"), CUSTOMER, "right")
+    return merge(_arms(spark, data_dir), _consumers(spark, data_dir), CUSTOMER, "right")
+
+
+def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders of assigned customers with their arm, registered or not."""
+    orders = read_orders(spark, data_dir)
+    return merge(orders, _arms(spark, data_dir), CUSTOMER, "inner", spread_by=["record_no"])
+
+
+def join_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All assignments and all consumers side by side, before any row is dropped."""
+    return merge(_arms(spark, data_dir), _consumers(spark, data_dir), CUSTOMER, "outer")
+
+
+def join_semi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consumers who have ordered, each row once."""
+    orders = read_orders(spark, data_dir)
+    return keep_matching(_consumers(spark, data_dir), orders, CUSTOMER, match_nulls=True)
+
+
+def join_anti(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consumers who have never ordered."""
+    orders = read_orders(spark, data_dir)
+    return drop_matching(_consumers(spark, data_dir), orders, CUSTOMER, match_nulls=True)
 
 
 def join_group_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +57,14 @@ def join_group_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_group_count_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per arm, largest first, with those outside the experiment under a null arm."""
-    inputs = read_inputs(spark, data_dir)
-    arms = inputs.assignments.withColumnRenamed("is_target", "arm")
-    counts = count_joined(inputs.orders, arms, CUSTOMER, "left", ["arm"], keep_null_groups=True)
+    orders, arms = read_orders(spark, data_dir), _arms(spark, data_dir)
+    counts = count_joined(orders, arms, CUSTOMER, "left", ["arm"], keep_null_groups=True)
     return with_position(counts, [F.desc("n_rows"), F.asc_nulls_last("arm")])
+
+
+def _arms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "ab_assignments").withColumnRenamed("is_target", "arm")
+
+
+def _consumers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "consumers").drop("customer_name")

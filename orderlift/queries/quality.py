@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlift.operators import keys, profile, sketches
 from orderlift.plans import accounts, audience, quality, spend
 from orderlift.queries.common import read_months, read_orders
-from orderlift.schemas import ORDER_KEY
+from orderlift.schemas import ASSIGNMENT_KEY, CONSUMER_KEY, ORDER_KEY
 from orderlift.sources.tables import read_inputs, read_table
 from orderlift.workspace import materialize
 
@@ -19,6 +19,23 @@ def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.staged_key_report(read_inputs(spark, data_dir))
 
 
+def check_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assignments that fail their key check: those with a null, or else the repeated ones."""
+    return keys.key_violations(read_table(spark, data_dir, "ab_assignments"), ASSIGNMENT_KEY)
+
+
+def filter_any_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consumers who lack an id, a status or a sign-up time."""
+    consumers = read_table(spark, data_dir, "consumers").select(*CONSUMER_KEY)
+    return keys.null_key_rows(consumers, CONSUMER_KEY)
+
+
+def duplicate_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the consumers whose id is registered more than once."""
+    consumers = read_table(spark, data_dir, "consumers").select(*CONSUMER_KEY)
+    return keys.duplicate_key_rows(consumers, audience.CUSTOMER)
+
+
 def null_key_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order records that lack a part of their key."""
     orders = read_table(spark, data_dir, "delivery_orders").select("record_no", *ORDER_KEY)
@@ -74,6 +91,11 @@ def profile_customer_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_table(materialize(read_months(spark, data_dir)))
 
 
+def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An exact profile of the order columns that ingest keeps."""
+    return profile.profile_table(read_orders(spark, data_dir).drop("record_no"))
+
+
 def zero_ticket_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who have a month with an average ticket of exactly zero."""
     return spend.zero_ticket_customers(read_months(spark, data_dir))

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderlift import filesystem
 from orderlift.sources.tables import SCHEMAS
 
 
@@ -72,3 +74,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_before_marker(path_part: str) -> Iterator[None]:
+    """Stop a job after it has written a folder's data, but before it marks it as finished."""
+    touch = filesystem.touch
+
+    def touch_or_stop(spark: SparkSession, path: str) -> None:
+        if path_part in path:
+            raise Stop(path)
+        touch(spark, path)
+
+    with mock.patch.object(filesystem, "touch", touch_or_stop):
+        yield
