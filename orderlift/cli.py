@@ -235,8 +235,12 @@ def _add_delivery(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_load_date(parser: argparse.ArgumentParser) -> None:
-    today = datetime.now(timezone.utc).date()
-    parser.add_argument("--load-date", type=date.fromisoformat, default=today, help="default: today")
+    parser.add_argument(
+        "--load-date",
+        type=date.fromisoformat,
+        default=datetime.now(timezone.utc).date(),
+        help="stamped on the orders (default: today); give the same one when you restart a run",
+    )
 
 
 def _add_experiment(parser: argparse.ArgumentParser) -> None:

@@ -1,9 +1,11 @@
 """Strict reading of one JSON value per line, on top of ``from_json``.
 
 Left to itself ``from_json`` ignores text after the value and reads the number 7 as the string
-"7". Two rewrites of the line close both gaps within a single parse:
+"7", and the variant type refuses repeated keys. Two cheap rewrites of the line close these gaps
+within a single parse:
 
-* every string gets a one-character tag, so a parsed value shows whether it was a string;
+* a space goes after every unescaped quote. Behind a closing quote it is mere white space, but
+  behind an opening one it tags the string, so a parsed value shows whether it was a string;
 * the line goes into an array, ahead of an untagged end marker that no line can contain. The
   line is exactly one value if and only if the marker comes out second.
 
@@ -16,13 +18,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, NumericType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StructType
 
 from orderlift.schemas import FLAG, TEXT, struct
 
-_TAG = "#"
+_TAG = " "
 _END = "end"
-_STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
+_END_MARKER = f'{{"{_END}":""}}'
+_TAGGED_STRING = rf'"{_TAG}((?:[^"\\]++|\\.)*+")'
 
 
 def parse_fields(line: Column, names: Sequence[str], allow_nan: bool = False) -> Column:
@@ -45,7 +48,7 @@ def is_object(parsed: Column) -> Column:
 def is_json(line: Column) -> Column:
     """Whether a line is exactly one JSON value of any type."""
     parsed = _parse(line, TEXT)
-    return parsed["error"].isNull() & F.get(parsed["values"], 1).eqNullSafe(f'{{"{_END}":""}}')
+    return parsed["error"].isNull() & F.get(parsed["values"], 1).eqNullSafe(_END_MARKER)
 
 
 def is_blank(line: Column) -> Column:
@@ -54,48 +57,45 @@ def is_blank(line: Column) -> Column:
 
 
 def raw(parsed: Column, name: str) -> Column:
-    """A field's raw value, for ``typed`` and ``json_type``; null if absent or JSON null."""
+    """A field's raw value, for ``typed`` and ``as_text``; null if absent or JSON null."""
     return F.get(parsed["values"], 0)[_TAG + name]
 
 
 def entries(parsed: Column) -> Column:
-    """The object's fields as an array of (name, raw value), each name once."""
+    """The object's fields as an array of raw ``key`` and ``value``, each key once."""
     record = F.get(parsed["values"], 0)
-    keys, values = F.reverse(F.map_keys(record)), F.reverse(F.map_values(record))
-    return F.transform(
-        F.array_distinct(keys),
-        lambda key: F.struct(
-            _untagged(key).alias("name"),
-            F.element_at(values, F.array_position(keys, key).cast("int")).alias("value"),
-        ),
-    )
+    keys, pairs = F.map_keys(record), F.map_entries(record)
+
+    def is_last(pair: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), pair["key"])
+
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(has_repeats, F.filter(pairs, is_last)).otherwise(pairs)
 
 
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object`` for a raw value."""
-    first = F.substring(value, 1, 1)
     return (
         F.when(value.isNull(), "null")
-        .when(first == _TAG, "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
+        .when(value.startswith(_TAG), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
         .otherwise("number")
     )
 
 
 def typed(value: Column, kind: DataType) -> Column:
     """A raw value as the declared type; null if it is of another JSON type or does not fit."""
+    is_string = value.startswith(_TAG)
     if isinstance(kind, (ArrayType, MapType, StructType)):
-        return F.from_json(_as_json(value), kind)
-    if isinstance(kind, IntegralType):
-        return F.when(value.rlike(r"\A-?\d+\z"), value.try_cast(kind))
+        return F.when(~is_string, F.from_json(_as_json(value), kind))
     if isinstance(kind, NumericType):
         # Spark hands back NaN and numbers beyond the range of a double in quotes.
-        return F.btrim(value, F.lit('"')).try_cast(kind)
+        return F.when(~is_string, F.btrim(value, F.lit('"')).try_cast(kind))
     if kind == FLAG:
         return F.when(value.isin("true", "false"), value == "true")
-    return F.when(value.startswith(_TAG), _untagged(value).try_cast(kind))
+    return F.when(is_string, _untagged(value).try_cast(kind))
 
 
 def as_text(value: Column) -> Column:
@@ -103,14 +103,11 @@ def as_text(value: Column) -> Column:
     return F.when(value.startswith(_TAG), _untagged(value)).otherwise(_as_json(value))
 
 
-def _as_json(value: Column) -> Column:
-    return F.regexp_replace(value, f'"{_TAG}{_STRING_REST}', '"$1')
-
-
 def _parse(line: Column, element: DataType, allow_nan: bool = False) -> Column:
-    tagged = F.regexp_replace(line, f'"{_STRING_REST}', f'"{_TAG}$1')
+    every_quote = F.replace(line, F.lit('"'), F.lit(f'"{_TAG}'))
+    tagged = F.replace(every_quote, F.lit(rf'\"{_TAG}'), F.lit(r"\""))
     return F.from_json(
-        F.concat(F.lit('{"values":['), tagged, F.lit(f',{{"{_END}":""}}]}}')),
+        F.concat(F.lit('{"values":['), tagged, F.lit(f",{_END_MARKER}]}}")),
         struct(values=ArrayType(element), error=TEXT),
         {
             "allowSingleQuotes": "false",
@@ -122,3 +119,7 @@ def _parse(line: Column, element: DataType, allow_nan: bool = False) -> Column:
 
 def _untagged(value: Column) -> Column:
     return F.substr(value, F.lit(len(_TAG) + 1))
+
+
+def _as_json(value: Column) -> Column:
+    return F.regexp_replace(value, _TAGGED_STRING, '"$1')

@@ -50,7 +50,11 @@ def extract_orders(
 
 
 def load_orders(
-    feed: DataFrame, allowed: DataFrame, out: JobFolder, load_date: date, max_lines: int | None = None
+    feed: DataFrame,
+    allowed: DataFrame,
+    out: JobFolder,
+    load_date: date,
+    max_lines: int | None = None,
 ) -> DataFrame:
     """Save the allowed customers' orders among the first ``max_lines`` lines, or among all.
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlift.operators.joins import attach
+from orderlift.functions.numbers import round_half_even
+from orderlift.operators.joins import attach, keep_matching
 from orderlift.plans.audience import row_id
 from orderlift.workspace import materialize
 
@@ -16,7 +17,7 @@ SCORE_DECIMALS = 6
 _NO_VARIANCE = 1e-12
 
 
-def score_orders(orders: DataFrame) -> DataFrame:
+def score_orders(orders: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Add ``expected_amount``, ``anomaly_score``, ``direction`` and ``is_anomaly`` to typed orders.
 
     The logarithm of the amount is modelled as the merchant's level plus the customer's. Each is
@@ -24,24 +25,26 @@ def score_orders(orders: DataFrame) -> DataFrame:
     towards the average where there are few of them. The score is the distance from the expected
     value in standard deviations. Free and refunded orders are scored but not learned from, and an
     order without an amount has no score.
+
+    All orders are learned from, but if ``customers`` are given, only theirs are returned.
     """
     signed_log = F.signum("amount") * F.log1p(F.abs("amount"))
     rows = orders.withColumns({"_actual": signed_log, "_expected": F.lit(0.0)})
-    for key in ("merchant_id", "customer_id"):
-        rows = _with_level_of(materialize(rows), key)
+    rows = _with_level_of(rows, "merchant_id")
+    rows = _with_level_of(rows, "customer_id", only=customers)
 
     deviations = (F.col("_actual") - F.col("_expected")) / F.sqrt("_variance")
-    surprise = F.round(deviations, SCORE_DECIMALS)
-    return rows.select(
+    surprise = F.col("_surprise")
+    return rows.withColumn("_surprise", round_half_even(deviations, SCORE_DECIMALS)).select(
         *orders.columns,
-        F.round(F.expm1("_expected"), 2).alias("expected_amount"),
+        round_half_even(F.expm1("_expected")).alias("expected_amount"),
         F.abs(surprise).alias("anomaly_score"),
         F.when(surprise > 0, "high").when(surprise < 0, "low").alias("direction"),
         F.coalesce(F.abs(surprise) >= FLAG_FROM_SCORE, F.lit(False)).alias("is_anomaly"),
     )
 
 
-def _with_level_of(rows: DataFrame, key: str) -> DataFrame:
+def _with_level_of(rows: DataFrame, key: str, only: DataFrame | None = None) -> DataFrame:
     """Move ``_expected`` by the level of each row's key, and set the ``_variance`` that remains."""
     residual = F.when(F.col("amount") > 0, F.col("_actual") - F.col("_expected"))
     levels = materialize(
@@ -52,6 +55,8 @@ def _with_level_of(rows: DataFrame, key: str) -> DataFrame:
         )
     )
     mean, within, between = _variance_components(levels)
+    if only is not None:
+        levels = keep_matching(levels, only, [key])
     n_others = F.col("_n") - residual.isNotNull().cast("int")
     excess = F.col("_sum") - F.coalesce(residual, F.lit(0.0)) - n_others * mean
     trust = between / (n_others * between + within)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlift.concurrency import run_together
+from orderlift.workspace import materialize
 
 Family = Literal["binomial", "poisson"]
 
@@ -62,31 +63,37 @@ def fold() -> Column:
 def cross_fit(
     rows: DataFrame, features: Sequence[Column], outcome: Column, family: Family
 ) -> CrossFit:
-    """Fit a logistic (``binomial``) or log-linear (``poisson``) model once per fold."""
-    training = rows.select(
-        fold().alias("fold"),
-        array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
-        outcome.cast("double").alias("label"),
-    ).persist()
-    try:
-        summary = [F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high")]
-        per_fold = training.groupBy("fold").agg(*summary).collect()
-        fits = (partial(_fit_without, number, training, per_fold, family) for number in range(FOLDS))
-        return CrossFit(family, run_together(rows.sparkSession, *fits))
-    finally:
-        training.unpersist()
+    """Fit a logistic (``binomial``) or log-linear (``poisson``) model once per fold.
+
+    Rows with equal features are counted into one weighted row first, which changes no fit. With
+    coarse features all folds and iterations then cost little more than that single pass.
+    """
+    cells = materialize(
+        rows.withColumns({"fold": fold(), "point": F.array(*features).cast("array<double>")})
+        .groupBy("fold", "point")
+        .agg(F.count("*").alias("weight"), F.avg(outcome.cast("double")).alias("label"))
+    )
+    summaries = cells.groupBy("fold").agg(
+        F.sum("weight").alias("size"), F.min("label").alias("low"), F.max("label").alias("high")
+    )
+    training = cells.withColumn("features", array_to_vector("point"))
+    fit = partial(_fit_without, training, summaries.take(FOLDS), family)
+    fits = (partial(fit, number) for number in range(FOLDS))
+    return CrossFit(family, run_together(rows.sparkSession, *fits))
 
 
 def _fit_without(
-    number: int, training: DataFrame, per_fold: Sequence[Row], family: Family
+    training: DataFrame, summaries: Sequence[Row], family: Family, number: int
 ) -> FoldModel:
-    others = [summary for summary in per_fold if summary.fold != number]
+    others = [summary for summary in summaries if summary.fold != number]
     extremes = {value for summary in others for value in (summary.low, summary.high)}
     if len(extremes) < 2:
         return FoldModel(constant=max(extremes, default=0.0))
     # A penalty worth one row keeps the fit finite if features are constant or decide the outcome.
     penalty = 1 / sum(summary.size for summary in others)
-    estimator = GeneralizedLinearRegression(family=family, regParam=penalty, maxIter=100, tol=1e-4)
+    estimator = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=penalty, maxIter=100, tol=1e-4
+    )
     model = estimator.fit(training.where(F.col("fold") != number))
     return FoldModel(
         round(model.intercept, WEIGHT_DECIMALS),

@@ -10,14 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlift.experiment import JANUARY_OFFER, Experiment
+from orderlift.functions.numbers import round_half_even
 from orderlift.models.crossfit import cross_fit
 from orderlift.operators.ordering import with_position
 from orderlift.operators.significance import compare_means, compare_ranks
 from orderlift.plans.cohorts import cohort_members
 from orderlift.workspace import materialize
 
-SCORE_DECIMALS = 6
-
 
 def member_history(
     months: DataFrame, consumers: DataFrame, experiment: Experiment = JANUARY_OFFER
@@ -34,7 +33,7 @@ def return_probabilities(history: DataFrame) -> DataFrame:
     """Each member's chance of ordering in the offer month, beside whether they did."""
     features = [F.col("in_target"), *_traits()]
     model = cross_fit(history, features, F.col("returned"), "binomial")
-    probability = F.round(model.predict(features), SCORE_DECIMALS)
+    probability = model.predict(features)
     return history.select("customer_id", "arm", "returned", probability.alias("return_probability"))
 
 
@@ -60,7 +59,7 @@ def spend_forecast(history: DataFrame) -> DataFrame:
         "customer_id",
         "arm",
         F.col("offer_amount").alias("actual_spend"),
-        F.round(model.predict(features), SCORE_DECIMALS).alias("predicted_spend"),
+        model.predict(features).alias("predicted_spend"),
     )
 
 
@@ -81,17 +80,18 @@ def uplift_scores(history: DataFrame) -> DataFrame:
 
     The offer's effect may depend on every trait. Rank 1, in decile 1, gains the most.
     """
+    traits = _traits()
 
     def features(offer: Column) -> list[Column]:
-        return [offer, *_traits(), *(offer * trait for trait in _traits())]
+        return [offer, *traits, *(offer * trait for trait in traits)]
 
     model = cross_fit(history, features(F.col("in_target")), _spend(), "poisson")
     scores = history.select(
         "customer_id",
         "arm",
         F.col("offer_amount").alias("actual_spend"),
-        F.round(model.predict(features(F.lit(0))), SCORE_DECIMALS).alias("spend_without_offer"),
-        F.round(model.predict(features(F.lit(1))), SCORE_DECIMALS).alias("spend_with_offer"),
+        model.predict(features(F.lit(0))).alias("spend_without_offer"),
+        model.predict(features(F.lit(1))).alias("spend_with_offer"),
     ).withColumn("uplift", F.col("spend_with_offer") - F.col("spend_without_offer"))
     ranking = with_position(scores, [F.desc("uplift"), "customer_id", "arm"], "uplift_rank")
     tenths = 10 * (F.col("uplift_rank") - 1) / history.agg(F.count("*")).scalar()
@@ -107,8 +107,10 @@ def uplift_quality(scores: DataFrame, experiment: Experiment = JANUARY_OFFER) ->
 
 
 def _traits() -> list[Column]:
+    """What is known of a customer. The ticket goes in steps of 10%, so that many are alike."""
     ticket = F.greatest(F.col("base_amount"), F.lit(0.0)) / F.col("base_orders")
-    return [F.log("base_orders"), F.log1p("prior_orders"), F.log1p(ticket), F.col("is_active")]
+    ticket_step = round_half_even(F.log1p(ticket), 1)
+    return [F.log("base_orders"), F.log1p("prior_orders"), ticket_step, F.col("is_active")]
 
 
 def _spend() -> Column:

@@ -53,7 +53,9 @@ def _overlap(cells: DataFrame) -> DataFrame:
 def _fit(cells: DataFrame) -> tuple[list[float], list[float]]:
     target, log_orders = F.col("target"), F.log("base_orders")
     features = array_to_vector(F.array(target, log_orders, target * log_orders))
-    estimator = GeneralizedLinearRegression(family="binomial", weightCol="n", tol=1e-10, maxIter=100)
+    estimator = GeneralizedLinearRegression(
+        family="binomial", weightCol="n", tol=1e-10, maxIter=100
+    )
     model = estimator.fit(cells.withColumn("features", features))
     *slope_errors, intercept_error = model.summary.coefficientStandardErrors
     return [model.intercept, *model.coefficients.toArray()], [intercept_error, *slope_errors]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlift.experiment import JANUARY_OFFER, Experiment
+from orderlift.functions.numbers import round_half_even
 from orderlift.workspace import materialize
 
 POINTS_PER_TASK = 250_000
@@ -20,14 +21,15 @@ def customer_segments(
 ) -> DataFrame:
     """K-means over the standardised logarithms of the base month's orders and average ticket.
 
-    Customers with equal figures train as one weighted point. Segments are numbered from 0 by
-    rising order frequency.
+    Customers whose features agree to two decimals train as one weighted point, so the iterations
+    do not grow with the customers. Segments are numbered from 0 by rising order frequency.
     """
     base = months.where(F.col("order_month") == experiment.base_month)
     rows = materialize(base.select("customer_id", "arm", "month_orders", "avg_ticket").dropna())
     logarithms = [F.log("month_orders"), F.log1p(F.greatest("avg_ticket", F.lit(0.0)))]
     features = _standardised(rows, logarithms)
-    points = materialize(rows.groupBy(features.alias("point")).count())
+    on_grid = F.array(*map(round_half_even, features))
+    points = materialize(rows.groupBy(on_grid.alias("point")).count())
     n_points = points.count()
     if n_points < 2:
         return rows.withColumn("segment", F.lit(0))
@@ -39,19 +41,18 @@ def customer_segments(
     model = k_means.fit(fixed.withColumn("features", array_to_vector("point")))
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    assigned = model.transform(rows.withColumn("features", array_to_vector(features)))
+    assigned = model.transform(rows.withColumn("features", array_to_vector(F.array(*features))))
     return assigned.select(*rows.columns, numbers[F.col("prediction")].alias("segment"))
 
 
-def _standardised(df: DataFrame, features: list[Column]) -> Column:
-    """The features as an array with mean 0 and deviation 1; a constant feature is 0."""
+def _standardised(df: DataFrame, features: list[Column]) -> list[Column]:
+    """The features with mean 0 and deviation 1; a constant feature is 0."""
 
     def moments(feature: Column) -> Column:
         both = (F.avg(feature), F.stddev_pop(feature))
         return F.array(*(F.round(moment, _MOMENT_DECIMALS) for moment in both))
 
-    scaled = (
+    return [
         (feature - mean) / deviation if deviation else F.lit(0.0)
         for feature, (mean, deviation) in zip(features, df.agg(*map(moments, features)).first())
-    )
-    return F.array(*scaled)
+    ]

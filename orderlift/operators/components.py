@@ -1,4 +1,4 @@
-"""Connected components by alternating star contractions.
+"""Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris and others, "Connected Components in MapReduce and Beyond" (SoCC
 2014). The number of edges never grows, and a chain takes about the logarithm of its length in
@@ -10,31 +10,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlift.operators.skew import NO_HOT_KEYS, find_hot_keys, fits_broadcast, salted_join
+from orderlift.operators.skew import find_hot_keys, fits_broadcast, salted_join
 from orderlift.workspace import materialize
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    """Every ``node`` that has an edge to another one, with the smallest node of its ``component``."""
+    """Every ``node`` with an edge to another one, and the smallest node of its ``component``."""
     pointing_down = edges.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
     links = materialize(pointing_down.distinct())
     while not _only_stars(links):
-        links = materialize(_contract(links))
+        links = materialize(_star_steps(links))
     centres = links.select(F.col("low").alias("high"), "low").distinct()
     return links.unionByName(centres).toDF("node", "component")
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _star_steps(links: DataFrame) -> DataFrame:
     """One large-star and one small-star step on edges that point from high to low."""
     is_small = fits_broadcast(links)
 
     def with_floor(edges: DataFrame, end: str) -> DataFrame:
         """Add the smallest neighbour below one end of each edge."""
         floors = edges.groupBy("high").agg(F.min("low")).toDF(end, "floor")
+        if is_small:
+            # There are no more floors than links.
+            return edges.join(F.broadcast(floors), end, "left")
         # The first step leaves the high ends as they are, so the saved links show both skews.
-        hot = NO_HOT_KEYS if is_small else find_hot_keys(links, [end])
+        hot = find_hot_keys(links, [end])
         return salted_join(edges, floors, [end], "left", hot_left=hot, spread_by=["high", "low"])
 
     large = with_floor(links, "low").select("high", F.coalesce("floor", "low").alias("low"))

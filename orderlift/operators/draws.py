@@ -41,7 +41,8 @@ def block_sums(
             low, shares = middle, shares - left
     rng = np.random.default_rng([*seed, low, high])
     picks = (rng.choice(len(values), share, replace=replace, shuffle=False) for share in shares)
-    return np.array([values[rows].sum(axis=0) for rows in picks])
+    columns = np.ascontiguousarray(values.T)
+    return np.array([columns.take(rows, axis=1).sum(axis=1) for rows in picks])
 
 
 def _split(

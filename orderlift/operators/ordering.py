@@ -63,29 +63,34 @@ def with_running(
     be able to combine its own partial results, as ``F.sum``, ``F.max`` and ``F.last`` can.
     """
     blocks = _range_blocks(df, [*groups, *order])
-    across = Window.partitionBy(*groups).orderBy(_BLOCK)
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    inside = Window.partitionBy(*groups, _BLOCK).orderBy(_ROW).rowsBetween(*_BEFORE)
+    inside = Window.partitionBy(_BLOCK, *groups).orderBy(_ROW).rowsBetween(*_BEFORE)
+    running = {f"{name}_before": fold(name).over(inside) for name, fold in folds.items()}
+    totals = {f"{name}_total": F.first(f"{name}_total").over(inside) for name in folds}
+    return (
+        blocks.unionByName(_openers(blocks, groups, folds), allowMissingColumns=True)
+        .repartitionById(len(blocks.inputFiles()) or 1, F.col(_BLOCK))
+        .withColumns(running | totals)
+        .where(F.col(_ROW) >= 0)
+        .drop(_BLOCK, _ROW)
+    )
+
 
-    # Each block gets an opening row that stands for everything ahead of it.
+def _openers(blocks: DataFrame, groups: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    """For each group and block, a leading row that stands for all of the group ahead of it."""
     summaries = blocks.groupBy(*groups, _BLOCK).agg(
         *(_fold_block(fold, name).alias(name) for name, fold in folds.items())
     )
-    openers = summaries.select(
+    # A group has at most one summary per shuffle partition, which bounds these windows.
+    across = Window.partitionBy(*groups).orderBy(_BLOCK)
+    ahead = across.rowsBetween(*_BEFORE)
+    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return summaries.select(
         *groups,
         _BLOCK,
         F.lit(-1).alias(_ROW),
-        *(fold(name).over(across.rowsBetween(*_BEFORE)).alias(name) for name, fold in folds.items()),
+        *(fold(name).over(ahead).alias(name) for name, fold in folds.items()),
         *(fold(name).over(whole).alias(f"{name}_total") for name, fold in folds.items()),
     )
-    running = {f"{name}_before": fold(name).over(inside) for name, fold in folds.items()}
-    totals = {f"{name}_total": F.first(f"{name}_total").over(inside) for name in folds}
-    return (
-        blocks.unionByName(openers, allowMissingColumns=True)
-        .withColumns(running | totals)
-        .where(F.col(_ROW) >= 0)
-        .drop(_BLOCK, _ROW)
-    )
 
 
 def _fold_block(fold: Fold, name: str) -> Column:
@@ -99,4 +104,6 @@ def _range_blocks(df: DataFrame, order: SortKeys) -> DataFrame:
     Spark samples the block boundaries anew for every action, so the result is written down.
     """
     marks = {_BLOCK: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()}
-    return materialize(df.orderBy(*order).withColumns(marks))
+    # Equal rows are ordered by the task that they come from, so that they too can fill many blocks.
+    ordered = df.withColumn(_BLOCK, F.spark_partition_id()).orderBy(*order, _BLOCK)
+    return materialize(ordered.withColumns(marks))

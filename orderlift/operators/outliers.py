@@ -7,13 +7,14 @@ group column, and null is a group like any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlift.operators.joins import attach
 from orderlift.operators.quantiles import percentile, quartiles, ranked, value_counts
+from orderlift.operators.skew import NO_HOT_KEYS, find_hot_keys, fits_broadcast, salted_join
 from orderlift.workspace import materialize
 
 WHISKER_REACH = 1.5
@@ -40,7 +41,7 @@ def box_plot(df: DataFrame, groups: Sequence[str], value: Column) -> DataFrame:
     values = ranked(value_counts(df, groups, value), groups)
     inside = _inside_fences()
     return (
-        _beside(values, _boxes(values, groups), groups)
+        attach(values, _boxes(values, groups), groups, match_nulls=True, spread_by=["value"])
         .groupBy(*groups)
         .agg(
             F.sum("n").alias("n_values"),
@@ -59,22 +60,36 @@ def trim_until_clean(df: DataFrame, groups: Sequence[str], value: Column) -> Dat
     moves the two ends of that run, and all groups take their passes together.
     """
     values = materialize(ranked(value_counts(df, groups, value), groups))
-    runs = values.groupBy(*groups).agg(
-        F.lit(0).alias("n_rounds"),
-        F.lit(0).cast("long").alias("n_below"),
-        F.sum("n").alias("n_kept"),
+    runs = materialize(
+        values.groupBy(*groups).agg(
+            F.lit(0).alias("n_rounds"),
+            F.lit(0).cast("long").alias("n_below"),
+            F.sum("n").alias("n_kept"),
+        )
     )
+    # Every table that a pass joins to the values has one row per group, so one check covers all.
+    is_small = fits_broadcast(runs)
+    hot = NO_HOT_KEYS if is_small else find_hot_keys(values, groups)
+
+    def beside_values(figures: DataFrame) -> DataFrame:
+        lookup = F.broadcast(figures) if is_small else figures
+        return salted_join(
+            values, lookup, groups, "inner", hot_left=hot, match_nulls=True, spread_by=["value"]
+        )
+
     while True:
-        runs = materialize(_trim_once(values, runs, groups))
+        runs = materialize(_trim_once(runs, groups, beside_values))
         if runs.where("trimmed").isEmpty():
             return runs.drop("n_below", "trimmed")
 
 
-def _trim_once(values: DataFrame, runs: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _trim_once(
+    runs: DataFrame, groups: Sequence[str], beside_values: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     state = [*groups, "n_rounds", "n_below", "n_kept"]
     skip, size = F.col("n_below"), F.col("n_kept")
     fenced = (
-        _beside(values, runs.select(*state), groups)
+        beside_values(runs.select(*state))
         .groupBy(*state)
         .agg(*_fences(percentile(25, size, skip), percentile(75, size, skip)))
     )
@@ -83,7 +98,7 @@ def _trim_once(values: DataFrame, runs: DataFrame, groups: Sequence[str]) -> Dat
     kept_value = F.when(kept, F.col("value"))
     trimmed = n_kept < F.max(size)
     return (
-        _beside(values, fenced, groups)
+        beside_values(fenced)
         .groupBy(*groups)
         .agg(
             (F.max("n_rounds") + trimmed.cast("int")).alias("n_rounds"),
@@ -108,10 +123,6 @@ def _fences(q1: Column, q3: Column) -> list[Column]:
     return [(q1 - reach).alias("fence_low"), (q3 + reach).alias("fence_high")]
 
 
-def _beside(values: DataFrame, figures: DataFrame, groups: Sequence[str]) -> DataFrame:
-    return attach(values, figures, groups, match_nulls=True, spread_by=["value"])
-
-
 def _inside_fences() -> Column:
     return F.col("value").between(F.col("fence_low"), F.col("fence_high"))
 

@@ -10,19 +10,16 @@ from pyspark.sql.types import NumericType
 
 from orderlift.functions.missing import named, value_or_null
 from orderlift.operators.quantiles import describe
+from orderlift.operators.reshape import aggregate_to_rows
 
 
 def null_counts(df: DataFrame) -> DataFrame:
     """``n_rows`` and ``n_nulls`` for every top-level column, in one pass. NaN counts as null."""
-    columns = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(value_or_null(df, name).isNull()).alias("n_nulls"),
-        )
+    counts = {
+        name: {"n_rows": F.count("*"), "n_nulls": F.count_if(value_or_null(df, name).isNull())}
         for name in df.columns
-    )
-    return df.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    }
+    return aggregate_to_rows(df, "column_name", counts)
 
 
 def profile_table(df: DataFrame) -> DataFrame:

@@ -35,9 +35,7 @@ def ranked(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     return running.fillna(0, ["n_before"]).drop("mass", "mass_before")
 
 
-def percentile(
-    percent: int | Column, size: Column | None = None, skip: int | Column = 0
-) -> Column:
+def percentile(percent: int | Column, size: Column | None = None, skip: int | Column = 0) -> Column:
     """An aggregate over ``ranked`` rows: the linearly interpolated percentile of a group.
 
     By default it covers the whole group; ``size`` and ``skip`` narrow it to a run of ranks.
@@ -85,9 +83,9 @@ def all_percentiles(df: DataFrame, groups: Sequence[str], value: Column) -> Data
     """The ``quantile`` at every ``pct`` from 1 to 99, for each group that has a value."""
     values = ranked(value_counts(df, groups, value), groups).where(F.col("n") > 0)
     # A value matters only to the percentiles that lie within one rank of its own ranks.
-    last_rank = F.col("n_total") - 1
-    first = F.greatest(F.floor(F.try_divide((F.col("n_before") - 1) * 100, last_rank)), F.lit(1))
-    last = F.least(F.ceil(F.try_divide((F.col("n_before") + F.col("n")) * 100, last_rank)), F.lit(99))
+    per_rank = F.try_divide(F.lit(100), F.col("n_total") - 1)
+    first = F.greatest(F.floor((F.col("n_before") - 1) * per_rank), F.lit(1))
+    last = F.least(F.ceil((F.col("n_before") + F.col("n")) * per_rank), F.lit(99))
     return (
         values.withColumn("pct", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
         .groupBy(*groups, "pct")

@@ -11,13 +11,15 @@ from collections.abc import Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlift.experiment import Experiment
 from orderlift.functions.numbers import from_cents, relative_change, to_cents
 from orderlift.operators import draws
 from orderlift.operators.ordering import with_position
+from orderlift.operators.reshape import Figures, aggregate_to_rows
+from orderlift.operators.skew import shuffle_partitions
 from orderlift.schemas import INT, LONG, struct
 
 cloudpickle.register_pickle_by_value(draws)
@@ -106,18 +108,20 @@ def _numbered(
 
 
 def _observed(rows: DataFrame, metrics: Sequence[str], n_control: int, n_target: int) -> DataFrame:
-    def figures(metric: str) -> Column:
-        control, target = (F.sum(F.when(F.col("in_target") == flag, F.col(metric))) for flag in (0, 1))
-        return F.struct(
-            F.lit(metric).alias("metric"),
-            F.lit(n_control).cast("long").alias("n_control"),
-            F.lit(n_target).cast("long").alias("n_target"),
-            F.try_divide(from_cents(control), F.lit(n_control)).alias("mean_control"),
-            F.try_divide(from_cents(target), F.lit(n_target)).alias("mean_target"),
-            target.alias("cents_target"),
-        )
+    """Per metric, the arms' sizes and means, and the target arm's sum in cents."""
+
+    def figures(metric: str) -> Figures:
+        control = F.sum(F.when(F.col("in_target") == 0, F.col(metric)))
+        target = F.sum(F.when(F.col("in_target") == 1, F.col(metric)))
+        return {
+            "n_control": F.lit(n_control).cast(LONG),
+            "n_target": F.lit(n_target).cast(LONG),
+            "mean_control": F.try_divide(from_cents(control), F.lit(n_control)),
+            "mean_target": F.try_divide(from_cents(target), F.lit(n_target)),
+            "cents_target": target,
+        }
 
-    return rows.agg(F.array(*map(figures, metrics)).alias("metrics")).select(F.inline("metrics"))
+    return aggregate_to_rows(rows, "metric", {metric: figures(metric) for metric in metrics})
 
 
 def _replicate_sums(
@@ -133,14 +137,20 @@ def _replicate_sums(
 
     def resample(key, block):
         stratum, number = map(int, key)
+        n_rows, n_draws = strata[stratum]
         values = block.sort_values("index")[names].to_numpy()
-        sums = draws.block_sums(values, number, *strata[stratum], replace, replicates, [seed, stratum])
-        return pd.DataFrame(sums, columns=names).assign(stratum=stratum, replicate=range(replicates))
+        sums = draws.block_sums(
+            values, number, n_rows, n_draws, replace, replicates, [seed, stratum]
+        )
+        labels = {"stratum": stratum, "replicate": range(replicates)}
+        return pd.DataFrame(sums, columns=names).assign(**labels)
 
-    schema = struct(**dict.fromkeys(names, LONG), stratum=INT, replicate=INT)
+    # Blocks are few bytes but much work, so Spark must not merge their tasks by size.
+    n_blocks = sum(1 + n_rows // draws.BLOCK_ROWS for n_rows, _ in strata)
     return (
         rows.withColumn("block", F.floor(F.col("index") / draws.BLOCK_ROWS))
+        .repartition(min(n_blocks, shuffle_partitions(rows)), "stratum", "block")
         .groupBy("stratum", "block")
-        .applyInPandas(resample, schema)
+        .applyInPandas(resample, struct(**dict.fromkeys(names, LONG), stratum=INT, replicate=INT))
         .unpivot(["stratum", "replicate"], names, "metric", "cents")
     )

@@ -19,7 +19,7 @@ CLIP_IN_SCALES = 1.345
 
 
 def huber_location(df: DataFrame, groups: Sequence[str], value: Column) -> DataFrame:
-    """Per group that has a value: ``n_values``, ``median_value``, ``robust_scale``, ``robust_mean``.
+    """Per group with values: ``n_values``, ``median_value``, ``robust_scale``, ``robust_mean``.
 
     The estimate is the point where the clipped differences to it add up to 0. That sum is a
     falling broken line, with a corner wherever a value comes within the clipping distance or

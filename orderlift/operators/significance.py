@@ -15,13 +15,12 @@ from orderlift.experiment import Experiment
 from orderlift.functions.distributions import normal_upper_tail, student_upper_tail
 from orderlift.functions.numbers import nan_to_null, relative_change
 from orderlift.operators.ordering import with_running
+from orderlift.operators.reshape import Figures, aggregate_to_rows, aliased
 
 P_DECIMALS = 6
 # A result this small next to the terms that it came from is floating-point residue, not signal.
 _RESIDUE = 1e-13
 
-Figures = Mapping[str, Column]
-
 
 def verdict(tested: DataFrame, experiment: Experiment, deciding: str = "p_value") -> DataFrame:
     """Add ``significant`` from the unrounded p-value, false if there is none, and then round it."""
@@ -52,7 +51,8 @@ def compare_means(
             **_per_arm(experiment, "var", _variance, value),
         }
 
-    return welch_test(_aggregate_metrics(df, by, {name: moments(name) for name in metrics}))
+    figures = {name: moments(name) for name in metrics}
+    return welch_test(aggregate_to_rows(df, "metric", figures, by))
 
 
 def compare_adjusted_means(
@@ -82,7 +82,7 @@ def compare_adjusted_means(
         }
 
     figures = {name: moments(F.col(y), F.col(x)) for name, (y, x) in metrics.items()}
-    return welch_test(_aggregate_metrics(df, (), figures))
+    return welch_test(aggregate_to_rows(df, "metric", figures))
 
 
 def welch_test(moments: DataFrame) -> DataFrame:
@@ -107,8 +107,8 @@ def welch_test(moments: DataFrame) -> DataFrame:
 def compare_rates(df: DataFrame, flag: str, experiment: Experiment) -> DataFrame:
     """One row: the two-proportion z-test on a boolean column, with the pooled rate."""
     counts = df.agg(
-        *_aliased(_per_arm(experiment, "n", F.count, F.col(flag))),
-        *_aliased(_per_arm(experiment, flag, F.count_if, F.col(flag))),
+        *aliased(_per_arm(experiment, "n", F.count, F.col(flag))),
+        *aliased(_per_arm(experiment, flag, F.count_if, F.col(flag))),
     )
     n_control, n_target = F.col("n_control"), F.col("n_target")
     hits_control, hits_target = F.col(f"{flag}_control"), F.col(f"{flag}_target")
@@ -116,8 +116,9 @@ def compare_rates(df: DataFrame, flag: str, experiment: Experiment) -> DataFrame
     pooled = F.try_divide(hits_control + hits_target, n_control + n_target)
     spread = pooled * (1 - pooled)
     noise = F.try_divide(spread, n_control) + F.try_divide(spread, n_target)
-    rates = {"rate_control": control, "rate_target": target}
-    return _z_test(counts, rates | {"lift": relative_change(target, control)}, target - control, noise)
+    lift = relative_change(target, control)
+    figures = {"rate_control": control, "rate_target": target, "lift": lift}
+    return _z_test(counts, figures, target - control, noise)
 
 
 def compare_ratios(
@@ -138,9 +139,9 @@ def compare_ratios(
 
     parts = F.col(numerator), F.col(denominator)
     sums = df.agg(
-        *_aliased(_per_arm(experiment, "n", F.count, parts[0])),
-        *_aliased(_per_arm(experiment, "ratio", ratio, *parts)),
-        *_aliased(_per_arm(experiment, "var", variance, *parts)),
+        *aliased(_per_arm(experiment, "n", F.count, parts[0])),
+        *aliased(_per_arm(experiment, "ratio", ratio, *parts)),
+        *aliased(_per_arm(experiment, "var", variance, *parts)),
     )
     control, target = F.col("ratio_control"), F.col("ratio_target")
     noise = F.col("var_control") + F.col("var_target")
@@ -186,6 +187,19 @@ def with_holm_adjustment(tests: DataFrame) -> DataFrame:
     )
 
 
+def with_false_discovery_rate(tests: DataFrame) -> DataFrame:
+    """Add ``q_value``, Benjamini and Hochberg's correction, to any number of tests."""
+    p_value = F.col("p_value")
+    counted = tests.withColumn("_n", p_value.isNotNull().cast("long"))
+    rank = F.coalesce("_n_before", F.lit(0)) + 1
+    stepped = with_running(counted, [], [p_value.asc_nulls_last()], {"_n": F.sum}).withColumns(
+        {"_rank": rank, "_step": p_value * F.col("_n_total") / rank}
+    )
+    floors = with_running(stepped, [], [F.desc("_rank")], {"_step": F.min})
+    q_value = F.when(p_value.isNotNull(), F.least("_step", "_step_before"))
+    return floors.select(*tests.columns, q_value.alias("q_value"))
+
+
 def _z_test(sums: DataFrame, figures: Figures, effect: Column, variance: Column) -> DataFrame:
     tested = sums.withColumns({**figures, "z_stat": F.try_divide(effect, F.sqrt(variance))})
     return tested.withColumn("p_value", normal_upper_tail(F.col("z_stat")))
@@ -200,19 +214,6 @@ def _per_arm(
     }
 
 
-def _aliased(figures: Figures) -> list[Column]:
-    return [figure.alias(name) for name, figure in figures.items()]
-
-
-def _aggregate_metrics(df: DataFrame, by: Sequence[str], metrics: Mapping[str, Figures]) -> DataFrame:
-    """Aggregate all metrics side by side, then turn them into one row each."""
-    rows = (
-        F.struct(F.lit(metric).alias("metric"), *_aliased(figures))
-        for metric, figures in metrics.items()
-    )
-    return df.groupBy(*by).agg(F.array(*rows).alias("metrics")).select(*by, F.inline("metrics"))
-
-
 def _mean(value: Column) -> Column:
     """The mean, exactly 0 where values cancel out."""
     magnitude = F.greatest(F.abs(F.min(value)), F.abs(F.max(value)))

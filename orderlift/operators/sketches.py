@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from orderlift.functions.missing import value_or_null
+from orderlift.operators.reshape import aggregate_to_rows
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB.
 HLL_LOG_REGISTERS = 14
@@ -35,15 +36,14 @@ def approx_profile(df: DataFrame) -> DataFrame:
         *(F.count(value).alias(f"n_{index}") for index, value in enumerate(values)),
         *(distinct_sketch(value).alias(f"sketch_{index}") for index, value in enumerate(values)),
     )
-    columns = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.coalesce(F.sum(f"n_{index}"), F.lit(0)).alias("n_values"),
-            estimate_distinct(f"sketch_{index}").alias("approx_distinct"),
-        )
+    merged = {
+        name: {
+            "n_values": F.coalesce(F.sum(f"n_{index}"), F.lit(0)),
+            "approx_distinct": estimate_distinct(f"sketch_{index}"),
+        }
         for index, name in enumerate(names)
-    )
-    return partial.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    }
+    return aggregate_to_rows(partial, "column_name", merged)
 
 
 def heavy_values(df: DataFrame, columns: Sequence[str], share: float) -> DataFrame:

@@ -64,10 +64,10 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     most = 2 * shuffle_partitions(df)
     sample = df.select(_as_text(keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
     # The roll-up adds the sample's size as a row with a null key, and no count is larger.
-    largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(most + 1).collect()
+    counts = sample.rollup("key").count().where(F.col("count") >= MIN_HOT_ROWS * SAMPLE_FRACTION)
+    largest = counts.orderBy(F.desc("count")).take(most + 1)
     sample_size = max((count for _, count in largest), default=0)
-    threshold = max(sample_size / most, MIN_HOT_ROWS * SAMPLE_FRACTION)
-    hot = (tuple(key) for key, count in largest if key is not None and count >= threshold)
+    hot = (tuple(key) for key, count in largest if key is not None and count * most >= sample_size)
     return HotKeys(tuple(keys), frozenset(hot))
 
 

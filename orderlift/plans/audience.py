@@ -98,10 +98,8 @@ def memberships(
 
 
 def row_id(orders: DataFrame) -> list[str]:
-    """The columns that best tell one order record from another."""
-    numbers = [name for name in ("record_no", "line_no") if name in orders.columns]
-    fields = [name for name in ("order_id", "merchant_id", "amount") if name in orders.columns]
-    return numbers or fields
+    """The column that numbers the order records, if they have one."""
+    return [name for name in ("record_no", "line_no") if name in orders.columns]
 
 
 def _statuses(consumers: DataFrame) -> DataFrame:

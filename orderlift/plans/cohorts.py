@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from orderlift.experiment import JANUARY_OFFER, Experiment
 from orderlift.functions.times import next_month
+from orderlift.plans.audience import typed_orders
 from orderlift.plans.months import MONTH_KEY, placed
+from orderlift.sources.tables import Inputs
 
 
 def orders_in(month: int) -> Column:
@@ -20,6 +22,13 @@ def cohort_flags(rows: DataFrame, experiment: Experiment = JANUARY_OFFER) -> Dat
     return rows.groupBy("customer_id").agg(orders_in(experiment.base_month).alias("in_cohort"))
 
 
+def known_cohort_flags(inputs: Inputs, experiment: Experiment = JANUARY_OFFER) -> DataFrame:
+    """``cohort_flags`` of the registered customers who have ordered, straight from the inputs."""
+    month = experiment.month_of(F.col("order_ts"))
+    flags = cohort_flags(typed_orders(inputs.orders).withColumn("order_month", month), experiment)
+    return flags.join(inputs.consumers.select("customer_id").distinct(), "customer_id", "left_semi")
+
+
 def with_cohort_flag(months: DataFrame, experiment: Experiment = JANUARY_OFFER) -> DataFrame:
     """Add ``in_cohort`` to customer months, of which a customer has only a few."""
     in_cohort = orders_in(experiment.base_month).over(Window.partitionBy("customer_id"))

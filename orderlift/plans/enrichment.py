@@ -86,5 +86,6 @@ def _history_across_tasks(orders: DataFrame) -> DataFrame:
 
 def _time_order(orders: DataFrame) -> list[Column]:
     """By time, then by record, then by the columns in which the join's copies of it differ."""
-    audience = [name for name in ("arm", "active", "created_at") if name in orders.columns]
-    return [F.asc_nulls_last(name) for name in ("order_ts", *row_id(orders), *audience)]
+    record = row_id(orders) or ["order_id", "merchant_id", "amount"]
+    names = ("order_ts", *record, "arm", "active", "created_at")
+    return [F.asc_nulls_last(name) for name in names if name in orders.columns]

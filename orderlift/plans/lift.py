@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from statistics import NormalDist
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlift.experiment import JANUARY_OFFER, Experiment
 from orderlift.functions.numbers import from_cents, relative_change
 from orderlift.operators import outliers, quantiles, significance
+from orderlift.operators.joins import attach
+from orderlift.operators.reshape import Figures, aliased, padded
 from orderlift.operators.significance import compare_means, verdict
-from orderlift.plans.audience import memberships, typed_orders
+from orderlift.plans.audience import CUSTOMER, memberships, typed_orders
 from orderlift.plans.cohorts import cohort_members, returning_customers
 from orderlift.plans.months import order_totals, per_arm, placed
 from orderlift.plans.spend import spend_cents
 from orderlift.sources.tables import Inputs
+from orderlift.workspace import materialize
 
 METRICS = ("month_amount", "month_orders")
 TEST_COLUMNS = (
@@ -56,11 +61,9 @@ def retention_lift(months: DataFrame, experiment: Experiment = JANUARY_OFFER) ->
 
 def intent_to_treat_lift(inputs: Inputs, experiment: Experiment = JANUARY_OFFER) -> DataFrame:
     """The lift over all assigned consumers, where not ordering counts as zero."""
-    in_offer_month = experiment.month_of(F.col("order_ts")) == experiment.offer_month
-    orders = typed_orders(inputs.orders).where(in_offer_month)
-    members = memberships(inputs.consumers, inputs.assignments).where(experiment.takes_part)
     outcomes = (
-        members.join(order_totals(orders, ["customer_id"]), "customer_id", "left")
+        _members(inputs, experiment)
+        .join(order_totals(_offer_orders(inputs, experiment), CUSTOMER), "customer_id", "left")
         .fillna(0, ["cents", "n_orders"])
         .withColumn("month_amount", from_cents(F.col("cents") * F.col("copies")))
         .withColumn("month_orders", F.col("n_orders") * F.col("copies"))
@@ -124,7 +127,7 @@ def spend_quantile_lift(months: DataFrame, experiment: Experiment = JANUARY_OFFE
     )
     control, target = F.col("spend_control"), F.col("spend_target")
     return (
-        _padded(percentiles, "pct", 99)
+        padded(percentiles, "pct", 99)
         .groupBy("pct")
         .agg(*spends)
         .withColumn("difference", F.round(target - control, 6))
@@ -140,8 +143,7 @@ def cumulative_daily_lift(inputs: Inputs, experiment: Experiment = JANUARY_OFFER
         month == experiment.offer_month, F.dayofmonth("order_ts")
     )
     orders = typed_orders(inputs.orders).withColumn("day", day).dropna(subset="day")
-    members = memberships(inputs.consumers, inputs.assignments).where(experiment.takes_part)
-    days = per_arm(order_totals(orders, ["customer_id", "day"]), members)
+    days = per_arm(order_totals(orders, ["customer_id", "day"]), _members(inputs, experiment))
 
     history = Window.partitionBy("customer_id", "arm").orderBy("day")
     standings = days.select(
@@ -153,17 +155,77 @@ def cumulative_daily_lift(inputs: Inputs, experiment: Experiment = JANUARY_OFFER
     ).where(F.col("in_cohort") & (F.col("day") > 0))
     daily = standings.withColumn("day_of_month", F.explode(F.sequence("day", "until")))
     tests = compare_means(
-        _padded(daily, "day_of_month", LONGEST_MONTH), ["spend"], experiment, by=["day_of_month"]
+        padded(daily, "day_of_month", LONGEST_MONTH), ["spend"], experiment, by=["day_of_month"]
     )
     return _report(tests, experiment, "day_of_month")
 
 
-def _report(tests: DataFrame, experiment: Experiment, *leading: str) -> DataFrame:
-    return verdict(tests.select(*leading, *TEST_COLUMNS), experiment)
+def lift_by_merchant(inputs: Inputs, experiment: Experiment = JANUARY_OFFER) -> DataFrame:
+    """Where does the extra spend go? Each merchant's lift over all assigned consumers.
+
+    Whoever does not buy from a merchant counts as zero there. Those zeros add nothing to a sum,
+    so no row is made for them. The verdict controls the false discovery rate across merchants.
+    """
+    members = materialize(_members(inputs, experiment))
+    sizes = members.agg(*map(F.count_if, experiment.arms.values())).first()
+    orders = _offer_orders(inputs, experiment).dropna(subset="merchant_id")
+    baskets = materialize(order_totals(orders, [*CUSTOMER, "merchant_id"]))
+
+    def moments(arm: str, member: Column, size: int) -> Figures:
+        cents = F.when(member, F.col("cents") * F.col("copies")).otherwise(0)
+        mean = F.try_divide(from_cents(F.sum(cents)), F.lit(size))
+        squares = F.greatest(F.sum(from_cents(cents) ** 2) - size * mean**2, F.lit(0.0))
+        return {
+            f"n_{arm}": F.lit(size).cast("long"),
+            f"mean_{arm}": mean,
+            f"var_{arm}": F.when(F.lit(size > 1), squares / (size - 1)),
+        }
+
+    per_arm_moments = map(moments, experiment.arms, experiment.arms.values(), sizes)
+    merchants = (
+        attach(baskets, members, CUSTOMER, spread_by=["merchant_id"])
+        .groupBy("merchant_id")
+        .agg(*(column for figures in per_arm_moments for column in aliased(figures)))
+    )
+    tests = significance.welch_test(merchants).select("merchant_id", *TEST_COLUMNS)
+    return verdict(significance.with_false_discovery_rate(tests), experiment, deciding="q_value")
+
+
+def detectable_lift(
+    months: DataFrame,
+    experiment: Experiment = JANUARY_OFFER,
+    power: float = 0.8,
+    wanted_lift: float = 0.02,
+) -> DataFrame:
+    """How sensitive is a test on the whole cohort, and how large would the next have to be?
+
+    ``detectable_lift`` is the smallest true lift that a cohort of this size finds with the given
+    power. ``members_needed`` finds the wanted lift, with the arms in today's proportion.
+    """
+    members = cohort_members(months, experiment).withColumnsRenamed(
+        {"offer_amount": "month_amount", "offer_orders": "month_orders"}
+    )
+    errors = NormalDist().inv_cdf(1 - experiment.alpha) + NormalDist().inv_cdf(power)
+    noise = F.try_divide("var_control", "n_control") + F.try_divide("var_target", "n_target")
+    smallest = F.when(F.col("mean_control") > 0, errors * F.sqrt(noise) / F.col("mean_control"))
+    n_members = F.col("n_control") + F.col("n_target")
+    return compare_means(members, METRICS, experiment).select(
+        "metric",
+        n_members.alias("n_members"),
+        "mean_control",
+        smallest.alias("detectable_lift"),
+        F.rint(n_members * (smallest / wanted_lift) ** 2).try_cast("long").alias("members_needed"),
+    )
+
+
+def _members(inputs: Inputs, experiment: Experiment) -> DataFrame:
+    return memberships(inputs.consumers, inputs.assignments).where(experiment.takes_part)
 
 
-def _padded(df: DataFrame, name: str, last: int) -> DataFrame:
-    """Add an otherwise empty row for each number from 1 on, so that grouping lists them all."""
-    numbers = df.sparkSession.range(1, last + 1, numPartitions=1)
-    blanks = numbers.select(F.col("id").cast("int").alias(name))
-    return df.unionByName(blanks, allowMissingColumns=True)
+def _offer_orders(inputs: Inputs, experiment: Experiment) -> DataFrame:
+    in_offer_month = experiment.month_of(F.col("order_ts")) == experiment.offer_month
+    return typed_orders(inputs.orders).where(in_offer_month)
+
+
+def _report(tests: DataFrame, experiment: Experiment, *leading: str) -> DataFrame:
+    return verdict(tests.select(*leading, *TEST_COLUMNS), experiment)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from orderlift.experiment import JANUARY_OFFER, Experiment
 from orderlift.functions.numbers import from_cents
 from orderlift.operators import keys
 from orderlift.operators.ordering import with_running
+from orderlift.operators.reshape import stacked
 from orderlift.plans.audience import CUSTOMER, arms, known_orders, memberships, typed_orders
 from orderlift.plans.enrichment import order_key
 from orderlift.plans.months import order_totals
@@ -27,12 +27,6 @@ LATENESS_BANDS = {
 }
 
 
-def stacked(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Like-shaped reports as one table, with a first column that says which is which."""
-    labelled = (table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
-    return reduce(lambda upper, lower: upper.unionByName(lower), labelled)
-
-
 def key_report(checks: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """The result of each named check of a table's key."""
     return stacked("check_name", {name: keys.check_key(*check) for name, check in checks.items()})
@@ -118,6 +112,21 @@ def reconciliation(inputs: Inputs) -> DataFrame:
     )
 
 
+def without_repeats(inputs: Inputs) -> Inputs:
+    """The inputs as they should have been, as far as the totals need them.
+
+    Each consumer counts once, an order by its last record, and a customer with conflicting labels
+    is in no arm.
+    """
+    labels = inputs.assignments.groupBy("customer_id").agg(
+        F.when(F.min("is_target") == F.max("is_target"), F.min("is_target")).alias("is_target")
+    )
+    orders = inputs.orders.groupBy(*ORDER_KEY).agg(
+        F.max_by("order_total_amount", "record_no").alias("order_total_amount")
+    )
+    return Inputs(inputs.consumers.select("customer_id").distinct(), labels, orders)
+
+
 def source_overlap(inputs: Inputs) -> DataFrame:
     """Customers per combination of the inputs that know them."""
     sources = {

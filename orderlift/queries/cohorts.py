@@ -23,10 +23,7 @@ ORDER_PATTERNS = struct(arm=TEXT, orders_next=LONG, orders_start=LONG, n_custome
 
 def cohort_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the ids of the known customers with a December order, and of the others who order."""
-    inputs = read_inputs(spark, data_dir)
-    dated = inputs.orders.withColumn("order_month", F.month("order_created_at"))
-    registered = inputs.consumers.select("customer_id").distinct()
-    flags = materialize(cohorts.cohort_flags(dated).join(registered, "customer_id"))
+    flags = materialize(cohorts.known_cohort_flags(read_inputs(spark, data_dir)))
     return analysis.save_cohort_lists(flags, new_job_folder(spark, "cohort"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlift.experiment import JANUARY_OFFER
 from orderlift.jobs import analysis, end_to_end
 from orderlift.operators import resampling
-from orderlift.plans import balance, cohorts, lift
+from orderlift.plans import balance, cohorts, lift, months, quality
 from orderlift.queries.common import LOAD_DATE, new_job_folder, read_months, save_joined
 from orderlift.sources.tables import read_inputs, read_table
 from orderlift.workspace import new_folder
@@ -76,6 +76,22 @@ def lift_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return lift.lift_without_outliers(read_months(spark, data_dir))
 
 
+def lift_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict without resent orders, repeated customers and conflicting assignments."""
+    cleaned = quality.without_repeats(read_inputs(spark, data_dir))
+    return lift.lift_verdict(months.customer_months(cleaned))
+
+
+def lift_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which merchants gain from the offer, with false discoveries kept in check."""
+    return lift.lift_by_merchant(read_inputs(spark, data_dir))
+
+
+def detectable_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest lift that the cohort can show, and the size that a lift of 2% would take."""
+    return lift.detectable_lift(read_months(spark, data_dir))
+
+
 def lift_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """For whom the offer works: the spend lift by December order frequency."""
     return lift.lift_by_segment(read_months(spark, data_dir))

@@ -5,13 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderlift.experiment import JANUARY_OFFER
 from orderlift.models import anomalies, customers, odds, segments
-from orderlift.plans.audience import known_orders
+from orderlift.plans.cohorts import known_cohort_flags
 from orderlift.queries.common import new_job_folder, read_months, read_orders
-from orderlift.sources.tables import read_table
+from orderlift.sources.tables import read_inputs, read_table
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -42,10 +40,9 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order record of the cohort, scored against what all known customers' orders teach."""
-    orders = read_orders(spark, data_dir)
-    scored = anomalies.score_orders(known_orders(orders, read_table(spark, data_dir, "consumers")))
-    return known_orders(scored, orders.where(F.month("order_ts") == JANUARY_OFFER.base_month))
+    """Each order record of the cohort, scored against what all orders teach."""
+    cohort = known_cohort_flags(read_inputs(spark, data_dir)).where("in_cohort")
+    return anomalies.score_orders(read_orders(spark, data_dir), cohort)
 
 
 def _scored(spark: SparkSession, data_dir: str, score: Step, assess: Step) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlift.operators import keys, profile, sketches
+from orderlift.operators.reshape import stacked
 from orderlift.plans import accounts, audience, quality, spend
 from orderlift.queries.common import read_months, read_orders
 from orderlift.schemas import ASSIGNMENT_KEY, CONSUMER_KEY, ORDER_KEY
@@ -52,7 +53,7 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values in every column of the three inputs."""
     names = ("consumers", "ab_assignments", "delivery_orders")
     counts = {name: profile.null_counts(read_table(spark, data_dir, name)) for name in names}
-    return quality.stacked("table_name", counts)
+    return stacked("table_name", counts)
 
 
 def order_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

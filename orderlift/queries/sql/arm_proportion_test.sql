@@ -7,7 +7,8 @@ WITH assigned AS (
     FROM {{arm_balance}}
 ), tested AS (
     SELECT *, (observed_share - expected_share)
-           / nullif(sqrt(expected_share * (1 - expected_share) / (n_control + n_target)), 0) AS z_stat
+           / nullif(sqrt(expected_share * (1 - expected_share) / (n_control + n_target)), 0)
+           AS z_stat
     FROM shares
 )
 SELECT * EXCLUDE (p), round(p, 6) AS p_value, coalesce(p < 0.05, false) AS significant

@@ -18,18 +18,20 @@ staged AS (
     UNION ALL SELECT DISTINCT 'repeats_dropped', * FROM filled
 ), checks AS (
     SELECT check_name, unnest(['as_loaded', 'nulls_dropped', 'repeats_dropped']) AS stage
-    FROM unnest(['consumers_full', 'consumers_id', 'assignments_full', 'assignments_id', 'orders_full'])
-         AS names (check_name)
+    FROM unnest(['consumers_full', 'consumers_id', 'assignments_full', 'assignments_id',
+                 'orders_full']) AS names (check_name)
 ), counts AS (
     SELECT check_name, stage, count(checked) AS n_rows,
            count(*) FILTER (list_count(checked) < len(checked)) AS n_null,
            count(*) FILTER (copies > 1) AS n_repeated
     FROM checks
-    LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY check_name, stage, checked) AS copies FROM staged)
-         USING (check_name, stage)
+    LEFT JOIN (
+        SELECT *, count(*) OVER (PARTITION BY check_name, stage, checked) AS copies FROM staged
+    ) USING (check_name, stage)
     GROUP BY check_name, stage
 )
 SELECT check_name, stage, n_rows,
-       CASE WHEN n_null > 0 THEN 'nulls' WHEN n_repeated > 0 THEN 'duplicates' ELSE 'ok' END AS status,
+       CASE WHEN n_null > 0 THEN 'nulls'
+            WHEN n_repeated > 0 THEN 'duplicates' ELSE 'ok' END AS status,
        CASE WHEN n_null > 0 THEN n_null ELSE n_repeated END AS n_bad_rows, status = 'ok' AS passed
 FROM counts

@@ -1,2 +1,3 @@
 WITH enriched AS {{enrich_orders}}
-SELECT * FROM enriched WHERE customer_id IN (SELECT customer_id FROM enriched WHERE order_month = 12)
+SELECT * FROM enriched
+WHERE customer_id IN (SELECT customer_id FROM enriched WHERE order_month = 12)

@@ -1,8 +1,10 @@
 WITH samples AS (
-    SELECT least(base_orders, 5)::INTEGER AS test, arm, offer_amount AS value FROM {{cohort_members}}
+    SELECT least(base_orders, 5)::INTEGER AS test, arm, offer_amount AS value
+    FROM {{cohort_members}}
 ), tests AS (SELECT DISTINCT test FROM samples),
 stepped AS (
-    SELECT *, p * (count(p) OVER () - row_number() OVER (ORDER BY p) + 1) AS step FROM {{welch_test}}
+    SELECT *, p * (count(p) OVER () - row_number() OVER (ORDER BY p) + 1) AS step
+    FROM {{welch_test}}
 ), adjusted AS (
     SELECT *, CASE WHEN p IS NOT NULL THEN least(max(step) OVER (ORDER BY p), 1) END AS holm
     FROM stepped

@@ -15,4 +15,6 @@ WITH orders AS (
     SELECT 'delivery_orders' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM orders
 )
 SELECT table_name, column_name, n_rows, n_rows - n_filled AS n_nulls
-FROM (UNPIVOT filled ON COLUMNS(* EXCLUDE (table_name, n_rows)) INTO NAME column_name VALUE n_filled)
+FROM (
+    UNPIVOT filled ON COLUMNS(* EXCLUDE (table_name, n_rows)) INTO NAME column_name VALUE n_filled
+)

@@ -8,8 +8,8 @@ WITH split AS (
     FROM {{feed_orders}}
 )
 SELECT line_no, order_id, customer_id, merchant_id,
-       CASE WHEN part.local NOT LIKE '0000%' THEN try_cast(part.local AS TIMESTAMP) END - to_minutes(
-           (part.sign || '0' || part.hours)::BIGINT * 60 + (part.sign || '0' || part.minutes)::BIGINT
-       ) AS order_ts,
+       CASE WHEN part.local NOT LIKE '0000%' THEN try_cast(part.local AS TIMESTAMP) END
+           - to_hours((part.sign || '0' || part.hours)::BIGINT)
+           - to_minutes((part.sign || '0' || part.minutes)::BIGINT) AS order_ts,
        order_total_amount AS amount, has_time AND order_ts IS NULL AS bad_time
 FROM split

@@ -2,7 +2,10 @@ WITH months AS {{customer_months}},
 text_columns AS (SELECT unnest(['customer_id', 'arm']) AS column_name),
 frequencies AS (
     SELECT column_name, value, count(*) AS n
-    FROM (UNPIVOT (SELECT customer_id, arm FROM months) ON COLUMNS(*) INTO NAME column_name VALUE value)
+    FROM (
+        UNPIVOT (SELECT customer_id, arm FROM months)
+        ON COLUMNS(*) INTO NAME column_name VALUE value
+    )
     GROUP BY ALL
 ), number_columns AS (
     SELECT unnest(['order_month', 'month_orders', 'lifetime_orders', 'month_amount', 'avg_ticket'])

@@ -11,12 +11,13 @@ WITH orders AS (
     GROUP BY customer_id, arm
 ), steps AS (
     SELECT arm, wait_days,
-           (SELECT count(*) FROM waits AS w WHERE w.arm = ended.arm AND w.wait_days >= ended.wait_days)
-               AS n_at_risk,
+           (SELECT count(*) FROM waits AS w
+            WHERE w.arm = ended.arm AND w.wait_days >= ended.wait_days) AS n_at_risk,
            count(*) AS n_reordered
     FROM waits AS ended
     WHERE second_ts IS NOT NULL
     GROUP BY arm, wait_days
 )
-SELECT *, product(1 - n_reordered / n_at_risk) OVER (PARTITION BY arm ORDER BY wait_days) AS survival
+SELECT *,
+       product(1 - n_reordered / n_at_risk) OVER (PARTITION BY arm ORDER BY wait_days) AS survival
 FROM steps

@@ -7,9 +7,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from orderlift.functions.missing import named
 from orderlift.functions.text import NULL_TOKENS, from_text, null_if_token
@@ -57,7 +57,9 @@ def read_csv(
     return _typed(text.select(*cleaned), schema)
 
 
-def read_archived_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_archived_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None
+) -> DataFrame:
     """The archives, and any other CSV files, under a path; see ``unpack_csv``."""
     return unpack_csv(delivery.read_delivery(spark, csv=path), schema)
 
@@ -68,7 +70,8 @@ def unpack_csv(files: DataFrame, schema: StructType | None = None) -> DataFrame:
     An archive must hold exactly one file, not counting folders and ``._`` companions.
     """
     blocks = materialize(delivery.unpack_files(files))
-    fault = F.when(F.col("file_format") == delivery.JSON_FORMAT, "not CSV").otherwise(F.col("fault"))
+    is_json = F.col("file_format") == delivery.JSON_FORMAT
+    fault = F.when(is_json, "not CSV").otherwise(F.col("fault"))
     faulty = blocks.select("file_path", fault.alias("fault")).dropna().first()
     if faulty:
         raise ValueError(f"cannot read {faulty.file_path}: {faulty.fault}")
@@ -93,15 +96,13 @@ def infer_types(text: DataFrame) -> StructType:
 
 
 def _typed(text: DataFrame, schema: StructType | None) -> DataFrame:
+    def value(field: StructField) -> Column:
+        found = named(field.name) if field.name in text.columns else F.lit(None).cast(TEXT)
+        return from_text(found, field.dataType).alias(field.name)
+
     if schema is None and not text.columns:
         return text
-    absent = F.lit(None).cast(TEXT)
-    return text.select(
-        *(
-            from_text(named(field.name) if field.name in text.columns else absent, field.dataType).alias(field.name)
-            for field in schema or infer_types(text)
-        )
-    )
+    return text.select(*map(value, schema or infer_types(text)))
 
 
 def _header_names(blocks: DataFrame) -> list[str]:

@@ -13,11 +13,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from orderlift.functions import strict_json
 from orderlift.functions.text import NULL_TOKENS, null_if_token
 from orderlift.operators.joins import drop_matching
+from orderlift.operators.reshape import stacked
+from orderlift.schemas import SOURCE_FILES
 from orderlift.sources import unpack
 
 cloudpickle.register_pickle_by_value(unpack)
@@ -29,18 +31,11 @@ LARGE_FILE_BYTES = 2 << 20
 
 
 def read_delivery(spark: SparkSession, **dataset_paths: str) -> DataFrame:
-    """``file_path``, ``dataset`` and ``file_bytes`` of every file under each dataset's path."""
-    if not dataset_paths:
-        raise ValueError("name at least one dataset and its path")
-    files = None
-    for dataset, path in dataset_paths.items():
-        found = spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select(
-            F.col("path").alias("file_path"),
-            F.lit(dataset).alias("dataset"),
-            F.col("content").alias("file_bytes"),
-        )
-        files = found if files is None else files.unionByName(found)
-    return files
+    """Every file under each dataset's path, as ``SOURCE_FILES`` rows with their ``file_size``."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = stacked("dataset", {name: reader.load(path) for name, path in dataset_paths.items()})
+    columns = [*SOURCE_FILES.names, "file_size"]
+    return files.select("path", "dataset", "content", "length").toDF(*columns)
 
 
 def file_format(path: Column) -> Column:
@@ -52,7 +47,9 @@ def file_format(path: Column) -> Column:
 def unpack_files(files: DataFrame) -> DataFrame:
     """The files as blocks of unparsed records, with one closing row per file."""
     named = files.withColumn("file_format", file_format(F.col("file_path")))
-    is_large = F.length("file_bytes") > LARGE_FILE_BYTES
+    # A size from the listing lets each branch skip the other's files without opening them.
+    size = F.col("file_size") if "file_size" in files.columns else F.length("file_bytes")
+    is_large = size > LARGE_FILE_BYTES
     schema = from_arrow_schema(unpack.BLOCK_SCHEMA)
     small = named.where(~is_large).mapInArrow(unpack.unpack_batches, schema)
     large = named.where(is_large).mapInArrow(unpack.unpack_batches, schema)
@@ -71,15 +68,20 @@ def parse_records(
     in ``json_<name>``. A record can only be trusted once ``manifest`` has judged its file, so
     save this table before using it.
     """
-    places = {
-        f"_place_{index}": F.array_position("header", name).cast("int") - 1
-        for index, name in enumerate(csv_columns)
-    }
-    records = blocks.withColumns(places).select("*", F.posexplode_outer("records").alias("_offset", "_fields"))
-    parsed = strict_json.parse_fields(F.get("_fields", 0), json_schema.names)
+    line = F.col("_line")
+
+    def csv_value(name: str) -> Column:
+        place = F.array_position("header", name).cast("int") - 1
+        return null_if_token(F.get("_fields", place), null_tokens).alias(f"csv_{name}")
+
+    def json_value(field: StructField) -> Column:
+        value = strict_json.typed(strict_json.raw(line, field.name), field.dataType)
+        return value.alias(f"json_{field.name}")
+
+    records = blocks.select("*", F.posexplode_outer("records").alias("_offset", "_fields"))
     is_line = (F.col("file_format") == JSON_FORMAT) & F.col("_offset").isNotNull()
-    line = F.col("_parsed")
-    return records.withColumn("_parsed", F.when(is_line, parsed)).select(
+    parsed = strict_json.parse_fields(F.get("_fields", 0), json_schema.names)
+    return records.withColumn("_line", F.when(is_line, parsed)).select(
         "file_path",
         "dataset",
         "file_format",
@@ -87,14 +89,8 @@ def parse_records(
         (F.col("first_row_no") + F.col("_offset")).alias("row_no"),
         "fault",
         (is_line & ~strict_json.is_object(line)).alias("is_bad_line"),
-        *(
-            null_if_token(F.get("_fields", F.col(place)), null_tokens).alias(f"csv_{name}")
-            for name, place in zip(csv_columns, places)
-        ),
-        *(
-            strict_json.typed(strict_json.raw(line, field.name), field.dataType).alias(f"json_{field.name}")
-            for field in json_schema
-        ),
+        *map(csv_value, csv_columns),
+        *map(json_value, json_schema),
     )
 
 

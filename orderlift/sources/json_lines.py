@@ -29,7 +29,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``read_lines`` with a ``line_no`` that counts from 1 through the files in order of name.
 
-    The lines themselves are not sorted: each split of a file is counted, and the counts are.
+    The lines are copied to Parquet, which unlike gzip lets many tasks parse one large file. They
+    are not sorted: each split of a file is counted, and only the counts are.
     """
     split = ["file_path", "file_block_start"]
     lines = materialize(
@@ -42,11 +43,15 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     sizes = lines.groupBy(*split).agg(F.count("*").alias("n"), F.min("row").alias("first_row"))
     starts = materialize(with_running(sizes, [], split, {"n": F.sum}))
     line_no = F.coalesce("n_before", F.lit(0)) + F.col("row") - F.col("first_row") + 1
-    return attach(lines, starts, split, spread_by=["row"]).select(line_no.alias("line_no"), "line_text")
+    placed = attach(lines, starts, split, spread_by=["row"])
+    return placed.select(line_no.alias("line_no"), "line_text")
 
 
 def read_json_lines(
-    spark: SparkSession, path: str, schema: StructType | None = None, on_bad_line: OnBadLine = "fail"
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    on_bad_line: OnBadLine = "fail",
 ) -> DataFrame:
     """Records from plain or gzipped JSON Lines files; see ``parse_lines``.
 
@@ -109,13 +114,14 @@ def judge_orders(feed: DataFrame) -> DataFrame:
 def observed_fields(feed: DataFrame) -> DataFrame:
     """Every top-level key with each JSON type seen for it: how often, and from which line on."""
     parsed = F.col(_PARSED)
-    objects = _parse_once(feed, strict_json.parse_entries(F.col("line_text"))).where(
-        strict_json.is_object(parsed)
+    return (
+        _parse_once(feed, strict_json.parse_entries(F.col("line_text")))
+        .where(strict_json.is_object(parsed))
+        .select("line_no", F.inline(strict_json.entries(parsed)).alias("field_name", "value"))
+        .groupBy("field_name", strict_json.json_type(F.col("value")).alias("json_type"))
+        .agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no"))
+        .withColumn("field_name", strict_json.as_text(F.col("field_name")))
     )
-    fields = objects.select("line_no", F.inline(strict_json.entries(parsed)))
-    return fields.groupBy(
-        F.col("name").alias("field_name"), strict_json.json_type(F.col("value")).alias("json_type")
-    ).agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no"))
 
 
 def _with_order_fields(parsed: DataFrame) -> DataFrame:
@@ -153,10 +159,10 @@ def _parsed(
     if on_bad_line == "skip":
         return parsed.where(is_sound)
     if on_bad_line == "fail":
-        return parsed.where(F.when(is_sound, True).otherwise(F.raise_error("a line is not one JSON object")))
+        return parsed.where(F.assert_true(is_sound, "a line is not one JSON object").isNull())
     raise ValueError(f"on_bad_line must be fail, skip or null, not {on_bad_line!r}")
 
 
 def _parse_once(lines: DataFrame, parsed: Column) -> DataFrame:
-    # The optimizer copies a plain column's expression into every filter on it, but not a generator's.
+    # The optimizer copies a column's expression into every filter on it, but not a generator's.
     return lines.withColumn(_PARSED, F.explode(F.array(parsed)))

@@ -11,85 +11,79 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from orderlift import filesystem
-from orderlift.operators.joins import attach, drop_matching, keep_matching
+from orderlift.operators.joins import attach, keep_matching
 from orderlift.schemas import LONG
 from orderlift.sources.sinks import write_parquet
 
-_VERSION = "version"
-_FULL, _CHANGES = "_FULL", "_CHANGES"
-_MARKER = re.compile(rf"/{_VERSION}=(\d+)/({_FULL}|{_CHANGES})$")
+_MARKER = "_FINISHED"
+_FINISHED_FOLDER = re.compile(rf"/(kind=(full|changes)/version=(\d+))/{_MARKER}$")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which each upsert replaces all rows of the keys that it brings.
 
-    An upsert writes a folder ``version=N`` and then a marker file. Readers ignore a folder
-    without a marker and take each key from its newest version. So a stopped upsert changes
-    nothing, and one that is repeated under the same number is skipped. Every ``compact_every``
-    versions the whole table is written again; older folders are then no longer read, and can
-    be left to the storage's retention rules. There must be only one writer at a time.
+    An upsert writes a folder ``kind=changes/version=N`` and then a marker file. Readers ignore a
+    folder without a marker and take each key from its newest version. So a stopped upsert changes
+    nothing, and one that is repeated under the same number is skipped. Once ``max_folders`` are in
+    use, they are merged into one under ``kind=full``; the older ones are then no longer read, and
+    can be left to the storage's retention rules. There must be only one writer at a time.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     schema: StructType
-    compact_every: int = 32
+    max_folders: int = 32
 
     def next_version(self) -> int:
         """The number after that of the latest finished upsert; 0 for a new table."""
-        return max(self._markers(), default=-1) + 1
+        return max(self._folders_in_use(), default=-1) + 1
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those whose key occurs in ``matching``."""
-        versions = self._live_versions()
-        rows = self._scan(versions)
-        if matching is not None and versions:
+        folders = list(self._folders_in_use().values())
+        rows = self._scan(folders)
+        if matching is not None and folders:
             rows = keep_matching(rows, matching, self.keys, match_nulls=True)
-        if len(versions) > 1:
-            newest = self._scan(versions[1:]).groupBy(*self.keys).agg(F.max(_VERSION).alias("_newest"))
+        if len(folders) > 1:
+            changes = self._scan(folders[1:])
+            newest = changes.groupBy(*self.keys).agg(F.max("version").alias("_newest"))
             rows = attach(rows, newest, self.keys, "left", match_nulls=True)
-            rows = rows.where(F.col(_VERSION) == F.coalesce("_newest", _VERSION)).drop("_newest")
-        return rows.drop(_VERSION)
+            rows = rows.where(F.col("version") == F.coalesce("_newest", "version"))
+        return rows.select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Make these rows the current ones of their keys, unless this version is already in."""
-        versions = self._live_versions()
-        if versions and version <= versions[-1]:
-            return
-        rows = rows.select(*self.schema.names)
-        if not versions:
-            self._write(rows, version, _FULL)
-        elif len(versions) < self.compact_every:
-            self._write(rows, version, _CHANGES)
-        else:
-            others = drop_matching(self.read(), rows, self.keys, match_nulls=True)
-            self._write(others.unionByName(rows), version, _FULL)
+        if version >= self.next_version():
+            self._write(rows, "changes", version)
+        in_use = self._folders_in_use()
+        if len(in_use) >= max(self.max_folders, 2):
+            self._write(self.read(), "full", max(in_use))
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._write(rows.select(*self.schema.names), self.next_version(), _FULL)
-
-    def _write(self, rows: DataFrame, version: int, marker: str) -> None:
-        folder = write_parquet(rows.to(self.schema), self.path, f"{_VERSION}={version}")
-        filesystem.touch(self.spark, filesystem.join(folder, marker))
-
-    def _markers(self) -> dict[int, str]:
-        pattern = filesystem.join(self.path, f"{_VERSION}=*", f"{{{_FULL},{_CHANGES}}}")
-        found = map(_MARKER.search, filesystem.glob(self.spark, pattern))
-        return {int(marker[1]): marker[2] for marker in found if marker}
-
-    def _live_versions(self) -> list[int]:
-        """The latest full version and the changes after it."""
-        markers = self._markers()
-        start = max((version for version, kind in markers.items() if kind == _FULL), default=0)
-        return sorted(version for version in markers if version >= start)
-
-    def _scan(self, versions: Sequence[int]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_VERSION, LONG)])
-        if not versions:
+        self._write(rows, "full", self.next_version())
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        folder = write_parquet(typed, self.path, f"kind={kind}/version={version}")
+        filesystem.touch(self.spark, filesystem.join(folder, _MARKER))
+
+    def _folders_in_use(self) -> dict[int, str]:
+        """The latest full folder and the changes after it, by ascending version."""
+        markers = filesystem.glob(self.spark, filesystem.join(self.path, "*", "*", _MARKER))
+        finished = [found.groups() for found in map(_FINISHED_FOLDER.search, markers) if found]
+        in_use = {}
+        for folder, kind, version in sorted(finished, key=lambda found: (int(found[2]), found[1])):
+            if kind == "full":
+                in_use.clear()
+            in_use[int(version)] = filesystem.join(self.path, folder)
+        return in_use
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("version", LONG)])
+        if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls).limit(0)
-        folders = (filesystem.join(self.path, f"{_VERSION}={version}") for version in versions)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)

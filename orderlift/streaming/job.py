@@ -22,7 +22,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.out.path_of("checkpoint"))
-            .foreachBatch(self._on_batch)
+            .foreachBatch(self.absorb)
         )
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -40,11 +40,3 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The saved table as it stands."""
-
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Computed exactly once: the handler may read the batch twice, or on a replay not at all.
-        batch.persist().count()
-        try:
-            self.absorb(batch, batch_id)
-        finally:
-            batch.unpersist()

@@ -30,7 +30,12 @@ class FeedIngest(StreamJob):
         return for_storage(parse_orders(stream).drop("bad_time"), self.load_date)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        write_parquet(known_orders(batch, self.consumers), self.path, f"batch_id={batch_id}")
+        # Looking for hot customers takes a pass of its own, which must not parse the lines again.
+        batch.persist()
+        try:
+            write_parquet(known_orders(batch, self.consumers), self.path, f"batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     def result(self) -> DataFrame:
         return self.out.spark.read.parquet(self.path).drop("batch_id")

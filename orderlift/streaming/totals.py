@@ -5,6 +5,8 @@ They take the customers' ``memberships`` as a static table, best a saved one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +60,7 @@ class CustomerMonths(StreamJob):
 
     Spark's state holds one fixed-size row per customer, with the totals of all twelve months. So a
     customer's changed state has all it takes to restate their lifetime count on every month, and
-    the saved table is never read.
+    the saved table is never read. Orders outside the ``kept_months`` are ignored.
     """
 
     SCHEMA = struct(
@@ -71,9 +73,12 @@ class CustomerMonths(StreamJob):
         avg_ticket=DOUBLE,
     )
 
-    def __init__(self, out: JobFolder, members: DataFrame) -> None:
+    def __init__(
+        self, out: JobFolder, members: DataFrame, kept_months: Sequence[int] = range(1, 13)
+    ) -> None:
         super().__init__(out)
         self.members = members.dropna(subset="arm")
+        self.kept_months = kept_months
         self.table = KeyedTable(out.spark, out.path_of("customer_months"), CUSTOMER, self.SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -85,11 +90,16 @@ class CustomerMonths(StreamJob):
         return (
             _timed_orders(stream)
             .withColumns(months.order_measures() | {"month": F.month("order_ts")})
+            .where(F.col("month").isin(*self.kept_months))
             .groupBy(*CUSTOMER)
-            .agg(F.array(*map(totals_in, range(1, 13))).alias("months"))
+            .agg(F.array(*map(totals_in, self.kept_months)).alias("months"))
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id < self.table.next_version():
+            # The table has this batch already, but Spark's state moves on only if it is read.
+            batch.write.format("noop").mode("overwrite").save()
+            return
         totals = batch.select(*CUSTOMER, F.inline("months")).dropna(subset="n_orders")
         self.table.upsert(months.months_of_totals(months.per_arm(totals, self.members)), batch_id)
 
@@ -118,7 +128,8 @@ class LiftMonitor(CustomerMonths):
     ) -> None:
         if experiment.keeps_years_apart:
             raise ValueError("the monitor keeps months of the year; give the months as 1 to 12")
-        super().__init__(out, members.where(experiment.takes_part))
+        both_months = (experiment.base_month, experiment.offer_month)
+        super().__init__(out, members.where(experiment.takes_part), both_months)
         self.experiment = experiment
         self.verdicts = KeyedTable(out.spark, out.path_of("verdict"), ["metric"], self.VERDICT)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from itertools import pairwise
+from unittest import mock
 
 import pytest
 
@@ -23,10 +24,9 @@ def test_long_chains_hubs_and_cycles_take_few_passes(spark, monkeypatch):
         *[(4000, 4001), (4001, 4002), (4002, 4000), (4001, 4000)],
         *[(5000, 5000), (5001, None)],
     ]
-    passes = []
-    contract = components._contract
-    monkeypatch.setattr(components, "_contract", lambda links: passes.append(1) or contract(links))
+    passes = mock.Mock(wraps=components._star_steps)
+    monkeypatch.setattr(components, "_star_steps", passes)
 
     found = components.connected_components(table(spark, edges, "a int, b int"), "a", "b")
     assert_same_rows(found, [(node, min(group)) for group in groups for node in group])
-    assert len(passes) <= 12
+    assert passes.call_count <= 12

@@ -24,6 +24,7 @@ from tests.support import at, table, tar_gz, write_data_folder
 
 CSV = b"customer_id,is_target\nc1,target\nc2,control\n"
 LONG_CSV = CSV + b"".join(b"c%d,target\n" % (number * 7919) for number in range(20_000))
+LONG_TAR = gzip.decompress(tar_gz({"a.csv": LONG_CSV}))
 LINES = b'{"order_id":"o1"}\n{"order_id":"o2"}\n'
 NOT_UTF8 = CSV.decode().encode("utf-16")
 
@@ -49,7 +50,7 @@ FILES_BY_VERDICT = {
     "cut_and_not_utf8.csv.gz": (gzip.compress(NOT_UTF8 + LONG_CSV)[:-9], "corrupt", None),
     "cut_and_bad_line.json.gz": (gzip.compress(b"{\n" + LINES * 9000)[:-9], "corrupt", None),
     "cut_trailer.tar.gz": (tar_gz({"a.csv": CSV})[:-2], "corrupt", None),
-    "cut_tar.tar.gz": (gzip.compress(gzip.decompress(tar_gz({"a": LONG_CSV}))[:2048]), "corrupt", None),
+    "cut_tar.tar.gz": (gzip.compress(LONG_TAR[:2048]), "corrupt", None),
     "not_tar.tar.gz": (gzip.compress(LONG_CSV), "corrupt", None),
     "companion_only.tar.gz": (tar_gz({"d": None, "._a.csv": CSV}), "no_member", None),
     "two.tar.gz": (tar_gz({"a.csv": NOT_UTF8, "b.csv": CSV}), "many_members", None),
@@ -104,7 +105,8 @@ def test_csv_values_do_not_depend_on_the_packing(spark, out):
         "bare\rreturn\n"
     ).encode()
     packings = {"a.csv": text, "b.csv.gz": gzip.compress(text), "c.tar.gz": tar_gz({"d/e": text})}
-    files = table(spark, [(path, "consumers", data) for path, data in packings.items()], SOURCE_FILES)
+    rows = [(path, "consumers", content) for path, content in packings.items()]
+    files = table(spark, rows, SOURCE_FILES)
     records = [
         (None, True, at("2023-12-31 23:30:00.25"), ' Zé, "Z"\r\nII '),
         (None, None, None, None),
@@ -154,7 +156,8 @@ def plainly_read(data_dir):
         for number, record in enumerate(records or [], start=1):
             if file["dataset"] == "consumers":
                 active = {"true": True, "false": False}.get(str(record["active"]).lower())
-                values = record["customer_id"], active, utc(record["created_at"]), record["customer_name"]
+                created = utc(record["created_at"])
+                values = record["customer_id"], active, created, record["customer_name"]
             elif file["dataset"] == "assignments":
                 values = member, record["customer_id"], record["is_target"]
             else:

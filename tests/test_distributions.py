@@ -44,7 +44,8 @@ def trimmed(group):
     kept, passes = group, 0
     while not inside_fences(kept).all():
         kept, passes = kept[inside_fences(kept)], passes + 1
-    return (passes, len(kept), len(group) - len(kept)), np.array([kept.min(), kept.mean(), kept.max()])
+    counts = passes, len(kept), len(group) - len(kept)
+    return counts, np.array([kept.min(), kept.mean(), kept.max()])
 
 
 def huber(group):
@@ -59,10 +60,11 @@ def huber(group):
 
 
 def test_describe(values):
-    expected = [
-        (name, len(g), g.mean(), g.std(ddof=1) if len(g) > 1 else None, *np.percentile(g, range(0, 101, 25)))
-        for name, g in GROUPS.items()
-    ]
+    def figures(group):
+        deviation = group.std(ddof=1) if len(group) > 1 else None
+        return len(group), group.mean(), deviation, *np.percentile(group, [0, 25, 50, 75, 100])
+
+    expected = [(name, *figures(group)) for name, group in GROUPS.items()]
     described = quantiles.describe(values, ["g"], F.col(VALUE))
     assert_same_rows(described, [*expected, ("no values", 0, *[None] * 7)])
 

@@ -54,7 +54,8 @@ def test_calendar_periods_ignore_the_session_zone(apply):
 
 def test_instants_in_their_iso_spellings(apply):
     texts = ["2025-01-01T00:30Z", "2024-12-31T21:30:00.000000000-03", "2025-01-01T06:00:00+0530"]
-    assert apply(times.parse_instant, "string", [*texts, None]) == [*[at("2025-01-01 00:30")] * 3, None]
+    parsed = apply(times.parse_instant, "string", [*texts, None])
+    assert parsed == [at("2025-01-01 00:30")] * 3 + [None]
     with pytest.raises(PySparkException, match="not an ISO 8601 instant: pending"):
         apply(times.parse_instant, "string", ["pending"])
 
@@ -76,14 +77,22 @@ def test_student_tail(apply, dof, closed_form):
     assert tails == pytest.approx([closed_form(t) for t in STATISTICS], abs=3e-8)
 
 
-@pytest.mark.parametrize(("base", "offer", "prior"), [(12, 1, 11), (1, 2, 12), (202501, 202502, 202412)])
+@pytest.mark.parametrize(
+    ("base", "offer", "prior"), [(12, 1, 11), (1, 2, 12), (202501, 202502, 202412)]
+)
 def test_prior_month(base, offer, prior):
     assert Experiment(base_month=base, offer_month=offer).prior_month == prior
 
 
 @pytest.mark.parametrize(
     "settings",
-    [{"control": "target"}, {"base_month": 1}, {"base_month": 13}, {"base_month": 202412}, {"alpha": 1}],
+    [
+        {"control": "target"},
+        {"base_month": 1},
+        {"base_month": 13},
+        {"base_month": 202412},
+        {"alpha": 1},
+    ],
 )
 def test_impossible_experiments_are_refused(settings):
     with pytest.raises(ValueError):

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from orderlift import filesystem, schemas, workspace
+from orderlift import schemas, workspace
 from orderlift.jobs import analysis, extract, ingest, refresh, upsert
 from orderlift.jobs.end_to_end import files_to_verdict
 from orderlift.jobs.folder import JobFolder
@@ -85,7 +85,10 @@ def test_a_stopped_job_goes_on_where_it_left_off(spark, small_dir, tmp_path):
 
 def test_an_unreadable_order_time_fails_the_analysis(spark, out):
     order = json.dumps({"customer_id": "c1", "order_created_at": "yesterday"}).encode()
-    rows = [("c.csv", "consumers", b"customer_id\nc1"), ("o.json.gz", "orders", gzip.compress(order))]
+    rows = [
+        ("c.csv", "consumers", b"customer_id\nc1"),
+        ("o.json.gz", "orders", gzip.compress(order)),
+    ]
     with pytest.raises(PySparkException, match="not an ISO 8601 instant: yesterday"):
         files_to_verdict(table(spark, rows, schemas.SOURCE_FILES), out.path, DAY)
 
@@ -93,7 +96,8 @@ def test_an_unreadable_order_time_fails_the_analysis(spark, out):
 @pytest.fixture
 def feed(spark):
     """Ten orders, of which the even ones are the allowed customer's, and then a cut-off line."""
-    orders = ({"customer_id": f"c{n % 2}", "cpf": "000", "origin_platform": "WEB"} for n in range(1, 11))
+    details = {"cpf": "000", "origin_platform": "WEB"}
+    orders = ({"customer_id": f"c{number % 2}", **details} for number in range(1, 11))
     return table(spark, enumerate([*map(json.dumps, orders), '{"cut'], start=1), schemas.ORDER_FEED)
 
 
@@ -149,20 +153,20 @@ def test_a_merge_can_be_stopped_and_repeated(spark, out, tmp_path):
 
 def test_a_refresh_rewrites_only_touched_customers_and_can_be_repeated(spark, out, small_dir):
     joined = joined_orders(read_inputs(spark, small_dir), DAY)
-    earlier, delivery = joined.where("hash(record_no) % 9 <> 0"), joined.where("hash(record_no) % 9 = 0")
+    earlier, delivery = (joined.where(f"hash(record_no) % 9 {test}") for test in ("<> 0", "= 0"))
     refresh.apply_delivery(earlier, out)
     with stopped_before_marker("version=1"), pytest.raises(Stop):
         refresh.apply_delivery(delivery, out)
     for _ in range(2):
         refreshed = refresh.apply_delivery(delivery, out)
         assert_matches_sql(refreshed.drop("refreshed"), sql.statement("enrich_orders"), small_dir)
-    rewritten = out.read("enriched_history/version=2")
+    rewritten = out.read("enriched_history/kind=changes/version=2")
     assert_same_rows(*(df.select("customer_id").distinct() for df in (rewritten, delivery)))
 
 
 def test_a_keyed_table_follows_its_upserts_through_compaction(spark, tmp_path):
     schema = schemas.struct(k=schemas.TEXT, v=schemas.LONG)
-    keyed = KeyedTable(spark, str(tmp_path), ["k"], schema, compact_every=3)
+    keyed = KeyedTable(spark, str(tmp_path), ["k"], schema, max_folders=4)
     assert keyed.read().isEmpty()
     current = []
     for version, keys in enumerate([["a", "a", "b"], [None, "a"], [], ["c", "c"], [None, "b"]]):
@@ -171,7 +175,8 @@ def test_a_keyed_table_follows_its_upserts_through_compaction(spark, tmp_path):
         keyed.upsert(table(spark, [("repeat", -1)], schema), version)
         current = [row for row in current if row[0] not in keys] + rows
         assert_same_rows(keyed.read(), current)
-    assert {Path(file).parent.name for file in keyed.read().inputFiles()} == {"version=3", "version=4"}
+    folders = {Path(file).parent.name for file in keyed.read().inputFiles()}
+    assert folders == {"version=3", "version=4"}
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

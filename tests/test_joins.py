@@ -95,7 +95,8 @@ def test_a_key_with_a_third_of_the_rows_overloads_no_task(spark):
     rows = spark.range(120_000).withColumn("k", key)
     assert skew.find_hot_keys(rows, ["k"]).values == {("0",)}
     joined = joins.attach(rows, spark.range(5000).toDF("k"), ["k"], spread_by=["id"])
-    loads = [n for _, n in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    tasks = joined.select(F.spark_partition_id().alias("task"))
+    loads = [n for _, n in tasks.groupBy("task").count().collect()]
     assert sum(loads) == 120_000
     assert max(loads) < 1.5 * sum(loads) / len(loads)
 

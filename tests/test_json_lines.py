@@ -75,7 +75,8 @@ def test_fields_are_those_that_python_reads(spark, mangled_lines):
         if isinstance(record := strict_loads(line), dict):
             amount = only(record.get("n"), int, float)
             amount = amount if amount is None else float(amount)
-            expected.append((number, only(record.get("a"), str), amount, only(record.get("b"), bool)))
+            text, flag = only(record.get("a"), str), only(record.get("b"), bool)
+            expected.append((number, text, amount, flag))
     assert_same_rows(json_lines.parse_lines(feed, struct(a=TEXT, n=DOUBLE, b=FLAG)), expected)
 
 

@@ -67,7 +67,12 @@ def test_odds_close_to_separation(spark, target):
 
 @pytest.mark.parametrize(
     "target",
-    [[], [(1, 1, 1), (1, 2, 1)], [(1, 2, 0), (1, 2, 1)], [(1, 1, 0), (1, 2, 0), (1, 2, 1), (1, 3, 1)]],
+    [
+        [],
+        [(1, 1, 1), (1, 2, 1)],
+        [(1, 2, 0), (1, 2, 1)],
+        [(1, 1, 0), (1, 2, 0), (1, 2, 1), (1, 3, 1)],
+    ],
 )
 def test_odds_without_a_finite_maximum_are_null(spark, target):
     members = MIXED_CONTROL + target
@@ -169,9 +174,14 @@ def test_an_order_is_judged_by_its_own_customer_and_merchant(spark):
     rng = np.random.default_rng(9)
     buyers, sellers = rng.integers(0, 100, 3000), rng.integers(0, 10, 3000)
     usual = np.exp(2 + buyers / 50 + sellers / 5 + rng.normal(0, 0.1, 3000))
-    rows = [(n, f"c{b}", f"m{s}", amount) for n, (b, s, amount) in enumerate(zip(buyers, sellers, usual))]
-    # The same middling amount is far too high for one pair, far too low for another, right for a third.
-    probes = [(-1, "c0", "m0", 50.0), (-2, "c99", "m9", 50.0), (-3, "c50", "m4", 50.0), (-4, "c1", None, None)]
+    rows = [(n, f"c{buyers[n]}", f"m{sellers[n]}", amount) for n, amount in enumerate(usual)]
+    # One amount is far too high for the first pair, far too low for the next, right for the third.
+    probes = [
+        (-1, "c0", "m0", 50.0),
+        (-2, "c99", "m9", 50.0),
+        (-3, "c50", "m4", 50.0),
+        (-4, "c1", None, None),
+    ]
     schema = "record_no long, customer_id string, merchant_id string, amount double"
     scored = anomalies.score_orders(table(spark, rows + probes, schema))
     top = scored.orderBy(F.desc("anomaly_score")).limit(2).select("record_no", "direction")

@@ -29,7 +29,7 @@ def test_positions_have_no_gaps_with_ties_and_nulls(spark):
 def test_running_folds_carry_across_blocks(spark):
     rng = random.Random(3)
     rows = [
-        (rng.choice([None, "big", "big", "big", f"g{n % 9}"]), n, *rng.choices([None, *range(9)], k=3))
+        (rng.choice([None, *["big"] * 3, f"g{n % 9}"]), n, *rng.choices([None, *range(9)], k=3))
         for n in range(400)
     ]
     running = ordering.with_running(
@@ -46,7 +46,8 @@ def test_running_folds_carry_across_blocks(spark):
     expected = []
     for _, group in groupby(sorted(rows, key=lambda row: str(row[0])), key=lambda row: row[0]):
         group = list(group)
-        expected += [(*row, *folds(group[:place]), *folds(group)) for place, row in enumerate(group)]
+        for place, row in enumerate(group):
+            expected.append((*row, *folds(group[:place]), *folds(group)))
     added = [f"{name}_{part}" for part in ("before", "total") for name in "abc"]
     assert_same_rows(running.select(*"gnabc", *added), expected)
 

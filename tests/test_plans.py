@@ -21,7 +21,8 @@ def test_the_verdict_reads_three_order_columns_once_and_adds_up_before_joining(s
     with settings(spark, NO_BROADCAST):
         plan = physical_plan(QUERIES["ab_lift"](spark, small_dir))
     (scanned,) = re.findall(r"FileScan parquet \[([^\]]*order_created_at[^\]]*)\]", plan)
-    assert re.findall(r"(\w+)#", scanned) == ["customer_id", "order_created_at", "order_total_amount"]
+    columns = re.findall(r"(\w+)#", scanned)
+    assert columns == ["customer_id", "order_created_at", "order_total_amount"]
     below_the_join = plan[plan.index("SortMergeJoin") : plan.index(scanned)]
     assert "partial_sum" in below_the_join
     assert not re.search("Broadcast|Cartesian|Python", plan)

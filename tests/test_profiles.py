@@ -46,7 +46,10 @@ def test_heavy_keys(spark, folder, orders):
 
 
 def test_heavy_keys_on_the_threshold_in_a_long_tail(spark):
-    key = "CASE WHEN id % 100 = 0 THEN 'just' WHEN id % 250 = 1 THEN 'light' WHEN id % 9 > 0 THEN string(id) END"
+    key = """
+        CASE WHEN id % 100 = 0 THEN 'just' WHEN id % 250 = 1 THEN 'light'
+             WHEN id % 9 > 0 THEN string(id) END
+    """
     df = spark.range(200_000, numPartitions=40).selectExpr(f"{key} AS k")
     (row,) = sketches.heavy_values(df, ["k"], 0.01).collect()
     assert (row.key_value, row.approx_rows) == ("just", pytest.approx(2000, abs=500))
@@ -63,7 +66,8 @@ def test_estimated_customers_per_period(spark, folder):
         )
         GROUP BY ALL
     """
-    exact = {row[:3]: (row[3], pytest.approx(row[4], rel=0.04)) for row in run_sql(statement, folder)[1]}
+    _, rows = run_sql(statement, folder)
+    exact = {row[:3]: (row[3], pytest.approx(row[4], rel=0.04)) for row in rows}
     estimated = experiment.approx_distinct_customers(spark, folder).collect()
     assert {row[:3]: row[3:] for row in estimated} == exact
 

@@ -55,7 +55,8 @@ def test_swapping_the_arms_mirrors_the_p_value(spark, control, target):
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
 @given(control=SAMPLES, target=SAMPLES)
 def test_the_rank_sum_counts_the_pairs_won(spark, control, target):
-    row = significance.compare_ranks(arms(spark, control, target), F.col("v"), JANUARY_OFFER).first()
+    df = arms(spark, control, target)
+    row = significance.compare_ranks(df, F.col("v"), JANUARY_OFFER).first()
     assert row.u_stat == sum((t > c) + (t == c) / 2 for t in target for c in control)
     assert (row.z_stat is None) == (len({*control, *target}) == 1)
 
@@ -133,14 +134,18 @@ def test_resampling_across_blocks_follows_theory_whatever_the_layout(spark):
 
 
 def test_resampling_of_the_standard_tables(spark, data_dir):
-    intervals = {row[0]: row for row in experiment.bootstrap_lift_interval(spark, data_dir).collect()}
-    permuted = {row[0]: row for row in experiment.permutation_lift_test(spark, data_dir).collect()}
+    intervals, permuted = (
+        {row.metric: row for row in query(spark, data_dir).collect()}
+        for query in (experiment.bootstrap_lift_interval, experiment.permutation_lift_test)
+    )
     rng = np.random.default_rng(6)
     for metric in ("month_amount", "month_orders"):
         statement = f"SELECT arm, {metric} FROM ({sql.statement('returning_customers')}) ORDER BY 2"
         _, rows = run_sql(statement, data_dir)
-        control, target = (np.array([v for a, v in rows if a == arm]) for arm in ("control", "target"))
-        means = [rng.choice(values, (10_000, len(values))).mean(axis=1) for values in (control, target)]
+        control, target = both = [
+            np.array([value for arm, value in rows if arm == name]) for name in JANUARY_OFFER.arms
+        ]
+        means = [rng.choice(values, (10_000, len(values))).mean(axis=1) for values in both]
         low, high = np.percentile(means[1] / means[0] - 1, [2.5, 97.5])
         assert intervals[metric].lift == pytest.approx(target.mean() / control.mean() - 1)
         assert intervals[metric][-2:] == pytest.approx((low, high), abs=0.1 * (high - low))

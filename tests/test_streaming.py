@@ -68,11 +68,12 @@ def test_a_batch_replayed_after_a_stop_counts_once(spark, out, tmp_path, kind):
     assert_matches_sql(restarted.result(), sql.statement(STATEMENTS[kind]), folder)
 
 
-def test_the_monitor_publishes_the_verdict_so_far_after_every_batch(spark, out, small_dir, tmp_path):
+def test_the_monitor_publishes_a_verdict_after_every_batch(spark, out, small_dir, tmp_path):
     inputs = read_inputs(spark, small_dir)
     monitor, inbox = make_job(LiftMonitor, out, inputs), tmp_path / "inbox"
     inbox.mkdir()
-    query = monitor.writer(spark.readStream.schema(inputs.orders.schema).parquet(str(inbox))).start()
+    stream = spark.readStream.schema(inputs.orders.schema).parquet(str(inbox))
+    query = monitor.writer(stream).start()
     try:
         # January comes first, so nobody is in the cohort until December's orders arrive.
         for condition, anyone in (("<=> 1", False), ("IS DISTINCT FROM 1", True)):
