@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from orderlift.plans import balance, cohorts, spend
 from orderlift.plans.audience import known_orders, typed_orders
 from orderlift.plans.enrichment import enrich_orders
 from orderlift.plans.lift import lift_verdict
-from orderlift.plans.months import months_of_joined
+from orderlift.plans.months import months_of_joined, order_totals
 
 ENRICHED_ORDERS = "enriched_orders"
 CUSTOMER_MONTHS = "customer_months"
@@ -26,17 +27,31 @@ OTHER_IDS = "other_ids"
 ORDER_PATTERNS = "order_patterns"
 VERDICT = "verdict"
 
-# The descriptive reports that can be drawn from the customer months.
-REPORTS: dict[str, Callable[[DataFrame, Experiment], DataFrame]] = {
-    "profile": lambda months, _: profile_table(months),
-    "spend_stats": lambda months, _: spend.spend_stats(months),
-    "arm_balance": balance.arm_balance,
-    "migration_matrix": cohorts.migration_matrix,
-    "distinct_customers": lambda months, _: balance.distinct_customers(months),
-    "box_plot": lambda months, _: spend.spend_box_plot(months),
-    "cohort_spend_stats": spend.cohort_spend_stats,
-    "cohort_ticket_stats": spend.cohort_ticket_stats,
-    "zero_tickets": lambda months, _: spend.zero_ticket_customers(months),
+
+class Saved(NamedTuple):
+    """What a report can draw on."""
+
+    joined: DataFrame
+    months: DataFrame
+    experiment: Experiment
+
+
+def _month_distribution(saved: Saved) -> DataFrame:
+    month = saved.experiment.month_of(F.col("order_ts")).alias("order_month")
+    return balance.month_distribution(order_totals(saved.joined, [month, "arm", "active"]))
+
+
+REPORTS: dict[str, Callable[[Saved], DataFrame]] = {
+    "profile": lambda saved: profile_table(saved.months),
+    "spend_stats": lambda saved: spend.spend_stats(saved.months),
+    "arm_balance": lambda saved: balance.arm_balance(saved.months, saved.experiment),
+    "migration_matrix": lambda saved: cohorts.migration_matrix(saved.months, saved.experiment),
+    "month_distribution": _month_distribution,
+    "distinct_customers": lambda saved: balance.distinct_customers(saved.months),
+    "box_plot": lambda saved: spend.spend_box_plot(saved.months),
+    "cohort_spend_stats": lambda saved: spend.cohort_spend_stats(saved.months, saved.experiment),
+    "cohort_ticket_stats": lambda saved: spend.cohort_ticket_stats(saved.months, saved.experiment),
+    "zero_tickets": lambda saved: spend.zero_ticket_customers(saved.months),
 }
 STANDARD_REPORTS = ("profile", "spend_stats", "arm_balance", "migration_matrix")
 
@@ -99,7 +114,7 @@ def _analyse_customers(
     months = out.table(CUSTOMER_MONTHS, lambda: months_of_joined(joined, experiment.month_of))
 
     def describe(name: str) -> None:
-        out.report(name, lambda: REPORTS[name](months, experiment))
+        out.report(name, lambda: REPORTS[name](Saved(joined, months, experiment)))
 
     verdict, *_ = run_together(
         out.spark,

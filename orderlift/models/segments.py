@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlift.concurrency import run_together
 from orderlift.experiment import JANUARY_OFFER, Experiment
 from orderlift.functions.numbers import round_half_even
 from orderlift.workspace import materialize
 
+STARTS = 4
 POINTS_PER_TASK = 250_000
-# The last digits of a mean depend on the order of the rows; dropping them makes reruns agree.
+# The last digits of a sum depend on the order of the rows; dropping them makes reruns agree.
 _MOMENT_DECIMALS = 9
+_COST_DECIMALS = 3
 
 
 def customer_segments(
@@ -34,17 +39,30 @@ def customer_segments(
     if n_points < 2:
         return rows.withColumn("segment", F.lit(0))
 
-    # Seeding samples task by task, so the points need a fixed layout for the seed to decide.
-    tasks = 1 + n_points // POINTS_PER_TASK
-    fixed = points.repartition(tasks, "point").sortWithinPartitions("point")
-    k_means = KMeans(k=n_segments, seed=seed, weightCol="count", maxIter=300, tol=1e-3)
-    model = k_means.fit(fixed.withColumn("features", array_to_vector("point")))
+    model = _best_fit(points, n_points, n_segments, seed)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     assigned = model.transform(rows.withColumn("features", array_to_vector(F.array(*features))))
     return assigned.select(*rows.columns, numbers[F.col("prediction")].alias("segment"))
 
 
+def _best_fit(points: DataFrame, n_points: int, n_segments: int, seed: int) -> KMeansModel:
+    """The tightest of several fits, since a single start can waste a segment on a few outliers."""
+    # Starts are sampled task by task, so the points need a fixed layout for the seed to decide.
+    training = (
+        points.repartition(1 + n_points // POINTS_PER_TASK, "point")
+        .sortWithinPartitions("point")
+        .withColumn("features", array_to_vector("point"))
+    )
+
+    def fit(start: int) -> KMeansModel:
+        k_means = KMeans(k=n_segments, seed=seed + start, weightCol="count", maxIter=300, tol=1e-3)
+        return k_means.fit(training)
+
+    models = run_together(points.sparkSession, *(partial(fit, start) for start in range(STARTS)))
+    return min(models, key=lambda model: round(model.summary.trainingCost, _COST_DECIMALS))
+
+
 def _standardised(df: DataFrame, features: list[Column]) -> list[Column]:
     """The features with mean 0 and deviation 1; a constant feature is 0."""
 

@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlift.operators.skew import shuffle_partitions
 from orderlift.workspace import materialize
 
 SortKeys = Sequence[str | Column]
@@ -68,7 +69,7 @@ def with_running(
     totals = {f"{name}_total": F.first(f"{name}_total").over(inside) for name in folds}
     return (
         blocks.unionByName(_openers(blocks, groups, folds), allowMissingColumns=True)
-        .repartitionById(len(blocks.inputFiles()) or 1, F.col(_BLOCK))
+        .repartitionById(shuffle_partitions(df), F.col(_BLOCK))
         .withColumns(running | totals)
         .where(F.col(_ROW) >= 0)
         .drop(_BLOCK, _ROW)

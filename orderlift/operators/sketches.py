@@ -25,7 +25,9 @@ def distinct_sketch(value: Column) -> Column:
 
 def estimate_distinct(sketch: str) -> Column:
     """An aggregate: the number of distinct values in the union of some ``distinct_sketch``."""
-    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+    merged = F.hll_union_agg(sketch)
+    # After a union with itself, a sketch's estimate no longer depends on the order of the values.
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
 
 
 def approx_profile(df: DataFrame) -> DataFrame:

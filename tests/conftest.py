@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from orderlift.jobs.folder import JobFolder
-from tests.support import settings
+from tests.support import paths_for_large_data
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -62,15 +62,6 @@ def out(spark: SparkSession, tmp_path: Path) -> JobFolder:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Send small tables down the paths of large ones: no broadcast, many blocks, hot keys."""
-    monkeypatch.setattr("orderlift.operators.skew.SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr("orderlift.operators.skew.MIN_HOT_ROWS", 3)
-    monkeypatch.setattr("orderlift.sources.delivery.LARGE_FILE_BYTES", 200)
-    monkeypatch.setattr("orderlift.sources.unpack.BLOCK_CHARS", 100)
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with paths_for_large_data(spark):
         yield

@@ -76,6 +76,22 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def paths_for_large_data(spark: SparkSession) -> Iterator[None]:
+    """Send small tables down the paths of large ones: no broadcast, many blocks, hot keys."""
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with (
+        mock.patch.multiple("orderlift.operators.skew", SAMPLE_FRACTION=1.0, MIN_HOT_ROWS=3),
+        mock.patch("orderlift.sources.delivery.LARGE_FILE_BYTES", 200),
+        mock.patch("orderlift.sources.unpack.BLOCK_CHARS", 100),
+        settings(spark, large),
+    ):
+        yield
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

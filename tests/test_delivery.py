@@ -19,8 +19,9 @@ from orderlift.jobs.ingest import open_delivery
 from orderlift.queries import experiment, ingest, sql
 from orderlift.schemas import KEPT_ORDER_JSON, SOURCE_FILES
 from orderlift.sources import delivery
+from orderlift.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.support import at, table, tar_gz, write_data_folder
+from tests.support import at, physical_plan, table, tar_gz, write_data_folder
 
 CSV = b"customer_id,is_target\nc1,target\nc2,control\n"
 LONG_CSV = CSV + b"".join(b"c%d,target\n" % (number * 7919) for number in range(20_000))
@@ -123,6 +124,12 @@ def test_csv_values_do_not_depend_on_the_packing(spark, out):
     )
 
 
+def test_a_delivered_line_is_parsed_once(spark, small_dir):
+    blocks = delivery.unpack_files(read_table(spark, small_dir, "source_files"))
+    records = delivery.parse_records(blocks, ["customer_id"], KEPT_ORDER_JSON)
+    assert physical_plan(records).count("from_json") == 1
+
+
 def read_plainly(path: str, content: bytes) -> tuple[str | None, list[dict]] | None:
     """A sound file's member name and records, by the standard library alone."""
     member = None

@@ -42,6 +42,7 @@ def test_ingest_and_analysis_replace_an_earlier_run(spark, out, small_dir, tmp_p
         "reports/spend_stats": "monthly_spend_stats",
         "reports/arm_balance": "arm_balance",
         "reports/migration_matrix": "migration_matrix",
+        "reports/month_distribution": "month_distribution",
         "reports/box_plot": "boxplot_stats",
     }
     for name, statement in saved_as.items():

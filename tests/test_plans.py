@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from orderlift.operators.ordering import with_running
 from orderlift.plans.audience import joined_orders
 from orderlift.plans.enrichment import enrich_orders
 from orderlift.queries.catalog import QUERIES
@@ -40,6 +41,13 @@ def test_ordinary_customers_are_enriched_in_one_shuffle(spark, small_dir):
     assert physical_plan(enrich_orders(joined)).count("Exchange") == 1
 
 
+def test_running_values_shuffle_the_sorted_rows_only_once(spark):
+    running = with_running(spark.range(100).withColumn("g", F.lit(0)), ["g"], ["id"], {"id": F.sum})
+    plan = physical_plan(running)
+    assert plan[: plan.index("Union")].count("Exchange") == 1
+    assert "SinglePartition" not in plan
+
+
 def test_a_lookup_reaches_the_scan(spark, small_dir):
     plan = physical_plan(QUERIES["lookup_customer"](spark, small_dir, customer_id="c1"))
     assert plan.count("EqualTo(customer_id,c1)") == plan.count("FileScan")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from orderlift.operators import profile, sketches
 from orderlift.queries import experiment, quality, sql
@@ -32,6 +33,13 @@ def test_estimated_distinct_values_per_column(spark, folder, orders):
         assert estimate == pytest.approx(orders[name].nunique(), rel=0.03)
 
 
+def test_an_estimate_depends_neither_on_repeats_nor_on_order(spark):
+    values = spark.range(20_000, numPartitions=1)
+    jumbled = values.union(values).orderBy(F.hash("id")).repartition(30)
+    one, other = (sketches.approx_profile(df).first().approx_distinct for df in (values, jumbled))
+    assert one == other
+
+
 def test_heavy_keys(spark, folder, orders):
     listed = {tuple(row[:2]): row[2:] for row in quality.heavy_order_keys(spark, folder).collect()}
     counts = {

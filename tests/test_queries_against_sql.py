@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
@@ -10,39 +11,41 @@ from orderlift.queries import sql
 from orderlift.queries.catalog import QUERIES
 from tests.compare import assert_matches_sql
 from tests.odd_data import write_odd_folder
-from tests.support import write_data_folder
+from tests.support import paths_for_large_data, write_data_folder
 
 STATEMENTS = {
     **{name: name for name in QUERIES if resources.files(sql).joinpath(f"{name}.sql").is_file()},
     "experiment_analysis": "ab_lift",
     "stream_lift_monitor": "ab_lift",
 }
+CONCURRENT_QUERIES = 4
 
-pytestmark = pytest.mark.parametrize("name", STATEMENTS)
 
-
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return write_odd_folder(tmp_path_factory.mktemp("odd"))
+@pytest.fixture(scope="module", params=["standard", "odd", "empty"])
+def folder(request, spark, data_dir, tmp_path_factory):
+    if request.param == "standard":
+        yield data_dir
+    elif request.param == "empty":
+        yield write_data_folder(tmp_path_factory.mktemp("empty"))
+    else:
+        with paths_for_large_data(spark):
+            yield write_odd_folder(tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("empty"))
-
-
-def check(spark, name, folder):
-    assert_matches_sql(QUERIES[name](spark, folder), sql.statement(STATEMENTS[name]), folder)
-
-
-def test_on_the_standard_tables(spark, name, data_dir):
-    check(spark, name, data_dir)
+def comparisons(request, spark, folder):
+    """The selected comparisons, run side by side since one alone leaves most cores idle."""
 
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, folder), sql.statement(STATEMENTS[name]), folder)
 
-@pytest.mark.usefixtures("as_if_large")
-def test_on_odd_rows_with_salting_and_many_blocks(spark, name, odd_dir):
-    check(spark, name, odd_dir)
+    items = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in items)
+    pool = ThreadPoolExecutor(CONCURRENT_QUERIES)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
