@@ -33,7 +33,7 @@ def files_to_verdict(
 
 
 def _run_id(files: DataFrame, load_date: date, experiment: Experiment) -> str:
-    """A digest of the settings and of the files' names and contents, in any order."""
-    checksum = F.bit_xor(F.xxhash64("file_path", "dataset", "file_bytes"))
+    """A digest of the settings and of all that is known about the files, in any order."""
+    checksum = F.bit_xor(F.xxhash64(*files.columns))
     contents = tuple(files.agg(F.count("*"), checksum).first())
     return hashlib.sha256(repr((contents, load_date, experiment)).encode()).hexdigest()[:16]

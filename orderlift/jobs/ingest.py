@@ -40,9 +40,8 @@ def open_delivery(
         for schema in (schemas.CONSUMERS, schemas.ASSIGNMENTS, schemas.ORDER_JSON)
     )
     csv_columns = sorted({*consumer.names, *assignment.names})
-    records = out.table(
-        RECORDS, lambda: delivery.parse_records(delivery.unpack_files(files), csv_columns, order)
-    )
+    blocks = delivery.unpack_files(files)
+    records = out.table(RECORDS, lambda: delivery.parse_records(blocks, csv_columns, order.fields))
     rejected = out.report("rejected_files", lambda: delivery.rejected_files(records))
     sound = delivery.sound_records(records, rejected)
     return Inputs(

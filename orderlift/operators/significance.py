@@ -55,6 +55,28 @@ def compare_means(
     return welch_test(aggregate_to_rows(df, "metric", figures, by))
 
 
+def compare_sparse_means(
+    df: DataFrame,
+    value: Column,
+    arm_sizes: Mapping[str, int],
+    experiment: Experiment,
+    by: Sequence[str],
+) -> DataFrame:
+    """``compare_means`` where every member of an arm who has no row in a group counts as zero.
+
+    Zeros add nothing to a sum, so the sizes of ``control`` and ``target`` stand in for their rows.
+    """
+    figures = {}
+    for arm, member in experiment.arms.items():
+        size, own = F.lit(arm_sizes[arm]).cast("long"), F.when(member, value).otherwise(0.0)
+        mean = F.try_divide(_mean(own) * F.count(own), size)
+        squares = F.sum(own * own)
+        spread = squares - size * mean**2
+        variance = F.when(spread > _RESIDUE * squares, spread / (size - 1)).otherwise(0.0)
+        figures |= {f"n_{arm}": size, f"mean_{arm}": mean, f"var_{arm}": F.when(size > 1, variance)}
+    return welch_test(df.groupBy(*by).agg(*aliased(figures)))
+
+
 def compare_adjusted_means(
     df: DataFrame, metrics: Mapping[str, tuple[str, str]], experiment: Experiment
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -39,11 +39,10 @@ def unknown_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return drop_matching(orders, customers, CUSTOMER, spread_by=row_id(orders))
 
 
-def for_storage(
-    orders: DataFrame, load_date: date, drop: Collection[str] = PERSONAL_OR_UNUSED_FIELDS
-) -> DataFrame:
+def for_storage(orders: DataFrame, load_date: date) -> DataFrame:
     """Orders without their personal fields, stamped with the ``ingestion_date``."""
-    return orders.drop(*drop).withColumn("ingestion_date", F.lit(load_date.isoformat()).cast(DATE))
+    stamp = F.lit(load_date.isoformat()).cast(DATE)
+    return orders.drop(*PERSONAL_OR_UNUSED_FIELDS).withColumn("ingestion_date", stamp)
 
 
 def join_audience(orders: DataFrame, audience: DataFrame) -> DataFrame:

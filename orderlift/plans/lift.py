@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlift.experiment import JANUARY_OFFER, Experiment
 from orderlift.functions.numbers import from_cents, relative_change
 from orderlift.operators import outliers, quantiles, significance
 from orderlift.operators.joins import attach
-from orderlift.operators.reshape import Figures, aliased, padded
+from orderlift.operators.reshape import padded
 from orderlift.operators.significance import compare_means, verdict
 from orderlift.plans.audience import CUSTOMER, memberships, typed_orders
 from orderlift.plans.cohorts import cohort_members, returning_customers
@@ -163,32 +163,22 @@ def cumulative_daily_lift(inputs: Inputs, experiment: Experiment = JANUARY_OFFER
 def lift_by_merchant(inputs: Inputs, experiment: Experiment = JANUARY_OFFER) -> DataFrame:
     """Where does the extra spend go? Each merchant's lift over all assigned consumers.
 
-    Whoever does not buy from a merchant counts as zero there. Those zeros add nothing to a sum,
-    so no row is made for them. The verdict controls the false discovery rate across merchants.
+    Whoever does not buy from a merchant counts as zero there. The verdict controls the false
+    discovery rate across merchants.
     """
     members = materialize(_members(inputs, experiment))
-    sizes = members.agg(*map(F.count_if, experiment.arms.values())).first()
+    sizes = members.agg(*(F.count_if(is_in).alias(arm) for arm, is_in in experiment.arms.items()))
     orders = _offer_orders(inputs, experiment).dropna(subset="merchant_id")
-    baskets = materialize(order_totals(orders, [*CUSTOMER, "merchant_id"]))
-
-    def moments(arm: str, member: Column, size: int) -> Figures:
-        cents = F.when(member, F.col("cents") * F.col("copies")).otherwise(0)
-        mean = F.try_divide(from_cents(F.sum(cents)), F.lit(size))
-        squares = F.greatest(F.sum(from_cents(cents) ** 2) - size * mean**2, F.lit(0.0))
-        return {
-            f"n_{arm}": F.lit(size).cast("long"),
-            f"mean_{arm}": mean,
-            f"var_{arm}": F.when(F.lit(size > 1), squares / (size - 1)),
-        }
-
-    per_arm_moments = map(moments, experiment.arms, experiment.arms.values(), sizes)
-    merchants = (
-        attach(baskets, members, CUSTOMER, spread_by=["merchant_id"])
-        .groupBy("merchant_id")
-        .agg(*(column for figures in per_arm_moments for column in aliased(figures)))
+    purchases = materialize(order_totals(orders, [*CUSTOMER, "merchant_id"]))
+    tests = significance.compare_sparse_means(
+        attach(purchases, members, CUSTOMER, spread_by=["merchant_id"]),
+        from_cents(F.col("cents") * F.col("copies")),
+        sizes.first().asDict(),
+        experiment,
+        by=["merchant_id"],
     )
-    tests = significance.welch_test(merchants).select("merchant_id", *TEST_COLUMNS)
-    return verdict(significance.with_false_discovery_rate(tests), experiment, deciding="q_value")
+    corrected = significance.with_false_discovery_rate(tests.select("merchant_id", *TEST_COLUMNS))
+    return verdict(corrected, experiment, deciding="q_value")
 
 
 def detectable_lift(

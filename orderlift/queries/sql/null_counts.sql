@@ -1,11 +1,6 @@
 WITH orders AS (
-    SELECT * REPLACE (
-        CASE WHEN NOT isnan(order_total_amount) THEN 1 END AS order_total_amount,
-        CASE WHEN NOT isnan(delivery_address_latitude) THEN 1 END AS delivery_address_latitude,
-        CASE WHEN NOT isnan(delivery_address_longitude) THEN 1 END AS delivery_address_longitude,
-        CASE WHEN NOT isnan(merchant_latitude) THEN 1 END AS merchant_latitude,
-        CASE WHEN NOT isnan(merchant_longitude) THEN 1 END AS merchant_longitude
-    )
+    SELECT COLUMNS(lambda name: NOT regexp_matches(name, '(amount|latitude|longitude)$')),
+           nullif(ltrim(COLUMNS('.*(?:amount|latitude|longitude)$')::VARCHAR, '-'), 'nan') AS '\0'
     FROM delivery_orders
 ), filled AS (
     SELECT 'consumers' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM consumers

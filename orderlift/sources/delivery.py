@@ -13,13 +13,12 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField
 
 from orderlift.functions import strict_json
-from orderlift.functions.text import NULL_TOKENS, null_if_token
+from orderlift.functions.text import null_if_token
 from orderlift.operators.joins import drop_matching
 from orderlift.operators.reshape import stacked
-from orderlift.schemas import SOURCE_FILES
 from orderlift.sources import unpack
 
 cloudpickle.register_pickle_by_value(unpack)
@@ -28,14 +27,28 @@ CSV_FORMATS = ("tar.gz", "csv.gz", "csv")
 JSON_FORMAT = "json.gz"
 # Gzip cannot be split, so one task inflates a file. Beyond this size it leaves the parsing to all.
 LARGE_FILE_BYTES = 2 << 20
+# A larger file is not loaded into a row at all; the task that unpacks it streams it from storage.
+STREAMED_FILE_BYTES = 512 << 20
 
 
 def read_delivery(spark: SparkSession, **dataset_paths: str) -> DataFrame:
-    """Every file under each dataset's path, as ``SOURCE_FILES`` rows with their ``file_size``."""
+    """``file_path``, ``dataset``, ``file_size``, ``modified_at`` and ``file_bytes`` of every file.
+
+    A file beyond ``STREAMED_FILE_BYTES`` has null bytes. PyArrow opens it later, so the executors
+    must be able to reach it without Hadoop's settings.
+    """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = stacked("dataset", {name: reader.load(path) for name, path in dataset_paths.items()})
-    columns = [*SOURCE_FILES.names, "file_size"]
-    return files.select("path", "dataset", "content", "length").toDF(*columns)
+    found = stacked("dataset", {name: reader.load(path) for name, path in dataset_paths.items()})
+    files = found.select(
+        F.col("path").alias("file_path"),
+        "dataset",
+        F.col("length").alias("file_size"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").alias("file_bytes"),
+    )
+    loaded = files.where(F.col("file_size") <= STREAMED_FILE_BYTES)
+    streamed = files.where(F.col("file_size") > STREAMED_FILE_BYTES).drop("file_bytes")
+    return loaded.unionByName(streamed, allowMissingColumns=True)
 
 
 def file_format(path: Column) -> Column:
@@ -57,10 +70,7 @@ def unpack_files(files: DataFrame) -> DataFrame:
 
 
 def parse_records(
-    blocks: DataFrame,
-    csv_columns: Sequence[str] = (),
-    json_schema: StructType = StructType(),
-    null_tokens: Sequence[str] = NULL_TOKENS,
+    blocks: DataFrame, csv_columns: Sequence[str] = (), json_fields: Sequence[StructField] = ()
 ) -> DataFrame:
     """One row per record, with its ``row_no``, and rows without one that close each file.
 
@@ -72,7 +82,7 @@ def parse_records(
 
     def csv_value(name: str) -> Column:
         place = F.array_position("header", name).cast("int") - 1
-        return null_if_token(F.get("_fields", place), null_tokens).alias(f"csv_{name}")
+        return null_if_token(F.get("_fields", place)).alias(f"csv_{name}")
 
     def json_value(field: StructField) -> Column:
         value = strict_json.typed(strict_json.raw(line, field.name), field.dataType)
@@ -80,7 +90,7 @@ def parse_records(
 
     records = blocks.select("*", F.posexplode_outer("records").alias("_offset", "_fields"))
     is_line = (F.col("file_format") == JSON_FORMAT) & F.col("_offset").isNotNull()
-    parsed = strict_json.parse_fields(F.get("_fields", 0), json_schema.names)
+    parsed = strict_json.parse_fields(F.get("_fields", 0), [field.name for field in json_fields])
     return records.withColumn("_line", F.when(is_line, parsed)).select(
         "file_path",
         "dataset",
@@ -90,7 +100,7 @@ def parse_records(
         "fault",
         (is_line & ~strict_json.is_object(line)).alias("is_bad_line"),
         *map(csv_value, csv_columns),
-        *map(json_value, json_schema),
+        *map(json_value, json_fields),
     )
 
 

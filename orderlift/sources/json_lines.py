@@ -21,9 +21,14 @@ OnBadLine = Literal["fail", "skip", "null"]
 _PARSED = "_parsed"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line_text`` of plain or compressed files. Only a line feed ends a line."""
-    return spark.read.text(path, lineSep="\n").toDF("line_text")
+def read_lines(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """The ``line_text`` of plain or compressed files. Only a line feed ends a line.
+
+    One task reads a gzipped file. Where a few files hold most lines, give the ``partitions`` over
+    which to spread them before they are parsed.
+    """
+    lines = spark.read.text(path, lineSep="\n").toDF("line_text")
+    return lines.repartition(partitions) if partitions else lines
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -52,13 +57,14 @@ def read_json_lines(
     path: str,
     schema: StructType | None = None,
     on_bad_line: OnBadLine = "fail",
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Records from plain or gzipped JSON Lines files; see ``parse_lines``.
+    """Records from plain or gzipped JSON Lines files; see ``read_lines`` and ``parse_lines``.
 
     Without a schema, an extra pass takes the union of all keys, and a field of mixed types
     becomes text.
     """
-    lines = read_lines(spark, path)
+    lines = read_lines(spark, path, partitions)
     if schema is not None:
         return parse_lines(lines, schema, on_bad_line)
     inferred = without(spark.read.json(path, lineSep="\n").schema, ["_corrupt_record"])

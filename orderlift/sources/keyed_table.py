@@ -16,7 +16,11 @@ from orderlift.schemas import LONG
 from orderlift.sources.sinks import write_parquet
 
 _MARKER = "_FINISHED"
-_FINISHED_FOLDER = re.compile(rf"/(kind=(full|changes)/version=(\d+))/{_MARKER}$")
+_MARKER_PATH = re.compile(rf"/kind=(?P<kind>\w+)/version=(?P<version>\d+)/{_MARKER}$")
+
+
+def _folder(kind: str, version: int | str) -> str:
+    return f"kind={kind}/version={version}"
 
 
 @dataclass(frozen=True)
@@ -67,18 +71,19 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        folder = write_parquet(typed, self.path, f"kind={kind}/version={version}")
+        folder = write_parquet(typed, self.path, _folder(kind, version))
         filesystem.touch(self.spark, filesystem.join(folder, _MARKER))
 
     def _folders_in_use(self) -> dict[int, str]:
         """The latest full folder and the changes after it, by ascending version."""
-        markers = filesystem.glob(self.spark, filesystem.join(self.path, "*", "*", _MARKER))
-        finished = [found.groups() for found in map(_FINISHED_FOLDER.search, markers) if found]
+        markers = filesystem.join(self.path, _folder("*", "*"), _MARKER)
+        found = map(_MARKER_PATH.search, filesystem.glob(self.spark, markers))
         in_use = {}
-        for folder, kind, version in sorted(finished, key=lambda found: (int(found[2]), found[1])):
+        # Of one version, the changes sort ahead of the full folder that they were merged into.
+        for version, kind in sorted((int(match["version"]), match["kind"]) for match in found):
             if kind == "full":
                 in_use.clear()
-            in_use[int(version)] = filesystem.join(self.path, folder)
+            in_use[version] = filesystem.join(self.path, _folder(kind, version))
         return in_use
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:

@@ -14,9 +14,12 @@ import re
 import tarfile
 import zlib
 from collections.abc import Generator, Iterable, Iterator
+from itertools import chain, islice
 from typing import IO, Any
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 
 BLOCK_CHARS = 1 << 20
 BLOCK_SCHEMA = pa.schema(
@@ -33,6 +36,7 @@ BLOCK_SCHEMA = pa.schema(
 )
 
 _BLOCKS_PER_BATCH = 16
+_READ_BYTES = 8 << 20
 _LONGEST_FIELD = 2**31 - 1
 # The csv module ends a record at a bare carriage return. No decoded text holds the stand-in.
 _BARE_RETURN = re.compile(r"\r(?!\n)")
@@ -44,45 +48,47 @@ Blocks = Generator[dict[str, Any], None, str | None]
 
 def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each file's blocks, followed by one closing row without records that has its ``fault``."""
-    pending = []
-    for batch in batches:
-        names = batch.select(["file_path", "dataset", "file_format"]).to_pylist()
-        for name, content in zip(names, batch["file_bytes"]):
-            for block in _closed_blocks(name["file_format"], content.as_py()):
-                pending.append(name | block)
-                if len(pending) == _BLOCKS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(pending, BLOCK_SCHEMA)
-                    pending = []
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, BLOCK_SCHEMA)
-
-
-def _closed_blocks(file_format: str | None, content: bytes) -> Iterator[dict[str, Any]]:
-    try:
-        fault = yield from _file_blocks(file_format, content)
-    except (OSError, EOFError, ValueError, zlib.error, tarfile.TarError):
-        fault = "corrupt"
-    yield {"fault": fault}
+    files = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+    blocks = chain.from_iterable(map(_closed_blocks, files))
+    while some := list(islice(blocks, _BLOCKS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, BLOCK_SCHEMA)
+
+
+def _closed_blocks(file: dict[str, Any]) -> Iterator[dict[str, Any]]:
+    origin = {name: file[name] for name in ("file_path", "dataset", "file_format")}
+    # Only damage is a fault of the file. An error of the storage fails the task, which is retried.
+    with _open(file) as packed:
+        try:
+            fault = yield from _file_blocks(packed, origin)
+        except (gzip.BadGzipFile, EOFError, ValueError, zlib.error, tarfile.TarError):
+            fault = "corrupt"
+    yield origin | {"fault": fault}
+
+
+def _open(file: dict[str, Any]) -> IO[bytes]:
+    if file["file_bytes"] is not None:
+        return io.BytesIO(file["file_bytes"])
+    uri = re.sub("^s3a:", "s3:", quote(file["file_path"], safe=":/@"))
+    storage, path = FileSystem.from_uri(uri)
+    return io.BufferedReader(storage.open_input_file(path), _READ_BYTES)
 
 
-def _file_blocks(file_format: str | None, content: bytes) -> Blocks:
+def _file_blocks(packed: IO[bytes], origin: dict[str, Any]) -> Blocks:
+    file_format = origin["file_format"]
     if file_format is None:
         return "unknown_format"
     if file_format == "csv":
-        return (yield from _text_blocks(io.BytesIO(content), is_csv=True))
-    if not content:
-        return "corrupt"
-    with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
-        if file_format == "tar.gz":
-            fault = yield from _archive_blocks(stream)
-        else:
-            fault = yield from _text_blocks(stream, is_csv=file_format == "csv.gz")
+        return (yield from _text_blocks(packed, origin))
+    is_archive = file_format == "tar.gz"
+    with gzip.GzipFile(fileobj=packed, mode="rb") as stream:
+        fault = yield from (_archive_blocks if is_archive else _text_blocks)(stream, origin)
         # Damage outranks every other fault, and only the end of the stream shows it.
         size = stream.seek(0, io.SEEK_END)
-    return "corrupt" if file_format == "tar.gz" and size % tarfile.BLOCKSIZE else fault
+    is_cut_off = packed.tell() == 0 or (is_archive and size % tarfile.BLOCKSIZE != 0)
+    return "corrupt" if is_cut_off else fault
 
 
-def _archive_blocks(stream: IO[bytes]) -> Blocks:
+def _archive_blocks(stream: IO[bytes], origin: dict[str, Any]) -> Blocks:
     fault, found = "no_member", False
     with tarfile.open(fileobj=stream, mode="r:", encoding="utf-8", errors="replace") as archive:
         for member in archive:
@@ -91,17 +97,19 @@ def _archive_blocks(stream: IO[bytes]) -> Blocks:
             if found:
                 fault = "many_members"
             else:
-                fault = yield from _text_blocks(archive.extractfile(member), True, member.name)
+                named = origin | {"member_name": member.name}
+                fault = yield from _text_blocks(archive.extractfile(member), named)
             found = True
     return fault
 
 
-def _text_blocks(stream: IO[bytes], is_csv: bool, member_name: str | None = None) -> Blocks:
+def _text_blocks(stream: IO[bytes], origin: dict[str, Any]) -> Blocks:
     """Blocks of CSV records, or of JSON lines as records with a single field."""
+    is_csv = origin["file_format"] != "json.gz"
     text = io.TextIOWrapper(stream, encoding="utf-8-sig" if is_csv else "utf-8", newline="\n")
     try:
         records = _csv_records(text) if is_csv else ([line] for line in text)
-        origin = {"member_name": member_name, "header": next(records, None) if is_csv else None}
+        origin = origin | {"header": next(records, None) if is_csv else None}
         first_row_no, block, chars = 1, [], 0
         for record in records:
             block.append(record)

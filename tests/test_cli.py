@@ -31,6 +31,7 @@ def test_from_files_on_disk_to_the_verdict(spark, run, out, small_dir, tmp_path,
         path = tmp_path / file["dataset"] / file["file_path"]
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(file["file_bytes"])
+    # A made-up upload that broke off.
     (tmp_path / "consumers" / "upload.csv.tmp").write_text("customer_id\nunfinish")
     paths = [f"--{name}={tmp_path / name}" for name in ("consumers", "assignments", "orders")]
 

@@ -6,11 +6,13 @@ import csv
 import gzip
 import io
 import json
+import random
 import tarfile
 import zlib
 from datetime import datetime, timezone
 from pathlib import Path, PurePosixPath
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -18,10 +20,10 @@ from orderlift.functions.text import NULL_TOKENS
 from orderlift.jobs.ingest import open_delivery
 from orderlift.queries import experiment, ingest, sql
 from orderlift.schemas import KEPT_ORDER_JSON, SOURCE_FILES
-from orderlift.sources import delivery
+from orderlift.sources import delivery, unpack
 from orderlift.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.support import at, physical_plan, table, tar_gz, write_data_folder
+from tests.support import at, physical_plan, settings, table, tar_gz, write_data_folder
 
 CSV = b"customer_id,is_target\nc1,target\nc2,control\n"
 LONG_CSV = CSV + b"".join(b"c%d,target\n" % (number * 7919) for number in range(20_000))
@@ -98,6 +100,40 @@ def test_a_faulty_file_gives_no_rows_and_is_reported(spark, out):
     )
 
 
+def test_files_too_large_for_a_row_are_streamed_from_storage(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "landing 100%"
+    folder.mkdir()
+    on_disk = {path: verdict for path, verdict in FILES_BY_VERDICT.items() if verdict[0]}
+    for path, (content, *_) in on_disk.items():
+        (folder / path).write_bytes(content)
+    monkeypatch.setattr(delivery, "STREAMED_FILE_BYTES", 30)
+    blocks = delivery.unpack_files(delivery.read_delivery(spark, orders=str(folder)))
+    manifest = delivery.manifest(delivery.parse_records(blocks))
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "30"}):
+        assert_same_rows(
+            manifest.selectExpr("substring_index(file_path, '/', -1)", "status", "n_records"),
+            [(path, status, count) for path, (_, status, count) in on_disk.items()],
+        )
+
+
+def test_no_damage_to_a_file_raises():
+    rng = random.Random(10)
+    archive = gzip.decompress(tar_gz({"d": None, "d/" + "é" * 120: CSV}))
+    for _ in range(3000):
+        file_format, content = rng.choice([("csv", CSV), ("json.gz", LINES), ("tar.gz", archive)])
+        content = damaged(rng, content)
+        if file_format != "csv":
+            content = rng.choice([gzip.compress(content), damaged(rng, gzip.compress(content))])
+        file = {"file_path": "f", "dataset": "d", "file_format": file_format, "file_bytes": content}
+        (blocks,) = unpack.unpack_batches([pa.RecordBatch.from_pylist([file])])
+        assert blocks["records"].null_count == 1
+
+
+def damaged(rng: random.Random, content: bytes) -> bytes:
+    place = rng.randrange(min(len(content), 2500))
+    return content[:place] + rng.randbytes(1) + rng.choice([b"", content[place + 1 :]])
+
+
 def test_csv_values_do_not_depend_on_the_packing(spark, out):
     text = (
         "\ufeffcustomer_name,extra,created_at,active\r\n"
@@ -126,7 +162,7 @@ def test_csv_values_do_not_depend_on_the_packing(spark, out):
 
 def test_a_delivered_line_is_parsed_once(spark, small_dir):
     blocks = delivery.unpack_files(read_table(spark, small_dir, "source_files"))
-    records = delivery.parse_records(blocks, ["customer_id"], KEPT_ORDER_JSON)
+    records = delivery.parse_records(blocks, ["customer_id"], KEPT_ORDER_JSON.fields)
     assert physical_plan(records).count("from_json") == 1
 
 

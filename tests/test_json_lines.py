@@ -172,7 +172,8 @@ def test_a_lenient_read_skips_bad_lines_and_nulls_mistyped_fields(spark, dirty_f
 
 
 def test_an_inferred_schema_is_the_union_of_keys(spark, dirty_file):
-    records = json_lines.read_json_lines(spark, dirty_file, on_bad_line="skip")
+    records = json_lines.read_json_lines(spark, dirty_file, on_bad_line="skip", partitions=5)
+    assert records.rdd.getNumPartitions() == 5
     assert records.columns == ["id", "more", "n"]
     assert_same_rows(records, [("a", None, "1"), ("7", True, "x")])
 
