@@ -149,7 +149,7 @@ def _replicate_sums(
     n_blocks = sum(1 + n_rows // draws.BLOCK_ROWS for n_rows, _ in strata)
     return (
         rows.withColumn("block", F.floor(F.col("index") / draws.BLOCK_ROWS))
-        .repartition(min(n_blocks, shuffle_partitions(rows)), "stratum", "block")
+        .repartition(min(2 * n_blocks, shuffle_partitions(rows)), "stratum", "block")
         .groupBy("stratum", "block")
         .applyInPandas(resample, struct(**dict.fromkeys(names, LONG), stratum=INT, replicate=INT))
         .unpivot(["stratum", "replicate"], names, "metric", "cents")

@@ -16,6 +16,7 @@ from orderlift.functions.distributions import normal_upper_tail, student_upper_t
 from orderlift.functions.numbers import nan_to_null, relative_change
 from orderlift.operators.ordering import with_running
 from orderlift.operators.reshape import Figures, aggregate_to_rows, aliased
+from orderlift.workspace import materialize
 
 P_DECIMALS = 6
 # A result this small next to the terms that it came from is floating-point residue, not signal.
@@ -212,7 +213,8 @@ def with_holm_adjustment(tests: DataFrame) -> DataFrame:
 def with_false_discovery_rate(tests: DataFrame) -> DataFrame:
     """Add ``q_value``, Benjamini and Hochberg's correction, to any number of tests."""
     p_value = F.col("p_value")
-    counted = tests.withColumn("_n", p_value.isNotNull().cast("long"))
+    # Written down first: a rerun task could give other last digits, and so another order.
+    counted = materialize(tests).withColumn("_n", p_value.isNotNull().cast("long"))
     rank = F.coalesce("_n_before", F.lit(0)) + 1
     stepped = with_running(counted, [], [p_value.asc_nulls_last()], {"_n": F.sum}).withColumns(
         {"_rank": rank, "_step": p_value * F.col("_n_total") / rank}

@@ -42,8 +42,10 @@ def cohort_months(months: DataFrame, experiment: Experiment = JANUARY_OFFER) ->
 
 def returning_customers(months: DataFrame, experiment: Experiment = JANUARY_OFFER) -> DataFrame:
     """The offer-month rows of those in the cohort who came back, in either arm."""
-    in_offer_month = F.col("order_month") == experiment.offer_month
-    return cohort_months(months, experiment).where(in_offer_month & experiment.takes_part)
+    month = F.col("order_month")
+    both_months = months.where(month.isin(experiment.base_month, experiment.offer_month))
+    cohort = cohort_months(both_months, experiment)
+    return cohort.where((month == experiment.offer_month) & experiment.takes_part)
 
 
 def cohort_members(months: DataFrame, experiment: Experiment = JANUARY_OFFER) -> DataFrame:
@@ -66,7 +68,7 @@ def cohort_members(months: DataFrame, experiment: Experiment = JANUARY_OFFER) ->
         for figure in ("orders", "amount")
     )
     return (
-        months.where(experiment.takes_part)
+        months.where(experiment.takes_part & F.col("order_month").isin(*periods.values()))
         .groupBy("customer_id", "arm")
         .agg(*figures)
         .where(F.col("base_orders") > 0)

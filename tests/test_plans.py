@@ -26,6 +26,7 @@ def test_the_verdict_reads_three_order_columns_once_and_adds_up_before_joining(s
     assert columns == ["customer_id", "order_created_at", "order_total_amount"]
     below_the_join = plan[plan.index("SortMergeJoin") : plan.index(scanned)]
     assert "partial_sum" in below_the_join
+    assert re.search(r"Filter .*month\(.* IN \(12,1\)", below_the_join)
     assert not re.search("Broadcast|Cartesian|Python", plan)
 
 
