@@ -42,7 +42,7 @@ def open_delivery(
     csv_columns = sorted({*consumer.names, *assignment.names})
     blocks = delivery.unpack_files(files)
     records = out.table(RECORDS, lambda: delivery.parse_records(blocks, csv_columns, order.fields))
-    rejected = out.report("rejected_files", lambda: delivery.rejected_files(records))
+    rejected = out.report("rejected_files", lambda: delivery.rejected_files(records, ["orders"]))
     sound = delivery.sound_records(records, rejected)
     return Inputs(
         consumers=_csv_dataset(sound, "consumers", consumer),
@@ -97,11 +97,9 @@ def save_audience(consumers: DataFrame, assignments: DataFrame, out: JobFolder)
 
 def _csv_dataset(records: DataFrame, dataset: str, schema: StructType) -> DataFrame:
     fields = (from_text(F.col(f"csv_{f.name}"), f.dataType).alias(f.name) for f in schema)
-    is_csv = F.col("file_format").isin(*delivery.CSV_FORMATS)
-    return records.where((F.col("dataset") == dataset) & is_csv).select(*_ORIGIN, *fields)
+    return records.where(F.col("dataset") == dataset).select(*_ORIGIN, *fields)
 
 
 def _json_dataset(records: DataFrame, dataset: str, schema: StructType) -> DataFrame:
     fields = (F.col(f"json_{name}").alias(name) for name in schema.names)
-    is_json = F.col("file_format") == delivery.JSON_FORMAT
-    return records.where((F.col("dataset") == dataset) & is_json).select(*_ORIGIN, *fields)
+    return records.where(F.col("dataset") == dataset).select(*_ORIGIN, *fields)

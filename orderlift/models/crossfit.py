@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlift.concurrency import run_together
 from orderlift.workspace import materialize
 
-Family = Literal["binomial", "poisson"]
+Family = Literal["binomial", "gaussian"]
 
 FOLDS = 5
 # A fit's last digits depend on the order in which tasks finish; dropping them makes reruns agree.
@@ -36,7 +36,7 @@ class FoldModel:
             return F.lit(self.constant)
         terms = (weight * feature for weight, feature in zip(self.weights, features, strict=True))
         score = sum(terms, F.lit(self.intercept))
-        return 1 / (1 + F.exp(-score)) if family == "binomial" else F.exp(score)
+        return 1 / (1 + F.exp(-score)) if family == "binomial" else score
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ def fold() -> Column:
 def cross_fit(
     rows: DataFrame, features: Sequence[Column], outcome: Column, family: Family
 ) -> CrossFit:
-    """Fit a logistic (``binomial``) or log-linear (``poisson``) model once per fold.
+    """Fit a logistic (``binomial``) or least-squares (``gaussian``) model once per fold.
 
     Rows with equal features are counted into one weighted row first, which changes no fit. With
     coarse features all folds and iterations then cost little more than that single pass.

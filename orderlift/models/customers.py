@@ -6,6 +6,8 @@ comes from a model that never saw the customer, so the quality reports are held-
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +33,9 @@ def member_history(
 
 def return_probabilities(history: DataFrame) -> DataFrame:
     """Each member's chance of ordering in the offer month, beside whether they did."""
-    features = [F.col("in_target"), *_traits()]
-    model = cross_fit(history, features, F.col("returned"), "binomial")
-    probability = model.predict(features)
+    frequencies = [F.log("base_orders"), F.log1p("prior_orders")]
+    features = [F.col("in_target"), F.col("is_active"), *frequencies]
+    probability = cross_fit(history, features, F.col("returned"), "binomial").predict(features)
     return history.select("customer_id", "arm", "returned", probability.alias("return_probability"))
 
 
@@ -53,13 +55,12 @@ def return_quality(scores: DataFrame) -> DataFrame:
 
 def spend_forecast(history: DataFrame) -> DataFrame:
     """Each member's expected spend in the offer month, beside the actual one."""
-    features = [F.col("in_target"), *_traits()]
-    model = cross_fit(history, features, _spend(), "poisson")
+    expected_spend = _spend_model(history)
     return history.select(
         "customer_id",
         "arm",
         F.col("offer_amount").alias("actual_spend"),
-        model.predict(features).alias("predicted_spend"),
+        expected_spend(F.col("in_target")).alias("predicted_spend"),
     )
 
 
@@ -78,20 +79,15 @@ def forecast_quality(forecast: DataFrame) -> DataFrame:
 def uplift_scores(history: DataFrame) -> DataFrame:
     """Each member's expected spend without and with the offer, ranked by the difference.
 
-    The offer's effect may depend on every trait. Rank 1, in decile 1, gains the most.
+    Rank 1, in decile 1, gains the most.
     """
-    traits = _traits()
-
-    def features(offer: Column) -> list[Column]:
-        return [offer, *traits, *(offer * trait for trait in traits)]
-
-    model = cross_fit(history, features(F.col("in_target")), _spend(), "poisson")
+    expected_spend = _spend_model(history)
     scores = history.select(
         "customer_id",
         "arm",
         F.col("offer_amount").alias("actual_spend"),
-        model.predict(features(F.lit(0))).alias("spend_without_offer"),
-        model.predict(features(F.lit(1))).alias("spend_with_offer"),
+        expected_spend(F.lit(0)).alias("spend_without_offer"),
+        expected_spend(F.lit(1)).alias("spend_with_offer"),
     ).withColumn("uplift", F.col("spend_with_offer") - F.col("spend_without_offer"))
     ranking = with_position(scores, [F.desc("uplift"), "customer_id", "arm"], "uplift_rank")
     tenths = 10 * (F.col("uplift_rank") - 1) / history.agg(F.count("*")).scalar()
@@ -106,13 +102,19 @@ def uplift_quality(scores: DataFrame, experiment: Experiment = JANUARY_OFFER) ->
     return tests.select("uplift_decile", "n_control", "n_target", *predicted, observed, "p_value")
 
 
-def _traits() -> list[Column]:
-    """What is known of a customer. The ticket goes in steps of 10%, so that many are alike."""
-    ticket = F.greatest(F.col("base_amount"), F.lit(0.0)) / F.col("base_orders")
-    ticket_step = round_half_even(F.log1p(ticket), 1)
-    return [F.log("base_orders"), F.log1p("prior_orders"), ticket_step, F.col("is_active")]
+def _spend_model(history: DataFrame) -> Callable[[Column], Column]:
+    """Learn a member's expected spend as a function of the offer, given as 1 or 0.
 
+    Spend grows in proportion to the earlier orders, at a rate that depends on ticket and status,
+    and the offer may change every term. The ticket enters by its logarithm, so that a huge amount
+    cannot run away with a prediction, and in steps of 10%, so that many members are alike.
+    """
+    orders = F.col("base_orders")
+    ticket = round_half_even(F.log1p(F.greatest("base_amount", F.lit(0.0)) / orders), 1)
+    traits = [orders, orders * ticket, orders * F.col("is_active"), F.col("prior_orders")]
+
+    def features(offer: Column) -> list[Column]:
+        return [offer, *traits, *(offer * trait for trait in traits)]
 
-def _spend() -> Column:
-    """The outcome to learn. A month with more refunded than paid counts as no spend."""
-    return F.greatest(F.col("offer_amount"), F.lit(0.0))
+    model = cross_fit(history, features(F.col("in_target")), F.col("offer_amount"), "gaussian")
+    return lambda offer: F.greatest(model.predict(features(offer)), F.lit(0.0))

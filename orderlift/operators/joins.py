@@ -116,18 +116,20 @@ def count_joined(
     ambiguous = (set(groups) & set(left.columns) & set(right.columns)) - set(keys)
     if ambiguous:
         raise ValueError(f"both sides have the group columns {sorted(ambiguous)}")
-    how = _join_type(how)
-    wanted = dict.fromkeys([*keys, *groups])
-    left, right = (
-        side.select(*(name for name in wanted if name in side.columns))
-        for side in _with_equal_key_types(left, right, keys)
-    )
-    hot_left, hot_right = _hot_keys_of_both(left, right, keys, how)
+    left, right = _with_equal_key_types(left, right, keys)
+
+    def counted(side: DataFrame, name: str) -> tuple[DataFrame, HotKeys]:
+        own_groups = [group for group in groups if group in side.columns and group not in keys]
+        counts = side.groupBy(*keys, *own_groups).agg(F.count("*").alias(name))
+        # Without groups of its own, a side is down to one row per key.
+        return counts, find_hot_keys(side, keys) if own_groups else NO_HOT_KEYS
+
+    (left, hot_left), (right, hot_right) = counted(left, "_n_left"), counted(right, "_n_right")
     pairs = salted_join(
-        left.groupBy(*left.columns).agg(F.count("*").alias("_n_left")),
-        right.groupBy(*right.columns).agg(F.count("*").alias("_n_right")),
+        left,
+        right,
         keys,
-        how,
+        _join_type(how),
         hot_left=hot_left,
         hot_right=hot_right,
         match_nulls=True,

@@ -41,14 +41,13 @@ def linked_accounts(
 
 def _links(orders: DataFrame, fields: Sequence[str]) -> DataFrame:
     """An edge from each user of a shared value to its first user, in place of all their pairs."""
-    uses = materialize(
-        orders.unpivot("customer_id", list(fields), "field", "value")
-        .where(F.col("customer_id").isNotNull() & (F.col("value") != ""))
-        .distinct()
+    details = materialize(orders.select("customer_id", *fields).distinct())
+    uses = details.unpivot("customer_id", list(fields), "field", "value").where(
+        F.col("customer_id").isNotNull() & (F.col("value") != "")
     )
     shared = (
         uses.groupBy("field", "value")
-        .agg(F.min("customer_id").alias("first_user"), F.count("*").alias("n_users"))
-        .where(F.col("n_users") > 1)
+        .agg(F.min("customer_id").alias("first_user"), F.max("customer_id").alias("last_user"))
+        .where(F.col("first_user") != F.col("last_user"))
     )
     return attach(uses, shared, ["field", "value"], spread_by=["customer_id"])

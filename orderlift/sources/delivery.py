@@ -116,9 +116,14 @@ def manifest(records: DataFrame) -> DataFrame:
     )
 
 
-def rejected_files(records: DataFrame) -> DataFrame:
-    """The rows of the manifest whose file is faulty."""
-    return manifest(records).where(F.col("status") != "ok").drop("n_records")
+def rejected_files(records: DataFrame, json_datasets: Sequence[str]) -> DataFrame:
+    """The faulty files, and as ``wrong_format`` the sound ones that their dataset cannot use.
+
+    The named datasets come as JSON Lines, and all others as CSV.
+    """
+    is_misplaced = F.col("dataset").isin(*json_datasets) != (F.col("file_format") == JSON_FORMAT)
+    status = F.when(F.col("status") != "ok", F.col("status")).when(is_misplaced, "wrong_format")
+    return manifest(records).withColumn("status", status).dropna(subset="status").drop("n_records")
 
 
 def sound_records(records: DataFrame, rejected: DataFrame) -> DataFrame:

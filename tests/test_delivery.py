@@ -96,7 +96,11 @@ def test_a_faulty_file_gives_no_rows_and_is_reported(spark, out):
     )
     assert_same_rows(
         out.read("reports/rejected_files").select("file_path", "status"),
-        [(path, status) for path, (_, status, _) in FILES_BY_VERDICT.items() if status != "ok"],
+        [
+            (path, "wrong_format" if status == "ok" else status)
+            for path, (_, status, _) in FILES_BY_VERDICT.items()
+            if status != "ok" or "json" in path
+        ],
     )
 
 

@@ -209,7 +209,9 @@ def test_every_order_record_of_the_cohort_is_scored_once(spark, data_dir):
     ],
 )
 def test_scores_on_odd_rows_and_on_none(spark, tmp_path, name, score):
-    scores = QUERIES[name](spark, write_odd_folder(tmp_path / "odd")).toPandas()[score]
-    assert len(scores) > 0
-    assert np.isfinite(scores).all() and (scores >= 0).all()
+    for seed in (0, 7):
+        folder = write_odd_folder(tmp_path / str(seed), seed)
+        scores = QUERIES[name](spark, folder).toPandas()[score]
+        assert len(scores) > 0
+        assert np.isfinite(scores).all() and (scores >= 0).all()
     assert QUERIES[name](spark, write_data_folder(tmp_path / "empty")).isEmpty()
