@@ -20,6 +20,7 @@ from orderlift.workspace import materialize
 log = logging.getLogger(__name__)
 
 EXTRACT = "orders_extract"
+# The orders in an extract, unless the caller asks for another number.
 DEFAULT_CAP = 50_000
 
 

@@ -19,7 +19,7 @@ Family = Literal["binomial", "gaussian"]
 
 FOLDS = 5
 # A fit's last digits depend on the order in which tasks finish; dropping them makes reruns agree.
-WEIGHT_DECIMALS = 6
+WEIGHT_DECIMALS = 4
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Finding the keys that would overload one task, and joining in spite of them."""
+"""Finding the keys and sources that would overload one task, and spreading them out."""
 
 from __future__ import annotations
 
@@ -71,6 +71,20 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(tuple(keys), frozenset(hot))
 
 
+def spread_if_lopsided(scan: DataFrame, min_rows: int) -> DataFrame:
+    """Deal out a scan's rows ahead of costly work on each, if one task would hold all others up.
+
+    That happens when a file or row group that cannot be split holds more than two cores' share of
+    the rows, and at least ``min_rows``. Counting them reads no column.
+    """
+    loads = scan.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    busiest, total = loads.agg(F.max("count"), F.sum("count")).first()
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if total and busiest >= min_rows and busiest * cores > 2 * total:
+        return scan.repartition(shuffle_partitions(scan))
+    return scan
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's limit for broadcasting a table."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -11,7 +11,7 @@ from orderlift.jobs import analysis, end_to_end
 from orderlift.operators import resampling
 from orderlift.plans import balance, cohorts, lift, months, quality
 from orderlift.queries.common import LOAD_DATE, new_job_folder, read_months, save_joined
-from orderlift.sources.tables import read_inputs, read_table
+from orderlift.sources.tables import read_files, read_inputs, read_table
 from orderlift.workspace import new_folder
 
 
@@ -26,7 +26,7 @@ def experiment_analysis(
 
 def files_to_verdict(spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE) -> DataFrame:
     """Run the restartable job from the delivered files to the verdict."""
-    files = read_table(spark, data_dir, "source_files")
+    files = read_files(spark, data_dir)
     return end_to_end.files_to_verdict(files, new_folder(spark, "verdict"), load_date)
 
 

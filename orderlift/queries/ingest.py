@@ -15,9 +15,10 @@ from orderlift.queries.common import LOAD_DATE, new_job_folder, read_orders
 from orderlift.schemas import KEPT_ORDER_JSON, PERSONAL_OR_UNUSED_FIELDS
 from orderlift.sources import delivery, json_lines
 from orderlift.sources.sinks import write_gzipped_lines
-from orderlift.sources.tables import Inputs, read_inputs, read_table
+from orderlift.sources.tables import Inputs, read_feed, read_files, read_inputs, read_table
 from orderlift.workspace import new_folder
 
+# The records that a trial load reads, and the size and seed of the standard sample.
 SCAN_CAP = 5_000_000
 SAMPLE_SIZE = 50_000
 SAMPLE_SEED = 42
@@ -25,7 +26,7 @@ SAMPLE_SEED = 42
 
 def source_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered file with its format, whether it is sound, and its number of records."""
-    blocks = delivery.unpack_files(read_table(spark, data_dir, "source_files"))
+    blocks = delivery.unpack_files(read_files(spark, data_dir))
     return delivery.manifest(delivery.parse_records(blocks))
 
 
@@ -49,7 +50,7 @@ def ingest_source_files(
     spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE
 ) -> DataFrame:
     """Ingest the delivered files, and return the saved join of audience and orders."""
-    files = read_table(spark, data_dir, "source_files")
+    files = read_files(spark, data_dir)
     joined = ingest.ingest_delivery(files, new_job_folder(spark, "ingest"), load_date)
     order_fields = [name for name in KEPT_ORDER_JSON.names if name != "customer_id"]
     return joined.select(*audience.AUDIENCE_COLUMNS, *order_fields, "ingestion_date")
@@ -72,30 +73,30 @@ def audience_orders(spark: SparkSession, data_dir: str, load_date: date = LOAD_D
 
 def parse_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's sound lines as typed orders."""
-    return json_lines.parse_orders(read_table(spark, data_dir, "order_feed"))
+    return json_lines.parse_orders(read_feed(spark, data_dir))
 
 
 def order_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the feed lines that parsing skips, with the reason, so that none is lost unseen."""
-    feed = read_table(spark, data_dir, "order_feed")
+    feed = read_feed(spark, data_dir)
     return new_job_folder(spark, "feed").table("quarantine", lambda: json_lines.bad_lines(feed))
 
 
 def order_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that occur in the feed, to spot drift."""
-    return json_lines.observed_fields(read_table(spark, data_dir, "order_feed"))
+    return json_lines.observed_fields(read_feed(spark, data_dir))
 
 
 def orders_etl(spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE) -> DataFrame:
     """Save an extract of the feed's first 50,000 orders from active customers."""
-    feed = read_table(spark, data_dir, "order_feed")
+    feed = read_feed(spark, data_dir)
     active = read_table(spark, data_dir, "consumers").where("active")
     return extract.extract_orders(feed, active, new_job_folder(spark, "extract"), load_date)
 
 
 def order_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feed as gzipped JSON Lines, load those files, and count what arrives."""
-    lines = read_table(spark, data_dir, "order_feed").select("line_text")
+    lines = read_feed(spark, data_dir).select("line_text")
     path = write_gzipped_lines(lines, new_folder(spark, "load-check"), "lines")
     return load_check.check_load(spark, path)
 
@@ -127,12 +128,12 @@ def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current version of every order, merge the feed in, and say what each row became."""
     out = new_job_folder(spark, "upsert")
     upsert.store_orders(read_table(spark, data_dir, "delivery_orders"), out)
-    return upsert.merge_feed(read_table(spark, data_dir, "order_feed"), out)
+    return upsert.merge_feed(read_feed(spark, data_dir), out)
 
 
 def _open_dataset(
     spark: SparkSession, data_dir: str, dataset: str, keep: str | None = None
 ) -> Inputs:
-    files = read_table(spark, data_dir, "source_files").where(F.col("dataset") == dataset)
+    files = read_files(spark, data_dir).where(F.col("dataset") == dataset)
     drop = set(PERSONAL_OR_UNUSED_FIELDS) - {keep}
     return ingest.open_delivery(files, new_job_folder(spark, dataset), drop)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlift.plans.audience import memberships
 from orderlift.queries.common import LOAD_DATE, new_job_folder
 from orderlift.schemas import PERSONAL_OR_UNUSED_FIELDS
-from orderlift.sources.tables import read_inputs, read_table
+from orderlift.sources.tables import read_feed, read_inputs, read_table
 from orderlift.streaming.job import StreamJob
 from orderlift.streaming.orders import FeedIngest, FirstCopies
 from orderlift.streaming.recency import CustomerRecency
@@ -24,7 +24,7 @@ def stream_ingest_orders(
     """The known customers' orders, ingested continuously from the raw feed."""
     consumers = read_table(spark, data_dir, "consumers")
     job = FeedIngest(new_job_folder(spark, "feed-stream"), consumers, load_date)
-    return replay(read_table(spark, data_dir, "order_feed"), "line_no", job)
+    return replay(read_feed(spark, data_dir), "line_no", job)
 
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:

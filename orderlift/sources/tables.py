@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlift import filesystem, schemas
+from orderlift.operators.skew import spread_if_lopsided
 
 SCHEMAS = {
     "consumers": schemas.CONSUMERS,
@@ -15,6 +16,9 @@ SCHEMAS = {
     "order_feed": schemas.ORDER_FEED,
     "source_files": schemas.SOURCE_FILES,
 }
+# One task gets through this many raw lines, or small files, in about a second.
+LINES_PER_TASK = 20_000
+FILES_PER_TASK = 1_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +26,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(filesystem.join(data_dir, f"{name}.parquet"))
 
 
+def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw order feed, laid out so that all cores share the parsing."""
+    return spread_if_lopsided(read_table(spark, data_dir, "order_feed"), LINES_PER_TASK)
+
+
+def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files, laid out so that all cores share the unpacking."""
+    return spread_if_lopsided(read_table(spark, data_dir, "source_files"), FILES_PER_TASK)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The customer register, the arm assignments and the orders, decoded but not cleaned."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderlift.operators import outliers, quantiles, robust
 from orderlift.queries import spend, sql
 from tests.compare import assert_same_rows, run_sql
+from tests.odd_data import write_odd_folder
 from tests.support import table
 
 RNG = np.random.default_rng(4)
@@ -105,28 +106,35 @@ def test_huber_location_equals_bisection(values):
     assert_same_rows(robust.huber_location(values, ["g"], F.col(VALUE)), expected)
 
 
+@pytest.fixture(scope="module", params=["standard", "odd"])
+def folder(request, data_dir, tmp_path_factory):
+    if request.param == "standard":
+        return data_dir
+    return write_odd_folder(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture(scope="module")
-def monthly_cents(data_dir):
+def monthly_cents(folder):
     groups = defaultdict(list)
     statement = f"SELECT order_month, arm, cents FROM ({sql.statement('placed_months')})"
-    for month, arm, cents in run_sql(statement, data_dir)[1]:
+    for month, arm, cents in run_sql(statement, folder)[1]:
         groups[month, arm].append(cents)
     return {key: np.array(cents) for key, cents in groups.items()}
 
 
-def test_trimmed_spend_of_the_standard_tables(spark, data_dir, monthly_cents):
+def test_trimmed_spend_per_month_and_arm(spark, folder, monthly_cents):
     results = {key: trimmed(cents) for key, cents in monthly_cents.items()}
     expected = [(*key, *counts, *cents / 100) for key, (counts, cents) in results.items()]
-    assert_same_rows(spend.iterative_outlier_trim(spark, data_dir), expected)
+    assert_same_rows(spend.iterative_outlier_trim(spark, folder), expected)
 
 
-def test_robust_spend_of_the_standard_tables(spark, data_dir, monthly_cents):
+def test_robust_spend_per_month_and_arm(spark, folder, monthly_cents):
     expected = [(*key, len(cents), *huber(cents) / 100) for key, cents in monthly_cents.items()]
-    assert_same_rows(spend.robust_arm_means(spark, data_dir), expected)
+    assert_same_rows(spend.robust_arm_means(spark, folder), expected)
 
 
-def test_estimated_quartiles_are_within_a_percent_in_rank(spark, data_dir, monthly_cents):
-    rows = spend.approx_spend_quartiles(spark, data_dir).collect()
+def test_estimated_quartiles_are_within_a_percent_in_rank(spark, folder, monthly_cents):
+    rows = spend.approx_spend_quartiles(spark, folder).collect()
     assert {(row.order_month, row.arm) for row in rows} == set(monthly_cents)
     for month, arm, n, low, *estimates, high in rows:
         amounts = monthly_cents[month, arm] / 100

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderlift.operators import limits, ordering
 from orderlift.queries import ingest, sql
 from tests.compare import assert_same_rows, run_sql
+from tests.odd_data import write_odd_folder
 from tests.support import physical_plan, table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -94,6 +95,14 @@ def test_a_sample_depends_on_the_seed_and_not_on_the_layout(numbers):
     assert len(draw(numbers, 10**6, 42)) == 10_000
 
 
+def test_a_sample_of_odd_rows_holds_no_record_twice(spark, tmp_path):
+    folder = write_odd_folder(tmp_path)
+    _, population = run_sql(sql.statement("known_orders"), folder)
+    sample = [tuple(row) for row in ingest.sample_orders(spark, folder, size=60).collect()]
+    assert len(set(sample) & set(population)) == len(sample) == 60
+    assert_same_rows(ingest.sample_orders(spark, folder), population)
+
+
 def test_the_order_sample_mirrors_the_known_orders(spark, data_root):
     folder = str(data_root / "sf0.1")
     _, population = run_sql(sql.statement("known_orders"), folder)

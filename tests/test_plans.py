@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlift.operators.ordering import with_running
+from orderlift.operators.skew import spread_if_lopsided
 from orderlift.plans.audience import joined_orders
 from orderlift.plans.enrichment import enrich_orders
 from orderlift.queries.catalog import QUERIES
@@ -49,6 +50,15 @@ def test_running_values_shuffle_the_sorted_rows_only_once(spark):
     assert "SinglePartition" not in plan
 
 
+def test_only_a_large_lopsided_scan_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    even = spark.range(0, 2000, 1, 16)
+    lopsided = even.union(spark.range(0, 1000, 1, 1))
+    assert spread_if_lopsided(even, min_rows=10) is even
+    assert spread_if_lopsided(lopsided, min_rows=5000) is lopsided
+    assert "RoundRobinPartitioning(8)" in physical_plan(spread_if_lopsided(lopsided, min_rows=10))
+
+
 def test_a_lookup_reaches_the_scan(spark, small_dir):
     plan = physical_plan(QUERIES["lookup_customer"](spark, small_dir, customer_id="c1"))
     assert plan.count("EqualTo(customer_id,c1)") == plan.count("FileScan")
