@@ -71,7 +71,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(tuple(keys), frozenset(hot))
 
 
-def spread_if_lopsided(scan: DataFrame, min_rows: int) -> DataFrame:
+def spread_if_lopsided(scan: DataFrame, row_id: str, min_rows: int) -> DataFrame:
     """Deal out a scan's rows ahead of costly work on each, if one task would hold all others up.
 
     That happens when a file or row group that cannot be split holds more than two cores' share of
@@ -81,7 +81,7 @@ def spread_if_lopsided(scan: DataFrame, min_rows: int) -> DataFrame:
     busiest, total = loads.agg(F.max("count"), F.sum("count")).first()
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if total and busiest >= min_rows and busiest * cores > 2 * total:
-        return scan.repartition(shuffle_partitions(scan))
+        return scan.repartition(shuffle_partitions(scan), row_id)
     return scan
 
 

@@ -28,12 +28,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw order feed, laid out so that all cores share the parsing."""
-    return spread_if_lopsided(read_table(spark, data_dir, "order_feed"), LINES_PER_TASK)
+    return spread_if_lopsided(read_table(spark, data_dir, "order_feed"), "line_no", LINES_PER_TASK)
 
 
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files, laid out so that all cores share the unpacking."""
-    return spread_if_lopsided(read_table(spark, data_dir, "source_files"), FILES_PER_TASK)
+    files = read_table(spark, data_dir, "source_files")
+    return spread_if_lopsided(files, "file_path", FILES_PER_TASK)
 
 
 @dataclass(frozen=True)

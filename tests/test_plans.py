@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,9 +55,10 @@ def test_only_a_large_lopsided_scan_is_spread(spark, monkeypatch):
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
     even = spark.range(0, 2000, 1, 16)
     lopsided = even.union(spark.range(0, 1000, 1, 1))
-    assert spread_if_lopsided(even, min_rows=10) is even
-    assert spread_if_lopsided(lopsided, min_rows=5000) is lopsided
-    assert "RoundRobinPartitioning(8)" in physical_plan(spread_if_lopsided(lopsided, min_rows=10))
+    assert spread_if_lopsided(even, "id", min_rows=10) is even
+    assert spread_if_lopsided(lopsided, "id", min_rows=5000) is lopsided
+    tasks = spread_if_lopsided(lopsided, "id", min_rows=10).select(F.spark_partition_id())
+    assert max(Counter(tasks.collect()).values()) < 500
 
 
 def test_a_lookup_reaches_the_scan(spark, small_dir):
