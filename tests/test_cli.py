@@ -9,7 +9,7 @@ import pytest
 
 from orderlift import cli
 from orderlift.queries import experiment, sql
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -64,6 +64,23 @@ def test_extract(run, out, small_dir, feed_file):
     assert_matches_sql(saved, statement, small_dir)
 
 
+def test_strict_load_and_load_check(run, out, tmp_path, capsys):
+    lines, allowed = tmp_path / "orders.json", tmp_path / "allowed.csv"
+    lines.write_text('{"order_id":"a","customer_id":7}\n{"order_id":"b","customer_id":"8"}\n')
+    allowed.write_text("customer_id\n7\n")
+    run("load-orders", "--input", lines, "--allowed-ids", allowed)
+    assert_same_rows(out.read("orders").select("order_id", "customer_id"), [("a", "7")])
+
+    cli.main(["load-check", "--input", str(lines), "--schema", "customer_id int"])
+    assert "|2|1|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_refresh(run, small_dir, capsys):
+    run("refresh", "--data-dir", small_dir)
+    _, joined = run_sql(sql.statement("audience_orders"), small_dir)
+    assert f"|true|{len(joined)}|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_upsert(run, small_dir, feed_file, capsys):
     run("upsert", "--input", feed_file, "--start-from", small_dir)
     assert "inserted" in capsys.readouterr().out
@@ -77,6 +94,16 @@ def test_stream(spark, run, out, small_dir, tmp_path):
     assert_matches_sql(recency, sql.statement("stream_customer_recency"), small_dir)
 
 
+def test_a_stream_of_totals_needs_the_customers(spark, run, out, small_dir, tmp_path):
+    inbox = tmp_path / "inbox"
+    spark.read.parquet(f"{small_dir}/delivery_orders.parquet").write.parquet(str(inbox))
+    with pytest.raises(SystemExit, match="needs --data-dir"):
+        run("stream", "lift", "--inbox", inbox)
+    run("stream", "lift", "--inbox", inbox, "--data-dir", small_dir)
+    published = out.read("verdict").drop("kind", "version")
+    assert_matches_sql(published, sql.statement("ab_lift"), small_dir)
+
+
 def test_query(run, out, small_dir):
     run("query", "migration_matrix", "--data-dir", small_dir)
     assert_matches_sql(out.read("migration_matrix"), sql.statement("migration_matrix"), small_dir)
