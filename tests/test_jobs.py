@@ -6,6 +6,7 @@ import gzip
 import json
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -183,3 +184,16 @@ def test_a_keyed_table_follows_its_upserts_through_compaction(spark, tmp_path):
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     (file,) = workspace.materialize(spark.range(0, 3, 1, 1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local[2]"])
+def test_only_a_single_machine_falls_back_on_a_temporary_folder(master):
+    session = mock.Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = master
+    if master == "local[2]":
+        workspace.shared_folder(session)
+        session.sparkContext.setCheckpointDir.assert_called_once()
+    else:
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            workspace.shared_folder(session)
