@@ -13,7 +13,6 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderlift.llm.arrays import with_computed
 from orderlift.llm.execution import lookup, settle
@@ -26,12 +25,17 @@ SLICE_LINES = 2_000
 SLICE_CHARS = 8_000_000
 
 
-def postings(line: Column, max_edits: int, step: int = SEGMENT_STEP) -> Column:
-    """The buckets of a line's ``segments``, and the other buckets that it ``probes``."""
-    length = F.length(line)
+def with_postings(
+    lines: DataFrame, column: str, max_edits: int, min_chars: int = 0, step: int = SEGMENT_STEP
+) -> DataFrame:
+    """Add as ``postings`` the buckets of a line's ``segments``, and the others that it ``probes``.
+
+    A line with fewer than ``min_chars`` characters has none.
+    """
+    line, length, own, shorter = map(F.col, (column, "chars", "own_width", "shorter_width"))
 
     def segment_width(line_length: Column) -> Column:
-        return (line_length / (step * (max_edits + 1))).cast("int") * step
+        return (F.greatest(line_length, F.lit(0)) / (step * (max_edits + 1))).cast("int") * step
 
     def buckets(width: Column, in_place: bool) -> list[Column]:
         found = []
@@ -45,26 +49,33 @@ def postings(line: Column, max_edits: int, step: int = SEGMENT_STEP) -> Column:
             found += [F.xxhash64(width, index, line.substr(start + x + 1, width)) for x in shifts]
         return found
 
-    own, shorter = segment_width(length), segment_width(F.greatest(length - max_edits, F.lit(0)))
     segments = F.array_distinct(F.array(*buckets(own, True)))
     in_own_band = buckets(own, False)
     in_both_bands = [*in_own_band, *buckets(shorter, True), *buckets(shorter, False)]
     probes = F.when(shorter < own, F.array(*in_both_bands)).otherwise(F.array(*in_own_band))
-    return F.struct(segments.alias("segments"), probes.alias("probes"))
+    postings = F.struct(segments.alias("segments"), probes.alias("probes"))
+    # Counting a line's characters takes a pass over it, so that is a step of its own.
+    measured = lines.withColumn("chars", F.length(line)).withColumns(
+        {"own_width": segment_width(length), "shorter_width": segment_width(length - max_edits)}
+    )
+    return measured.select(*lines.columns, F.when(length >= min_chars, postings).alias("postings"))
 
 
 def in_shared_buckets(lines: DataFrame) -> DataFrame:
     """One row per line and ``bucket`` of its ``postings`` in which it has a candidate.
 
-    ``indexed`` tells a segment from a probe. Lines are told apart by their ``place``.
+    The lines are a saved table with a unique ``entry`` number, which is all that is shuffled along
+    with their postings. ``indexed`` tells a segment from a probe.
     """
     segments, probes = F.col("postings.segments"), F.col("postings.probes")
     every = F.posexplode(F.array_union(segments, probes)).alias("position", "bucket")
-    posted = lines.select("*", every).withColumn("indexed", F.col("position") < F.size(segments))
-    posted = posted.drop("postings", "position")
+    posted = lines.select("entry", F.size(segments).alias("n_segments"), every).select(
+        "entry", "bucket", (F.col("position") < F.col("n_segments")).alias("indexed")
+    )
     is_shared = (F.count("*") > 1) & F.bool_or("indexed")
     shared = posted.groupBy("bucket").agg(is_shared.alias("is_shared")).where("is_shared")
-    return lookup(posted, shared.select("bucket"), ["bucket"], "left_semi", spread_by="place")
+    members = lookup(posted, shared.select("bucket"), ["bucket"], "left_semi", spread_by="entry")
+    return members.join(lines.drop("postings"), "entry").drop("entry")
 
 
 def with_earlier_match(members: DataFrame, max_edits: int) -> DataFrame:
@@ -84,7 +95,7 @@ def with_earlier_match(members: DataFrame, max_edits: int) -> DataFrame:
         tiled = _tiled(_with_slices(members) or members.withColumn("slices", F.lit(1)))
     ordered = tiled.repartition("tile").sortWithinPartitions("tile", "place")
     schema = members.select("place").schema
-    verify = partial(places_with_earlier_match, max_edits=max_edits, schema=to_arrow_schema(schema))
+    verify = partial(places_with_earlier_match, max_edits=max_edits)
     return ordered.select("tile", "place", "indexed", "line").mapInArrow(verify, schema)
 
 
@@ -113,13 +124,13 @@ def _narrowed(crowded: DataFrame, max_edits: int) -> DataFrame:
     framed = lookup(crowded, frames, ["bucket"], spread_by="place")
     frame = F.least(F.col("head") + F.col("tail"), F.col("shortest"))
     cores = with_computed(framed, core=line.substr(F.col("head") + 1, F.length(line) - frame))
-    keyed = with_computed(cores, keys=postings(F.col("core"), max_edits, step=1))
+    keyed = with_postings(cores, "core", max_edits, step=1)
     within_parent = [
-        F.transform(f"keys.{part}", lambda key: F.xxhash64("bucket", key)).alias(part)
+        F.transform(f"postings.{part}", lambda key: F.xxhash64("bucket", key)).alias(part)
         for part in ("segments", "probes")
     ]
     posted = keyed.select("place", "line", F.struct(*within_parent).alias("postings"))
-    return in_shared_buckets(settle(posted))
+    return in_shared_buckets(settle(posted.withColumn("entry", F.monotonically_increasing_id())))
 
 
 def _common_head(one: Column, other: Column) -> Column:

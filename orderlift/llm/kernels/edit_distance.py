@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import batched, chain, groupby
-from operator import itemgetter
+from operator import attrgetter
 from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,26 +49,38 @@ def within_edits(one: str, other: str, max_edits: int) -> bool:
     return True
 
 
+class _Member(NamedTuple):
+    tile: object
+    indexed: bool
+    line: str
+    place: pa.Scalar
+
+
 def places_with_earlier_match(
-    batches: Iterable[pa.RecordBatch], max_edits: int, schema: pa.Schema
+    batches: Iterable[pa.RecordBatch], max_edits: int
 ) -> Iterator[pa.RecordBatch]:
     """The ``place`` of each line near an earlier one, from rows sorted by ``tile`` and place."""
-    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-    tiles = (list(members) for _, members in groupby(rows, itemgetter("tile")))
-    matched = chain.from_iterable(_matched_in_tile(tile, max_edits) for tile in tiles)
-    for some in batched(({"place": row["place"]} for row in matched), _ROWS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(some, schema)
+    members = chain.from_iterable(map(_members, batches))
+    tiles = (list(tile) for _, tile in groupby(members, attrgetter("tile")))
+    places = chain.from_iterable(_matched_in_tile(tile, max_edits) for tile in tiles)
+    for some in batched(places, _ROWS_PER_BATCH):
+        yield pa.record_batch({"place": pa.concat_arrays(some)})
+
+
+def _members(batch: pa.RecordBatch) -> Iterator[_Member]:
+    plain = (batch[name].to_pylist() for name in ("tile", "indexed", "line"))
+    return map(_Member, *plain, batch["place"])
 
 
-def _matched_in_tile(rows: list[dict], max_edits: int) -> Iterator[dict]:
-    lines = [row["line"] for row in rows]
-    indexed = np.array([row["indexed"] for row in rows])
+def _matched_in_tile(members: list[_Member], max_edits: int) -> Iterator[pa.Array]:
+    _, flags, lines, places = zip(*members)
+    indexed = np.array(flags)
     profiles = np.array([_profile(line) for line in lines], np.int32)
-    for at in range(1, len(rows)):
+    for at in range(1, len(members)):
         similar = np.abs(profiles[:at] - profiles[at]).sum(axis=1) <= 2 * max_edits
-        earlier = np.flatnonzero(similar & (indexed[:at] | indexed[at]))
+        (earlier,) = (similar if flags[at] else similar & indexed[:at]).nonzero()
         if any(within_edits(lines[other], lines[at], max_edits) for other in earlier[::-1]):
-            yield rows[at]
+            yield pa.repeat(places[at], 1)
 
 
 def _profile(line: str) -> np.ndarray:

@@ -44,23 +44,25 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 3, min_chars: int =
 
 
 def _first_occurrences(rows: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """Each distinct line's first ``place`` and its ``postings``.
+    """Each distinct line's first ``place``, its ``postings`` and an ``entry`` number.
 
     Only digests and keys are shuffled, and the copies of a line merge within each task first.
     """
     line = F.col("line")
-    numbered = rows.select("key", F.posexplode(_lines()).alias("number", "line"))
+    # As a plain column, the key would hash the whole text again for each of its lines.
+    keyed = with_computed(rows.select("doc_id", "text"), key=document_key())
+    numbered = keyed.select("key", F.posexplode(_lines()).alias("number", "line"))
     filled = numbered.withColumn("line", _trimmed(line)).where(line != "")
-    hashed = filled.select(
+    hashed = edit_join.with_postings(filled, "line", max_edits, min_chars).select(
         F.xxhash64(line).alias("digest_high"),
         F.xxhash64(F.lit(1), line).alias("digest_low"),
         F.struct("key", "number").alias("place"),
-        F.when(F.length(line) >= min_chars, edit_join.postings(line, max_edits)).alias("postings"),
+        "postings",
     )
     firsts = hashed.groupBy("digest_high", "digest_low").agg(
         F.min("place").alias("place"), F.any_value("postings").alias("postings")
     )
-    return firsts.select("place", "postings")
+    return firsts.select("place", "postings", F.monotonically_increasing_id().alias("entry"))
 
 
 def _with_text(candidates: DataFrame, rows: DataFrame) -> DataFrame:
