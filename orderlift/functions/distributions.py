@@ -8,9 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
-
-# From here on Student's t is within 2e-8 of the normal, and the incomplete beta loses digits.
-_NORMAL_FROM_DOF = 1e7
+_SERIES_TERMS = 120
 
 
 def normal_upper_tail(z: Column) -> Column:
@@ -19,13 +17,26 @@ def normal_upper_tail(z: Column) -> Column:
 
 
 def student_upper_tail(t: Column, dof: Column) -> Column:
-    """``P(T > t)`` for Student's ``T``; null if either argument is."""
-    within = _special("Beta", "regularizedBeta", t * t / (dof + t * t), F.lit(0.5), dof / 2)
-    return (
-        F.when(t.isNull() | dof.isNull(), None)
-        .when(dof >= _NORMAL_FROM_DOF, normal_upper_tail(t))
-        .otherwise((1 - F.signum(t) * within) / 2)
+    """``P(T > t)`` for Student's ``T``, with any degrees of freedom; null if either argument is."""
+    within = _incomplete_beta(t * t / (dof + t * t), dof / 2)
+    return F.when(t.isNotNull() & dof.isNotNull(), (1 - F.signum(t) * within) / 2)
+
+
+def _incomplete_beta(x: Column, b: Column) -> Column:
+    """The regularised incomplete beta function ``I_x(1/2, b)``.
+
+    The library may go by way of ``1 - x``, which loses the digits of a tiny ``x``. There the
+    function's own power series is summed, which has converged in full by its last term.
+    """
+    series = F.aggregate(
+        F.sequence(F.lit(_SERIES_TERMS), F.lit(0)),
+        F.lit(1.0),
+        lambda rest, n: 1 + rest * x * (b + n + 0.5) / (n + 1.5),
     )
+    factor = 2 * F.sqrt(x) * F.exp(b * F.log1p(-x) - _special("Beta", "logBeta", F.lit(0.5), b))
+    by_library = _special("Beta", "regularizedBeta", x, F.lit(0.5), b)
+    is_tiny = (x < 0.01) & (b * x < _SERIES_TERMS / 4)
+    return F.when(is_tiny, F.least(factor * series, F.lit(1.0))).otherwise(by_library)
 
 
 def _special(owner: str, method: str, *arguments: Column) -> Column:

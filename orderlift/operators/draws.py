@@ -49,13 +49,17 @@ def _split(
     rng: np.random.Generator, n_left: int, n_right: int, draws: np.ndarray, replace: bool
 ) -> np.ndarray:
     """How many of the draws fall into the left of two parts."""
-    n_rows = n_left + n_right
-    share = n_left / n_rows
     if replace:
-        return rng.binomial(draws, share)
-    if max(n_left, n_right) < _HYPERGEOMETRIC_LIMIT:
-        return rng.hypergeometric(n_left, n_right, draws)
-    # NumPy's sampler stops at this size, where the distribution is as good as normal.
-    deviation = np.sqrt(draws * share * (1 - share) * (n_rows - draws) / (n_rows - 1))
-    left = np.rint(rng.normal(draws * share, deviation)).astype(np.int64)
-    return np.clip(left, np.maximum(draws - n_right, 0), np.minimum(draws, n_left))
+        return rng.binomial(draws, n_left / (n_left + n_right))
+    # NumPy's sampler has a size limit. Give every row a random key and draw the smallest keys: a
+    # coin per row says which half of the keys it has, and only one half needs a closer look.
+    left, right = np.full_like(draws, n_left), np.full_like(draws, n_right)
+    taken = np.zeros_like(draws)
+    while max(left.max(), right.max()) >= _HYPERGEOMETRIC_LIMIT:
+        low_left, low_right = rng.binomial(left, 0.5), rng.binomial(right, 0.5)
+        beyond = draws > low_left + low_right
+        taken += beyond * low_left
+        draws = draws - beyond * (low_left + low_right)
+        left = np.where(beyond, left - low_left, low_left)
+        right = np.where(beyond, right - low_right, low_right)
+    return taken + rng.hypergeometric(left, right, draws)

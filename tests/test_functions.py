@@ -77,6 +77,15 @@ def test_student_tail(apply, dof, closed_form):
     assert tails == pytest.approx([closed_form(t) for t in STATISTICS], abs=3e-8)
 
 
+@pytest.mark.parametrize("dof", [1e7, 1e10])
+def test_the_tail_stays_students_for_any_degrees_of_freedom(apply, dof):
+    normal = NormalDist()
+    # The normal tail and the first term of its correction, which leaves an error of 1 / dof ** 2.
+    expected = [normal.cdf(-t) + normal.pdf(t) * (t**3 + t) / (4 * dof) for t in STATISTICS]
+    tails = apply(distributions.student_upper_tail, "double", STATISTICS, [dof] * len(STATISTICS))
+    assert tails == pytest.approx(expected, abs=2e-12, rel=0)
+
+
 @pytest.mark.parametrize(
     ("base", "offer", "prior"), [(12, 1, 11), (1, 2, 12), (202501, 202502, 202412)]
 )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 import numpy as np
@@ -100,6 +101,15 @@ def test_draws_from_more_rows_than_numpy_can_split():
     assert shares.var() == pytest.approx(draws.BLOCK_ROWS / 4, rel=0.15)
 
 
+@pytest.mark.parametrize(("n_left", "n_right"), [(3, 10**10), (2, 10**12)])
+def test_draws_stay_exact_beyond_numpys_limit(n_left, n_right):
+    tenth = np.full(40_000, n_right // 10)
+    found = draws._split(np.random.default_rng(1), n_left, n_right, tenth, replace=False)
+    expected = [math.comb(n_left, k) * 0.1**k * 0.9 ** (n_left - k) for k in range(n_left + 1)]
+    shares = np.bincount(found, minlength=n_left + 1) / len(found)
+    assert shares == pytest.approx(expected, abs=0.006)
+
+
 def test_permutation_p_value_against_all_relabellings(spark):
     control, target = [1.0, 1.0, 2.0, 2.0, 3.0, 1.0], [1.0, 2.0, 3.0, 3.0, 2.0]
     exact = np.mean([sum(part) >= sum(target) for part in combinations(control + target, 5)])
