@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal
 
@@ -24,14 +24,23 @@ WEIGHT_DECIMALS = 4
 
 @dataclass(frozen=True)
 class FoldModel:
-    """A fitted model, or just a ``constant`` where the training outcomes did not vary."""
+    """A fitted model, or just a ``constant`` where the training outcomes did not vary.
+
+    With a ``floor``, a prediction is raised to it and then multiplied by ``scale``.
+    """
 
     intercept: float = 0.0
     weights: Sequence[float] = ()
     constant: float | None = None
+    floor: float | None = None
+    scale: float = 1.0
 
     def predict(self, features: Sequence[Column], family: Family) -> Column:
         """The expected outcome."""
+        fitted = self._fitted(features, family)
+        return fitted if self.floor is None else F.greatest(fitted, F.lit(self.floor)) * self.scale
+
+    def _fitted(self, features: Sequence[Column], family: Family) -> Column:
         if self.constant is not None:
             return F.lit(self.constant)
         terms = (weight * feature for weight, feature in zip(self.weights, features, strict=True))
@@ -54,6 +63,20 @@ class CrossFit:
         )
         return F.coalesce(*predictions)
 
+    def scaled_to_total(
+        self, rows: DataFrame, features: Sequence[Column], outcome: Column, floor: float
+    ) -> CrossFit:
+        """Models whose predictions add up to the outcome over each one's own training folds."""
+        floored = [replace(model, floor=floor) for model in self.models]
+
+        def scale(number: int, model: FoldModel) -> Column:
+            totals = (outcome, model.predict(features, self.family))
+            ratio = F.try_divide(*(F.sum(F.when(fold() != number, total)) for total in totals))
+            return F.round(F.greatest(ratio, F.lit(0.0)), WEIGHT_DECIMALS)
+
+        scales = rows.agg(F.array(*map(scale, range(FOLDS), floored)).alias("scales")).first()[0]
+        return replace(self, models=[replace(x, scale=by) for x, by in zip(floored, scales)])
+
 
 def fold() -> Column:
     """The fold of a row. It depends on the customer alone, so their rows stay together."""

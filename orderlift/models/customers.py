@@ -6,9 +6,9 @@ comes from a model that never saw the customer, so the quality reports are held-
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlift.experiment import JANUARY_OFFER, Experiment
@@ -19,6 +19,8 @@ from orderlift.operators.significance import compare_means, compare_ranks
 from orderlift.plans.cohorts import cohort_members
 from orderlift.workspace import materialize
 
+_CENT = 0.01
+
 
 def member_history(
     months: DataFrame, consumers: DataFrame, experiment: Experiment = JANUARY_OFFER
@@ -106,15 +108,27 @@ def _spend_model(history: DataFrame) -> Callable[[Column], Column]:
     """Learn a member's expected spend as a function of the offer, given as 1 or 0.
 
     Spend grows in proportion to the earlier orders, at a rate that depends on ticket and status,
-    and the offer may change every term. The ticket enters by its logarithm, so that a huge amount
-    cannot run away with a prediction, and in steps of 10%, so that many members are alike.
+    and the offer may change every term. This shape is learned from damped figures, so that one huge
+    amount or account cannot bend it. Each model is then scaled to the true total of the members
+    that it was trained on.
     """
-    orders = F.col("base_orders")
-    ticket = round_half_even(F.log1p(F.greatest("base_amount", F.lit(0.0)) / orders), 1)
-    traits = [orders, orders * ticket, orders * F.col("is_active"), F.col("prior_orders")]
+    most_orders, most_spend = _usual_limits(history, ["base_orders", "base_amount"])
+    orders, prior = (F.least(name, F.lit(most_orders)) for name in ("base_orders", "prior_orders"))
+    ticket = F.log1p(F.greatest("base_amount", F.lit(0.0)) / F.col("base_orders"))
+    traits = [orders, orders * ticket, orders * F.col("is_active"), prior]
 
     def features(offer: Column) -> list[Column]:
         return [offer, *traits, *(offer * trait for trait in traits)]
 
-    model = cross_fit(history, features(F.col("in_target")), F.col("offer_amount"), "gaussian")
-    return lambda offer: F.greatest(model.predict(features(offer)), F.lit(0.0))
+    as_assigned, spend = features(F.col("in_target")), F.col("offer_amount")
+    damped = F.least(F.greatest(spend, F.lit(0.0)), F.lit(most_spend))
+    shape = cross_fit(history, as_assigned, damped, "gaussian")
+    model = shape.scaled_to_total(history, as_assigned, spend, floor=_CENT)
+    return lambda offer: model.predict(features(offer))
+
+
+def _usual_limits(history: DataFrame, names: Sequence[str]) -> Row:
+    """For each column, the value that lies three deviations above the mean on a log scale."""
+    logarithms = (F.log1p(F.greatest(name, F.lit(0))) for name in names)
+    limits = (round_half_even(F.expm1(F.avg(x) + 3 * F.stddev_pop(x))) for x in logarithms)
+    return history.agg(*(F.coalesce(limit, F.lit(0.0)) for limit in limits)).first()

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from orderlift.concurrency import run_together
 from orderlift.experiment import JANUARY_OFFER, Experiment
-from orderlift.functions.numbers import round_half_even
 from orderlift.workspace import materialize
 
 STARTS = 4
 POINTS_PER_TASK = 250_000
 # The last digits of a sum depend on the order of the rows; dropping them makes reruns agree.
 _MOMENT_DECIMALS = 9
-_COST_DECIMALS = 3
+_COST_DIGITS = 7
 
 
 def customer_segments(
@@ -26,15 +25,14 @@ def customer_segments(
 ) -> DataFrame:
     """K-means over the standardised logarithms of the base month's orders and average ticket.
 
-    Customers whose features agree to two decimals train as one weighted point, so the iterations
-    do not grow with the customers. Segments are numbered from 0 by rising order frequency.
+    Customers with equal features train as one weighted point, which changes no result. Segments
+    are numbered from 0 by rising order frequency.
     """
     base = months.where(F.col("order_month") == experiment.base_month)
     rows = materialize(base.select("customer_id", "arm", "month_orders", "avg_ticket").dropna())
     logarithms = [F.log("month_orders"), F.log1p(F.greatest("avg_ticket", F.lit(0.0)))]
     features = _standardised(rows, logarithms)
-    on_grid = F.array(*map(round_half_even, features))
-    points = materialize(rows.groupBy(on_grid.alias("point")).count())
+    points = materialize(rows.groupBy(F.array(*features).alias("point")).count())
     n_points = points.count()
     if n_points < 2:
         return rows.withColumn("segment", F.lit(0))
@@ -56,11 +54,11 @@ def _best_fit(points: DataFrame, n_points: int, n_segments: int, seed: int) -> K
     )
 
     def fit(start: int) -> KMeansModel:
-        k_means = KMeans(k=n_segments, seed=seed + start, weightCol="count", maxIter=300, tol=1e-3)
+        k_means = KMeans(k=n_segments, seed=seed + start, weightCol="count", maxIter=300, tol=1e-7)
         return k_means.fit(training)
 
     models = run_together(points.sparkSession, *(partial(fit, start) for start in range(STARTS)))
-    return min(models, key=lambda model: round(model.summary.trainingCost, _COST_DECIMALS))
+    return min(models, key=lambda model: float(f"{model.summary.trainingCost:.{_COST_DIGITS}g}"))
 
 
 def _standardised(df: DataFrame, features: list[Column]) -> list[Column]:

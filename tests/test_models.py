@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from orderlift.models import anomalies, customers, odds, segments
 from orderlift.queries import models, sql
 from orderlift.queries.catalog import QUERIES
+from orderlift.queries.common import read_months
+from orderlift.sources.tables import read_table
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_data import write_odd_folder
 from tests.support import table, write_data_folder
@@ -103,6 +105,30 @@ def test_the_forecast_adds_up_and_beats_the_mean(spark, data_dir):
     assert quality.mean_absolute_error < 0.9 * quality.error_of_mean
 
 
+@pytest.mark.parametrize(
+    "outlier",
+    [
+        {"offer_amount": 99_999.99},
+        {"base_amount": 99_999.99},
+        {"base_orders": 1500, "base_amount": 60_000.0},
+        {"base_orders": 1500, "base_amount": 60_000.0, "offer_amount": 70_000.0},
+    ],
+)
+def test_one_huge_member_breaks_neither_bound_of_the_forecast(standard_history, outlier):
+    is_planted = F.col("customer_id") == standard_history.agg(F.min("customer_id")).first()[0]
+    changed = {name: F.when(is_planted, x).otherwise(F.col(name)) for name, x in outlier.items()}
+    forecast = customers.spend_forecast(standard_history.withColumns(changed))
+    quality = customers.forecast_quality(forecast).first()
+    assert quality.predicted_total == pytest.approx(quality.actual_total, rel=0.1)
+    assert quality.mean_absolute_error < quality.error_of_mean
+
+
+@pytest.fixture(scope="module")
+def standard_history(spark, data_dir):
+    consumers = read_table(spark, data_dir, "consumers")
+    return customers.member_history(read_months(spark, data_dir), consumers)
+
+
 @pytest.fixture
 def planted(spark):
     """Made-up members, on whom the offer doubles the spend of active accounts only."""
@@ -170,6 +196,13 @@ def test_segments_of_fewer_points_than_clusters(spark, tickets):
     assert_same_rows(found, [(ticket, int(ticket > 50)) for ticket in tickets])
 
 
+def test_tickets_a_cent_apart_still_fill_four_segments(spark):
+    tickets = [0.0, *(1000 + number % 100 / 100 for number in range(500))]
+    rows = [(str(number), "target", 12, 1, ticket) for number, ticket in enumerate(tickets)]
+    months = table(spark, rows, MONTHS).withColumnRenamed("month_amount", "avg_ticket")
+    assert {row.segment for row in segments.customer_segments(months).collect()} == {0, 1, 2, 3}
+
+
 def test_an_order_is_judged_by_its_own_customer_and_merchant(spark):
     rng = np.random.default_rng(9)
     buyers, sellers = rng.integers(0, 100, 3000), rng.integers(0, 10, 3000)
