@@ -1,7 +1,7 @@
 """Equi-joins on same-named keys.
 
-No join here forces a broadcast. Spark broadcasts a side whose size is within the session's
-limit; beyond it the join shuffles, with the hot keys salted.
+Spark broadcasts a side whose size is within the session's limit; beyond it the join shuffles,
+with the hot keys salted. Only ``narrowed`` asks for a broadcast, of rows that it has counted.
 """
 
 from __future__ import annotations
@@ -15,9 +15,14 @@ from orderlift.operators.skew import (
     NO_HOT_KEYS,
     HotKeys,
     find_hot_keys,
+    find_hot_pairs,
     fits_broadcast,
     salted_join,
 )
+from orderlift.workspace import materialize
+
+# So many key hashes make a broadcast of about 200 MB.
+MAX_BROADCAST_HASHES = 4_000_000
 
 _JOIN_TYPES = {"inner": "inner", "left": "left", "right": "right", "outer": "full", "full": "full"}
 
@@ -100,6 +105,22 @@ def drop_matching(
     return attach(rows, listed, keys, "left_anti", match_nulls=match_nulls, spread_by=spread_by)
 
 
+def narrowed(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large table without nearly all rows whose key a batch lacks, dropped as it is scanned.
+
+    A join of the two then shuffles in proportion to the batch. No matching row is lost, and null
+    matches null. A table that is small itself, or a batch with too many keys, is left to the join.
+    """
+    if fits_broadcast(rows):
+        return rows
+    like_rows = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+    hashes = materialize(batch.select(F.xxhash64(*like_rows).alias("_hash")).distinct())
+    if hashes.count() > MAX_BROADCAST_HASHES:
+        return rows
+    is_wanted = F.xxhash64(*keys) == F.col("_hash")
+    return materialize(rows.join(F.broadcast(hashes), is_wanted, "left_semi"))
+
+
 def count_joined(
     left: DataFrame,
     right: DataFrame,
@@ -154,7 +175,9 @@ def _hot_keys_of_both(
     candidates = {"inner": (right, left), "left": (right,), "right": (left,), "full": ()}[how]
     if any(fits_broadcast(side) for side in candidates):
         return NO_HOT_KEYS, NO_HOT_KEYS
-    return find_hot_keys(left, keys), find_hot_keys(right, keys)
+    more_left, more_right = find_hot_pairs(left, right, keys)
+    hot_left = (find_hot_keys(left, keys) | more_left) - more_right
+    return hot_left, find_hot_keys(right, keys) | more_right
 
 
 def _with_equal_key_types(

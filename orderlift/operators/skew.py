@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 SAMPLE_FRACTION = 0.01
 # A key with fewer rows than this is no burden for a task, whatever its share.
 MIN_HOT_ROWS = 20_000
+# The same for the pairs that a key makes in a join.
+MIN_HOT_PAIRS = 2_000_000
 # Salts per shuffle partition; with several of them, hashing spreads a hot key evenly.
 SALTS_PER_PARTITION = 4
 
@@ -31,6 +33,9 @@ class HotKeys:
     def __sub__(self, other: HotKeys) -> HotKeys:
         return HotKeys(self.columns, self.values - other.values)
 
+    def __or__(self, other: HotKeys) -> HotKeys:
+        return HotKeys(self.columns, self.values | other.values)
+
     @property
     def filled(self) -> HotKeys:
         """Those of the keys that have no null in them."""
@@ -71,6 +76,32 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(tuple(keys), frozenset(hot))
 
 
+def find_hot_pairs(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[HotKeys, HotKeys]:
+    """The keys whose pairs would fill over half a partition of a join, by their larger side.
+
+    A key need not be frequent on either side for that. The bound of ``find_hot_keys`` holds.
+    """
+    most = 2 * shuffle_partitions(left)
+    sides = (
+        side.select(_as_text(keys).alias("key"), F.lit(is_left).alias("is_left"))
+        for side, is_left in ((left, True), (right, False))
+    )
+    sample = DataFrame.union(*sides).sample(SAMPLE_FRACTION, seed=0)
+    n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    per_key = sample.groupBy("key").agg(
+        (n_left / SAMPLE_FRACTION**2 * n_right).alias("pairs"), (n_left >= n_right).alias("on_left")
+    )
+    loads = per_key.rollup("key").agg(F.sum("pairs").alias("pairs"), F.max("on_left"))
+    largest = loads.where(F.col("pairs") >= MIN_HOT_PAIRS).orderBy(F.desc("pairs")).take(most + 1)
+    hot: dict[bool, set] = {True: set(), False: set()}
+    for key, pairs, on_left in largest:
+        if key is not None and pairs * most >= largest[0]["pairs"]:
+            hot[on_left].add(tuple(key))
+    return HotKeys(tuple(keys), frozenset(hot[True])), HotKeys(tuple(keys), frozenset(hot[False]))
+
+
 def spread_if_lopsided(scan: DataFrame, row_id: str, min_rows: int) -> DataFrame:
     """Deal out a scan's rows ahead of costly work on each, if one task would hold all others up.
 

@@ -106,3 +106,23 @@ def test_a_lookup_is_broadcast_only_within_the_size_limit(spark):
     for limit, broadcast in (("1MB", True), ("1KB", False)):
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
             assert ("Broadcast" in physical_plan(joins.attach(rows, lookup, ["k"]))) == broadcast
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_key_that_is_hot_only_by_its_pairs_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_PAIRS", 1000)
+    side = spark.range(20_000).selectExpr("id", "if(id < 300, NULL, id) AS k")
+    assert not skew.find_hot_keys(side, ["k"])
+    pairs = joins.merge(side, side, ["k"], "inner", spread_by=["id_x"])
+    loads = [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 300 * 300 + 19_700
+    assert max(loads) < 300 * 300 / 2
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_narrowing_broadcasts_only_a_counted_batch(spark, monkeypatch):
+    rows = table(spark, [(1,), (2,), (None,)], "k long")
+    batch = table(spark, [(2,), (None,), (2,)], "k int")
+    assert_same_rows(joins.narrowed(rows, batch, ["k"]), [(2,), (None,)])
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 1)
+    assert joins.narrowed(rows, batch, ["k"]) is rows
