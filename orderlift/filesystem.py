@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -29,10 +31,19 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
-def delete_on_exit(spark: SparkSession, path: str) -> None:
-    """Have a scratch folder that this application made removed when the application ends."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def make_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder of a new name, which is removed when the application ends."""
+    path = join(parent, uuid.uuid4().hex)
     system, location = _locate(spark, path)
+    system.mkdirs(location)
     system.deleteOnExit(location)
+    return path
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

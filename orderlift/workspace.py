@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,8 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return filesystem.join(shared_folder(spark), "orderlift", f"{label}-{uuid.uuid4().hex}")
+    """An unused path in the shared folder. What is put there goes when the application ends."""
+    parent = filesystem.join(shared_folder(spark), "orderlift")
+    return filesystem.join(filesystem.make_scratch_folder(spark, parent), label)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -41,5 +41,4 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = new_folder(spark, "scratch")
     df.write.parquet(path)
-    filesystem.delete_on_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
