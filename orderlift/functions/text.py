@@ -14,6 +14,26 @@ from orderlift.schemas import FLAG, TIME
 # The spellings of a missing value in delivered CSV files.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+
+
+def csv_fields(record: Column) -> Column:
+    """The fields of one CSV record, still quoted. Its line end is dropped."""
+    text = F.regexp_replace(F.concat(F.lit(","), record), r"\r?\n\z", "")
+    return F.regexp_extract_all(text, F.lit(rf',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)'), 1)
+
+
+def csv_unquoted(field: Column) -> Column:
+    """A field's value. Doubled quotes become one, and text after the closing quote is kept."""
+    inside, after = (F.regexp_extract(field, rf'(?s)"({_INSIDE_QUOTES})"?(.*)', n) for n in (1, 2))
+    value = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), value).otherwise(field)
+
+
+def csv_names(header: Column) -> Column:
+    """The column names in a header record."""
+    return F.transform(csv_fields(header), csv_unquoted)
+
 
 def null_if_token(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """The text unchanged, or null if it is exactly one of the tokens."""

@@ -21,13 +21,16 @@ def files_to_verdict(
     load_date: date,
     experiment: Experiment = JANUARY_OFFER,
     reports: Collection[str] = (),
+    listing: DataFrame | None = None,
 ) -> DataFrame:
     """Go from delivered files to the saved verdict.
 
     A run with the same files and settings keeps every stage that an earlier one finished. Any
-    change to either redoes them all.
+    change to either redoes them all. Files are told to be the same by a ``listing`` of their paths,
+    sizes and times, and only without one by reading them.
     """
-    out = JobFolder(files.sparkSession, out_dir, _run_id(files, load_date, experiment))
+    run_id = _run_id(files if listing is None else listing, load_date, experiment)
+    out = JobFolder(files.sparkSession, out_dir, run_id)
     ingest_delivery(files, out, load_date)
     return analyse(out, experiment, reports)
 

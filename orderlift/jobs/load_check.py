@@ -17,14 +17,17 @@ SHOWN_RECORDS = 5
 
 
 def load_records(
-    spark: SparkSession, path: str, schema: StructType = SINGLE_PRODUCT_ORDER
+    spark: SparkSession,
+    path: str,
+    schema: StructType = SINGLE_PRODUCT_ORDER,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One record per line that is not blank, read against the schema as leniently as possible.
 
     A line that is no object gives null fields, a bare NaN is tolerated, and a text field takes
     a value of any type.
     """
-    lines = read_lines(spark, path).where(~is_blank(F.col("line_text")))
+    lines = read_lines(spark, path, partitions).where(~is_blank(F.col("line_text")))
     return parse_lines(lines, schema, on_bad_line="null", lenient=True)
 
 
@@ -36,10 +39,9 @@ def check_load(
 ) -> DataFrame:
     """Show a few records, and return one row with ``n_rows`` and each field's filled count.
 
-    A gzipped file is read by one task, so the records are spread out as a real load would.
+    A gzipped file is read by one task, so the records are spread out before they are parsed.
     """
-    records = load_records(spark, path, schema)
-    records.show(SHOWN_RECORDS, truncate=False)
-    return records.repartition(partitions).agg(
+    load_records(spark, path, schema).show(SHOWN_RECORDS, truncate=False)
+    return load_records(spark, path, schema, partitions).agg(
         F.count("*").alias("n_rows"), *(F.count(name).alias(f"n_{name}") for name in schema.names)
     )

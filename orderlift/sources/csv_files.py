@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from orderlift.functions.missing import named
-from orderlift.functions.text import NULL_TOKENS, from_text, null_if_token
+from orderlift.functions.text import NULL_TOKENS, csv_names, from_text, null_if_token
+from orderlift.operators.joins import attach
 from orderlift.schemas import DOUBLE, FLAG, LONG, TEXT, struct
 from orderlift.sources import delivery
 from orderlift.workspace import materialize
@@ -23,12 +24,24 @@ _INFERRED_TYPES = (LONG, DOUBLE, FLAG)
 _MAX_COLUMNS = 20_480
 
 
-def read_any_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """CSV in any packing, chosen by the endings of the files under the path."""
-    names = spark.read.load(path, format="binaryFile").select("path")
-    if names.where(F.col("path").endswith(".tar.gz")).isEmpty():
-        return read_csv(spark, path, schema)
-    return read_archived_csv(spark, path, schema)
+def read_any_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    *,
+    line_breaks_in_fields: bool = True,
+) -> DataFrame:
+    """All files under a path, at any depth, each unpacked by its ending. Columns match by name.
+
+    An archive must hold exactly one file, not counting folders and ``._`` companions. One task
+    finds where a file's records end, and all tasks share their parsing. With the promise of no
+    ``line_breaks_in_fields``, many tasks also share the reading of a plain file.
+    """
+    files = delivery.read_delivery(spark, csv=path)
+    if line_breaks_in_fields:
+        return _records(materialize(delivery.unpack_files(files)), schema)
+    packed = materialize(delivery.unpack_files(files.where(~F.col("file_path").endswith(".csv"))))
+    return _records(packed.unionByName(_line_blocks(spark, path), allowMissingColumns=True), schema)
 
 
 def read_csv(
@@ -36,13 +49,13 @@ def read_csv(
     path: str,
     schema: StructType | None = None,
     *,
-    line_breaks_in_fields: bool = True,
+    line_breaks_in_fields: bool = False,
     null_tokens: Sequence[str] = NULL_TOKENS,
 ) -> DataFrame:
-    """Plain or gzipped files that share one header.
+    """Plain or gzipped files that share one header, by Spark's own reader.
 
     Declared columns are found by name, and an absent one is null. Without a schema an extra pass
-    infers the types. Turn ``line_breaks_in_fields`` off to let Spark split large plain files.
+    infers the types. With ``line_breaks_in_fields``, Spark cannot split a large plain file.
     """
     text = spark.read.csv(
         path,
@@ -57,19 +70,25 @@ def read_csv(
     return _typed(text.select(*cleaned), schema)
 
 
-def read_archived_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None
-) -> DataFrame:
-    """The archives, and any other CSV files, under a path; see ``unpack_csv``."""
-    return unpack_csv(delivery.read_delivery(spark, csv=path), schema)
-
+def _line_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """Each line of the plain files as a block of its own, with its file's first as the header."""
+    text = spark.read.text(path, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    place = F.array("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    file_path = F.col("_metadata.file_path").alias("file_path", metadata={})
+    lines = materialize(text.select(file_path, place, "value").where("value NOT IN ('', '\\r')"))
+    headers = lines.groupBy("file_path").agg(
+        F.min("place").alias("header_place"), F.min_by("value", "place").alias("header")
+    )
+    headed = attach(lines, materialize(headers), ["file_path"], spread_by=["place"])
+    return headed.where(F.col("place") != F.col("header_place")).select(
+        "file_path",
+        F.concat("header", F.lit("\n")).alias("header"),
+        F.col("place")[1].alias("first_row_no"),
+        F.array(F.concat("value", F.lit("\n"))).alias("records"),
+    )
 
-def unpack_csv(files: DataFrame, schema: StructType | None = None) -> DataFrame:
-    """The records of CSV files given as bytes, whose columns may differ in order.
 
-    An archive must hold exactly one file, not counting folders and ``._`` companions.
-    """
-    blocks = materialize(delivery.unpack_files(files))
+def _records(blocks: DataFrame, schema: StructType | None) -> DataFrame:
     is_json = F.col("file_format") == delivery.JSON_FORMAT
     fault = F.when(is_json, "not CSV").otherwise(F.col("fault"))
     faulty = blocks.select("file_path", fault.alias("fault")).dropna().first()
@@ -106,7 +125,7 @@ def _typed(text: DataFrame, schema: StructType | None) -> DataFrame:
 
 
 def _header_names(blocks: DataFrame) -> list[str]:
-    places = blocks.select(F.posexplode("header").alias("place", "name"))
+    places = blocks.select(F.posexplode(csv_names(F.col("header"))).alias("place", "name"))
     ordered = places.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name")
     names = [row.name for row in ordered.take(_MAX_COLUMNS + 1)]
     if len(names) > _MAX_COLUMNS:

@@ -16,39 +16,61 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructField
 
 from orderlift.functions import strict_json
-from orderlift.functions.text import null_if_token
+from orderlift.functions.text import csv_fields, csv_names, csv_unquoted, null_if_token
 from orderlift.operators.joins import drop_matching
 from orderlift.operators.reshape import stacked
+from orderlift.operators.skew import shuffle_partitions
 from orderlift.sources import unpack
 
 cloudpickle.register_pickle_by_value(unpack)
 
 CSV_FORMATS = ("tar.gz", "csv.gz", "csv")
 JSON_FORMAT = "json.gz"
-# Gzip cannot be split, so one task inflates a file. Beyond this size it leaves the parsing to all.
-LARGE_FILE_BYTES = 2 << 20
-# A larger file is not loaded into a row at all; the task that unpacks it streams it from storage.
-STREAMED_FILE_BYTES = 512 << 20
+
+_UNPACKED_ENDINGS = (".gz", ".csv")
+_PASSTHROUGH = "org.apache.hadoop.io.compress.PassthroughCodec"
+
+
+def list_delivery(spark: SparkSession, **dataset_paths: str) -> DataFrame:
+    """``dataset``, ``file_path``, ``file_size`` and ``modified_at`` of every file, all unopened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    columns = ("_metadata.file_path", "length", "modificationTime")
+    listings = {name: reader.load(path).select(*columns) for name, path in dataset_paths.items()}
+    listing = stacked("dataset", listings).toDF("dataset", "file_path", "file_size", "modified_at")
+    return listing.withColumn("file_path", _unescaped(F.col("file_path")))
 
 
 def read_delivery(spark: SparkSession, **dataset_paths: str) -> DataFrame:
-    """``file_path``, ``dataset``, ``file_size``, ``modified_at`` and ``file_bytes`` of every file.
+    """``dataset``, ``file_path`` and ``file_bytes`` of every file, in short consecutive rows.
 
-    A file beyond ``STREAMED_FILE_BYTES`` has null bytes. PyArrow opens it later, so the executors
-    must be able to reach it without Hadoop's settings.
+    Hadoop streams each file in one task, whatever its size, so no row has to hold a whole one. The
+    rows must reach ``unpack_files`` in their order. Files of unknown formats are not opened.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    found = stacked("dataset", {name: reader.load(path) for name, path in dataset_paths.items()})
-    files = found.select(
-        F.col("path").alias("file_path"),
-        "dataset",
-        F.col("length").alias("file_size"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
-    loaded = files.where(F.col("file_size") <= STREAMED_FILE_BYTES)
-    streamed = files.where(F.col("file_size") > STREAMED_FILE_BYTES).drop("file_bytes")
-    return loaded.unionByName(streamed, allowMissingColumns=True)
+
+    def chunks(ending: str) -> DataFrame:
+        # With this codec for their ending, Spark neither inflates the files nor splits them.
+        options = {
+            "io.compression.codecs": _PASSTHROUGH,
+            # The option's name differs between builds of Hadoop.
+            getattr(spark._jvm, _PASSTHROUGH).OPT_EXTENSION: ending,
+            "pathGlobFilter": f"*{ending}",
+            "recursiveFileLookup": True,
+            "lineSep": "\n",
+        }
+        reader = spark.read.options(**options)
+        # This may add a byte after the last one, which unpacking cuts off again by the file's size.
+        restored = F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("file_bytes")
+        columns = ("_metadata.file_path", "_metadata.file_size", restored)
+        parts = {name: reader.text(path).select(*columns) for name, path in dataset_paths.items()}
+        return stacked("dataset", parts)
+
+    opened = DataFrame.union(*map(chunks, _UNPACKED_ENDINGS))
+    path = F.col("file_path")
+    others = list_delivery(spark, **dataset_paths).drop("modified_at")
+    for ending in _UNPACKED_ENDINGS:
+        others = others.where(~path.endswith(ending))
+    unopened = others.withColumn("file_bytes", F.lit(b""))
+    return opened.withColumn("file_path", _unescaped(path)).unionByName(unopened)
 
 
 def file_format(path: Column) -> Column:
@@ -58,15 +80,13 @@ def file_format(path: Column) -> Column:
 
 
 def unpack_files(files: DataFrame) -> DataFrame:
-    """The files as blocks of unparsed records, with one closing row per file."""
+    """The files as blocks of unparsed records, with one closing row per file.
+
+    Gzip cannot be split, so one task inflates a file, but it leaves the parsing to all.
+    """
     named = files.withColumn("file_format", file_format(F.col("file_path")))
-    # A size from the listing lets each branch skip the other's files without opening them.
-    size = F.col("file_size") if "file_size" in files.columns else F.length("file_bytes")
-    is_large = size > LARGE_FILE_BYTES
-    schema = from_arrow_schema(unpack.BLOCK_SCHEMA)
-    small = named.where(~is_large).mapInArrow(unpack.unpack_batches, schema)
-    large = named.where(is_large).mapInArrow(unpack.unpack_batches, schema)
-    return small.unionByName(large.repartition("file_path", "first_row_no"))
+    blocks = named.mapInArrow(unpack.unpack_batches, from_arrow_schema(unpack.BLOCK_SCHEMA))
+    return blocks.repartition(shuffle_partitions(files), "file_path", "first_row_no")
 
 
 def parse_records(
@@ -81,17 +101,20 @@ def parse_records(
     line = F.col("_line")
 
     def csv_value(name: str) -> Column:
-        place = F.array_position("header", name).cast("int") - 1
-        return null_if_token(F.get("_fields", place)).alias(f"csv_{name}")
+        place = F.array_position("_names", name).cast("int") - 1
+        return null_if_token(csv_unquoted(F.get("_fields", place))).alias(f"csv_{name}")
 
     def json_value(field: StructField) -> Column:
         value = strict_json.typed(strict_json.raw(line, field.name), field.dataType)
         return value.alias(f"json_{field.name}")
 
-    records = blocks.select("*", F.posexplode_outer("records").alias("_offset", "_fields"))
+    # From a generator, the header's names are computed once per block.
+    headed = blocks.withColumn("_names", F.explode(F.array(csv_names(F.col("header")))))
+    records = headed.select("*", F.posexplode_outer("records").alias("_offset", "_record"))
+    fields = F.when(F.col("header").isNotNull(), csv_fields(F.col("_record")))
     is_line = (F.col("file_format") == JSON_FORMAT) & F.col("_offset").isNotNull()
-    parsed = strict_json.parse_fields(F.get("_fields", 0), [field.name for field in json_fields])
-    return records.withColumn("_line", F.when(is_line, parsed)).select(
+    parsed = strict_json.parse_fields(F.col("_record"), [field.name for field in json_fields])
+    return records.withColumns({"_line": F.when(is_line, parsed), "_fields": fields}).select(
         "file_path",
         "dataset",
         "file_format",
@@ -130,3 +153,7 @@ def sound_records(records: DataFrame, rejected: DataFrame) -> DataFrame:
     """The records of all files but the rejected ones."""
     numbered = records.where(F.col("row_no").isNotNull()).drop("fault", "is_bad_line")
     return drop_matching(numbered, rejected, ["file_path"], spread_by=["row_no"])
+
+
+def _unescaped(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

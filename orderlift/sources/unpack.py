@@ -1,4 +1,4 @@
-"""Cutting packed files into blocks of records, inside a task.
+"""Cutting packed files into blocks of unparsed records, inside a task.
 
 A file is inflated as a stream and handed back in blocks of bounded size, so its text is never
 held whole. This module is sent to the executors by value, so it must not import from the package.
@@ -6,20 +6,21 @@ held whole. This module is sent to the executors by value, so it must not import
 
 from __future__ import annotations
 
-import csv
 import gzip
 import io
 import posixpath
 import re
+import sys
 import tarfile
 import zlib
 from collections.abc import Generator, Iterable, Iterator
-from itertools import chain, islice
+from itertools import chain, groupby, islice, pairwise
+from operator import itemgetter
 from typing import IO, Any
-from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
 
 BLOCK_CHARS = 1 << 20
 BLOCK_SCHEMA = pa.schema(
@@ -28,64 +29,88 @@ BLOCK_SCHEMA = pa.schema(
         "dataset": pa.string(),
         "file_format": pa.string(),
         "member_name": pa.string(),
-        "header": pa.list_(pa.string()),
+        "header": pa.string(),
         "first_row_no": pa.int64(),
-        "records": pa.list_(pa.list_(pa.string())),
+        "records": pa.list_(pa.string()),
         "fault": pa.string(),
     }
 )
 
 _BLOCKS_PER_BATCH = 16
-_READ_BYTES = 8 << 20
-_LONGEST_FIELD = 2**31 - 1
-# The csv module ends a record at a bare carriage return. No decoded text holds the stand-in.
-_BARE_RETURN = re.compile(r"\r(?!\n)")
-_STAND_IN = "\ud800"
+_ORIGIN = {"file_path", "dataset", "file_format", "file_size"}
+# A quote opens a field only at its start. Each pattern finds a whole record, or all that is left.
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
+_CSV_RECORD = re.compile(rf'[^"\n]*+\n|{_CSV_FIELD}(?:,{_CSV_FIELD})*+\n|.+', re.DOTALL)
+_LINE = re.compile(r"[^\n]*+\n|.+")
 
 # Yields blocks and returns the file's fault, if any.
 Blocks = Generator[dict[str, Any], None, str | None]
 
 
+class _Chunks(io.RawIOBase):
+    """Consecutive chunks of bytes, up to a ``size``, as a stream that can be read once."""
+
+    def __init__(self, chunks: Iterable[bytes], size: int) -> None:
+        self._chunks = filter(None, chunks)
+        self._left = size
+        self._current = io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        if size := self._current.readinto(target):
+            return size
+        chunk = next(self._chunks, b"")[: self._left]
+        self._left -= len(chunk)
+        self._current = io.BytesIO(chunk)
+        return self._current.readinto(target)
+
+
 def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each file's blocks, followed by one closing row without records that has its ``fault``."""
-    files = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
-    blocks = chain.from_iterable(map(_closed_blocks, files))
+    files = groupby(chain.from_iterable(map(_runs, batches)), itemgetter(0))
+    blocks = chain.from_iterable(
+        _closed_blocks(origin, map(itemgetter(1), runs)) for origin, runs in files
+    )
     while some := list(islice(blocks, _BLOCKS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(some, BLOCK_SCHEMA)
 
 
-def _closed_blocks(file: dict[str, Any]) -> Iterator[dict[str, Any]]:
-    origin = {name: file[name] for name in ("file_path", "dataset", "file_format")}
-    # Only damage is a fault of the file. An error of the storage fails the task, which is retried.
-    with _open(file) as packed:
-        try:
-            fault = yield from _file_blocks(packed, origin)
-        except (gzip.BadGzipFile, EOFError, ValueError, zlib.error, tarfile.TarError):
-            fault = "corrupt"
-    yield origin | {"fault": fault}
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[dict[str, Any], bytes]]:
+    """The origin and the joined bytes of each run of rows from one file."""
+    differs = (pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file_path", "dataset"))
+    for start, end in pairwise([0, *np.flatnonzero(pc.or_(*differs)) + 1, len(batch)]):
+        chunks = pa.ListArray.from_arrays([start, end], batch["file_bytes"])
+        origin = {name: batch[name][start].as_py() for name in _ORIGIN & set(batch.column_names)}
+        yield origin, pc.binary_join(chunks, b"")[0].as_py()
 
 
-def _open(file: dict[str, Any]) -> IO[bytes]:
-    if file["file_bytes"] is not None:
-        return io.BytesIO(file["file_bytes"])
-    uri = re.sub("^s3a:", "s3:", quote(file["file_path"], safe=":/@"))
-    storage, path = FileSystem.from_uri(uri)
-    return io.BufferedReader(storage.open_input_file(path), _READ_BYTES)
+def _closed_blocks(origin: dict[str, Any], chunks: Iterable[bytes]) -> Iterator[dict[str, Any]]:
+    packed = io.BufferedReader(_Chunks(chunks, origin.get("file_size", sys.maxsize)))
+    try:
+        fault = yield from _file_blocks(packed, origin)
+    except (gzip.BadGzipFile, EOFError, ValueError, zlib.error, tarfile.TarError):
+        fault = "corrupt"
+    yield origin | {"fault": fault}
 
 
-def _file_blocks(packed: IO[bytes], origin: dict[str, Any]) -> Blocks:
+def _file_blocks(packed: io.BufferedReader, origin: dict[str, Any]) -> Blocks:
     file_format = origin["file_format"]
     if file_format is None:
         return "unknown_format"
     if file_format == "csv":
         return (yield from _text_blocks(packed, origin))
+    if not packed.peek(1):
+        return "corrupt"
     is_archive = file_format == "tar.gz"
     with gzip.GzipFile(fileobj=packed, mode="rb") as stream:
         fault = yield from (_archive_blocks if is_archive else _text_blocks)(stream, origin)
         # Damage outranks every other fault, and only the end of the stream shows it.
-        size = stream.seek(0, io.SEEK_END)
-    is_cut_off = packed.tell() == 0 or (is_archive and size % tarfile.BLOCKSIZE != 0)
-    return "corrupt" if is_cut_off else fault
+        while stream.read(BLOCK_CHARS):
+            pass
+        size = stream.tell()
+    return "corrupt" if is_archive and size % tarfile.BLOCKSIZE != 0 else fault
 
 
 def _archive_blocks(stream: IO[bytes], origin: dict[str, Any]) -> Blocks:
@@ -104,20 +129,18 @@ def _archive_blocks(stream: IO[bytes], origin: dict[str, Any]) -> Blocks:
 
 
 def _text_blocks(stream: IO[bytes], origin: dict[str, Any]) -> Blocks:
-    """Blocks of CSV records, or of JSON lines as records with a single field."""
+    """Blocks of JSON lines, or of CSV records with the first as their ``header``."""
     is_csv = origin["file_format"] != "json.gz"
     text = io.TextIOWrapper(stream, encoding="utf-8-sig" if is_csv else "utf-8", newline="\n")
+    header, first_row_no = None, 1
     try:
-        records = _csv_records(text) if is_csv else ([line] for line in text)
-        origin = origin | {"header": next(records, None) if is_csv else None}
-        first_row_no, block, chars = 1, [], 0
-        for record in records:
-            block.append(record)
-            chars += len(record) + sum(map(len, record))
-            if chars >= BLOCK_CHARS:
-                yield origin | {"first_row_no": first_row_no, "records": block}
-                first_row_no, block, chars = first_row_no + len(block), [], 0
-        yield origin | {"first_row_no": first_row_no, "records": block}
+        for records in _record_lists(text, _CSV_RECORD if is_csv else _LINE):
+            if is_csv:
+                records = [record for record in records if record not in ("\n", "\r\n")]
+                if records and header is None:
+                    header = records.pop(0)
+            yield origin | {"header": header, "first_row_no": first_row_no, "records": records}
+            first_row_no += len(records)
     except UnicodeDecodeError:
         return "bad_encoding"
     finally:
@@ -125,8 +148,10 @@ def _text_blocks(stream: IO[bytes], origin: dict[str, Any]) -> Blocks:
     return None
 
 
-def _csv_records(lines: Iterable[str]) -> Iterator[list[str]]:
-    csv.field_size_limit(_LONGEST_FIELD)
-    for record in csv.reader(_BARE_RETURN.sub(_STAND_IN, line) for line in lines):
-        if record:
-            yield [field.replace(_STAND_IN, "\r") for field in record]
+def _record_lists(text: IO[str], pattern: re.Pattern[str]) -> Iterator[list[str]]:
+    """The records with their line ends. The last of a block may go on, and so opens the next."""
+    records = pattern.findall(text.read(BLOCK_CHARS))
+    while records and (more := text.read(max(BLOCK_CHARS, len(records[-1])))):
+        yield records[:-1]
+        records = pattern.findall(records[-1] + more)
+    yield records

@@ -86,7 +86,6 @@ def paths_for_large_data(spark: SparkSession) -> Iterator[None]:
     with (
         mock.patch.multiple("orderlift.operators.skew", SAMPLE_FRACTION=1.0, MIN_HOT_ROWS=3),
         mock.patch.multiple("orderlift.sources.tables", LINES_PER_TASK=1, FILES_PER_TASK=1),
-        mock.patch("orderlift.sources.delivery.LARGE_FILE_BYTES", 200),
         mock.patch("orderlift.sources.unpack.BLOCK_CHARS", 100),
         settings(spark, large),
     ):

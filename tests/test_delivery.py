@@ -15,6 +15,7 @@ from pathlib import Path, PurePosixPath
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from orderlift.functions.text import NULL_TOKENS
 from orderlift.jobs.ingest import open_delivery
@@ -104,14 +105,16 @@ def test_a_faulty_file_gives_no_rows_and_is_reported(spark, out):
     )
 
 
-def test_files_too_large_for_a_row_are_streamed_from_storage(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("scheme", ["file", "viewfs"])
+def test_files_are_streamed_through_hadoop_whatever_their_size(spark, tmp_path, scheme):
     folder = tmp_path / "landing 100%"
     folder.mkdir()
     on_disk = {path: verdict for path, verdict in FILES_BY_VERDICT.items() if verdict[0]}
     for path, (content, *_) in on_disk.items():
         (folder / path).write_bytes(content)
-    monkeypatch.setattr(delivery, "STREAMED_FILE_BYTES", 30)
-    blocks = delivery.unpack_files(delivery.read_delivery(spark, orders=str(folder)))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.own.link./in", tmp_path.as_uri())
+    path = str(folder) if scheme == "file" else f"viewfs://own/in/{folder.name}"
+    blocks = delivery.unpack_files(delivery.read_delivery(spark, orders=path))
     manifest = delivery.manifest(delivery.parse_records(blocks))
     with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "30"}):
         assert_same_rows(
@@ -167,7 +170,23 @@ def test_csv_values_do_not_depend_on_the_packing(spark, out):
 def test_a_delivered_line_is_parsed_once(spark, small_dir):
     blocks = delivery.unpack_files(read_table(spark, small_dir, "source_files"))
     records = delivery.parse_records(blocks, ["customer_id"], KEPT_ORDER_JSON.fields)
-    assert physical_plan(records).count("from_json") == 1
+    plan = physical_plan(records)
+    assert plan.count("from_json") == plan.count("FileScan") == 1
+    assert plan.index("from_json") < plan.index("Exchange") < plan.index("MapInArrow")
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_fields_of_one_file_are_split_by_many_tasks_as_the_csv_module_would(spark):
+    rng = random.Random(11)
+    text = "a,b\n" + "".join(rng.choices(["x", "é", ",", '"', '""', "\n", "\r\n", " "], k=20_000))
+    text += 'x"x\n'
+    blocks = delivery.unpack_files(table(spark, [("f.csv", "d", text.encode())], SOURCE_FILES))
+    records = delivery.parse_records(blocks, ["a", "b"]).dropna(subset="row_no")
+    found = records.select("row_no", "csv_a", "csv_b", F.spark_partition_id()).collect()
+    rows = csv.DictReader(io.StringIO(text, newline=""))
+    expected = [(number, row["a"] or None, row["b"] or None) for number, row in enumerate(rows, 1)]
+    assert_same_rows([row[:3] for row in found], expected)
+    assert len({row[3] for row in found}) > 4
 
 
 def read_plainly(path: str, content: bytes) -> tuple[str | None, list[dict]] | None:
