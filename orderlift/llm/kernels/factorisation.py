@@ -51,7 +51,9 @@ def probabilities(parameters: np.ndarray, vectors: pa.StructArray) -> np.ndarray
     return _forward(parameters, *_entries(vectors), len(vectors))[0]
 
 
-def loss_gradient(parameters: np.ndarray, vectors: pa.StructArray, labels: np.ndarray) -> np.ndarray:
+def loss_gradient(
+    parameters: np.ndarray, vectors: pa.StructArray, labels: np.ndarray
+) -> np.ndarray:
     """The gradient of the mean logistic loss."""
     rows, slots, values = _entries(vectors)
     outputs, terms, sums = _forward(parameters, rows, slots, values, len(vectors))

@@ -26,7 +26,7 @@ SEQUENCE_TOKENS = 2048
 def tokenize_pieces(
     docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
 ) -> DataFrame:
-    """Each document's ids, followed by ``end_id``, in pieces of ``capacity`` and a shorter last one.
+    """Each document's ids and then ``end_id``, in pieces of ``capacity`` and a shorter last one.
 
     A piece has its ``doc_id``, its number ``piece``, its ``start`` in the document, its ``length``,
     and its ``ids`` as little-endian unsigned 32-bit numbers. An empty or null text gives one piece

@@ -9,7 +9,7 @@ from orderlift.llm.arrays import let, running
 
 _POINT_BYTES = 4
 # The UTF-32 decoder drops a leading byte order mark, so it is given one that is not the text's.
-_ORDER_MARK = "﻿".encode("utf-32-be")
+_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def matches(text: Column, pattern: str, origin: Column | int = 0) -> Column:

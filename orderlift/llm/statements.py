@@ -6,7 +6,8 @@ QUALITY_VERDICTS_SQL = rf"""
 WITH parsed AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS whole,
            regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
-           [x FOR x IN string_split(whole, chr(10)) IF regexp_matches(x, '[^\x20\x09-\x0D]')] AS lines
+           [x FOR x IN string_split(whole, chr(10))
+              IF regexp_matches(x, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), placed AS MATERIALIZED (
     SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parsed

@@ -29,7 +29,8 @@ CLASHING = (
 def prose(seed: int, n_words: int = 60) -> str:
     """A line of invented words among English function words, different for each seed."""
     rng = random.Random(seed)
-    invented = ("".join(rng.choices("abcdefghijklmnopé", k=rng.randint(4, 8))) for _ in range(n_words))
+    letters = "abcdefghijklmnopé"
+    invented = ("".join(rng.choices(letters, k=rng.randint(4, 8))) for _ in range(n_words))
     words = [rng.choice(["the", "of", "and"]) if n % 4 == 1 else w for n, w in enumerate(invented)]
     return " ".join(words).capitalize() + "."
 
@@ -40,7 +41,7 @@ ODD_ROWS = [
     (1003, " \t\n\x0b\x0c\r\n"),
     (1004, "word"),
     (1005, "Two WORDS"),
-    (1006, "﻿À İ ǅ ΟΔΟΣ ß é 😀 no break\x1c\x00\x85 <|endoftext|> it's 12 "),
+    (1006, "\ufeffÀ İ ǅ ΟΔΟΣ ß e\u0301 😀\u00a0no\u2028break\x1c\x00\x85 <|endoftext|> it's 12 "),
     (1007, "one line\r\none line\r\n\r\n  one line\none line"),
     (None, prose(1)),
     (None, prose(2)),

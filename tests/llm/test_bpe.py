@@ -53,7 +53,7 @@ def test_the_tree_always_merges_the_leftmost_lowest_pair(tokens, piece):
 
 def test_characters_are_classed_as_by_the_library(encoding, library):
     assigned = [chr(point) for point in range(sys.maxunicode) if chr(point).isprintable()]
-    texts = [f"a{x}'s {x}\n\n{x}1" for x in [*map(chr, range(0x300)), *assigned[::17], "　"]]
+    texts = [f"a{x}'s {x}\n\n{x}1" for x in [*map(chr, range(0x300)), *assigned[::17], "\u3000"]]
     found = Codec(encoding.ranks, SPLIT_PATTERN).encode(pa.array(texts)).to_pylist()
     assert found == list(map(library.encode_ordinary, texts))
 
@@ -86,7 +86,7 @@ def test_unknown_ids_decode_to_null(spark):
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF' AS STRING) AS text")
     decoded = BytePairEncoding(SINGLE_BYTES).round_trip(docs).select("decoded").first()[0]
-    assert decoded.decode() == "a�"
+    assert decoded.decode() == "a\ufffd"
 
 
 def test_a_vocabulary_needs_every_byte():

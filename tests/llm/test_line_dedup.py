@@ -23,8 +23,8 @@ def is_close(one: str, other: str, edits: int) -> bool:
     if one == other or not edits or abs(len(one) - len(other)) > edits:
         return one == other
     same = next((n for n, (a, b) in enumerate(zip(one, other)) if a != b), None)
-    steps = ((1, 1), (1, 0), (0, 1))
-    return same is None or any(is_close(one[same + a :], other[same + b :], edits - 1) for a, b in steps)
+    rests = ((one[same + a :], other[same + b :]) for a, b in ((1, 1), (1, 0), (0, 1)))
+    return same is None or any(is_close(*pair, edits - 1) for pair in rests)
 
 
 def plainly_cleaned(rows: list[tuple], edits: int = 3, min_chars: int = 32) -> list[tuple]:
@@ -34,7 +34,8 @@ def plainly_cleaned(rows: list[tuple], edits: int = 3, min_chars: int = 32) -> l
         for number, line in enumerate((row[1] or "").split("\n")):
             bare = line.strip(" \t\x0b\x0c\r")
             is_long = len(bare) >= min_chars
-            if bare and (bare in seen or is_long and any(is_close(x, bare, edits) for x in long_ones)):
+            is_near = is_long and any(is_close(other, bare, edits) for other in long_ones)
+            if bare and (bare in seen or is_near):
                 removed.append(number)
             else:
                 left.append(line)
@@ -94,6 +95,6 @@ def test_crowded_buckets_lose_no_match(spark, monkeypatch):
 
 def test_lines_from_one_template_are_not_compared_pair_by_pair(spark):
     rng = random.Random(4)
-    lines = [f"A new session was opened with the key {rng.getrandbits(128):032x}." for _ in range(500)]
-    crowded = table(spark, enumerate(lines), "place long, line string").withColumn("bucket", F.lit(1))
-    assert edit_join._narrowed(crowded, 3).isEmpty()
+    lines = [f"A session was opened with the key {rng.getrandbits(128):032x}." for _ in range(500)]
+    crowded = table(spark, enumerate(lines), "place long, line string")
+    assert edit_join._narrowed(crowded.withColumn("bucket", F.lit(1)), 3).isEmpty()

@@ -42,7 +42,7 @@ def sequence_fills(pieces: list, capacity: int) -> list[int]:
 
 def ids_of(rows: list[tuple], name: str) -> list[tuple]:
     tokenizer = Tokenizer.from_file(queries.tokenizer_file(name))
-    return [(i, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]) for i, text in rows]
+    return [(i, [*tokenizer.encode(x or "", add_special_tokens=False).ids, 0]) for i, x in rows]
 
 
 @given(st.lists(st.integers(1, 20)))
@@ -54,7 +54,8 @@ def test_each_item_goes_into_the_fullest_bin_with_room(sizes):
 
 def test_every_piece_is_placed_once(spark, mixed_rows, tmp_path):
     rows = [*mixed_rows, (3000, "a " * 2047), (3001, "a " * 2048)]
-    placed = queries.best_fit_packing(spark, samples.write_corpus(tmp_path, documents=rows)).collect()
+    folder = samples.write_corpus(tmp_path, documents=rows)
+    placed = queries.best_fit_packing(spark, folder).collect()
     expected = [
         (doc_id, at // 2048, at, len(piece), zlib.crc32(struct.pack(f"<{len(piece)}I", *piece)))
         for doc_id, ids in ids_of(rows, queries.PACKING_TOKENIZER)

@@ -25,7 +25,7 @@ PATTERNS = {
 }
 TERM = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 FRAGMENTS = [
-    *("a@b.c", "_d@e.f.", "@", "x", ".", " ", "-", "+", "(", "😀", "\n", "﻿", "0", "7"),
+    *("a@b.c", "_d@e.f.", "@", "x", ".", " ", "-", "+", "(", "😀", "\n", "\ufeff", "0", "7"),
     *("1.2.3.4", "256.", "000000000000255.", "4111 1111-1111 1111", "+1 (555) 010-9999"),
 ]
 
@@ -107,13 +107,14 @@ def test_disclosure_is_measured_over_the_whole_corpus(spark, standard_rows):
     expected = plain_disclosures([text for _, text in standard_rows], policy.min_support)
     revealing = [item for item in expected.items() if item[1] > policy.max_disclosure]
     assert 0 < len(revealing) < len(expected)
-    assert_same_rows(pii.revealing_terms(samples.documents(spark, standard_rows), policy), revealing)
+    docs = samples.documents(spark, standard_rows)
+    assert_same_rows(pii.revealing_terms(docs, policy), revealing)
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_revealing_terms_are_generalised_or_removed(spark):
     texts = {
-        "﻿😀 Write to Thorwald Qyx: t@q.example. Qyx!": "﻿😀 Write to Th* [REMOVED]: "
+        "\ufeff😀 Write to Thorwald Qyx: t@q.example. Qyx!": "\ufeff😀 Write to Th* [REMOVED]: "
         "[EMAIL]. [REMOVED]!",
         "T@Q.example is the mail of thorwald qyx": "[EMAIL] is the mail of th* [REMOVED]",
         "The host of Ulf is +1 10.20.30.40 today": "The host of Ulf is [PHONE][IP] today",

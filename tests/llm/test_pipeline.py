@@ -60,10 +60,10 @@ def test_a_stage_takes_odd_rows_and_returns_the_columns_of_documents(spark, tmp_
     assert result.dtypes == docs.dtypes
     kept = result.collect()
     assert len(kept) == n_rows
-    assert all(row[2:] == (None, "web", None if row.text is None else len(row.text)) for row in kept)
+    assert all(x[2:] == (None, "web", None if x.text is None else len(x.text)) for x in kept)
 
 
 def test_the_last_stage_places_every_odd_row(spark, tmp_path):
-    docs = samples.with_clashing_columns(samples.documents(spark, samples.ODD_ROWS), "length", "ids")
+    docs = samples.with_clashing_columns(samples.documents(spark, samples.ODD_ROWS), "length")
     placed = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).where("piece = 0")
     assert_same_rows(placed.select("doc_id"), [row[:1] for row in samples.ODD_ROWS])

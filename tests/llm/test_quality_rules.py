@@ -15,7 +15,7 @@ from tests.llm import samples
 from tests.llm.samples import documents, prose, words_of, write_corpus
 from tests.support import physical_plan
 
-REPEATS = [(2000, "a b c d e x a b c d e f"), (2001, "a " * 6), (2002, "a " * 5), (2003, "ab c " * 4)]
+REPEATS = list(enumerate(["a b c d e x a b c d e f", "a " * 6, "a " * 5, "ab c " * 4], 2000))
 
 
 def base_counts(text: str | None) -> tuple:

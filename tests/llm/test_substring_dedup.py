@@ -21,7 +21,8 @@ def plainly_cleaned(rows: list[tuple]) -> list[tuple]:
     for row in samples.in_rank_order(rows):
         text = row[1] or ""
         words = list(re.finditer(r"[^\x20\x09-\x0D]+", text))
-        bare = [unicodedata.normalize("NFC", x[0]).casefold().strip(string.punctuation) for x in words]
+        folded = (unicodedata.normalize("NFC", word[0]).casefold() for word in words)
+        bare = [word.strip(string.punctuation) for word in folded]
         units, first = {(at, at + 50) for at in range(len(words) - 49)}, 0
         for size in (len(samples.words_of(line)) for line in text.split("\n")):
             if size >= 20:
@@ -62,7 +63,7 @@ def test_a_passage_inside_a_line_is_cut_out_exactly(spark):
 def test_paragraphs_are_normalised_and_the_best_ranked_one_stays(spark):
     rows = [
         (1, "Café au lait,\nplease!\n\nFirst one here", None),
-        (2, "CAFÉ  au lait please\n \nSecond one here", 2),
+        (2, "CAFE\u0301  au lait please\n \nSecond one here", 2),
         (3, "café au\tlait, please.", 1),
     ]
     docs = table(spark, rows, "doc_id long, text string, priority int")
