@@ -35,14 +35,22 @@ SCHEMA = struct(
 
 
 def apply_delivery(joined: DataFrame, out: JobFolder) -> DataFrame:
-    """Add newly joined orders to the table, or start it with them, and return the whole table.
+    """``write_delivery``, returning the whole table with restated rows marked ``refreshed``."""
+    write_delivery(joined, out)
+    table = _table(out)
+    is_new = F.col("load_no") == table.next_version() - 1
+    return table.read().withColumn("refreshed", is_new).drop("load_no")
+
+
+def write_delivery(joined: DataFrame, out: JobFolder) -> DataFrame:
+    """Add newly joined orders to the table, or start it with them, and return the rows written.
 
     A late order changes totals and gaps on older rows too, so each customer in the delivery has
-    their history restated; these rows are marked ``refreshed``. No other customer is rewritten.
+    their history restated. No other customer is rewritten.
     A record that is already stored is replaced, which makes a repeated delivery harmless, and a
     stopped refresh leaves the table as it was.
     """
-    table = KeyedTable(out.spark, out.path_of("enriched_history"), CUSTOMER, SCHEMA)
+    table = _table(out)
     load_no = table.next_version()
     history = arrived = materialize(joined.drop("order_id"))
     if load_no:
@@ -50,4 +58,8 @@ def apply_delivery(joined: DataFrame, out: JobFolder) -> DataFrame:
         earlier = stored.join(arrived.select("record_no"), "record_no", "left_anti")
         history = materialize(earlier).unionByName(arrived)
     table.upsert(enrich_orders(history).withColumn("load_no", F.lit(load_no)), load_no)
-    return table.read().withColumn("refreshed", F.col("load_no") == load_no).drop("load_no")
+    return table.changes(load_no).drop("load_no")
+
+
+def _table(out: JobFolder) -> KeyedTable:
+    return KeyedTable(out.spark, out.path_of("enriched_history"), CUSTOMER, SCHEMA)

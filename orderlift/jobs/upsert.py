@@ -37,7 +37,16 @@ def store_orders(orders: DataFrame, out: JobFolder) -> None:
 
 
 def merge_feed(feed: DataFrame, out: JobFolder) -> DataFrame:
-    """Merge each order's last feed line into the table; return it with this merge's ``outcome``.
+    """``write_merge``, returning the whole table with what this merge's ``outcome`` was."""
+    write_merge(feed, out)
+    table = _table(out)
+    is_new = F.col("merge_no") == table.next_version() - 1
+    outcome = F.when(is_new, F.col("outcome")).otherwise("untouched")
+    return table.read().select("order_id", *VALUES, outcome.alias("outcome"))
+
+
+def write_merge(feed: DataFrame, out: JobFolder) -> DataFrame:
+    """Merge each order's last feed line into the table; return those with their ``outcome``.
 
     An incoming order replaces all values, nulls too. Bad lines and records without an order id
     are set aside with the reason. Only the incoming orders are written; a stopped merge leaves
@@ -50,7 +59,8 @@ def merge_feed(feed: DataFrame, out: JobFolder) -> DataFrame:
     set_aside = lines.withColumn("reason", reason).where(F.col("reason").isNotNull())
     out.table(f"set_aside/feed/merge_no={merge_no}", lambda: set_aside)
 
-    stored = table.read().select("order_id", F.struct(*VALUES).alias("stored"))
+    arrived = lines.dropna(subset="order_id")
+    stored = table.read(matching=arrived).select("order_id", F.struct(*VALUES).alias("stored"))
     outcome = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("stored") == F.struct(*VALUES), "unchanged")
@@ -58,9 +68,7 @@ def merge_feed(feed: DataFrame, out: JobFolder) -> DataFrame:
     )
     incoming = _latest(lines, "line_no").join(stored, "order_id", "left")
     table.upsert(incoming.withColumns({"outcome": outcome, "merge_no": F.lit(merge_no)}), merge_no)
-
-    in_this_merge = F.when(F.col("merge_no") == merge_no, F.col("outcome")).otherwise("untouched")
-    return table.read().select("order_id", *VALUES, in_this_merge.alias("outcome"))
+    return table.changes(merge_no).drop("merge_no")
 
 
 def _table(out: JobFolder) -> KeyedTable:

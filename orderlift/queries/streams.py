@@ -11,10 +11,11 @@ from orderlift.queries.common import LOAD_DATE, new_job_folder
 from orderlift.schemas import PERSONAL_OR_UNUSED_FIELDS
 from orderlift.sources.tables import read_feed, read_inputs, read_table
 from orderlift.streaming.job import StreamJob
+from orderlift.streaming.monitor import LiftMonitor
 from orderlift.streaming.orders import FeedIngest, FirstCopies
 from orderlift.streaming.recency import CustomerRecency
 from orderlift.streaming.replay import replay
-from orderlift.streaming.totals import CustomerMonths, HourlyArmTotals, LiftMonitor
+from orderlift.streaming.totals import CustomerMonths, HourlyArmTotals
 from orderlift.workspace import materialize
 
 

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Mapping
 
-# Applied only where spark-submit or the cluster has not set a value.
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Stream state grows with the customers, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str) -> SparkSession:
     """Start or join a session, without the web page."""
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    for key, value in DEFAULTS.items():
+    apply_defaults(spark, {"spark.sql.session.timeZone": "UTC"})
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply the settings to which neither the caller nor the cluster has given a value."""
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from orderlift import filesystem
-from orderlift.operators.joins import attach, keep_matching
+from orderlift.operators.joins import attach, keep_matching, narrowed
 from orderlift.schemas import LONG
 from orderlift.sources.sinks import write_parquet
 
@@ -23,15 +23,27 @@ def _folder(kind: str, version: int | str) -> str:
     return f"kind={kind}/version={version}"
 
 
-@dataclass(frozen=True)
+def _first_version(kind: str, version: int) -> int:
+    """The earliest version that a folder stands for."""
+    return int({"full": 0, "changes": version}.get(kind, kind.removeprefix("since_")))
+
+
+def _superseded(in_use: dict[int, str], kind: str, version: int) -> dict[int, str]:
+    """The folders in use once one more is written."""
+    first = _first_version(kind, version)
+    return {at: older for at, older in in_use.items() if at < first} | {version: kind}
+
+
+@dataclass
 class KeyedTable:
     """A table in which each upsert replaces all rows of the keys that it brings.
 
     An upsert writes a folder ``kind=changes/version=N`` and then a marker file. Readers ignore a
     folder without a marker and take each key from its newest version. So a stopped upsert changes
     nothing, and one that is repeated under the same number is skipped. Once ``max_folders`` are in
-    use, they are merged into one under ``kind=full``; the older ones are then no longer read, and
-    can be left to the storage's retention rules. There must be only one writer at a time.
+    use, the newest are merged, and an older one joins them only if they rival its size. Merged
+    folders are no longer read, and can be left to the storage's retention rules. There must be only
+    one writer at a time, which therefore lists the folders just once.
     """
 
     spark: SparkSession
@@ -39,56 +51,86 @@ class KeyedTable:
     keys: Sequence[str]
     schema: StructType
     max_folders: int = 32
+    _writers_view: dict[int, str] | None = field(default=None, init=False, repr=False)
 
     def next_version(self) -> int:
         """The number after that of the latest finished upsert; 0 for a new table."""
-        return max(self._folders_in_use(), default=-1) + 1
+        return max(self._in_use(), default=-1) + 1
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those whose key occurs in ``matching``."""
-        folders = list(self._folders_in_use().values())
-        rows = self._scan(folders)
-        if matching is not None and folders:
-            rows = keep_matching(rows, matching, self.keys, match_nulls=True)
-        if len(folders) > 1:
-            changes = self._scan(folders[1:])
-            newest = changes.groupBy(*self.keys).agg(F.max("version").alias("_newest"))
-            rows = attach(rows, newest, self.keys, "left", match_nulls=True)
-            rows = rows.where(F.col("version") == F.coalesce("_newest", "version"))
-        return rows.select(*self.schema.names)
+        folders = self._paths(self._in_use())
+        if matching is None or not folders:
+            return self._merged(folders)
+        rows = narrowed(self._scan(folders), matching, self.keys)
+        current = self._newest(rows, rows) if len(folders) > 1 else rows
+        found = keep_matching(current, matching, self.keys, match_nulls=True)
+        return found.select(*self.schema.names)
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that one upsert brought."""
+        return self._merged(self._paths({version: "changes"}))
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Make these rows the current ones of their keys, unless this version is already in."""
         if version >= self.next_version():
             self._write(rows, "changes", version)
-        in_use = self._folders_in_use()
-        if len(in_use) >= max(self.max_folders, 2):
-            self._write(self.read(), "full", max(in_use))
+        if len(self._in_use()) >= max(self.max_folders, 2):
+            self._compact()
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make these rows the whole table, unless a version is given that is already in."""
+        upcoming = self.next_version()
+        if version is None or version >= upcoming:
+            self._write(rows, "full", version or upcoming)
+
+    def _compact(self) -> None:
+        in_use = self._in_use()
+        folders = self._paths(in_use)
+        sizes = [filesystem.size(self.spark, folder) for folder in folders]
+        first = len(folders) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        kind = f"since_{list(in_use)[first - 1] + 1}" if first else "full"
+        self._write(self._merged(folders[first:]), kind, max(in_use))
+
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        rows = self._scan(folders)
+        if len(folders) > 1:
+            rows = self._newest(rows, self._scan(folders[1:]))
+        return rows.select(*self.schema.names)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self._write(rows, "full", self.next_version())
+    def _newest(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        newest = changes.groupBy(*self.keys).agg(F.max("version").alias("_newest"))
+        rows = attach(rows, newest, self.keys, "left", match_nulls=True)
+        return rows.where(F.col("version") == F.coalesce("_newest", "version"))
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        before = self._in_use()
+        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
         folder = write_parquet(typed, self.path, _folder(kind, version))
         filesystem.touch(self.spark, filesystem.join(folder, _MARKER))
+        self._writers_view = _superseded(before, kind, version)
 
-    def _folders_in_use(self) -> dict[int, str]:
-        """The latest full folder and the changes after it, by ascending version."""
+    def _in_use(self) -> dict[int, str]:
+        """The kind of each folder that no later one stands for, by ascending version."""
+        if self._writers_view is not None:
+            return self._writers_view
         markers = filesystem.join(self.path, _folder("*", "*"), _MARKER)
-        found = map(_MARKER_PATH.search, filesystem.glob(self.spark, markers))
-        in_use = {}
-        # Of one version, the changes sort ahead of the full folder that they were merged into.
-        for version, kind in sorted((int(match["version"]), match["kind"]) for match in found):
-            if kind == "full":
-                in_use.clear()
-            in_use[version] = filesystem.join(self.path, _folder(kind, version))
+        matches = map(_MARKER_PATH.search, filesystem.glob(self.spark, markers))
+        found = [(match["kind"], int(match["version"])) for match in matches]
+        in_use: dict[int, str] = {}
+        # Of one version, the folder that reaches furthest back was written last.
+        for kind, version in sorted(found, key=lambda one: (one[1], -_first_version(*one))):
+            in_use = _superseded(in_use, kind, version)
         return in_use
 
+    def _paths(self, in_use: dict[int, str]) -> list[str]:
+        return [filesystem.join(self.path, _folder(kind, at)) for at, kind in in_use.items()]
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField("version", LONG)])
         if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)

@@ -8,6 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlift.jobs.folder import JobFolder
+from orderlift.session import apply_defaults
+
+# Stream state grows with the customers, so it is kept off the heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -17,7 +26,11 @@ class StreamJob(ABC):
         self.out = out
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job on a stream, ready for a trigger and ``start``."""
+        """The job on a stream, ready for a trigger and ``start``.
+
+        Unless the session has chosen a state store, it is set to use RocksDB.
+        """
+        apply_defaults(stream.sparkSession, STATE_STORE)
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")
@@ -40,3 +53,8 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The saved table as it stands."""
+
+
+def skip_batch(batch: DataFrame) -> None:
+    """Pass over a batch that is saved already. Spark's state moves on only if it is read."""
+    batch.write.format("noop").mode("overwrite").save()

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlift.functions.numbers import nan_to_null
-from orderlift.functions.times import month_start
 from orderlift.jobs.folder import JobFolder
+from orderlift.operators.joins import narrowed
 from orderlift.plans.audience import for_storage, known_orders
 from orderlift.schemas import DATE, DOUBLE, LONG, ORDER_KEY, TEXT, TIME, struct
 from orderlift.sources.json_lines import parse_orders
 from orderlift.sources.sinks import write_parquet
 from orderlift.streaming.job import StreamJob
+from orderlift.workspace import materialize
 
 
 class FeedIngest(StreamJob):
@@ -45,7 +46,8 @@ class FirstCopies(StreamJob):
     """Lets the first record of each order key through and drops resent ones, however late.
 
     The saved table is the memory of keys seen, so no stream state grows with the orders. A copy
-    has its original's time, which lets a batch look only at the months that it touches.
+    has its original's time, so a batch scans only the days that it touches, and shuffles only
+    the saved keys that it brings again.
     """
 
     SCHEMA = struct(
@@ -56,7 +58,7 @@ class FirstCopies(StreamJob):
         order_created_at=TIME,
         amount=DOUBLE,
         batch_id=LONG,
-        month=DATE,
+        day=DATE,
     )
 
     def __init__(self, out: JobFolder) -> None:
@@ -68,28 +70,30 @@ class FirstCopies(StreamJob):
             "record_no",
             *ORDER_KEY,
             nan_to_null(F.col("order_total_amount")).alias("amount"),
-            month_start(F.col("order_created_at")).alias("month"),
+            F.col("order_created_at").cast(DATE).alias("day"),
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy(*ORDER_KEY, "month").agg(
+        firsts = batch.groupBy(*ORDER_KEY, "day").agg(
             F.min("record_no").alias("record_no"), F.min_by("amount", "record_no").alias("amount")
         )
         if batch_id:
+            firsts = materialize(firsts)
             same_key = [F.col(name).eqNullSafe(F.col(f"seen_{name}")) for name in ORDER_KEY]
-            firsts = firsts.join(self._seen_keys(batch, batch_id), same_key, "left_anti")
-        write_parquet(firsts, self.path, f"batch_id={batch_id}", partition_by=["month"])
+            firsts = firsts.join(self._seen_keys(firsts, batch_id), same_key, "left_anti")
+        by_day = firsts.hint("rebalance", "day")
+        write_parquet(by_day, self.path, f"batch_id={batch_id}", partition_by=["day"])
 
     def result(self) -> DataFrame:
-        return self._saved().drop("batch_id", "month")
+        return self._saved().drop("batch_id", "day")
 
     def _saved(self) -> DataFrame:
         return self.out.spark.read.schema(self.SCHEMA).parquet(self.path)
 
     def _seen_keys(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The keys that earlier batches saved in the calendar months of this one."""
-        month = F.col("month")
-        months, any_undated = batch.agg(F.collect_set(month), F.bool_or(month.isNull())).first()
-        touched = month.isin(months) | (month.isNull() & F.lit(bool(any_undated)))
-        earlier = self._saved().where((F.col("batch_id") < batch_id) & touched)
-        return earlier.select(*(F.col(name).alias(f"seen_{name}") for name in ORDER_KEY))
+        """The keys that earlier batches saved, as far as this one may hold them."""
+        day = F.col("day")
+        days, any_undated = batch.agg(F.collect_set(day), F.bool_or(day.isNull())).first()
+        touched = day.isin(days) | (day.isNull() & F.lit(bool(any_undated)))
+        earlier = self._saved().where((F.col("batch_id") < batch_id) & touched).select(*ORDER_KEY)
+        return narrowed(earlier, batch, ORDER_KEY).toDF(*(f"seen_{name}" for name in ORDER_KEY))

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from orderlift.functions.times import elapsed_days
 from orderlift.jobs.folder import JobFolder
-from orderlift.operators.ordering import first_two
 from orderlift.plans.audience import CUSTOMER
 from orderlift.schemas import LONG, TEXT, TIME, struct
 from orderlift.sources.keyed_table import KeyedTable
-from orderlift.streaming.job import StreamJob
+from orderlift.streaming.job import StreamJob, skip_batch
 
 
 class CustomerRecency(StreamJob):
     """Each customer's order count, two latest order times and the days between those.
 
-    The two latest times of a history are among the saved two and those of the new batch, so the
-    order of arrival makes no difference. Only the customers in a batch are written again.
+    Spark's state holds the count and the two latest times, whatever the order of arrival. Only
+    the customers in a batch are written again, and the saved table is never read.
     """
 
     SCHEMA = struct(
@@ -30,28 +30,21 @@ class CustomerRecency(StreamJob):
         self.table = KeyedTable(out.spark, out.path_of("recency"), CUSTOMER, self.SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("customer_id", "order_created_at").dropna()
+        orders = stream.select("customer_id", "order_created_at").dropna()
+        # Spark's top-k aggregate has no public name yet. It reduces a hot customer in every task.
+        latest = InternalFunction.collect_top_k(F.col("order_created_at"), 2, False)
+        return orders.groupBy(*CUSTOMER).agg(
+            F.count("*").alias("n_orders"), F.sort_array(latest, asc=False).alias("latest")
+        )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = (
-            first_two(batch, CUSTOMER, "order_created_at", descending=True)
-            .withColumnsRenamed({"first": "last_order_ts", "second": "prev_order_ts"})
-            .join(batch.groupBy(*CUSTOMER).agg(F.count("*").alias("n_orders")), "customer_id")
-        )
-        known = self.table.read(matching=batch).drop("gap_days")
-        # A customer now has one row or two; of two last times, the earlier competes for second.
-        runner_up = F.when(F.count("*") > 1, F.min("last_order_ts"))
-        merged = (
-            arrived.unionByName(known)
-            .groupBy(*CUSTOMER)
-            .agg(
-                F.sum("n_orders").alias("n_orders"),
-                F.max("last_order_ts").alias("last_order_ts"),
-                F.greatest(F.max("prev_order_ts"), runner_up).alias("prev_order_ts"),
-            )
-        )
-        gap_days = elapsed_days(F.col("prev_order_ts"), F.col("last_order_ts"))
-        self.table.upsert(merged.withColumn("gap_days", gap_days), batch_id)
+        if batch_id < self.table.next_version():
+            skip_batch(batch)
+            return
+        last, previous = F.get("latest", 0), F.get("latest", 1)
+        times = {"last_order_ts": last, "prev_order_ts": previous}
+        changed = batch.withColumns(times).withColumn("gap_days", elapsed_days(previous, last))
+        self.table.upsert(changed, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -1,25 +1,23 @@
-"""Streams that keep totals of the joined orders, and the verdict drawn from them.
+"""Streams that keep totals of the joined orders.
 
 They take the customers' ``memberships`` as a static table, best a saved one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlift.experiment import JANUARY_OFFER, Experiment
 from orderlift.functions.numbers import from_cents
 from orderlift.functions.times import hour_start
 from orderlift.jobs.folder import JobFolder
+from orderlift.operators.joins import narrowed
 from orderlift.plans import months
 from orderlift.plans.audience import CUSTOMER, typed_orders
-from orderlift.plans.lift import lift_verdict
-from orderlift.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TIME, struct
+from orderlift.schemas import DOUBLE, INT, LONG, TEXT, TIME, struct
 from orderlift.sources.keyed_table import KeyedTable
-from orderlift.streaming.job import StreamJob
+from orderlift.streaming.job import StreamJob, skip_batch
+from orderlift.workspace import materialize
 
 
 class HourlyArmTotals(StreamJob):
@@ -34,7 +32,7 @@ class HourlyArmTotals(StreamJob):
         self.table = KeyedTable(out.spark, out.path_of("hourly_totals"), self.KEY, self.SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _timed_orders(stream).withColumn("hour_start", hour_start(F.col("order_ts")))
+        return timed_orders(stream).withColumn("hour_start", hour_start(F.col("order_ts")))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         per_customer = months.order_totals(batch, [*CUSTOMER, "hour_start"])
@@ -60,7 +58,7 @@ class CustomerMonths(StreamJob):
 
     Spark's state holds one fixed-size row per customer, with the totals of all twelve months. So a
     customer's changed state has all it takes to restate their lifetime count on every month, and
-    the saved table is never read. Orders outside the ``kept_months`` are ignored.
+    the saved table is never read.
     """
 
     SCHEMA = struct(
@@ -73,12 +71,9 @@ class CustomerMonths(StreamJob):
         avg_ticket=DOUBLE,
     )
 
-    def __init__(
-        self, out: JobFolder, members: DataFrame, kept_months: Sequence[int] = range(1, 13)
-    ) -> None:
+    def __init__(self, out: JobFolder, members: DataFrame) -> None:
         super().__init__(out)
         self.members = members.dropna(subset="arm")
-        self.kept_months = kept_months
         self.table = KeyedTable(out.spark, out.path_of("customer_months"), CUSTOMER, self.SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -88,59 +83,25 @@ class CustomerMonths(StreamJob):
             return F.struct(F.lit(month).alias("order_month"), *sums)
 
         return (
-            _timed_orders(stream)
+            timed_orders(stream)
             .withColumns(months.order_measures() | {"month": F.month("order_ts")})
-            .where(F.col("month").isin(*self.kept_months))
             .groupBy(*CUSTOMER)
-            .agg(F.array(*map(totals_in, self.kept_months)).alias("months"))
+            .agg(F.array(*map(totals_in, range(1, 13))).alias("months"))
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id < self.table.next_version():
-            # The table has this batch already, but Spark's state moves on only if it is read.
-            batch.write.format("noop").mode("overwrite").save()
+            skip_batch(batch)
             return
-        totals = batch.select(*CUSTOMER, F.inline("months")).dropna(subset="n_orders")
-        self.table.upsert(months.months_of_totals(months.per_arm(totals, self.members)), batch_id)
+        totals = materialize(batch.select(*CUSTOMER, F.inline("months")).dropna(subset="n_orders"))
+        members = narrowed(self.members, totals, CUSTOMER)
+        self.table.upsert(months.months_of_totals(months.per_arm(totals, members)), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
-class LiftMonitor(CustomerMonths):
-    """Publishes after every batch the verdict on all orders received so far."""
-
-    VERDICT = struct(
-        metric=TEXT,
-        n_control=LONG,
-        n_target=LONG,
-        mean_control=DOUBLE,
-        mean_target=DOUBLE,
-        lift=DOUBLE,
-        t_stat=DOUBLE,
-        dof=DOUBLE,
-        p_value=DOUBLE,
-        significant=FLAG,
-    )
-
-    def __init__(
-        self, out: JobFolder, members: DataFrame, experiment: Experiment = JANUARY_OFFER
-    ) -> None:
-        if experiment.keeps_years_apart:
-            raise ValueError("the monitor keeps months of the year; give the months as 1 to 12")
-        both_months = (experiment.base_month, experiment.offer_month)
-        super().__init__(out, members.where(experiment.takes_part), both_months)
-        self.experiment = experiment
-        self.verdicts = KeyedTable(out.spark, out.path_of("verdict"), ["metric"], self.VERDICT)
-
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        super().absorb(batch, batch_id)
-        self.verdicts.upsert(lift_verdict(self.table.read(), self.experiment), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.verdicts.read()
-
-
-def _timed_orders(stream: DataFrame) -> DataFrame:
+def timed_orders(stream: DataFrame) -> DataFrame:
+    """The customer, time and amount of the orders that have the first two."""
     orders = typed_orders(stream).select("customer_id", "order_ts", "amount")
     return orders.dropna(subset=["customer_id", "order_ts"])

@@ -11,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from orderlift.plans.audience import memberships
 from orderlift.queries import sql
 from orderlift.sources.tables import read_inputs, read_table
+from orderlift.streaming.monitor import LiftMonitor
 from orderlift.streaming.orders import FeedIngest, FirstCopies
 from orderlift.streaming.recency import CustomerRecency
 from orderlift.streaming.replay import split_in_order
-from orderlift.streaming.totals import CustomerMonths, HourlyArmTotals, LiftMonitor
+from orderlift.streaming.totals import CustomerMonths, HourlyArmTotals
 from tests.compare import assert_matches_sql
 from tests.odd_data import write_odd_folder
 from tests.support import Stop
