@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlift.llm.documents import Carried, whole_text
 from orderlift.llm.execution import batch_function
-from orderlift.llm.kernels.byte_pairs import Codec
+from orderlift.llm.kernels.byte_pairs import NO_RANK, Codec
 from orderlift.llm.kernels.workers import PerWorker
 
 # The usual split before merging: contractions, letters, digits, other signs and white space.
@@ -28,6 +28,8 @@ class BytePairEncoding:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for every single byte")
+        if max(ranks.values()) >= NO_RANK:
+            raise ValueError(f"ranks must be below {NO_RANK}")
         if regex.compile(pattern).groups:
             raise ValueError("the split pattern must not have capturing groups")
         self.ranks, self.pattern = ranks, pattern

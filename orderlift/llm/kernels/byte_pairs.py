@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from array import array
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,8 @@ import regex
 
 from orderlift.llm.kernels.workers import Memo, list_array
 
-_POSITION_BITS = 32
-_NO_PAIR = 1 << 62
+# Above the rank of any token.
+NO_RANK = 1 << 23
 
 
 def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -24,38 +25,36 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """
     if piece in ranks:
         return [ranks[piece]]
-    size = len(piece)
+    size, rank_of = len(piece), ranks.get
     # For a byte that starts a live part: where that part ends, and where the one before starts.
     ends = list(range(1, size + 1))
     previous = list(range(-1, size - 1))
 
-    def pair_at(start: int) -> int:
-        middle = ends[start]
-        rank = ranks.get(piece[start : ends[middle]]) if middle < size else None
-        return _NO_PAIR if rank is None else rank << _POSITION_BITS | start
-
-    def update(start: int, value: int) -> None:
-        node = size + start
-        while node and tree[node] != value:
-            tree[node] = value
-            if tree[node ^ 1] < value:
-                value = tree[node ^ 1]
-            node >>= 1
-
-    tree = [_NO_PAIR] * size + [pair_at(start) for start in range(size)]
+    no_pair = NO_RANK * size
+    leaves = [rank_of(piece[at : at + 2], NO_RANK) * size + at for at in range(size - 1)]
+    tree = [no_pair] * size + leaves + [no_pair]
     for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        one, other = tree[2 * node], tree[2 * node + 1]
+        tree[node] = one if one < other else other
 
-    while size > 1 and tree[1] != _NO_PAIR:
-        left = tree[1] % (1 << _POSITION_BITS)
+    while size and tree[1] < no_pair:
+        left = tree[1] % size
         right = ends[left]
-        ends[left] = ends[right]
-        if ends[left] < size:
-            previous[ends[left]] = left
-        update(right, _NO_PAIR)
+        end = ends[left] = ends[right]
+        onward = no_pair
+        if end < size:
+            previous[end] = left
+            onward = rank_of(piece[left : ends[end]], NO_RANK) * size + left
+        updates = [(size + right, no_pair), (size + left, onward)]
         if left:
-            update(previous[left], pair_at(previous[left]))
-        update(left, pair_at(left))
+            before = previous[left]
+            updates.append((size + before, rank_of(piece[before:end], NO_RANK) * size + before))
+        for node, value in updates:
+            while node and tree[node] != value:
+                tree[node] = value
+                if (sibling := tree[node ^ 1]) < value:
+                    value = sibling
+                node >>= 1
 
     ids, start = [], 0
     while start < size:
@@ -68,7 +67,7 @@ class Codec:
     """Texts to ids and back, remembering the ids of the pieces it has met."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
-        self._split = regex.compile(pattern).findall
+        self._split = partial(regex.compile(pattern).findall, concurrent=False)
         self._ids = Memo(lambda piece: array("i", merge_pairs(piece.encode(), ranks)).tobytes())
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
