@@ -67,6 +67,20 @@ def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return duplicate_key_rows(df, key).drop("n_copies").withColumn("status", F.lit("duplicates"))
 
 
+def failing_rows(df: DataFrame, key: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
+    """All rows that break a key, with their ``problem``.
+
+    It is ``nulls``, with the ``null_columns`` named, or among the other rows ``duplicates``, with
+    ``n_copies``.
+    """
+    missing = F.concat_ws(",", *(F.when(any_missing(df, [name]), name) for name in key))
+    details = {"problem": F.lit("nulls"), "null_columns": missing}
+    incomplete = null_key_rows(df, key).withColumns(details)
+    repeated = duplicate_key_rows(df.where(~any_missing(df, key)), key, spread_by)
+    labelled = repeated.withColumn("problem", F.lit("duplicates"))
+    return incomplete.unionByName(labelled, allowMissingColumns=True)
+
+
 def _verdict(rows: Column, incomplete: Column) -> Column:
     """The check's result, as an aggregate over a table that has each key's number of rows."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
@@ -36,13 +37,15 @@ TOP_SEGMENT = 5
 LONGEST_MONTH = 31
 
 
-def lift_verdict(months: DataFrame, experiment: Experiment = JANUARY_OFFER) -> DataFrame:
+def lift_verdict(
+    months: DataFrame, experiment: Experiment = JANUARY_OFFER, metrics: Sequence[str] = METRICS
+) -> DataFrame:
     """Do the cohort's returning customers spend and order more in the target arm?
 
     Only those who came back are compared, so an effect on coming back is left out; see
-    ``retention_lift`` and ``intent_to_treat_lift``.
+    ``retention_lift`` and ``intent_to_treat_lift``. Any numeric column can be a metric.
     """
-    tests = compare_means(returning_customers(months, experiment), METRICS, experiment)
+    tests = compare_means(returning_customers(months, experiment), metrics, experiment)
     return _report(tests, experiment, "metric")
 
 
@@ -199,12 +202,13 @@ def detectable_lift(
     noise = F.try_divide("var_control", "n_control") + F.try_divide("var_target", "n_target")
     smallest = F.when(F.col("mean_control") > 0, errors * F.sqrt(noise) / F.col("mean_control"))
     n_members = F.col("n_control") + F.col("n_target")
+    needed = n_members * (smallest / wanted_lift) ** 2
     return compare_means(members, METRICS, experiment).select(
         "metric",
         n_members.alias("n_members"),
         "mean_control",
         smallest.alias("detectable_lift"),
-        F.rint(n_members * (smallest / wanted_lift) ** 2).try_cast("long").alias("members_needed"),
+        F.when(needed < 2.0**63, F.ceil(needed)).alias("members_needed"),
     )
 
 

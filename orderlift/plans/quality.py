@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,13 +26,27 @@ LATENESS_BANDS = {
     "under_day": 86_400,
     "under_week": 604_800,
 }
+# The columns by which a row can be traced to where it came from.
+_TRACES = ("file_path", "row_no", "record_no", "line_no")
 
+KeyChecks = Mapping[str, tuple[DataFrame, Sequence[str]]]
 
-def key_report(checks: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+
+def key_report(checks: KeyChecks) -> DataFrame:
     """The result of each named check of a table's key."""
     return stacked("check_name", {name: keys.check_key(*check) for name, check in checks.items()})
 
 
+def key_failures(checks: KeyChecks) -> DataFrame:
+    """The ``failing_rows`` of each named check, with nothing but their key and their origin."""
+    found = []
+    for name, (rows, key) in checks.items():
+        traces = [column for column in _TRACES if column in rows.columns]
+        named = rows.select(F.lit(name).alias("check_name"), *traces, *key)
+        found.append(keys.failing_rows(named, key, traces))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
+
+
 def staged_key_report(inputs: Inputs) -> DataFrame:
     """The inputs' keys as loaded and after each cleaning stage.
 
@@ -115,14 +130,17 @@ def reconciliation(inputs: Inputs) -> DataFrame:
 def without_repeats(inputs: Inputs) -> Inputs:
     """The inputs as they should have been, as far as the totals need them.
 
-    Each consumer counts once, an order by its last record, and a customer with conflicting labels
-    is in no arm.
+    Each consumer counts once, and a customer with conflicting labels is in no arm. A customer's
+    records with one order id are one order, with the time and amount of the last. Records without
+    an order id cannot be told to be resent, and stay apart.
     """
     labels = inputs.assignments.groupBy("customer_id").agg(
         F.when(F.min("is_target") == F.max("is_target"), F.min("is_target")).alias("is_target")
     )
-    orders = inputs.orders.groupBy(*ORDER_KEY).agg(
-        F.max_by("order_total_amount", "record_no").alias("order_total_amount")
+    if_unnamed = F.when(F.col("order_id").isNull(), F.col("record_no")).alias("unnamed_record")
+    values = ("merchant_id", "order_created_at", "order_total_amount")
+    orders = inputs.orders.groupBy("customer_id", "order_id", if_unnamed).agg(
+        *(F.max_by(name, "record_no").alias(name) for name in values)
     )
     return Inputs(inputs.consumers.select("customer_id").distinct(), labels, orders)
 

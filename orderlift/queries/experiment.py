@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlift.experiment import JANUARY_OFFER
 from orderlift.jobs import analysis, end_to_end
 from orderlift.operators import resampling
-from orderlift.plans import balance, cohorts, lift, months, quality
+from orderlift.plans import balance, campaign, cohorts, lift, months, quality
 from orderlift.queries.common import LOAD_DATE, new_job_folder, read_months, save_joined
 from orderlift.sources.tables import read_files, read_inputs, read_table
 from orderlift.workspace import new_folder
@@ -30,9 +31,9 @@ def files_to_verdict(spark: SparkSession, data_dir: str, load_date: date = LOAD_
     return end_to_end.files_to_verdict(files, new_folder(spark, "verdict"), load_date)
 
 
-def ab_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_lift(spark: SparkSession, data_dir: str, metrics: Sequence[str] = lift.METRICS) -> DataFrame:
     """The verdict alone, straight from the inputs and without saving anything."""
-    return lift.lift_verdict(read_months(spark, data_dir))
+    return lift.lift_verdict(read_months(spark, data_dir), metrics=metrics)
 
 
 def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +133,23 @@ def permutation_lift_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often relabelling the returning customers at random gives as large a gain."""
     returning = cohorts.returning_customers(read_months(spark, data_dir))
     return resampling.permutation_test(returning, lift.METRICS, JANUARY_OFFER)
+
+
+def campaign_return(
+    spark: SparkSession,
+    data_dir: str,
+    margin: float = 0.2,
+    cost_per_customer: float = 0.25,
+    cost_per_order: float = 1.0,
+) -> DataFrame:
+    """What the offer earned after its cost, overall and by December order frequency."""
+    inputs = read_inputs(spark, data_dir)
+    return campaign.campaign_return(inputs, margin, cost_per_customer, cost_per_order)
+
+
+def assign_next_experiment(
+    spark: SparkSession, data_dir: str, target_share: float = 0.5, seed: int = 42
+) -> DataFrame:
+    """Save new arms, balanced by January's orders, that keep linked accounts together."""
+    drawn = campaign.draw_arms(read_inputs(spark, data_dir), target_share, seed)
+    return new_job_folder(spark, "assign").table("next_assignments", lambda: drawn)

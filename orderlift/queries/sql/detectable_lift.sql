@@ -9,5 +9,5 @@ SELECT test AS metric, n_control + n_target AS n_members, mean_control,
        CASE WHEN mean_control > 0 THEN 2.4864748605243866
             * sqrt(var_control / n_control + var_target / n_target) / mean_control
        END AS detectable_lift,
-       try_cast(round(n_members * pow(detectable_lift / 0.02, 2)) AS BIGINT) AS members_needed
+       try_cast(ceil(n_members * pow(detectable_lift / 0.02, 2)) AS BIGINT) AS members_needed
 FROM {{welch_test}}

@@ -1,7 +1,6 @@
 WITH orders AS (
     SELECT * FROM {{known_orders}}
-    QUALIFY record_no
-        = max(record_no) OVER (PARTITION BY customer_id, merchant_id, order_id, order_ts)
+    QUALIFY order_id IS NULL OR record_no = max(record_no) OVER (PARTITION BY customer_id, order_id)
 ), labels AS (
     SELECT customer_id, max(is_target) AS arm
     FROM ab_assignments

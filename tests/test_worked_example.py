@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
+from math import sqrt
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -34,19 +37,19 @@ ORDERS = [
     ("c7", "2018-12-02 08:00", 12),
     ("c9", "2018-12-03 08:00", 99),
 ]
+RECORDS = [
+    (number, f"o{number}", customer, "m1", at(time), amount)
+    for number, (customer, time, amount) in enumerate(ORDERS, start=1)
+]
 
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
-    orders = [
-        (number, f"o{number}", customer, "m1", at(time), amount)
-        for number, (customer, time, amount) in enumerate(ORDERS, start=1)
-    ]
     return write_data_folder(
         tmp_path_factory.mktemp("example"),
         consumers=CONSUMERS,
         ab_assignments=ASSIGNMENTS,
-        delivery_orders=orders,
+        delivery_orders=RECORDS,
     )
 
 
@@ -119,3 +122,141 @@ def test_a_repeated_customer_month_fails_the_pivot(run):
     repeated = table.unionByName(table.where("customer_id = 'c1' AND order_month = 1"))
     with pytest.raises(PySparkException, match="repeated customer month: c1 target 1"):
         cohorts.month_pivot(repeated, 12).count()
+
+
+def test_a_merchants_lift_counts_those_who_bought_nothing(run):
+    # January's spend is 20, 0, 0 and 0 in the control arm, and 80, 60 and 35 in the target arm.
+    t_stat = (175 / 3 - 5) / sqrt(100 / 4 + 1525 / 3 / 3)
+    found = [row[:7] for row in run("lift_by_merchant").collect()]
+    assert_same_rows(found, [("m1", 4, 3, 5.0, 175 / 3, 175 / 15 - 1, t_stat)])
+
+
+def test_the_size_needed_rounds_up(run):
+    # Before rounding, the sizes are 251,166.4 and 62,791.6.
+    errors = 1.6448536270 + 0.8416212336
+    expected = [
+        ("month_amount", 5, 20 / 3, errors * sqrt(400 / 9 + 100) / (20 / 3), 251_167),
+        ("month_orders", 5, 2 / 3, errors * sqrt(1 / 9 + 1 / 4) / (2 / 3), 62_792),
+    ]
+    assert_same_rows(run("detectable_lift"), expected)
+
+
+def test_the_lift_day_by_day(run):
+    changes = {
+        1: (0, 1, None, 30.0),
+        3: (1, 1, 0.0, 30.0),
+        10: (1, 1, 0.0, 80.0),
+        15: (2, 1, 10.0, 80.0),
+        20: (2, 2, 10.0, 70.0),
+    }
+    expected = [(day, *changes[max(x for x in changes if x <= day)]) for day in range(1, 32)]
+    assert_same_rows([row[:5] for row in run("cumulative_daily_lift").collect()], expected)
+
+
+def test_the_arms_order_in_their_assigned_proportions(run):
+    expected = [
+        (12, 3, 2, 0.4, 0.5, -sqrt(0.2), 0.654721, False),
+        (1, 2, 3, 0.6, 0.5, sqrt(0.2), 0.654721, False),
+    ]
+    assert_same_rows(run("arm_proportion_test"), expected)
+
+
+def test_those_still_waiting_leave_the_reorder_curve(run):
+    # c5 is last seen waiting on day 12, and c6 on day 26.
+    expected = [
+        ("target", 0, 3, 1, 2 / 3),
+        ("target", 45, 1, 1, 0.0),
+        ("control", 22, 3, 1, 2 / 3),
+        ("control", 36, 1, 1, 0.0),
+    ]
+    assert_same_rows(run("time_to_reorder"), expected)
+
+
+def test_movements_by_month(run):
+    december, january = date(2018, 12, 1), date(2019, 1, 1)
+    expected = [
+        ("target", december, 2, 0, 0, 0),
+        ("target", january, 1, 2, 0, 0),
+        ("control", december, 3, 0, 0, 0),
+        ("control", january, 0, 2, 0, 1),
+    ]
+    assert_same_rows(run("monthly_migration"), expected)
+
+
+def test_retention_by_week(run):
+    cohorts_by_monday = {
+        ("target", date(2018, 12, 3)): {0: 1, 6: 1},
+        ("target", date(2018, 12, 31)): {0: 1, 1: 1},
+        ("target", date(2019, 1, 7)): {0: 1},
+        ("control", date(2018, 12, 10)): {0: 2, 3: 1, 5: 1},
+        ("control", date(2018, 12, 24)): {0: 1},
+    }
+    expected = [
+        (*cohort, week, n, weeks[0], n / weeks[0])
+        for cohort, weeks in cohorts_by_monday.items()
+        for week, n in weeks.items()
+    ]
+    assert_same_rows(run("weekly_cohort_retention"), expected)
+
+
+def test_the_distribution_of_gaps(run):
+    gaps = {("target", 12): [0], ("target", 1): [0, 9, 45], ("control", 1): [22, 36]}
+    expected = [
+        (*group, gap, 1, number / len(days))
+        for group, days in gaps.items()
+        for number, gap in enumerate(days, start=1)
+    ]
+    assert_same_rows(run("order_gap_distribution"), expected)
+
+
+@pytest.fixture(scope="module")
+def dirty(spark, tmp_path_factory):
+    """The example with c2 registered twice, c3 assigned twice and c6 in both arms.
+
+    c1's first January order is resent as a December one, and c3 has two like orders without an id.
+    """
+    added = [
+        (15, "o2", "c1", "m1", at("2018-12-31 23:30"), 33),
+        (16, None, "c3", "m1", at("2019-01-16 10:00"), 5),
+        (17, None, "c3", "m1", at("2019-01-16 10:00"), 5),
+    ]
+    path = write_data_folder(
+        tmp_path_factory.mktemp("dirty"),
+        consumers=[*CONSUMERS, ("c2", True)],
+        ab_assignments=[*ASSIGNMENTS, ("c3", "control"), ("c6", "target")],
+        delivery_orders=RECORDS + added,
+    )
+    return lambda name: QUERIES[name](spark, path)
+
+
+def test_a_resent_order_counts_once_and_orders_without_an_id_stay_apart(dirty):
+    expected = [("month_amount", 2, 2, 15.0, 55.0), ("month_orders", 2, 2, 2.0, 1.0)]
+    assert_same_rows([row[:5] for row in dirty("lift_without_repeats").collect()], expected)
+
+
+def test_conflicts_and_what_the_join_multiplies(dirty):
+    assert_same_rows(dirty("arm_conflicts"), [("c3", 2, 1, False, 4), ("c6", 2, 2, True, 1)])
+    assert_same_rows(dirty("ingest_reconciliation"), [(17, 0, 1, 16, 24, 1, 405.0, 615.0)])
+
+
+def test_key_checks_by_stage(dirty):
+    results = {
+        "consumers_full": [(9, "nulls", 9), (0, "ok", 0), (0, "ok", 0)],
+        "consumers_id": [(9, "duplicates", 2), (9, "duplicates", 2), (8, "ok", 0)],
+        "assignments_full": [(11, "nulls", 1), (10, "duplicates", 2), (9, "ok", 0)],
+        "assignments_id": [(11, "nulls", 1), (10, "duplicates", 4), (9, "duplicates", 2)],
+        "orders_full": [(16, "nulls", 2), (14, "ok", 0), (14, "ok", 0)],
+    }
+    expected = [
+        (name, stage, *result, result[1] == "ok")
+        for name, by_stage in results.items()
+        for stage, result in zip(("as_loaded", "nulls_dropped", "repeats_dropped"), by_stage)
+    ]
+    assert_same_rows(dirty("check_keys"), expected)
+
+
+def test_the_campaigns_return(dirty):
+    # The target arm spends 50, 60 and 35 in one order each, and the control arm 30, 0 and 0.
+    error = 3 * 0.2 * sqrt(300 / 3 + 475 / 3 / 3)
+    expected = ("all", 3, 3, 3.75, 115.0, 19.25, 19.25 / 3.75, error)
+    assert_same_rows(dirty("campaign_return").where("segment = 'all'"), [expected])
