@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -16,22 +17,32 @@ from orderlift.experiment import JANUARY_OFFER, Experiment
 from orderlift.jobs import analysis, end_to_end, extract, ingest, load_check, refresh, upsert
 from orderlift.jobs.folder import JobFolder
 from orderlift.plans.audience import joined_orders, memberships
-from orderlift.queries.catalog import QUERIES
+from orderlift.queries.catalog import QUERIES, Query
 from orderlift.session import build_session
 from orderlift.sources.csv_files import read_any_csv
-from orderlift.sources.delivery import CSV_FORMATS, read_delivery
+from orderlift.sources.delivery import CSV_FORMATS, list_delivery, read_delivery
 from orderlift.sources.json_lines import read_numbered_lines
 from orderlift.sources.tables import read_inputs, read_table
 from orderlift.streaming.job import StreamJob
+from orderlift.streaming.monitor import LiftMonitor
 from orderlift.streaming.orders import FeedIngest, FirstCopies
 from orderlift.streaming.recency import CustomerRecency
-from orderlift.streaming.totals import CustomerMonths, HourlyArmTotals, LiftMonitor
+from orderlift.streaming.totals import CustomerMonths, HourlyArmTotals
 from orderlift.workspace import materialize
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
 
 STREAMS = ("ingest", "dedup", "recency", "hourly-totals", "customer-months", "lift")
+DATASETS = ("consumers", "assignments", "orders")
+# How a query's parameter is read from text, by its type.
+_READERS = {
+    "str": str,
+    "int": int,
+    "float": float,
+    "date": date.fromisoformat,
+    "Sequence[str]": lambda text: text.split(","),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -44,7 +55,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Read delivered files, check their keys, and save the audience, the orders and their join."""
-    ingest.ingest_delivery(_delivery(spark, args), JobFolder(spark, args.out), args.load_date)
+    files = read_delivery(spark, **_datasets(args))
+    ingest.ingest_delivery(files, JobFolder(spark, args.out), args.load_date)
+
+
+def _audit_keys(spark: SparkSession, args: Arguments) -> None:
+    """Save the delivered records that fail a key check, each traced to its file and row."""
+    ingest.audit_keys(read_delivery(spark, **_datasets(args)), JobFolder(spark, args.out))
 
 
 def _ingest_tables(spark: SparkSession, args: Arguments) -> None:
@@ -55,14 +72,15 @@ def _ingest_tables(spark: SparkSession, args: Arguments) -> None:
 def _analyse(spark: SparkSession, args: Arguments) -> None:
     """Go from the joined orders that ingest saved in the output folder to the verdict."""
     reports = analysis.REPORTS if args.reports is None else args.reports
-    analysis.analyse(JobFolder(spark, args.out), _experiment(args), reports).show()
+    analysis.analyse(JobFolder(spark, args.out), _experiment(args), reports, args.sorted).show()
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Ingest and analyse in one go; started again, it keeps the finished stages."""
     reports = analysis.REPORTS if args.reports is None else args.reports
-    files = _delivery(spark, args)
-    end_to_end.files_to_verdict(files, args.out, args.load_date, _experiment(args), reports).show()
+    files, listing = (read(spark, **_datasets(args)) for read in (read_delivery, list_delivery))
+    settings = (args.load_date, _experiment(args), reports)
+    end_to_end.files_to_verdict(files, args.out, *settings, listing=listing).show()
 
 
 def _cohort_orders(spark: SparkSession, args: Arguments) -> None:
@@ -80,7 +98,14 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
 def _load_orders(spark: SparkSession, args: Arguments) -> None:
     """Save the allowed customers' orders from JSON Lines, failing on a bad line."""
     lines, out = read_numbered_lines(spark, args.input), JobFolder(spark, args.out)
-    extract.load_orders(lines, _allowed(spark, args), out, args.load_date, args.max_lines)
+    allowed = _allowed(spark, args)
+    extract.load_orders(lines, allowed, out, args.load_date, args.max_lines, args.drop)
+
+
+def _load_raw(spark: SparkSession, args: Arguments) -> None:
+    """Save the allowed customers' orders with all fields and their JSON types, as a map."""
+    lines, out = read_numbered_lines(spark, args.input), JobFolder(spark, args.out)
+    extract.load_raw_orders(lines, _allowed(spark, args), out, args.load_date, args.drop)
 
 
 def _load_check(spark: SparkSession, args: Arguments) -> None:
@@ -94,13 +119,15 @@ def _upsert(spark: SparkSession, args: Arguments) -> None:
     out = JobFolder(spark, args.out)
     if args.start_from:
         upsert.store_orders(read_table(spark, args.start_from, "delivery_orders"), out)
-    upsert.merge_feed(read_numbered_lines(spark, args.input), out).groupBy("outcome").count().show()
+    merged = upsert.write_merge(read_numbered_lines(spark, args.input), out)
+    merged.groupBy("outcome").count().show()
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Add a data folder's orders to the saved enriched orders, restating their customers."""
     joined = joined_orders(read_inputs(spark, args.data_dir), args.load_date)
-    refresh.apply_delivery(joined, JobFolder(spark, args.out)).groupBy("refreshed").count().show()
+    restated = refresh.write_delivery(joined, JobFolder(spark, args.out))
+    restated.selectExpr("count(*) > 0 AS refreshed", "count(*) AS n_rows").show()
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -118,17 +145,33 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a data folder, and show or save its result."""
-    result = QUERIES[args.name](spark, args.data_dir)
+    query = QUERIES[args.name]
+    result = query(spark, args.data_dir, **dict(_parameter(query, text) for text in args.set))
     if args.out:
         JobFolder(spark, args.out).table(args.name, lambda: result)
     else:
         result.show(args.rows, truncate=False)
 
 
-def _delivery(spark: SparkSession, args: Arguments) -> DataFrame:
-    return read_delivery(
-        spark, consumers=args.consumers, assignments=args.assignments, orders=args.orders
-    )
+def _parameters(query: Query) -> dict[str, inspect.Parameter]:
+    """What a query takes after the session and the data folder."""
+    return dict(list(inspect.signature(query).parameters.items())[2:])
+
+
+def _parameter(query: Query, setting: str) -> tuple[str, object]:
+    name, _, text = setting.partition("=")
+    known = _parameters(query)
+    if name not in known:
+        raise SystemExit(f"{query.__name__} takes {', '.join(known) or 'nothing'}, not {name}")
+    kind = known[name].annotation.removesuffix(" | None")
+    try:
+        return name, _READERS[kind](text)
+    except ValueError as error:
+        raise SystemExit(f"{name}: {error}") from error
+
+
+def _datasets(args: Arguments) -> dict[str, str]:
+    return {name: getattr(args, name) for name in DATASETS}
 
 
 def _experiment(args: Arguments) -> Experiment:
@@ -172,22 +215,21 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("ingest", _ingest, _add_delivery, _add_out, _add_load_date)
     command("ingest-tables", _ingest_tables, _add_data_dir, _add_out, _add_load_date)
-    command("analyse", _analyse, _add_out, _add_experiment, _add_reports)
+    command("audit-keys", _audit_keys, _add_delivery, _add_out)
     command("run", _run, _add_delivery, _add_out, _add_load_date, _add_experiment, _add_reports)
     command("cohort-orders", _cohort_orders, _add_out)
     command("refresh", _refresh, _add_data_dir, _add_out, _add_load_date)
 
-    sub = command("extract", _extract, _add_input, _add_allowed, _add_out, _add_load_date)
+    sub = command("analyse", _analyse, _add_out, _add_experiment, _add_reports)
+    sub.add_argument("--sorted", action="store_true", help="sort the enriched orders")
+
+    load_options = (_add_input, _add_allowed, _add_drop, _add_out, _add_load_date)
+    command("load-raw", _load_raw, *load_options)
+
+    sub = command("extract", _extract, *load_options)
     sub.add_argument("--cap", type=int, default=extract.DEFAULT_CAP, help="orders kept; 0 for all")
-    sub.add_argument(
-        "--drop",
-        nargs="*",
-        default=schemas.PERSONAL_OR_UNUSED_FIELDS,
-        metavar="FIELD",
-        help="fields to leave out (default: the personal and unused ones)",
-    )
 
-    sub = command("load-orders", _load_orders, _add_input, _add_allowed, _add_out, _add_load_date)
+    sub = command("load-orders", _load_orders, *load_options)
     sub.add_argument("--max-lines", type=int, help="lines read (default: all)")
 
     sub = command("load-check", _load_check, _add_input)
@@ -208,8 +250,14 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("name", choices=QUERIES, metavar="name")
     sub.add_argument("--out", help="save the result in this folder instead of showing it")
     sub.add_argument("--rows", type=int, default=50, help="rows shown")
+    sub.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query"
+    )
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
-    sub.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
+    sub.epilog = "\n".join(
+        f"{name}({', '.join(_parameters(query))})\n    {query.__doc__}"
+        for name, query in QUERIES.items()
+    )
     return parser
 
 
@@ -229,8 +277,18 @@ def _add_allowed(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--allowed-ids", required=True, help="Parquet or CSV with a customer_id")
 
 
+def _add_drop(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--drop",
+        nargs="*",
+        default=schemas.PERSONAL_OR_UNUSED_FIELDS,
+        metavar="FIELD",
+        help="fields to leave out (default: the personal and unused ones)",
+    )
+
+
 def _add_delivery(parser: argparse.ArgumentParser) -> None:
-    for dataset in ("consumers", "assignments", "orders"):
+    for dataset in DATASETS:
         parser.add_argument(f"--{dataset}", required=True, help=f"file or folder of {dataset}")
 
 

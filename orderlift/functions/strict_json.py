@@ -34,9 +34,9 @@ def parse_fields(line: Column, names: Sequence[str], allow_nan: bool = False) ->
     return _parse(line, fields, allow_nan)
 
 
-def parse_entries(line: Column) -> Column:
+def parse_entries(line: Column, allow_nan: bool = False) -> Column:
     """Parse a line, keeping all top-level fields. Read it with ``is_object`` and ``entries``."""
-    return _parse(line, MapType(TEXT, TEXT))
+    return _parse(line, MapType(TEXT, TEXT), allow_nan)
 
 
 def is_object(parsed: Column) -> Column:

@@ -15,7 +15,7 @@ from orderlift.jobs.folder import JobFolder
 from orderlift.jobs.ingest import JOINED_ORDERS
 from orderlift.operators.profile import profile_table
 from orderlift.plans import balance, cohorts, spend
-from orderlift.plans.audience import known_orders, typed_orders
+from orderlift.plans.audience import known_orders, row_id, typed_orders
 from orderlift.plans.enrichment import enrich_orders
 from orderlift.plans.lift import lift_verdict
 from orderlift.plans.months import months_of_joined, order_totals
@@ -41,11 +41,16 @@ def _month_distribution(saved: Saved) -> DataFrame:
     return balance.month_distribution(order_totals(saved.joined, [month, "arm", "active"]))
 
 
+def _migration_matrix(saved: Saved) -> DataFrame:
+    matrix = cohorts.migration_matrix(saved.months, saved.experiment)
+    return matrix.orderBy(*matrix.columns)
+
+
 REPORTS: dict[str, Callable[[Saved], DataFrame]] = {
     "profile": lambda saved: profile_table(saved.months),
     "spend_stats": lambda saved: spend.spend_stats(saved.months),
     "arm_balance": lambda saved: balance.arm_balance(saved.months, saved.experiment),
-    "migration_matrix": lambda saved: cohorts.migration_matrix(saved.months, saved.experiment),
+    "migration_matrix": _migration_matrix,
     "month_distribution": _month_distribution,
     "distinct_customers": lambda saved: balance.distinct_customers(saved.months),
     "box_plot": lambda saved: spend.spend_box_plot(saved.months),
@@ -60,6 +65,7 @@ def analyse(
     folder: JobFolder,
     experiment: Experiment = JANUARY_OFFER,
     reports: Collection[str] = STANDARD_REPORTS,
+    sort_orders: bool = False,
 ) -> DataFrame:
     """Read the joined orders that ingest saved in the folder, and return the saved verdict.
 
@@ -73,16 +79,22 @@ def analyse(
     verdict, _ = run_together(
         folder.spark,
         lambda: _analyse_customers(joined, folder, experiment, reports),
-        lambda: save_enriched(joined, folder, experiment),
+        lambda: save_enriched(joined, folder, experiment, sort_orders),
     )
     return verdict
 
 
 def save_enriched(
-    joined: DataFrame, out: JobFolder, experiment: Experiment = JANUARY_OFFER
+    joined: DataFrame, out: JobFolder, experiment: Experiment = JANUARY_OFFER, sort: bool = False
 ) -> DataFrame:
-    """Save the enriched orders."""
-    return out.table(ENRICHED_ORDERS, lambda: enrich_orders(joined, experiment.month_of))
+    """Save the enriched orders; sorted, they run by customer descending and then by time."""
+
+    def build() -> DataFrame:
+        enriched = enrich_orders(joined, experiment.month_of)
+        order = (F.desc("customer_id"), F.asc_nulls_last("order_ts"), *row_id(enriched))
+        return enriched.orderBy(*order) if sort else enriched
+
+    return out.table(ENRICHED_ORDERS, build)
 
 
 def save_cohort_lists(flags: DataFrame, out: JobFolder) -> DataFrame:

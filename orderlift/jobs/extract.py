@@ -1,4 +1,7 @@
-"""Some customers' orders from raw JSON lines: a lenient extract and a strict load."""
+"""Some customers' orders from raw JSON lines: a lenient extract and two loads.
+
+All of them keep every field that is not on the list to drop, unforeseen ones too.
+"""
 
 from __future__ import annotations
 
@@ -8,18 +11,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlift import schemas
 from orderlift.jobs.folder import JobFolder
 from orderlift.jobs.ingest import KEPT_ORDERS
 from orderlift.operators.limits import first_matching, first_scanned
-from orderlift.plans.audience import for_storage, known_orders
-from orderlift.sources.json_lines import parse_lines
+from orderlift.plans.audience import known_orders
+from orderlift.sources.json_lines import OTHER_FIELDS, parse_all_fields, with_undeclared_columns
 from orderlift.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 EXTRACT = "orders_extract"
+RAW_ORDERS = "raw_orders"
+STAMP = "ingestion_date"
 # The orders in an extract, unless the caller asks for another number.
 DEFAULT_CAP = 50_000
 
@@ -34,16 +40,18 @@ def extract_orders(
 ) -> DataFrame:
     """Save the first ``cap`` orders, by ``line_no``, of the allowed customer ids.
 
-    Bad lines are skipped. The dropped fields are never parsed, nor are the lines far beyond the
-    cap. If no order matches, nothing is written, an earlier extract stays, and the result is empty.
+    Bad lines are skipped. The dropped fields are never stored, nor are lines far beyond the cap
+    parsed. If no order matches, nothing is written, an earlier extract stays, and no rows return.
     """
-    schema = schemas.without(schemas.ORDER_JSON, set(drop) - {"customer_id"})
+    schema = _declared(drop)
 
     def wanted(lines: DataFrame) -> DataFrame:
-        return known_orders(materialize(parse_lines(lines, schema, on_bad_line="skip")), allowed)
+        parsed = parse_all_fields(lines, schema, drop)
+        # With a cap, the matching orders are saved while they are counted off.
+        return known_orders(parsed if cap else materialize(parsed), allowed)
 
-    orders = first_matching(feed, "line_no", cap, wanted).drop(*drop)
-    stamped = orders.withColumn("ingestion_date", F.lit(load_date.isoformat()))
+    orders = with_undeclared_columns(first_matching(feed, "line_no", cap, wanted), [STAMP])
+    stamped = _without_id(orders, drop).withColumn(STAMP, F.lit(load_date.isoformat()))
     if stamped.isEmpty():
         log.warning("no order matches the allowed customers; nothing was written")
         return stamped
@@ -56,6 +64,7 @@ def load_orders(
     out: JobFolder,
     load_date: date,
     max_lines: int | None = None,
+    drop: Collection[str] = schemas.PERSONAL_OR_UNUSED_FIELDS,
 ) -> DataFrame:
     """Save the allowed customers' orders among the first ``max_lines`` lines, or among all.
 
@@ -63,5 +72,43 @@ def load_orders(
     text, and a bare NaN as an amount is accepted.
     """
     lines = first_scanned(feed, "line_no", max_lines).drop("scan_position") if max_lines else feed
-    parsed = materialize(parse_lines(lines, schemas.KEPT_ORDER_JSON, "fail", lenient=True))
-    return out.table(KEPT_ORDERS, lambda: for_storage(known_orders(parsed, allowed), load_date))
+    parsed = materialize(parse_all_fields(lines, _declared(drop), drop, "fail", lenient=True))
+    orders = _without_id(known_orders(with_undeclared_columns(parsed, [STAMP]), allowed), drop)
+    return out.table(KEPT_ORDERS, lambda: _dated(orders, load_date))
+
+
+def load_raw_orders(
+    feed: DataFrame,
+    allowed: DataFrame,
+    out: JobFolder,
+    load_date: date,
+    drop: Collection[str] = schemas.PERSONAL_OR_UNUSED_FIELDS,
+) -> DataFrame:
+    """Save the allowed customers' orders in a form that no change of the feed's schema can break.
+
+    Each order has a map of its ``fields``, with every value's ``json_type`` and ``text``, so a
+    field may change its type from line to line. Bad lines are skipped.
+    """
+    parsed = parse_all_fields(feed, schemas.struct(), set(drop) - {"customer_id"})
+    customer = F.col(OTHER_FIELDS)["customer_id"]
+    keyed = parsed.withColumns(
+        {
+            "customer_id": F.when(customer["json_type"] == "string", customer["text"]),
+            "fields": F.map_filter(OTHER_FIELDS, lambda name, _: ~name.isin(list(drop))),
+        }
+    )
+    orders = known_orders(materialize(keyed.drop(OTHER_FIELDS)), allowed).drop("customer_id")
+    return out.table(RAW_ORDERS, lambda: _dated(orders, load_date))
+
+
+def _declared(drop: Collection[str]) -> StructType:
+    return schemas.without(schemas.ORDER_JSON, set(drop) - {"customer_id"})
+
+
+def _without_id(orders: DataFrame, drop: Collection[str]) -> DataFrame:
+    """The customer id is needed to pick the orders, even if it is not to be stored."""
+    return orders.drop("customer_id") if "customer_id" in drop else orders
+
+
+def _dated(orders: DataFrame, load_date: date) -> DataFrame:
+    return orders.withColumn(STAMP, F.lit(load_date.isoformat()).cast(schemas.DATE))

@@ -14,10 +14,13 @@ from orderlift import schemas
 from orderlift.concurrency import run_together
 from orderlift.functions.text import from_text
 from orderlift.jobs.folder import JobFolder
+from orderlift.operators.profile import null_counts
+from orderlift.operators.reshape import stacked
 from orderlift.plans import audience
-from orderlift.plans.quality import key_report
+from orderlift.plans.quality import KeyChecks, key_failures, key_report
 from orderlift.sources import delivery
 from orderlift.sources.tables import Inputs
+from orderlift.workspace import materialize
 
 RECORDS = "delivered_records"
 AUDIENCE = "audience"
@@ -60,7 +63,7 @@ def ingest_delivery(files: DataFrame, out: JobFolder, load_date: date) -> DataFr
 def ingest(inputs: Inputs, out: JobFolder, load_date: date) -> DataFrame:
     """Save the audience, the known customers' orders and their join, and return the join.
 
-    Failed key checks are reported and do not stop the job.
+    Failed key checks are reported, with the keys of the rows behind them, and do not stop the job.
     """
 
     def keep_orders() -> DataFrame:
@@ -76,7 +79,7 @@ def ingest(inputs: Inputs, out: JobFolder, load_date: date) -> DataFrame:
     joined, _ = run_together(
         out.spark,
         lambda: out.table(JOINED_ORDERS, lambda: audience.join_audience(orders, members)),
-        lambda: out.report("order_keys", lambda: key_report(checks)),
+        lambda: _report_keys("order_keys", checks, out),
     )
     return joined
 
@@ -90,11 +93,43 @@ def save_audience(consumers: DataFrame, assignments: DataFrame, out: JobFolder)
     saved, _ = run_together(
         out.spark,
         lambda: out.table(AUDIENCE, lambda: audience.build_audience(consumers, assignments)),
-        lambda: out.report("audience_keys", lambda: key_report(checks)),
+        lambda: _report_keys("audience_keys", checks, out),
     )
     return saved
 
 
+def audit_keys(files: DataFrame, out: JobFolder) -> DataFrame:
+    """Save every delivered record that fails its dataset's key check, traced to its file and row.
+
+    Orders are checked only if their customer is known. The reports give each check's status and
+    the nulls per key column.
+    """
+    opened = open_delivery(files, out)
+    known = materialize(audience.known_orders(opened.orders, opened.consumers))
+    checks = {
+        "consumers": (opened.consumers, schemas.CONSUMER_KEY),
+        "assignments": (opened.assignments, schemas.ASSIGNMENT_KEY),
+        "orders": (known, schemas.ORDER_KEY),
+    }
+    nulls = {name: null_counts(rows.select(*key)) for name, (rows, key) in checks.items()}
+    failing, _ = run_together(
+        out.spark,
+        lambda: _report_keys("keys", checks, out),
+        lambda: out.report("key_nulls", lambda: stacked("check_name", nulls)),
+    )
+    return failing
+
+
+def _report_keys(name: str, checks: KeyChecks, out: JobFolder) -> DataFrame:
+    """Report the checks' results, and save and return the rows that fail them."""
+    failing, _ = run_together(
+        out.spark,
+        lambda: out.table(f"reports/{name}_failing", lambda: key_failures(checks)),
+        lambda: out.report(name, lambda: key_report(checks)),
+    )
+    return failing
+
+
 def _csv_dataset(records: DataFrame, dataset: str, schema: StructType) -> DataFrame:
     fields = (from_text(F.col(f"csv_{f.name}"), f.dataType).alias(f.name) for f in schema)
     return records.where(F.col("dataset") == dataset).select(*_ORIGIN, *fields)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -56,6 +57,13 @@ def ingest_source_files(
     return joined.select(*audience.AUDIENCE_COLUMNS, *order_fields, "ingestion_date")
 
 
+def ingest_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the delivered records that fail a key check, each with its file, row and problem."""
+    failing = ingest.audit_keys(read_files(spark, data_dir), new_job_folder(spark, "audit"))
+    details = ("file_path", "row_no", "customer_id", "problem", "null_columns", "n_copies")
+    return failing.select(F.col("check_name").alias("dataset"), *details)
+
+
 def build_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the audience: all assigned customers and all consumers, matched where possible."""
     inputs = read_inputs(spark, data_dir)
@@ -91,7 +99,29 @@ def orders_etl(spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE)
     """Save an extract of the feed's first 50,000 orders from active customers."""
     feed = read_feed(spark, data_dir)
     active = read_table(spark, data_dir, "consumers").where("active")
-    return extract.extract_orders(feed, active, new_job_folder(spark, "extract"), load_date)
+    saved = extract.extract_orders(feed, active, new_job_folder(spark, "extract"), load_date)
+    return saved.select("line_no", *KEPT_ORDER_JSON.names, extract.STAMP)
+
+
+def ingest_all_fields(
+    spark: SparkSession,
+    data_dir: str,
+    drop: Sequence[str] = PERSONAL_OR_UNUSED_FIELDS,
+    load_date: date = LOAD_DATE,
+) -> DataFrame:
+    """Save the known customers' feed orders with all fields not dropped; one row for each field."""
+    feed, consumers = read_feed(spark, data_dir), read_table(spark, data_dir, "consumers")
+    saved = extract.load_raw_orders(feed, consumers, new_job_folder(spark, "raw"), load_date, drop)
+    kind, text = F.col("value.json_type"), F.col("value.text")
+    return saved.select("*", F.explode("fields").alias("field_name", "value")).select(
+        "line_no",
+        "field_name",
+        kind,
+        F.when(kind.isin("string", "boolean"), text).alias("text_value"),
+        F.when(kind == "number", text.try_cast("double")).alias("number_value"),
+        F.when(kind.isin("array", "object"), text).alias("nested_json"),
+        extract.STAMP,
+    )
 
 
 def order_load_check(spark: SparkSession, data_dir: str) -> DataFrame:

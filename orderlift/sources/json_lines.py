@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +13,15 @@ from orderlift.functions import strict_json
 from orderlift.functions.times import FEED_INSTANT, try_parse_instant
 from orderlift.operators.joins import attach
 from orderlift.operators.ordering import with_running
-from orderlift.schemas import DOUBLE, KEPT_ORDER_JSON, TEXT, without
+from orderlift.schemas import DOUBLE, FLAG, KEPT_ORDER_JSON, LONG, TEXT, without
 from orderlift.workspace import materialize
 
 OnBadLine = Literal["fail", "skip", "null"]
 
+# The map that holds a record's undeclared fields, and how many of those may become columns.
+OTHER_FIELDS = "other_fields"
+MAX_UNDECLARED_COLUMNS = 500
+
 _PARSED = "_parsed"
 
 
@@ -68,9 +72,8 @@ def read_json_lines(
     if schema is not None:
         return parse_lines(lines, schema, on_bad_line)
     inferred = without(spark.read.json(path, lineSep="\n").schema, ["_corrupt_record"])
-    checked = _parsed(lines, [], on_bad_line)
-    record = F.when(strict_json.is_object(F.col(_PARSED)), F.from_json("line_text", inferred))
-    return checked.select(record.alias("record")).select("record.*")
+    values = (_value(_sound_raw(field.name), field, True).alias(field.name) for field in inferred)
+    return _parsed(lines, inferred.names, on_bad_line).select(*values)
 
 
 def parse_lines(
@@ -81,15 +84,70 @@ def parse_lines(
     A line that is not exactly one JSON object fails the job, is skipped or gives null fields.
     ``lenient`` tolerates a bare NaN, and lets a text field take the JSON of any other value.
     """
+    parsed = _parsed(lines, schema.names, on_bad_line, allow_nan=lenient).drop("line_text")
+    values = {field.name: _value(_sound_raw(field.name), field, lenient) for field in schema}
+    return parsed.withColumns(values).drop(_PARSED)
 
-    def value(field: StructField) -> Column:
-        raw = F.when(strict_json.is_object(F.col(_PARSED)), _raw(field.name))
-        if lenient and field.dataType == TEXT:
-            return strict_json.as_text(raw)
-        return strict_json.typed(raw, field.dataType)
 
-    parsed = _parsed(lines, schema.names, on_bad_line, allow_nan=lenient).drop("line_text")
-    return parsed.withColumns({field.name: value(field) for field in schema}).drop(_PARSED)
+def parse_all_fields(
+    lines: DataFrame,
+    schema: StructType,
+    drop: Collection[str],
+    on_bad_line: OnBadLine = "skip",
+    lenient: bool = False,
+) -> DataFrame:
+    """``parse_lines``, keeping in ``other_fields`` every filled field not declared or dropped.
+
+    That map gives each name's ``json_type`` and its ``text``: a string's content, or else JSON.
+    """
+    parsed = F.col(_PARSED)
+    entries = strict_json.parse_entries(F.col("line_text"), allow_nan=lenient)
+    sound = _sifted(_parse_once(lines, entries), on_bad_line).drop("line_text")
+    named = F.transform(
+        strict_json.entries(parsed), lambda x: F.struct(strict_json.as_text(x["key"]), x["value"])
+    )
+    fields = _parse_once(sound, F.when(strict_json.is_object(parsed), F.map_from_entries(named)))
+
+    def described(_: Column, raw: Column) -> Column:
+        kind = strict_json.json_type(raw)
+        # Spark hands back NaN and numbers beyond the range of a double in quotes.
+        number = F.btrim(raw, F.lit('"'))
+        text = F.when(kind == "number", number).otherwise(strict_json.as_text(raw))
+        return F.struct(kind.alias("json_type"), text.alias("text"))
+
+    taken = [*schema.names, *drop]
+    others = F.map_filter(parsed, lambda key, raw: raw.isNotNull() & ~key.isin(taken))
+    values = {field.name: _value(parsed[field.name], field, lenient) for field in schema}
+    values[OTHER_FIELDS] = F.transform_values(others, described)
+    return fields.withColumns(values).drop(_PARSED)
+
+
+def with_undeclared_columns(records: DataFrame, reserved: Collection[str] = ()) -> DataFrame:
+    """Turn the ``other_fields`` of saved records into columns, typed by all of their values.
+
+    A field of mixed or nested types is text. The map stays only for fields that cannot be columns:
+    those beyond the commonest few hundred, and those whose name, in any case, is taken or reserved.
+    """
+    kind, text = F.col("value.json_type"), F.col("value.text")
+    fitting = {
+        LONG: (kind == "number") & text.try_cast(LONG).isNotNull(),
+        DOUBLE: kind == "number",
+        FLAG: kind == "boolean",
+        TEXT: F.lit(True),
+    }
+    seen = records.select(F.explode(OTHER_FIELDS)).groupBy("key")
+    profile = seen.agg(F.count("*").alias("n"), F.array(*map(F.bool_and, fitting.values())))
+    commonest = profile.orderBy(F.desc("n"), "key").take(MAX_UNDECLARED_COLUMNS + 1)
+    taken, columns = {"", *(name.lower() for name in (*records.columns, *reserved))}, {}
+    for name, _, fits in commonest[:MAX_UNDECLARED_COLUMNS]:
+        if name.lower() not in taken:
+            taken.add(name.lower())
+            columns[name] = F.col(OTHER_FIELDS)[name]["text"].cast(list(fitting)[fits.index(True)])
+    widened = records.withColumns(dict(sorted(columns.items())))
+    if len(columns) == len(commonest):
+        return widened.drop(OTHER_FIELDS)
+    left_over = F.map_filter(OTHER_FIELDS, lambda key, _: ~key.isin(list(columns)))
+    return widened.withColumn(OTHER_FIELDS, left_over)
 
 
 def parse_orders(feed: DataFrame) -> DataFrame:
@@ -155,10 +213,24 @@ def _raw(name: str) -> Column:
     return strict_json.raw(F.col(_PARSED), name)
 
 
+def _sound_raw(name: str) -> Column:
+    return F.when(strict_json.is_object(F.col(_PARSED)), _raw(name))
+
+
+def _value(raw: Column, field: StructField, any_as_text: bool) -> Column:
+    if any_as_text and field.dataType == TEXT:
+        return strict_json.as_text(raw)
+    return strict_json.typed(raw, field.dataType)
+
+
 def _parsed(
     lines: DataFrame, names: Sequence[str], on_bad_line: OnBadLine, allow_nan: bool = False
 ) -> DataFrame:
-    parsed = _parse_once(lines, strict_json.parse_fields(F.col("line_text"), names, allow_nan))
+    fields = strict_json.parse_fields(F.col("line_text"), names, allow_nan)
+    return _sifted(_parse_once(lines, fields), on_bad_line)
+
+
+def _sifted(parsed: DataFrame, on_bad_line: OnBadLine) -> DataFrame:
     is_sound = strict_json.is_object(F.col(_PARSED))
     if on_bad_line == "null":
         return parsed

@@ -46,7 +46,9 @@ def test_from_files_on_disk_to_the_verdict(spark, run, out, small_dir, tmp_path,
 
 def test_analysis_with_other_settings(run, out, small_dir):
     run("ingest-tables", "--data-dir", small_dir)
-    run("analyse", "--control=target", "--target=control", "--reports")
+    run("analyse", "--control=target", "--target=control", "--sorted", "--reports")
+    saved = pq.read_table(out.path_of("enriched_orders"), columns=["customer_id", "order_ts"])
+    assert saved == saved.sort_by([("customer_id", "descending"), ("order_ts", "ascending")])
     swapped = out.read("reports/verdict").selectExpr("metric", "n_control AS n", "-t_stat AS t")
     statement = f"SELECT metric, n_target AS n, t_stat AS t FROM ({sql.statement('ab_lift')})"
     assert_matches_sql(swapped, statement, small_dir)
@@ -109,6 +111,17 @@ def test_query(run, out, small_dir):
     assert_matches_sql(out.read("migration_matrix"), sql.statement("migration_matrix"), small_dir)
 
 
+def test_query_parameters(run, out, small_dir):
+    run("query", "ab_lift", "--data-dir", small_dir, "--set", "metrics=avg_ticket")
+    assert_same_rows(out.read("ab_lift").select("metric"), [("avg_ticket",)])
+    statement = f"SELECT min(customer_id) FROM ({sql.statement('known_orders')})"
+    customer = run_sql(statement, small_dir)[1][0][0]
+    run("query", "lookup_customer", "--data-dir", small_dir, f"--set=customer_id={customer}")
+    assert_same_rows(out.read("lookup_customer").select("customer_id").distinct(), [(customer,)])
+    with pytest.raises(SystemExit, match="takes customer_id, not id"):
+        run("query", "lookup_customer", "--data-dir", small_dir, "--set=id=7")
+
+
 def test_help_lists_the_queries(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])

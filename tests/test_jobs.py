@@ -11,17 +11,18 @@ from unittest import mock
 import pytest
 from pyspark.errors import PySparkException
 
-from orderlift import schemas, workspace
-from orderlift.jobs import analysis, extract, ingest, refresh, upsert
+from orderlift import filesystem, schemas, workspace
+from orderlift.jobs import analysis, extract, ingest, load_check, refresh, upsert
 from orderlift.jobs.end_to_end import files_to_verdict
 from orderlift.jobs.folder import JobFolder
 from orderlift.plans.audience import joined_orders
 from orderlift.queries import sql
+from orderlift.queries.catalog import QUERIES
 from orderlift.sources.keyed_table import KeyedTable
 from orderlift.sources.tables import read_inputs, read_table
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.odd_data import write_odd_folder
-from tests.support import Stop, stopped_before_marker, table
+from tests.support import Stop, physical_plan, stopped_before_marker, table, write_data_folder
 
 DAY = date(2025, 3, 1)
 
@@ -56,6 +57,7 @@ def test_ingest_and_analysis_replace_an_earlier_run(spark, out, small_dir, tmp_p
 
     assert not set(out.read("orders").columns) & set(schemas.PERSONAL_OR_UNUSED_FIELDS)
     assert not any(row.passed for row in out.read("reports/audience_keys").collect())
+    assert out.read("reports/order_keys_failing").where("problem = 'duplicates'").first().record_no
     (export,) = data_files(out.path_of("order_patterns"))
     assert export.read_text().startswith("arm,orders_next,orders_start,n_customers\n")
 
@@ -130,6 +132,72 @@ def test_the_strict_load_caps_first_and_fails_only_on_lines_it_reads(feed, allow
         extract.load_orders(feed, allowed, out, DAY)
 
 
+def test_loads_keep_undeclared_fields(spark, allowed, out):
+    orders = [
+        {"cpf": "000", "record_no": 7, "price": 1, "coupon": "A", "Line_no": 9},
+        {"price": 2.5, "coupon": {"code": "B"}, "gift.wrap": True, "unfilled": None},
+    ]
+    lines = (json.dumps({"customer_id": "c0"} | order) for order in orders)
+    feed = table(spark, enumerate(lines, start=1), schemas.ORDER_FEED)
+    for load in (extract.load_orders, extract.extract_orders):
+        saved = load(feed, allowed, out, DAY).drop(*schemas.KEPT_ORDER_JSON.names, extract.STAMP)
+        assert saved.columns[1:] == ["other_fields", "coupon", "gift.wrap", "price", "record_no"]
+        assert sorted(map(tuple, saved.collect())) == [
+            (1, {"Line_no": ("number", "9")}, "A", None, 1.0, 7),
+            (2, {}, '{"code":"B"}', True, 2.5, None),
+        ]
+
+
+def test_every_field_of_the_feed_is_saved_with_its_type(spark, data_dir):
+    known = f"FROM ({sql.statement('parse_order_feed')}) SEMI JOIN consumers USING (customer_id)"
+    wanted = {row[0] for row in run_sql(known, data_dir)[1]}
+    kinds = {str: "string", bool: "boolean", list: "array", dict: "object"}
+    expected = {
+        (line_no, name): (kinds.get(type(value), "number"), value)
+        for line_no, line in read_table(spark, data_dir, "order_feed").collect()
+        if line_no in wanted
+        for name, value in json.loads(line).items()
+        if value is not None and name not in schemas.PERSONAL_OR_UNUSED_FIELDS
+    }
+    found, fields = {}, QUERIES["ingest_all_fields"](spark, data_dir)
+    for line_no, name, kind, *values, day in fields.collect():
+        (value,) = (value for value in values if value is not None)
+        assert day == DAY and (line_no, name) not in found
+        found[line_no, name] = kind, value if kind in ("string", "number") else json.loads(value)
+    assert found == expected
+
+
+def test_the_load_check_spreads_lines_before_it_parses_them(spark, tmp_path):
+    (tmp_path / "a.json.gz").write_bytes(gzip.compress(b'{"price":NaN}\n'))
+    counts = load_check.check_load(spark, str(tmp_path), partitions=3)
+    plan = physical_plan(counts)
+    assert plan.index("from_json") < plan.index("RoundRobinPartitioning(3)")
+    assert_same_rows(counts, [(1, 0, 0, 0, 1)])
+
+
+def test_a_key_audit_traces_failing_records_to_their_files(spark, tmp_path):
+    order = {"customer_id": "c1", "merchant_id": "m", "order_id": "o", "order_created_at": "t"}
+    orders = [order, order | {"cpf": "000"}, order | {"order_id": None}, {"customer_id": "c9"}]
+    files = [
+        ("c.csv", "consumers", b"customer_id,active,created_at\nc1,true,2024-01-01T00:00Z\n"),
+        ("a.csv", "assignments", b"customer_id,is_target\nc1,target\n,\n,\n"),
+        ("b.csv", "assignments", b"is_target,customer_id\ncontrol,c1\ntarget,c1\n"),
+        ("o.json.gz", "orders", gzip.compress("\n".join(map(json.dumps, orders)).encode())),
+    ]
+    assert_same_rows(
+        QUERIES["ingest_key_violations"](spark, write_data_folder(tmp_path, source_files=files)),
+        [
+            ("assignments", "a.csv", 1, "c1", "duplicates", None, 2),
+            ("assignments", "b.csv", 2, "c1", "duplicates", None, 2),
+            ("assignments", "a.csv", 2, None, "nulls", "customer_id,is_target", None),
+            ("assignments", "a.csv", 3, None, "nulls", "customer_id,is_target", None),
+            ("orders", "o.json.gz", 1, "c1", "duplicates", None, 2),
+            ("orders", "o.json.gz", 2, "c1", "duplicates", None, 2),
+            ("orders", "o.json.gz", 3, "c1", "nulls", "order_id", None),
+        ],
+    )
+
+
 def test_a_merge_can_be_stopped_and_repeated(spark, out, tmp_path):
     folder = write_odd_folder(tmp_path / "odd")
     orders, feed = (read_table(spark, folder, name) for name in ("delivery_orders", "order_feed"))
@@ -181,6 +249,26 @@ def test_a_keyed_table_follows_its_upserts_through_compaction(spark, tmp_path):
     assert folders == {"version=3", "version=4"}
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_base(spark, tmp_path):
+    base = spark.range(50_000).selectExpr("id AS k", "xxhash64(id) AS v")
+    writer = KeyedTable(spark, str(tmp_path), ["k"], base.schema, max_folders=3)
+    writer.replace(base)
+    for version in range(1, 5):
+        writer.upsert(table(spark, [(0, version), (version, version)], base.schema), version)
+    current = KeyedTable(spark, str(tmp_path), ["k"], base.schema).read()
+    folders = {str(Path(file).parent).split("kind=")[1] for file in current.inputFiles()}
+    assert folders == {"full/version=0", "since_1/version=4"}
+    assert_same_rows(current.where("k < 5"), [(0, 4), (1, 1), (2, 2), (3, 3), (4, 4)])
+    assert current.count() == 50_000
+
+
+def test_staged_copies_are_registered_for_removal(spark):
+    folder = Path(workspace.new_folder(spark, "copies")).parent
+    system, location = filesystem._locate(spark, str(folder))
+    assert not list(folder.iterdir())
+    assert system.cancelDeleteOnExit(location)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     (file,) = workspace.materialize(spark.range(0, 3, 1, 1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
