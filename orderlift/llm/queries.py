@@ -22,12 +22,15 @@ from orderlift.llm.quality_model import score_quality, train_quality_model
 from orderlift.llm.quality_rules import BASE_RULES, apply_rules
 from orderlift.llm.simhash import near_duplicate_groups
 from orderlift.llm.substring_dedup import remove_repeated_substrings
+from orderlift.operators.skew import spread_if_lopsided
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 QUERY_ID_STEP = 100
 QUALITY_FOLDS = 5
 MIN_QUALITY_SCORE = 0.3
+# One task gets through this many documents in a few seconds.
+DOCUMENTS_PER_TASK = 2_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -35,6 +38,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(filesystem.join(data_dir, f"{name}.parquet"))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt out to all cores if they lie in too few pieces to keep them busy."""
+    return spread_if_lopsided(read_table(spark, data_dir), "doc_id", DOCUMENTS_PER_TASK)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -48,7 +56,7 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens, as one row per piece."""
-    return packing_plan(read_table(spark, data_dir))
+    return packing_plan(read_documents(spark, data_dir))
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +80,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.concat_ws(",", labels)
 
     direct = [detector.kind for detector in DETECTORS]
-    return pii.sanitize(read_table(spark, data_dir).select("doc_id", "text")).select(
+    return pii.sanitize(read_documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in direct),
         F.sha2(listing(direct), 256).alias("base_sha256"),
@@ -82,7 +90,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the licence families found and confirmed, and the paragraphs behind them."""
-    docs = read_table(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     scanned = licenses.scan_licenses(docs, licenses.train_license_model(docs))
     return scanned.select("doc_id", "licenses", "findings")
 
@@ -94,7 +102,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     base_rules = F.lit([rule.name for rule in BASE_RULES])
-    return apply_rules(read_table(spark, data_dir)).select(
+    return apply_rules(read_documents(spark, data_dir)).select(
         "doc_id",
         *(f"counts.{name}" for name in counts),
         F.arrays_overlap("failed_rules", base_rules).alias("base_failed"),
@@ -106,7 +114,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's learned quality. The fifth that is ``held_out`` is never learned from."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % QUALITY_FOLDS == 0
-    docs = read_table(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     known = labels.select("doc_id", F.col("quality").alias("label"))
     return score_quality(docs, train_quality_model(docs, known, metadata=["n_chars"])).select(
@@ -119,14 +127,14 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id among its near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, data_dir))
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     encoding = BytePairEncoding.from_file(tokenizer_file(BYTE_RANKS))
-    return encoding.round_trip(read_table(spark, data_dir)).select(
+    return encoding.round_trip(read_documents(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -136,13 +144,13 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier line, exactly or nearly."""
-    cleaned = remove_repeated_lines(read_table(spark, data_dir).select("doc_id", "text"))
+    cleaned = remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
     return cleaned.withColumn("n_removed_lines", F.size("removed_lines").cast("long"))
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the long lines and passages that occurred before, and their spans."""
-    cleaned = remove_repeated_substrings(read_table(spark, data_dir).select("doc_id", "text"))
+    cleaned = remove_repeated_substrings(read_documents(spark, data_dir).select("doc_id", "text"))
     zero = F.lit(0).cast("long")
     chars = F.aggregate("removed_spans", zero, lambda total, x: total + x["end"] - x["start"])
     return cleaned.withColumn("n_removed_chars", chars)
