@@ -16,7 +16,7 @@ from orderlift.llm.execution import settle
 from orderlift.llm.line_dedup import remove_repeated_lines
 from orderlift.llm.pii import sanitize
 from orderlift.llm.quality_rules import apply_rules
-from orderlift.llm.queries import packing_plan, read_table
+from orderlift.llm.queries import packing_plan, read_documents
 from orderlift.llm.simhash import drop_near_duplicates
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -63,7 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents. Each result is saved as Parquet and read again."""
-    docs = read_table(spark, sf_dir)
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
