@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import string
 import unicodedata
+from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import pairwise, repeat
 
@@ -13,101 +14,106 @@ import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
-from orderlift.llm.kernels.workers import list_array
+# A span is a start offset in the high half of a long, and an end offset in the low half.
+_HALF = 32
+_PASSAGE_FIELDS = ("span", "high", "low")
+_UNIT_FIELDS = (*_PASSAGE_FIELDS, "anchor", "anchor_uses")
+_PUNCTUATION = string.punctuation.encode()
 
-UNITS_TYPE = "struct<starts array<int>, ends array<int>, highs array<long>, lows array<long>>"
+PASSAGES_TYPE = f"array<struct<{' long, '.join(_PASSAGE_FIELDS)} long>>"
+UNITS_TYPE = f"array<struct<{' long, '.join(_UNIT_FIELDS)} long>>"
 CUT_TYPE = "struct<text string, spans array<struct<start int, end int>>>"
 
-_SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
-_PUNCTUATION = string.punctuation.encode()
 
-WordRanges = list[tuple[int, int]]
+class _Words:
+    """The hashes of a text's normalised words, and the words' offsets in the original."""
+
+    def __init__(self, text: str) -> None:
+        self.hashes = _word_hashes(text)
+        self.starts, self.ends = _word_offsets(text)
+
+    def hashed(self, ranges: Collection[tuple[int, int]]) -> np.ndarray:
+        """A row for each range of words: its span, and the two halves of its digest."""
+        words = memoryview(self.hashes)
+        digests = b"".join([xxhash.xxh3_128_digest(words[a:b]) for a, b in ranges])
+        first, after = np.array(list(ranges), np.int64).reshape(-1, 2).T
+        spans = self.starts[first] << _HALF | self.ends[after - 1]
+        return np.column_stack([spans, np.frombuffer(digests, np.int64).reshape(-1, 2)])
 
 
 @dataclass(frozen=True)
 class Units:
-    """Two kinds of units: what lies between separators, and any ``passage_words`` words in a row."""
+    """What lies between separators, and the runs of overlapping passages that share an anchor."""
 
     separator: str
     min_words: int
     passage_words: int | None
 
-    def anchors(self, texts: pa.Array) -> pa.ListArray:
-        """The distinct anchors of each text's passages."""
-        found = (self._anchors(self._stretches(_word_hashes(text))) for text in texts.to_pylist())
-        return list_array([np.unique(anchors) for anchors in found], np.int64)
-
-    def digests(self, rows: pa.StructArray) -> pa.StructArray:
-        """The offsets and 128-bit digests of the units of each ``text`` that can have a copy.
-
-        A passage has none if its anchor is among the text's ``own_anchors``, which no other text
-        has, and occurs only once in this one.
-        """
-        columns: dict[str, list] = {"starts": [], "ends": [], "highs": [], "lows": []}
-        for text, own in zip(rows.field("text").to_pylist(), rows.field("own_anchors").to_pylist()):
-            hashes, (starts, ends) = _word_hashes(text), _word_offsets(text)
-            ranges = sorted({*self._separated(text, starts), *self._passages(hashes, own or [])})
-            words = memoryview(hashes)
-            packed = b"".join([xxhash.xxh3_128_digest(words[a:b]) for a, b in ranges])
-            digests = np.frombuffer(packed, np.int64)
-            first, after = np.array(ranges, np.int64).reshape(-1, 2).T
-            found = starts[first], ends[after - 1], digests[::2], digests[1::2]
-            for column, values in zip(columns.values(), found):
-                column.append(values)
-        lists = map(list_array, columns.values(), (np.int32, np.int32, np.int64, np.int64))
-        return pa.StructArray.from_arrays(list(lists), list(columns))
-
-    def _separated(self, text: str, starts: np.ndarray) -> WordRanges:
+    def of_texts(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's units. ``anchor_uses`` counts a run's anchor in its text, and is else 0."""
+        found = []
+        for text in texts.to_pylist():
+            words = _Words(text)
+            units = dict.fromkeys(self._separated(text, words), (0, 0)) | self._runs(words)
+            anchors = np.array(list(units.values()), np.int64).reshape(-1, 2)
+            found.append(np.hstack([words.hashed(units), anchors]))
+        return _struct_lists(found, _UNIT_FIELDS)
+
+    def passages(self, rows: pa.StructArray) -> pa.ListArray:
+        """The single passages of each ``text`` that lie within one of its ``spans``."""
+        found, size = [], self.passage_words
+        for text, spans in zip(rows.field("text").to_pylist(), rows.field("spans")):
+            words, (starts, ends) = _Words(text), np.divmod(spans.values.to_numpy(), 1 << _HALF)
+            bounds = zip(words.starts.searchsorted(starts), words.starts.searchsorted(ends))
+            firsts = (at for first, after in bounds for at in range(first, after - size + 1))
+            found.append(words.hashed([(first, first + size) for first in firsts]))
+        return _struct_lists(found, _PASSAGE_FIELDS)
+
+    def _separated(self, text: str, words: _Words) -> list[tuple[int, int]]:
         breaks = [match.start() for match in re.finditer(self.separator, text)]
-        edges = np.searchsorted(starts, [0, *breaks, len(text)]).tolist()
+        edges = words.starts.searchsorted([0, *breaks, len(text)]).tolist()
         return [(a, b) for a, b in pairwise(edges) if b - a >= self.min_words]
 
-    def _passages(self, hashes: np.ndarray, own_anchors: list[int]) -> WordRanges:
-        if self.passage_words is None:
-            return []
-        stretches = self._stretches(hashes)
-        ordered = np.sort(stretches)
-        unique = set(own_anchors).difference(ordered[1:][ordered[1:] == ordered[:-1]].tolist())
-        anchors, of_passage = np.unique(self._anchors(stretches), return_inverse=True)
-        is_shared = np.array([anchor not in unique for anchor in anchors.tolist()], bool)
-        firsts = np.flatnonzero(is_shared[of_passage]).tolist()
-        return [(first, first + self.passage_words) for first in firsts]
-
-    @property
-    def _stretch_words(self) -> int:
-        return max(self.passage_words * 2 // 5, 1)
-
-    def _stretches(self, hashes: np.ndarray) -> np.ndarray:
-        """A hash of every stretch of words that is two fifths of a passage long."""
-        totals = np.append(0, np.cumsum(hashes))
-        return totals[self._stretch_words :] - totals[: -self._stretch_words]
-
-    def _anchors(self, stretches: np.ndarray) -> np.ndarray:
-        """Each passage's anchor, the smallest hash of its stretches. Neighbours mostly share it."""
-        width = self.passage_words - self._stretch_words + 1
-        if len(stretches) < width:
-            return stretches[:0]
-        return sliding_window_view(stretches, len(stretches) - width + 1).min(axis=0)
+    def _runs(self, words: _Words) -> dict[tuple[int, int], tuple[int, int]]:
+        """A passage's anchor is the smallest hash of its stretches of two fifths its length."""
+        if self.passage_words is None or len(words.hashes) < self.passage_words:
+            return {}
+        n_passages = len(words.hashes) - self.passage_words + 1
+        stretch = max(self.passage_words * 2 // 5, 1)
+        totals = np.append(0, np.cumsum(words.hashes))
+        stretches = totals[stretch:] - totals[:-stretch]
+        anchors = sliding_window_view(stretches, n_passages).min(axis=0)
+        edges = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist(), n_passages]
+        anchors, ordered = anchors[edges[:-1]], np.sort(stretches)
+        uses = ordered.searchsorted(anchors, "right") - ordered.searchsorted(anchors)
+        ranges = ((first, after + self.passage_words - 1) for first, after in pairwise(edges))
+        return dict(zip(ranges, zip(anchors.tolist(), uses.tolist())))
 
 
 def cut_units(rows: pa.StructArray) -> pa.StructArray:
-    """Each ``text`` without the ranges from ``starts`` to ``ends``, and those ranges merged."""
-    texts = rows.field("text").to_pylist()
+    """Each ``text`` without its ``spans``, and those spans merged; null for a null text."""
     results = [
-        None if text is None else _cut(text, starts.values.to_numpy(), ends.values.to_numpy())
-        for text, starts, ends in zip(texts, rows.field("starts"), rows.field("ends"))
+        None if text is None else _cut(text, spans.values.to_numpy())
+        for text, spans in zip(rows.field("text").to_pylist(), rows.field("spans"))
     ]
-    return pa.array(results, pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)}))
+    span = pa.struct({"start": pa.int32(), "end": pa.int32()})
+    return pa.array(results, pa.struct({"text": pa.string(), "spans": pa.list_(span)}))
 
 
-def _cut(text: str, starts: np.ndarray, ends: np.ndarray) -> dict:
-    starts, ends = np.sort(starts), np.sort(ends)
+def _cut(text: str, spans: np.ndarray) -> dict:
+    starts, ends = np.sort(np.divmod(spans, 1 << _HALF))
     apart = starts[1:] > ends[:-1]
     starts, ends = starts[np.append(True, apart)].tolist(), ends[np.append(apart, True)].tolist()
     left = "".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
     return {"text": left, "spans": list(zip(starts, ends))}
 
 
+def _struct_lists(tables: list[np.ndarray], names: tuple[str, ...]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, tables)], dtype=np.int32)
+    rows = np.vstack([np.empty((0, len(names)), np.int64), *tables])
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(rows.T), names))
+
+
 def _word_hashes(text: str) -> np.ndarray:
     words = unicodedata.normalize("NFC", text).casefold().encode().split()
     bare = map(bytes.strip, words, repeat(_PUNCTUATION))

@@ -2,11 +2,12 @@
 
 The digests of all units are grouped over the whole corpus. The earliest occurrence of each stays,
 and the others are cut out. Units are lines or paragraphs. Those alone miss a passage pasted into
-the middle of a line, so every run of so many words is a unit too.
+the middle of a line, so every passage of so many words counts as a unit too.
 
-Hashing all of those runs would shuffle a row per word. So each gets an anchor by winnowing
-(Schleimer, Wilkerson and Aiken, SIGMOD 2003), which about sixteen neighbours share. Equal runs have
-equal anchors, so the runs whose anchor occurs once in the corpus can be skipped without any loss.
+Hashing each of those would shuffle a row per word. So a passage gets an anchor by winnowing
+(Schleimer, Wilkerson and Aiken, SIGMOD 2003), and the run of about sixteen neighbours that share it
+is hashed as one. Equal passages have equal anchors. A run that is no copy of an earlier one can
+therefore hold a repeat only if a different run has its anchor, and only then is it taken apart.
 """
 
 from __future__ import annotations
@@ -16,10 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlift.llm.arrays import positions, with_computed
 from orderlift.llm.documents import Carried, document_key, whole_text
-from orderlift.llm.execution import batch_function, settle
-from orderlift.llm.kernels.units import CUT_TYPE, UNITS_TYPE, Units, cut_units
+from orderlift.llm.execution import batch_function, lookup, settle
+from orderlift.llm.kernels.units import CUT_TYPE, PASSAGES_TYPE, UNITS_TYPE, Units, cut_units
 
 SEPARATORS = {"line": r"\n", "paragraph": r"\n[ \t\r]*\n"}
 
@@ -48,52 +48,55 @@ def remove_repeated_substrings(
     scheme = Units(SEPARATORS[unit], min_words, passage_words)
     table = Carried(docs)
     rows = table.rows.withColumn("key", document_key(*map(table.column, rank_by)))
-    repeats = settle(_later_occurrences(settle(_hashed_units(rows, scheme))))
+    texts = rows.select("key", whole_text().alias("text"))
+    of_text = batch_function(scheme.of_texts, UNITS_TYPE)(F.col("text"))
+    units = settle(texts.select("key", of_text.alias("units")))
+    firsts = settle(_earliest(units))
+    repeats = _all_but(firsts, units)
+    if passage_words is not None:
+        passages = settle(_contested_passages(firsts, texts, scheme))
+        both = repeats.union(_all_but(_earliest(passages), passages))
+        repeats = both.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
     # Only the texts that lose something go to Python.
-    losing = F.when(F.col("starts").isNotNull(), whole_text()).alias("text")
-    cut = batch_function(cut_units, CUT_TYPE)(F.struct(losing, "starts", "ends"))
+    losing = F.when(F.col("spans").isNotNull(), whole_text()).alias("text")
+    cut = batch_function(cut_units, CUT_TYPE)(F.struct(losing, "spans"))
     return table.restore(
-        rows.join(repeats, "key", "left").withColumn("cut", cut),
+        rows.join(settle(repeats), "key", "left").withColumn("cut", cut),
         text=F.coalesce("cut.text", "text"),
         removed_spans=F.coalesce("cut.spans", F.array()),
     )
 
 
-def _hashed_units(rows: DataFrame, scheme: Units) -> DataFrame:
-    """Per document ``key``, the offsets and digests of its units, as arrays in text order."""
-    texts = rows.select("key", F.xxhash64("key").alias("owner"), whole_text().alias("text"))
-    if scheme.passage_words is None:
-        texts = texts.withColumn("own_anchors", F.lit(None).cast("array<long>"))
-    else:
-        texts = texts.join(settle(_own_anchors(texts, scheme)), "owner", "left")
-    units = batch_function(scheme.digests, UNITS_TYPE)(F.struct("text", "own_anchors"))
-    return texts.select("key", units.alias("units")).select("key", "units.*")
+def _earliest(units: DataFrame) -> DataFrame:
+    """The first unit with each digest, and its document's ``key``. Copies merge within a task."""
+    each = units.select("key", F.inline("units"))
+    place = F.struct(*each.drop("high", "low").columns)
+    return each.groupBy("high", "low").agg(F.min(place).alias("first")).select("first.*")
 
 
-def _own_anchors(texts: DataFrame, scheme: Units) -> DataFrame:
-    """The anchors that only one text has. The shared ones, which may be hot, need no way back."""
-    anchors = batch_function(scheme.anchors, "array<long>")(F.col("text"))
-    seen = texts.select("owner", F.explode(anchors).alias("anchor")).groupBy("anchor")
-    once = seen.agg(F.count("*").alias("texts"), F.min("owner").alias("owner")).where("texts = 1")
-    return once.groupBy("owner").agg(F.collect_list("anchor").alias("own_anchors"))
+def _all_but(firsts: DataFrame, units: DataFrame) -> DataFrame:
+    """Per document that has any, the ``spans`` of the units that are not the first of their kind.
 
-
-def _later_occurrences(units: DataFrame) -> DataFrame:
-    """Per document that has any, the ``starts`` and ``ends`` of the units that occurred before.
-
-    Only each digest's earliest place is sent back to its document, and all other units there are
-    repeats. So the copies of a unit merge within each task, and never meet in a join.
+    Only the first ones are sent back to their documents, so a unit's copies never meet in a join.
     """
-    each = F.posexplode(F.arrays_zip("highs", "lows")).alias("number", "digest")
-    by_digest = units.select("key", each).groupBy("digest.highs", "digest.lows")
-    earliest = by_digest.agg(F.min(F.struct("key", "number")).alias("place")).select("place.*")
-    staying = earliest.groupBy("key").agg(F.collect_list("number").alias("staying"))
-    offsets = units.select("key", "starts", "ends").dropDuplicates(["key"])
-    others = F.array_except(positions(F.col("starts")), F.coalesce("staying", F.array()))
-    judged = with_computed(offsets.join(staying, "key", "left"), going=others)
-    return judged.where(F.size("going") > 0).select(
-        "key",
-        F.transform("going", lambda number: F.col("starts")[number]).alias("starts"),
-        F.transform("going", lambda number: F.col("ends")[number]).alias("ends"),
-    )
+    every = units.select("key", F.col("units.span").alias("every")).dropDuplicates(["key"])
+    staying = F.coalesce("spans", F.array())
+    judged = every.join(_by_document(firsts), "key", "left")
+    losing = judged.where(F.size("every") > F.size(staying))
+    return losing.select("key", F.array_except("every", staying).alias("spans"))
+
+
+def _contested_passages(firsts: DataFrame, texts: DataFrame, scheme: Units) -> DataFrame:
+    """As ``units``, the passages of those distinct runs whose anchor is used more than once."""
+    runs = firsts.where(F.col("anchor_uses") > 0)
+    uses = runs.groupBy("anchor").agg(F.sum("anchor_uses").alias("uses"))
+    shared = uses.where(F.col("uses") > 1).select("anchor")
+    contested = settle(_by_document(lookup(runs, shared, ["anchor"], "left_semi", spread_by="key")))
+    passages = batch_function(scheme.passages, PASSAGES_TYPE)(F.struct("text", "spans"))
+    opened = texts.dropDuplicates(["key"]).join(contested, "key")
+    return opened.select("key", passages.alias("units"))
+
+
+def _by_document(units: DataFrame) -> DataFrame:
+    return units.groupBy("key").agg(F.collect_list("span").alias("spans"))
