@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import struct
 
 import pyarrow as pa
@@ -10,25 +11,37 @@ from tokenizers import Tokenizer
 from orderlift.llm.kernels.workers import Memo
 
 ID_BYTES = 4
-# If a tokenizer gives this text the ids of its single words, it ignores white space.
-_PROBE = "It's  one\ttext of the\r\n\nyear 20 25 , with\x0bwhite\x0cspace ! ? "
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
+# A tokenizer must give this text the same ids word by word as at once, or is not used that way.
+_PROBE = "It's  one\ttext, of THE\r\n\nyear 20 25 , with\x0bwhite\x0cspace!? Über Façades: iPod..."
 
 
 class PieceCutter:
     """Texts to pieces of ids, each packed as little-endian unsigned 32-bit numbers.
 
-    With a tokenizer that ignores white space, each distinct word is tokenised only once.
+    With a tokenizer that ignores white space, each distinct word is tokenised only once. Most of
+    that time would go into normalising and splitting it, so the tokenizer is asked ahead what those
+    steps make of each Latin letter, and plain words go straight to its model.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int, capacity: int) -> None:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end = struct.pack("<I", end_id)
+        self._model = self._tokenizer.model
+        self._end = _packed([end_id])
         self._piece_bytes = capacity * ID_BYTES
-        self._word_ids = Memo(self._at_once)
-        by_word = self._word_by_word(_PROBE.encode()) == self._at_once(_PROBE.encode())
-        self._encode = self._word_by_word if by_word else self._at_once
+        self._word_ids = Memo(self._one_word)
+        self._spellings = _spellings(self._tokenizer)
+        self._encode = self._at_once
+        if self._spellings:
+            letters = "".join(map(chr, self._spellings))
+            self._plain = re.compile(f"([{letters}]*)([.,:;!?]*)").fullmatch
+            added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+            would_miss = any(self._plain(token) or token.split() != [token] for token in added)
+            probe = _PROBE.encode()
+            if not would_miss and self._word_by_word(probe) == self._at_once(probe):
+                self._encode = self._word_by_word
 
     def cut(self, texts: pa.Array) -> pa.ListArray:
         step = self._piece_bytes
@@ -37,8 +50,27 @@ class PieceCutter:
         return pa.array(pieces, pa.list_(pa.binary()))
 
     def _at_once(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return _packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
     def _word_by_word(self, text: bytes) -> bytes:
         return b"".join(map(self._word_ids.__getitem__, text.split()))
+
+    def _one_word(self, word: bytes) -> bytes:
+        plain = self._plain(word.decode())
+        if not plain or not plain[1]:
+            return self._at_once(word)
+        tokens = self._model.tokenize(plain[1].translate(self._spellings))
+        return _packed([token.id for token in tokens]) + self._word_ids[plain[2].encode()]
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model is given for each letter that stays in one piece with its neighbours."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+    normalise, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    pieces = {ord(letter): split(normalise(f"a{letter}a")) for letter in _LATIN_LETTERS}
+    return {letter: found[0][0][1:-1] for letter, found in pieces.items() if len(found) == 1}
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import count
 from typing import Any
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 SLICE_BYTES = 4 << 20
-MEMO_ENTRIES = 1_000_000
+MEMO_ENTRIES = 650_000
 LONGEST_MEMO_KEY = 40
 
 
@@ -46,15 +47,19 @@ class PerWorker:
 
 
 class Memo(dict):
-    """A function's results for short keys. It starts afresh when it is full."""
+    """A function's results for the first short keys that it meets, which include the frequent ones.
+
+    After many more misses than it has room for, it starts afresh, in case the texts have changed.
+    """
 
     def __init__(self, compute: Callable[[Any], bytes]) -> None:
         self._compute = compute
+        self._misses = count(1)
 
     def __missing__(self, key: str | bytes) -> bytes:
         value = self._compute(key)
-        if len(key) <= LONGEST_MEMO_KEY:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
+        if next(self._misses) % (8 * MEMO_ENTRIES) == 0:
+            self.clear()
+        if len(self) < MEMO_ENTRIES and len(key) <= LONGEST_MEMO_KEY:
             self[key] = value
         return value

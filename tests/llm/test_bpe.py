@@ -97,6 +97,8 @@ def test_a_vocabulary_needs_every_byte():
 def test_the_memo_stays_bounded(monkeypatch):
     monkeypatch.setattr(workers, "MEMO_ENTRIES", 3)
     memo = workers.Memo(str.encode)
-    keys = [*"abcdefg", "x" * 100]
+    keys = ["x" * 100, *"abcdefg"]
     assert [memo[key] for key in keys] == [key.encode() for key in keys]
-    assert list(memo) == ["g"]
+    assert list(memo) == ["a", "b", "c"]
+    assert {memo["z"] for _ in range(30)} == {b"z"}
+    assert list(memo) == ["z"]

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from orderlift.llm import packing, queries
 from orderlift.llm.kernels.best_fit import best_fit, pack_group
+from orderlift.llm.kernels.pieces import PieceCutter
 from tests.compare import assert_same_rows
 from tests.llm import samples
 from tests.support import table
@@ -52,6 +53,18 @@ def test_each_item_goes_into_the_fullest_bin_with_room(sizes):
     assert sorted(fills.values()) == plain_best_fit(sizes, 20)
 
 
+@pytest.mark.parametrize("added", [[], ["ab"], ["a b"]])
+def test_words_get_the_ids_that_they_have_within_their_text(added):
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file(queries.PACKING_TOKENIZER))
+    tokenizer.add_tokens(added)
+    rng = random.Random(6)
+    letters = [*map(chr, range(0x400)), *"ab .,!?'s" * 60, "<|endoftext|>"]
+    texts = ["".join(rng.choices(letters, k=rng.randrange(8))) for _ in range(20_000)]
+    found = PieceCutter(tokenizer.to_str(), 0, 2048).cut(pa.array(texts)).flatten().to_pylist()
+    expected = ([*tokenizer.encode(text, add_special_tokens=False).ids, 0] for text in texts)
+    assert found == [struct.pack(f"<{len(ids)}I", *ids) for ids in expected]
+
+
 def test_every_piece_is_placed_once(spark, mixed_rows, tmp_path):
     rows = [*mixed_rows, (3000, "a " * 2047), (3001, "a " * 2048)]
     folder = samples.write_corpus(tmp_path, documents=rows)
