@@ -88,7 +88,7 @@ def train_license_model(
     labelled = [(UNKNOWN, text) for text in LOOKALIKES]
     labelled += [(family, text) for family, texts in templates.items() for text in texts]
     wording = [text for _, text in labelled] + [*LEAD_INS, *ENDINGS]
-    parsed = spark.range(1).select(F.transform(F.lit(wording), _grams)).first()[0]
+    parsed = spark.range(0, 1, 1, 1).select(F.transform(F.lit(wording), _grams)).first()[0]
     vocabulary = sorted({gram for grams in parsed for gram in grams})
     pairs: dict[str, list] = {family: [] for family in templates}
     for (family, _), grams in zip(labelled[len(LOOKALIKES) :], parsed[len(LOOKALIKES) :]):
