@@ -22,8 +22,15 @@ def document_key(*rank: Column) -> Column:
     repeated id neither mixes up documents in a join nor sends them all to one task.
     """
     order = [part for value in (*rank, F.col("doc_id")) for part in (value.isNull(), value)]
-    fields = [part.alias(f"order_{place}") for place, part in enumerate(order[:-1])]
-    return F.struct(*fields, F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    names = [*(f"order_{place}" for place in range(len(order) - 1)), "doc_id", "text_hash"]
+    # Saved fields come back nullable. Were these not, a join would cast the key and shuffle again.
+    values = (F.nullif(part, F.lit(None)) for part in (*order, F.xxhash64(whole_text())))
+    return F.struct(*(value.alias(name) for value, name in zip(values, names)))
+
+
+def per_document(rows: DataFrame, aggregate: Column) -> DataFrame:
+    """An aggregate per ``key``. Spark sorts to gather lists, which a leading number speeds up."""
+    return rows.groupBy(F.xxhash64("key").alias("key_hash"), "key").agg(aggregate).drop("key_hash")
 
 
 class Carried:

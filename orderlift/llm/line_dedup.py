@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlift.llm import edit_join
 from orderlift.llm.arrays import let, positions, with_computed
-from orderlift.llm.documents import WHITE_SPACE, Carried, document_key, whole_text
+from orderlift.llm.documents import WHITE_SPACE, Carried, document_key, per_document, whole_text
 from orderlift.llm.execution import settle
+from orderlift.operators.reshape import stacked
 
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 3, min_chars: int = 32) -> DataFrame:
@@ -28,11 +32,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 3, min_chars: int =
     rows = table.rows.withColumn("key", document_key())
     firsts = settle(_first_occurrences(rows, max_edits, min_chars))
     members = settle(_with_text(settle(edit_join.in_shared_buckets(firsts)), rows))
-    near_copies = edit_join.with_earlier_match(members, max_edits)
-    staying = firsts.join(near_copies, "place", "left_anti")
-    by_document = staying.groupBy(F.col("place.key").alias("key")).agg(
-        F.collect_list("place.number").alias("staying")
-    )
+    by_document = _staying(firsts, edit_join.with_earlier_match(members, max_edits))
 
     lines = F.col("lines")
     split = with_computed(rows.join(settle(by_document), "key", "left"), lines=_lines())
@@ -79,9 +79,19 @@ def _with_text(candidates: DataFrame, rows: DataFrame) -> DataFrame:
     return found.select(F.struct("key", "number").alias("place"), "bucket", "indexed", "line")
 
 
+def _staying(firsts: DataFrame, near_copies: DataFrame) -> DataFrame:
+    """Per document ``key``, the numbers of its first occurrences that are no near copies."""
+    places = stacked("role", {"first": firsts.select("place"), "copy": near_copies})
+    first, copy = (F.when(F.col("role") == role, F.col("number")) for role in ("first", "copy"))
+    staying = F.array_except(F.collect_list(first), F.collect_set(copy)).alias("staying")
+    return per_document(places.select("role", "place.*"), staying)
+
+
 def _lines() -> Column:
     return F.split(whole_text(), "\n")
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(WHITE_SPACE))
+    # Trimming walks the whole line, and few lines need it.
+    padded = reduce(operator.or_, (line.startswith(x) | line.endswith(x) for x in WHITE_SPACE))
+    return F.when(padded, F.btrim(line, F.lit(WHITE_SPACE))).otherwise(line)

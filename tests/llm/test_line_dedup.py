@@ -10,12 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from orderlift.llm import edit_join, queries
+from orderlift.llm import edit_join, line_dedup, queries
+from orderlift.llm.documents import document_key
+from orderlift.llm.execution import settle
 from orderlift.llm.kernels.edit_distance import within_edits
 from orderlift.llm.line_dedup import remove_repeated_lines
 from tests.compare import assert_same_rows
 from tests.llm import samples
-from tests.support import table
+from tests.support import physical_plan, table
 
 
 def is_close(one: str, other: str, edits: int) -> bool:
@@ -98,3 +100,12 @@ def test_lines_from_one_template_are_not_compared_pair_by_pair(spark):
     lines = [f"A session was opened with the key {rng.getrandbits(128):032x}." for _ in range(500)]
     crowded = table(spark, enumerate(lines), "place long, line string")
     assert edit_join._narrowed(crowded.withColumn("bucket", F.lit(1)), 3).isEmpty()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_fetching_the_candidates_lines_shuffles_the_texts_once(spark, small_dir):
+    rows = queries.read_table(spark, small_dir).withColumn("key", document_key())
+    candidates = rows.selectExpr("struct(key, 0 AS number) AS place", "1 bucket", "true indexed")
+    fetched = line_dedup._with_text(settle(candidates), rows)
+    assert physical_plan(fetched).count("Exchange") == 2
+    assert len(fetched.collect()) == rows.count()
