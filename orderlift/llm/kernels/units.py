@@ -37,8 +37,11 @@ class _Words:
         words = memoryview(self.hashes)
         digests = b"".join([xxhash.xxh3_128_digest(words[a:b]) for a, b in ranges])
         first, after = np.array(list(ranges), np.int64).reshape(-1, 2).T
-        spans = self.starts[first] << _HALF | self.ends[after - 1]
-        return np.column_stack([spans, np.frombuffer(digests, np.int64).reshape(-1, 2)])
+        halves = np.frombuffer(digests, np.int64).reshape(-1, 2)
+        return np.column_stack([self.spans(first, after), halves])
+
+    def spans(self, first: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return self.starts[first] << _HALF | self.ends[after - 1]
 
 
 @dataclass(frozen=True)
@@ -60,13 +63,18 @@ class Units:
         return _struct_lists(found, _UNIT_FIELDS)
 
     def passages(self, rows: pa.StructArray) -> pa.ListArray:
-        """The single passages of each ``text`` that lie within one of its ``spans``."""
+        """The single passages of each ``text`` that lie within one of its ``spans``.
+
+        They all have one length, so a digest can be two fixed odd-weighted sums of word hashes.
+        """
         found, size = [], self.passage_words
+        weights = _word_hashes(" ".join(map(str, range(2 * size)))).reshape(2, size) | 1
         for text, spans in zip(rows.field("text").to_pylist(), rows.field("spans")):
             words, (starts, ends) = _Words(text), np.divmod(spans.values.to_numpy(), 1 << _HALF)
             bounds = zip(words.starts.searchsorted(starts), words.starts.searchsorted(ends))
-            firsts = (at for first, after in bounds for at in range(first, after - size + 1))
-            found.append(words.hashed([(first, first + size) for first in firsts]))
+            firsts = np.concatenate([np.arange(first, after - size + 1) for first, after in bounds])
+            digests = sliding_window_view(words.hashes, size)[firsts] @ weights.T
+            found.append(np.column_stack([words.spans(firsts, firsts + size), digests]))
         return _struct_lists(found, _PASSAGE_FIELDS)
 
     def _separated(self, text: str, words: _Words) -> list[tuple[int, int]]:

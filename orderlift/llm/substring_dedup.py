@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlift.llm.documents import Carried, document_key, whole_text
+from orderlift.llm.documents import Carried, document_key, per_document, whole_text
 from orderlift.llm.execution import batch_function, lookup, settle
 from orderlift.llm.kernels.units import CUT_TYPE, PASSAGES_TYPE, UNITS_TYPE, Units, cut_units
 
@@ -99,4 +99,4 @@ def _contested_passages(firsts: DataFrame, texts: DataFrame, scheme: Units) -> D
 
 
 def _by_document(units: DataFrame) -> DataFrame:
-    return units.groupBy("key").agg(F.collect_list("span").alias("spans"))
+    return per_document(units, F.collect_list("span").alias("spans"))
