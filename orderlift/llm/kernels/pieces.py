@@ -12,6 +12,7 @@ from orderlift.llm.kernels.workers import Memo
 
 ID_BYTES = 4
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
+_TRAILING_SIGNS = b'.,:;!?)]}"#$%&*'
 # A tokenizer must give this text the same ids word by word as at once, or is not used that way.
 _PROBE = "It's  one\ttext, of THE\r\n\nyear 20 25 , with\x0bwhite\x0cspace!? Über Façades: iPod..."
 
@@ -36,9 +37,10 @@ class PieceCutter:
         self._encode = self._at_once
         if self._spellings:
             letters = "".join(map(chr, self._spellings))
-            self._plain = re.compile(f"([{letters}]*)([.,:;!?]*)").fullmatch
+            self._plain = re.compile(f"[{letters}]+").fullmatch
             added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-            would_miss = any(self._plain(token) or token.split() != [token] for token in added)
+            in_words = set(letters + _TRAILING_SIGNS.decode())
+            would_miss = any(set(token) <= in_words or token.split() != [token] for token in added)
             probe = _PROBE.encode()
             if not would_miss and self._word_by_word(probe) == self._at_once(probe):
                 self._encode = self._word_by_word
@@ -56,11 +58,14 @@ class PieceCutter:
         return b"".join(map(self._word_ids.__getitem__, text.split()))
 
     def _one_word(self, word: bytes) -> bytes:
-        plain = self._plain(word.decode())
-        if not plain or not plain[1]:
+        stem = word.rstrip(_TRAILING_SIGNS)
+        letters = stem.decode()
+        if not self._plain(letters):
             return self._at_once(word)
-        tokens = self._model.tokenize(plain[1].translate(self._spellings))
-        return _packed([token.id for token in tokens]) + self._word_ids[plain[2].encode()]
+        if len(stem) < len(word):
+            return self._word_ids[stem] + self._word_ids[word[len(stem) :]]
+        tokens = self._model.tokenize(letters.translate(self._spellings))
+        return _packed([token.id for token in tokens])
 
 
 def _spellings(tokenizer: Tokenizer) -> dict[int, str]:

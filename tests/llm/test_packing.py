@@ -58,7 +58,7 @@ def test_words_get_the_ids_that_they_have_within_their_text(added):
     tokenizer = Tokenizer.from_file(queries.tokenizer_file(queries.PACKING_TOKENIZER))
     tokenizer.add_tokens(added)
     rng = random.Random(6)
-    letters = [*map(chr, range(0x400)), *"ab .,!?'s" * 60, "<|endoftext|>"]
+    letters = [*map(chr, range(0x400)), *"ab .,!?'s#)" * 60, "<|endoftext|>"]
     texts = ["".join(rng.choices(letters, k=rng.randrange(8))) for _ in range(20_000)]
     found = PieceCutter(tokenizer.to_str(), 0, 2048).cut(pa.array(texts)).flatten().to_pylist()
     expected = ([*tokenizer.encode(text, add_special_tokens=False).ids, 0] for text in texts)
