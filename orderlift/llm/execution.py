@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlift.llm.kernels.workers import in_slices
-from orderlift.operators.skew import find_hot_keys, fits_broadcast, salted_join
+from orderlift.operators.skew import NO_HOT_KEYS, find_hot_keys, fits_broadcast, salted_join
 from orderlift.workspace import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -43,6 +43,17 @@ def lookup(
     return salted_join(rows, facts, keys, how, hot_left=hot, spread_by=[spread_by])
 
 
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Give each row what was found for its document's ``key``, however often the row is repeated.
+
+    A key hashes a whole text, so hot keys are looked for only among the rows of a hot ``doc_id``.
+    """
+    hot = NO_HOT_KEYS
+    if not fits_broadcast(findings) and (hot_ids := find_hot_keys(rows, ["doc_id"])):
+        hot = find_hot_keys(rows.where(hot_ids.matches), ["key"])
+    return salted_join(rows, findings, ["key"], "left", hot_left=hot)
+
+
 def bounded_sample(df: DataFrame, most: int) -> DataFrame:
     """Up to ``most`` distinct rows to fit a model on, chosen by a hash of their values.
 

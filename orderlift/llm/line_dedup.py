@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderlift.llm import edit_join
 from orderlift.llm.arrays import let, positions, with_computed
 from orderlift.llm.documents import WHITE_SPACE, Carried, document_key, per_document, whole_text
-from orderlift.llm.execution import settle
+from orderlift.llm.execution import settle, with_findings
 from orderlift.operators.reshape import stacked
 
 
@@ -35,7 +35,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 3, min_chars: int =
     by_document = _staying(firsts, edit_join.with_earlier_match(members, max_edits))
 
     lines = F.col("lines")
-    split = with_computed(rows.join(settle(by_document), "key", "left"), lines=_lines())
+    split = with_computed(with_findings(rows, settle(by_document)), lines=_lines())
     others = F.array_except(positions(lines), F.coalesce("staying", F.array()))
     judged = with_computed(split, removed=F.filter(others, lambda at: _trimmed(lines[at]) != ""))
     left = F.transform(F.array_except(positions(lines), "removed"), lambda at: lines[at])

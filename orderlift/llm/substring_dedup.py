@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlift.llm.documents import Carried, document_key, per_document, whole_text
-from orderlift.llm.execution import batch_function, lookup, settle
+from orderlift.llm.execution import batch_function, lookup, settle, with_findings
 from orderlift.llm.kernels.units import CUT_TYPE, PASSAGES_TYPE, UNITS_TYPE, Units, cut_units
 
 SEPARATORS = {"line": r"\n", "paragraph": r"\n[ \t\r]*\n"}
@@ -62,7 +62,7 @@ def remove_repeated_substrings(
     losing = F.when(F.col("spans").isNotNull(), whole_text()).alias("text")
     cut = batch_function(cut_units, CUT_TYPE)(F.struct(losing, "spans"))
     return table.restore(
-        rows.join(settle(repeats), "key", "left").withColumn("cut", cut),
+        with_findings(rows, settle(repeats)).withColumn("cut", cut),
         text=F.coalesce("cut.text", "text"),
         removed_spans=F.coalesce("cut.spans", F.array()),
     )
