@@ -15,7 +15,7 @@ from orderlift.operators.skew import (
     NO_HOT_KEYS,
     HotKeys,
     find_hot_keys,
-    find_hot_pairs,
+    find_hot_sides,
     fits_broadcast,
     salted_join,
 )
@@ -175,9 +175,7 @@ def _hot_keys_of_both(
     candidates = {"inner": (right, left), "left": (right,), "right": (left,), "full": ()}[how]
     if any(fits_broadcast(side) for side in candidates):
         return NO_HOT_KEYS, NO_HOT_KEYS
-    more_left, more_right = find_hot_pairs(left, right, keys)
-    hot_left = (find_hot_keys(left, keys) | more_left) - more_right
-    return hot_left, find_hot_keys(right, keys) | more_right
+    return find_hot_sides(left, right, keys)
 
 
 def _with_equal_key_types(

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from orderlift.operators.reshape import aliased
+
 SAMPLE_FRACTION = 0.01
 # A key with fewer rows than this is no burden for a task, whatever its share.
 MIN_HOT_ROWS = 20_000
@@ -76,30 +79,35 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(tuple(keys), frozenset(hot))
 
 
-def find_hot_pairs(
+def find_hot_sides(
     left: DataFrame, right: DataFrame, keys: Sequence[str]
 ) -> tuple[HotKeys, HotKeys]:
-    """The keys whose pairs would fill over half a partition of a join, by their larger side.
+    """The keys to spread on either side of a join, from a single sample of both.
 
-    A key need not be frequent on either side for that. The bound of ``find_hot_keys`` holds.
+    A key is hot by its rows, as in ``find_hot_keys``, or on its larger side if its pairs would fill
+    over half a partition of the result. Each of the three measures has that function's bound.
     """
     most = 2 * shuffle_partitions(left)
-    sides = (
-        side.select(_as_text(keys).alias("key"), F.lit(is_left).alias("is_left"))
-        for side, is_left in ((left, True), (right, False))
+    floors = {"n_left": MIN_HOT_ROWS, "n_right": MIN_HOT_ROWS, "n_pairs": MIN_HOT_PAIRS}
+    loads = _estimated_loads(left, right, keys)
+    rankings = (
+        loads.where(F.col(measure) >= floor).orderBy(F.desc(measure)).limit(most + 1)
+        for measure, floor in floors.items()
     )
-    sample = DataFrame.union(*sides).sample(SAMPLE_FRACTION, seed=0)
-    n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
-    per_key = sample.groupBy("key").agg(
-        (n_left / SAMPLE_FRACTION**2 * n_right).alias("pairs"), (n_left >= n_right).alias("on_left")
-    )
-    loads = per_key.rollup("key").agg(F.sum("pairs").alias("pairs"), F.max("on_left"))
-    largest = loads.where(F.col("pairs") >= MIN_HOT_PAIRS).orderBy(F.desc("pairs")).take(most + 1)
-    hot: dict[bool, set] = {True: set(), False: set()}
-    for key, pairs, on_left in largest:
-        if key is not None and pairs * most >= largest[0]["pairs"]:
-            hot[on_left].add(tuple(key))
-    return HotKeys(tuple(keys), frozenset(hot[True])), HotKeys(tuple(keys), frozenset(hot[False]))
+    largest = reduce(DataFrame.union, rankings).collect()
+
+    def hot_by(measure: str) -> list[Row]:
+        total = max((row[measure] for row in largest), default=0)
+        least = max(floors[measure], total / most)
+        return [row for row in largest if row.key is not None and row[measure] >= least]
+
+    def as_keys(rows: Iterable[Row]) -> HotKeys:
+        return HotKeys(tuple(keys), frozenset(tuple(row.key) for row in rows))
+
+    by_pairs = hot_by("n_pairs")
+    more_right = as_keys(row for row in by_pairs if row.n_right > row.n_left)
+    hot_left, hot_right = as_keys(hot_by("n_left") + by_pairs), as_keys(hot_by("n_right"))
+    return hot_left - more_right, hot_right | more_right
 
 
 def spread_if_lopsided(scan: DataFrame, row_id: str, min_rows: int) -> DataFrame:
@@ -166,6 +174,20 @@ def salted_join(
     return joined.drop(_SALT, _IS_COPY, *twins.values())
 
 
+def _estimated_loads(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``n_left``, ``n_right`` and ``n_pairs`` per ``key``, and under a null key their totals."""
+    sides = (
+        side.select(_as_text(keys).alias("key"), F.lit(is_left).alias("is_left"))
+        for side, is_left in ((left, True), (right, False))
+    )
+    sample = DataFrame.union(*sides).sample(SAMPLE_FRACTION, seed=0)
+    n_left = F.count_if("is_left") / SAMPLE_FRACTION
+    n_right = F.count_if(~F.col("is_left")) / SAMPLE_FRACTION
+    loads = {"n_left": n_left, "n_right": n_right, "n_pairs": n_left * n_right}
+    per_key = sample.groupBy("key").agg(*aliased(loads))
+    return per_key.rollup("key").agg(*(F.sum(name).alias(name) for name in loads))
+
+
 def _with_salt(
     df: DataFrame, spread: HotKeys, copied: HotKeys, salts: int, spread_by: Sequence[str]
 ) -> DataFrame:

@@ -119,6 +119,22 @@ def test_a_key_that_is_hot_only_by_its_pairs_is_spread(spark, monkeypatch):
     assert max(loads) < 300 * 300 / 2
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_one_pass_over_both_sides_finds_all_hot_keys(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def side(hot_key: int):
+        def key_of(number):
+            reads.add(1)
+            return number if number % 3 else hot_key
+
+        return spark.range(0, 900, 1, 2).select(F.udf(key_of, "long")("id").alias("k"))
+
+    hot_left, hot_right = skew.find_hot_sides(side(-1), side(-2), ["k"])
+    assert (hot_left.values, hot_right.values) == ({("-1",)}, {("-2",)})
+    assert reads.value == 2 * 900
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_narrowing_broadcasts_only_a_counted_batch(spark, monkeypatch):
     rows = table(spark, [(1,), (2,), (None,)], "k long")
