@@ -7,8 +7,10 @@ per block along the order.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from orderlift.workspace import materialize
 SortKeys = Sequence[str | Column]
 Fold = Callable[[str], Column]
 
+# So many sampled numbers per block place its size within about a tenth.
+_PROBES_PER_BLOCK = 100
 _BLOCK = "_block"
 _ROW = "_row"
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -63,21 +67,45 @@ def with_running(
     rows (null on the first), and ``<column>_total``, its fold over the whole group. A fold must
     be able to combine its own partial results, as ``F.sum``, ``F.max`` and ``F.last`` can.
     """
-    blocks = _range_blocks(df, [*groups, *order])
+    return _folded(_range_blocks(df, [*groups, *order]), groups, folds)
+
+
+def with_running_by_number(df: DataFrame, sequence: str, folds: Mapping[str, Fold]) -> DataFrame:
+    """``with_running`` over a whole table, along a unique, filled column of whole numbers.
+
+    The blocks have fixed boundaries, so the rows are shuffled once and never written down. In
+    return the table is read several times, and should be a saved one.
+    """
+    blocks = df.withColumn(_ROW, F.col(sequence))
+    edges = _block_edges(blocks.select(F.col(_ROW).cast("double")))
+    bucketed = Bucketizer(splits=edges, inputCol=_ROW, outputCol=_BLOCK).transform(blocks)
+    return _folded(bucketed.withColumn(_BLOCK, F.col(_BLOCK).cast("int")), [], folds)
+
+
+def _block_edges(numbers: DataFrame) -> list[float]:
+    """Boundaries that give each shuffle partition about as many numbers, from a bounded sample."""
+    blocks = shuffle_partitions(numbers)
+    share = min(_PROBES_PER_BLOCK * blocks / max(numbers.count(), 1), 1.0)
+    probes = sorted(number for (number,) in numbers.sample(share, seed=0).collect()) or [0.0]
+    starts = {probes[len(probes) * block // blocks] for block in range(blocks)}
+    return [-math.inf, *sorted(starts), math.inf]
+
+
+def _folded(blocks: DataFrame, groups: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
     inside = Window.partitionBy(_BLOCK, *groups).orderBy(_ROW).rowsBetween(*_BEFORE)
     running = {f"{name}_before": fold(name).over(inside) for name, fold in folds.items()}
     totals = {f"{name}_total": F.first(f"{name}_total").over(inside) for name in folds}
     return (
         blocks.unionByName(_openers(blocks, groups, folds), allowMissingColumns=True)
-        .repartitionById(shuffle_partitions(df), F.col(_BLOCK))
+        .repartitionById(shuffle_partitions(blocks), F.col(_BLOCK))
         .withColumns(running | totals)
-        .where(F.col(_ROW) >= 0)
+        .where(F.col(_ROW).isNotNull())
         .drop(_BLOCK, _ROW)
     )
 
 
 def _openers(blocks: DataFrame, groups: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    """For each group and block, a leading row that stands for all of the group ahead of it."""
+    """For each group and block, an unnumbered row that stands for all of the group ahead of it."""
     summaries = blocks.groupBy(*groups, _BLOCK).agg(
         *(_fold_block(fold, name).alias(name) for name, fold in folds.items())
     )
@@ -88,7 +116,6 @@ def _openers(blocks: DataFrame, groups: Sequence[str], folds: Mapping[str, Fold]
     return summaries.select(
         *groups,
         _BLOCK,
-        F.lit(-1).alias(_ROW),
         *(fold(name).over(ahead).alias(name) for name, fold in folds.items()),
         *(fold(name).over(whole).alias(f"{name}_total") for name, fold in folds.items()),
     )

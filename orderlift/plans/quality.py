@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderlift.experiment import JANUARY_OFFER, Experiment
 from orderlift.functions.numbers import from_cents
 from orderlift.operators import keys
-from orderlift.operators.ordering import with_running
+from orderlift.operators.ordering import with_running_by_number
 from orderlift.operators.reshape import stacked
 from orderlift.plans.audience import CUSTOMER, arms, known_orders, memberships, typed_orders
 from orderlift.plans.enrichment import order_key
@@ -165,7 +165,7 @@ def source_overlap(inputs: Inputs) -> DataFrame:
 def lateness_report(orders: DataFrame) -> DataFrame:
     """Orders by how far they lag the latest order time that had arrived before them."""
     times = orders.select("record_no", F.col("order_created_at").alias("time"))
-    running = with_running(times, [], ["record_no"], {"time": F.max})
+    running = with_running_by_number(times, "record_no", {"time": F.max})
     time, latest = F.col("time"), F.col("time_before")
     band = F.when(time.isNull(), "no_time").when(latest.isNull() | (latest <= time), "in_order")
     for name, seconds in LATENESS_BANDS.items():

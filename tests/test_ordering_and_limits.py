@@ -53,6 +53,29 @@ def test_running_folds_carry_across_blocks(spark):
     assert_same_rows(running.select(*"gnabc", *added), expected)
 
 
+@pytest.mark.parametrize("size", [0, 1, 600])
+def test_running_folds_by_number_with_gaps_and_numbers_too_close_for_doubles(spark, size):
+    rng = random.Random(4)
+    sequence = [*range(-200, 0), *(n**3 for n in range(200)), *range(2**62, 2**62 + 200)][:size]
+    rows = [(n, rng.choice([None, *range(9)])) for n in sequence]
+    shuffled = table(spark, rng.sample(rows, size), "n long, v int")
+    running = ordering.with_running_by_number(shuffled, "n", {"v": F.sum})
+
+    def total(part):
+        values = [value for _, value in part if value is not None]
+        return sum(values) if values else None
+
+    expected = [(*row, total(rows[:place]), total(rows)) for place, row in enumerate(rows)]
+    assert_same_rows(running.select("n", "v", "v_before", "v_total"), expected)
+
+
+def test_unevenly_spaced_numbers_fill_the_blocks_evenly(spark):
+    uneven = spark.range(40_000).selectExpr("id * id * id AS n", "1 AS v")
+    running = ordering.with_running_by_number(uneven, "n", {"v": F.sum})
+    loads = running.groupBy(F.spark_partition_id()).agg(F.count("v_before")).collect()
+    assert max(n for _, n in loads) < 1.5 * 40_000 / 8
+
+
 def test_first_two_limits_every_task_before_the_shuffle(spark):
     rows = table(spark, [("a", 5), ("a", 9), ("a", 9), ("b", 1)], "g string, v int")
     assert_same_rows(ordering.first_two(rows, ["g"], "v"), [("a", 5, 9), ("b", 1, None)])

@@ -51,6 +51,12 @@ def test_running_values_shuffle_the_sorted_rows_only_once(spark):
     assert "SinglePartition" not in plan
 
 
+def test_lateness_goes_from_the_orders_to_its_blocks_in_one_shuffle(spark, small_dir):
+    plan = physical_plan(QUERIES["late_order_report"](spark, small_dir))
+    assert plan[plan.index("Window [max") : plan.index("Union")].count("Exchange") == 1
+    assert plan.count("FileScan") == plan.count("struct<record_no:bigint,order_created_at:")
+
+
 def test_only_a_large_lopsided_scan_is_spread(spark, monkeypatch):
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
     even = spark.range(0, 2000, 1, 16)
