@@ -73,6 +73,24 @@ def entries(parsed: Column) -> Column:
     return F.when(has_repeats, F.filter(pairs, is_last)).otherwise(pairs)
 
 
+def by_name(parsed: Column) -> Column:
+    """``entries`` as a map from each field's name to its raw value; null if there is no object."""
+    named = F.transform(entries(parsed), lambda x: F.struct(as_text(x["key"]), x["value"]))
+    return F.when(is_object(parsed), F.map_from_entries(named))
+
+
+def other_than(fields: Column, names: Sequence[str]) -> Column:
+    """The filled fields of ``by_name`` but the named ones, as their ``json_type`` and ``text``."""
+
+    def described(_: Column, value: Column) -> Column:
+        kind = json_type(value)
+        text = F.when(kind == "number", _unquoted(value)).otherwise(as_text(value))
+        return F.struct(kind.alias("json_type"), text.alias("text"))
+
+    others = F.map_filter(fields, lambda name, value: value.isNotNull() & ~name.isin(list(names)))
+    return F.transform_values(others, described)
+
+
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object`` for a raw value."""
     return (
@@ -91,8 +109,7 @@ def typed(value: Column, kind: DataType) -> Column:
     if isinstance(kind, (ArrayType, MapType, StructType)):
         return F.when(~is_string, F.from_json(_as_json(value), kind))
     if isinstance(kind, NumericType):
-        # Spark hands back NaN and numbers beyond the range of a double in quotes.
-        return F.when(~is_string, F.btrim(value, F.lit('"')).try_cast(kind))
+        return F.when(~is_string, _unquoted(value).try_cast(kind))
     if kind == FLAG:
         return F.when(value.isin("true", "false"), value == "true")
     return F.when(is_string, _untagged(value).try_cast(kind))
@@ -117,6 +134,11 @@ def _parse(line: Column, element: DataType, allow_nan: bool = False) -> Column:
     )
 
 
+def _unquoted(number: Column) -> Column:
+    # Spark hands back NaN and numbers beyond the range of a double in quotes.
+    return F.btrim(number, F.lit('"'))
+
+
 def _untagged(value: Column) -> Column:
     return F.substr(value, F.lit(len(_TAG) + 1))
 

@@ -19,6 +19,7 @@ from orderlift.operators.reshape import stacked
 from orderlift.plans import audience
 from orderlift.plans.quality import KeyChecks, key_failures, key_report
 from orderlift.sources import delivery
+from orderlift.sources.json_lines import OTHER_FIELDS
 from orderlift.sources.tables import Inputs
 from orderlift.workspace import materialize
 
@@ -31,20 +32,27 @@ _ORIGIN = ("file_path", "row_no", "member_name")
 
 
 def open_delivery(
-    files: DataFrame, out: JobFolder, drop: Collection[str] = schemas.PERSONAL_OR_UNUSED_FIELDS
+    files: DataFrame,
+    out: JobFolder,
+    drop: Collection[str] = schemas.PERSONAL_OR_UNUSED_FIELDS,
+    *,
+    keep_undeclared: bool = False,
 ) -> Inputs:
     """The typed records of all sound files, with ``file_path``, ``row_no`` and ``member_name``.
 
     Each file is unpacked once, and the dropped fields are never stored. Every faulty file is
-    listed with its fault in the report ``rejected_files``.
+    listed with its fault in the report ``rejected_files``. With ``keep_undeclared``, the orders
+    have their unforeseen fields in the map ``other_fields``.
     """
     consumer, assignment, order = (
         schemas.without(schema, drop)
         for schema in (schemas.CONSUMERS, schemas.ASSIGNMENTS, schemas.ORDER_JSON)
     )
     csv_columns = sorted({*consumer.names, *assignment.names})
-    blocks = delivery.unpack_files(files)
-    records = out.table(RECORDS, lambda: delivery.parse_records(blocks, csv_columns, order.fields))
+    blocks, all_but = delivery.unpack_files(files), drop if keep_undeclared else None
+    records = out.table(
+        RECORDS, lambda: delivery.parse_records(blocks, csv_columns, order.fields, all_but)
+    )
     rejected = out.report("rejected_files", lambda: delivery.rejected_files(records, ["orders"]))
     sound = delivery.sound_records(records, rejected)
     return Inputs(
@@ -55,8 +63,12 @@ def open_delivery(
 
 
 def ingest_delivery(files: DataFrame, out: JobFolder, load_date: date) -> DataFrame:
-    """``ingest`` from delivered files. Order fields are saved as delivered, the time as text."""
-    opened = open_delivery(files, out)
+    """``ingest`` from delivered files. Order fields are saved as delivered, the time as text.
+
+    Fields that are neither declared nor personal are kept in ``other_fields``, where their names
+    cannot clash with the audience's.
+    """
+    opened = open_delivery(files, out, keep_undeclared=True)
     return ingest(replace(opened, orders=opened.orders.drop(*_ORIGIN)), out, load_date)
 
 
@@ -137,4 +149,5 @@ def _csv_dataset(records: DataFrame, dataset: str, schema: StructType) -> DataFr
 
 def _json_dataset(records: DataFrame, dataset: str, schema: StructType) -> DataFrame:
     fields = (F.col(f"json_{name}").alias(name) for name in schema.names)
-    return records.where(F.col("dataset") == dataset).select(*_ORIGIN, *fields)
+    others = (name for name in records.columns if name == OTHER_FIELDS)
+    return records.where(F.col("dataset") == dataset).select(*_ORIGIN, *fields, *others)

@@ -7,7 +7,7 @@ unpacks them, and Spark parses, types and judges the records.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,7 @@ from orderlift.operators.joins import drop_matching
 from orderlift.operators.reshape import stacked
 from orderlift.operators.skew import shuffle_partitions
 from orderlift.sources import unpack
+from orderlift.sources.json_lines import OTHER_FIELDS
 
 cloudpickle.register_pickle_by_value(unpack)
 
@@ -90,31 +91,44 @@ def unpack_files(files: DataFrame) -> DataFrame:
 
 
 def parse_records(
-    blocks: DataFrame, csv_columns: Sequence[str] = (), json_fields: Sequence[StructField] = ()
+    blocks: DataFrame,
+    csv_columns: Sequence[str] = (),
+    json_fields: Sequence[StructField] = (),
+    keep_all_but: Collection[str] | None = None,
 ) -> DataFrame:
     """One row per record, with its ``row_no``, and rows without one that close each file.
 
     CSV columns are found by header name and stay text, in ``csv_<name>``. JSON fields are typed,
-    in ``json_<name>``. A record can only be trusted once ``manifest`` has judged its file, so
-    save this table before using it.
+    in ``json_<name>``. With ``keep_all_but``, the JSON fields that are neither declared nor listed
+    there go into the map ``other_fields``; without it, the parser skips them.
+
+    A record can only be trusted once ``manifest`` has judged its file, so save this table before
+    using it.
     """
-    line = F.col("_line")
+    record, line, named = F.col("_record"), F.col("_line"), F.col("_named")
+    declared = [field.name for field in json_fields]
+    if keep_all_but is None:
+        parsed, derived, others = strict_json.parse_fields(record, declared), {}, []
+        raw = {name: strict_json.raw(line, name) for name in declared}
+    else:
+        parsed, derived = strict_json.parse_entries(record), {"_named": strict_json.by_name(line)}
+        others = [strict_json.other_than(named, [*declared, *keep_all_but]).alias(OTHER_FIELDS)]
+        raw = {name: named[name] for name in declared}
 
     def csv_value(name: str) -> Column:
         place = F.array_position("_names", name).cast("int") - 1
         return null_if_token(csv_unquoted(F.get("_fields", place))).alias(f"csv_{name}")
 
     def json_value(field: StructField) -> Column:
-        value = strict_json.typed(strict_json.raw(line, field.name), field.dataType)
-        return value.alias(f"json_{field.name}")
+        return strict_json.typed(raw[field.name], field.dataType).alias(f"json_{field.name}")
 
     # From a generator, the header's names are computed once per block.
     headed = blocks.withColumn("_names", F.explode(F.array(csv_names(F.col("header")))))
     records = headed.select("*", F.posexplode_outer("records").alias("_offset", "_record"))
-    fields = F.when(F.col("header").isNotNull(), csv_fields(F.col("_record")))
+    fields = F.when(F.col("header").isNotNull(), csv_fields(record))
     is_line = (F.col("file_format") == JSON_FORMAT) & F.col("_offset").isNotNull()
-    parsed = strict_json.parse_fields(F.col("_record"), [field.name for field in json_fields])
-    return records.withColumns({"_line": F.when(is_line, parsed), "_fields": fields}).select(
+    split = records.withColumns({"_line": F.when(is_line, parsed), "_fields": fields})
+    return split.withColumns(derived).select(
         "file_path",
         "dataset",
         "file_format",
@@ -124,6 +138,7 @@ def parse_records(
         (is_line & ~strict_json.is_object(line)).alias("is_bad_line"),
         *map(csv_value, csv_columns),
         *map(json_value, json_fields),
+        *others,
     )
 
 

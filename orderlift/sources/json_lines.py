@@ -103,22 +103,9 @@ def parse_all_fields(
     parsed = F.col(_PARSED)
     entries = strict_json.parse_entries(F.col("line_text"), allow_nan=lenient)
     sound = _sifted(_parse_once(lines, entries), on_bad_line).drop("line_text")
-    named = F.transform(
-        strict_json.entries(parsed), lambda x: F.struct(strict_json.as_text(x["key"]), x["value"])
-    )
-    fields = _parse_once(sound, F.when(strict_json.is_object(parsed), F.map_from_entries(named)))
-
-    def described(_: Column, raw: Column) -> Column:
-        kind = strict_json.json_type(raw)
-        # Spark hands back NaN and numbers beyond the range of a double in quotes.
-        number = F.btrim(raw, F.lit('"'))
-        text = F.when(kind == "number", number).otherwise(strict_json.as_text(raw))
-        return F.struct(kind.alias("json_type"), text.alias("text"))
-
-    taken = [*schema.names, *drop]
-    others = F.map_filter(parsed, lambda key, raw: raw.isNotNull() & ~key.isin(taken))
+    fields = _parse_once(sound, strict_json.by_name(parsed))
     values = {field.name: _value(parsed[field.name], field, lenient) for field in schema}
-    values[OTHER_FIELDS] = F.transform_values(others, described)
+    values[OTHER_FIELDS] = strict_json.other_than(parsed, [*schema.names, *drop])
     return fields.withColumns(values).drop(_PARSED)
 
 

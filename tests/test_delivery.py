@@ -9,7 +9,7 @@ import json
 import random
 import tarfile
 import zlib
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from pathlib import Path, PurePosixPath
 
 import pyarrow as pa
@@ -18,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlift.functions.text import NULL_TOKENS
-from orderlift.jobs.ingest import open_delivery
+from orderlift.jobs.ingest import ingest_delivery, open_delivery
 from orderlift.queries import experiment, ingest, sql
 from orderlift.schemas import KEPT_ORDER_JSON, SOURCE_FILES
 from orderlift.sources import delivery, unpack
@@ -167,9 +167,28 @@ def test_csv_values_do_not_depend_on_the_packing(spark, out):
     )
 
 
-def test_a_delivered_line_is_parsed_once(spark, small_dir):
+def test_ingest_keeps_unforeseen_order_fields_and_no_personal_one(spark, out):
+    lines = (
+        b'{"customer_id":"c1","order_id":"x","order_id":"o1","cpf":"1","coupon":"A","arm":2.5}\n'
+        b'{"customer_id":"c2","order_id":"o2","items":[{"note":"n"}],"coupon":null}\n'
+    )
+    rows = [
+        ("c.csv", "consumers", b"customer_id\nc1\nc2\n"),
+        ("a.csv", "assignments", CSV),
+        ("o.json.gz", "orders", gzip.compress(lines)),
+        ("bad.json.gz", "orders", gzip.compress(lines + b"[]\n")),
+    ]
+    joined = ingest_delivery(table(spark, rows, SOURCE_FILES), out, date(2025, 3, 1))
+    assert {row.order_id: (row.arm, row.other_fields) for row in joined.collect()} == {
+        "o1": ("target", {"coupon": ("string", "A"), "arm": ("number", "2.5")}),
+        "o2": ("control", {}),
+    }
+
+
+@pytest.mark.parametrize("all_but", [None, ["cpf"]])
+def test_a_delivered_line_is_parsed_once(spark, small_dir, all_but):
     blocks = delivery.unpack_files(read_table(spark, small_dir, "source_files"))
-    records = delivery.parse_records(blocks, ["customer_id"], KEPT_ORDER_JSON.fields)
+    records = delivery.parse_records(blocks, ["customer_id"], KEPT_ORDER_JSON.fields, all_but)
     plan = physical_plan(records)
     assert plan.count("from_json") == plan.count("FileScan") == 1
     assert plan.index("from_json") < plan.index("Exchange") < plan.index("MapInArrow")
