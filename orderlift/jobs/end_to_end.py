@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderlift.experiment import JANUARY_OFFER, Experiment
 from orderlift.jobs.analysis import analyse
-from orderlift.jobs.folder import JobFolder
+from orderlift.jobs.folder import JobFolder, run_id_of
 from orderlift.jobs.ingest import ingest_delivery
 
 
@@ -29,14 +27,7 @@ def files_to_verdict(
     change to either redoes them all. Files are told to be the same by a ``listing`` of their paths,
     sizes and times, and only without one by reading them.
     """
-    run_id = _run_id(files if listing is None else listing, load_date, experiment)
+    run_id = run_id_of(files if listing is None else listing, load_date, experiment)
     out = JobFolder(files.sparkSession, out_dir, run_id)
     ingest_delivery(files, out, load_date)
     return analyse(out, experiment, reports)
-
-
-def _run_id(files: DataFrame, load_date: date, experiment: Experiment) -> str:
-    """A digest of the settings and of all that is known about the files, in any order."""
-    checksum = F.bit_xor(F.xxhash64(*files.columns))
-    contents = tuple(files.agg(F.count("*"), checksum).first())
-    return hashlib.sha256(repr((contents, load_date, experiment)).encode()).hexdigest()[:16]

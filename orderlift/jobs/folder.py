@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlift import filesystem
 from orderlift.sources.sinks import write_csv, write_parquet
@@ -70,3 +72,10 @@ class JobFolder:
             filesystem.touch(self.spark, marker)
         log.info("wrote %s", path)
         return built
+
+
+def run_id_of(files: DataFrame, *settings: object) -> str:
+    """A digest of a job's settings and of all that is known about its files, in any order."""
+    checksum = F.bit_xor(F.xxhash64(*files.columns))
+    contents = tuple(files.agg(F.count("*"), checksum).first())
+    return hashlib.sha256(repr((contents, *settings)).encode()).hexdigest()[:16]
