@@ -4,20 +4,31 @@ Each stage is a function of a session, the documents that the stage before it ke
 folder. All but the last return the columns in ``DOCUMENT_COLUMNS``. Any other column is dropped,
 whatever its name. Nulls in ``doc_id``, ``lang`` and ``source`` are kept, and a stage that rewrites
 texts counts ``n_chars`` anew. No rows in give no rows out.
+
+``run`` gives the packing plan. As a script, this saves the sequences themselves; see ``prepare``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlift.jobs.folder import JobFolder, run_id_of
+from orderlift.llm import queries
 from orderlift.llm.documents import WORD
 from orderlift.llm.execution import settle
 from orderlift.llm.line_dedup import remove_repeated_lines
+from orderlift.llm.packing import assemble_sequences, pack, tokenize_pieces
 from orderlift.llm.pii import sanitize
 from orderlift.llm.quality_rules import apply_rules
-from orderlift.llm.queries import packing_plan, read_documents
 from orderlift.llm.simhash import drop_near_duplicates
+from orderlift.operators.reshape import stacked
+from orderlift.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -49,7 +60,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's pieces in sequences. An empty or null text is its end id alone."""
-    return packing_plan(docs)
+    return queries.packing_plan(docs)
 
 
 STAGES = [
@@ -63,15 +74,54 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents. Each result is saved as Parquet and read again."""
-    docs = read_documents(spark, sf_dir)
+    docs = queries.read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
 
 
+def prepare(spark: SparkSession, data_dir: str, out_dir: str, tokenizer_path: str) -> DataFrame:
+    """Save each cleaning stage under its name, and the packed ``sequences`` with their ids.
+
+    Returns the saved report of how many documents and characters each stage left. A run on the same
+    files with the same tokenizer keeps every stage that an earlier one finished, and a change to
+    either redoes them all. The stages saved before ``pii`` still hold personal data.
+    """
+    files = queries.list_table(spark, data_dir)
+    out = JobFolder(spark, out_dir, run_id_of(files, Path(tokenizer_path).read_bytes()))
+    sizes = {"input": _size(queries.read_table(spark, data_dir), step=0)}
+    docs = queries.read_documents(spark, data_dir)
+    for step, (name, stage) in enumerate(STAGES[:-1], start=1):
+        docs = out.table(name, partial(stage, spark, docs, data_dir))
+        sizes[name] = _size(docs, step)
+    out.table("sequences", lambda: assemble_sequences(pack(tokenize_pieces(docs, tokenizer_path))))
+    return out.report("stages", lambda: stacked("stage", sizes))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Clean a folder's documents and pack them into training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True, help="the folder of documents.parquet")
+    parser.add_argument("--out", required=True, help="the folder for the stages and sequences")
+    parser.add_argument("--tokenizer", help="a tokenizers file (default: from TOKENIZER_DIR)")
+    args = parser.parse_args(argv)
+    tokenizer = args.tokenizer or queries.tokenizer_file(queries.PACKING_TOKENIZER)
+    report = prepare(build_session("corpus pipeline"), args.data_dir, args.out, tokenizer)
+    report.orderBy("step").show()
+
+
+def _size(docs: DataFrame, step: int) -> DataFrame:
+    n_chars = F.zeroifnull(F.sum(F.length("text"))).alias("n_chars")
+    return docs.agg(F.lit(step).alias("step"), F.count("*").alias("n_documents"), n_chars)
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     return docs.select(*(name for name in DOCUMENT_COLUMNS if name in docs.columns))
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return _documents(docs.withColumn("n_chars", F.length("text").cast("long")))
+
+
+if __name__ == "__main__":
+    main()

@@ -38,6 +38,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(filesystem.join(data_dir, f"{name}.parquet"))
 
 
+def list_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """The path, time and size of each file of a table, all unopened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(filesystem.join(data_dir, f"{name}.parquet")).drop("content")
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, dealt out to all cores if they lie in too few pieces to keep them busy."""
     return spread_if_lopsided(read_table(spark, data_dir), "doc_id", DOCUMENTS_PER_TASK)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from orderlift.llm import queries
 from tests.compare import assert_same_rows
 from tests.llm import samples
 from tests.llm.samples import prose
+from tests.support import Stop, stopped_before_marker
 
 QUERIES = [
     queries.best_fit_packing,
@@ -67,3 +71,26 @@ def test_the_last_stage_places_every_odd_row(spark, tmp_path):
     docs = samples.with_clashing_columns(samples.documents(spark, samples.ODD_ROWS), "length")
     placed = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).where("piece = 0")
     assert_same_rows(placed.select("doc_id"), [row[:1] for row in samples.ODD_ROWS])
+
+
+def test_a_stopped_script_goes_on_and_saves_the_sequences(spark, out, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    rows = [(1, prose(1)), (2, prose(1)), (3, f"{prose(3)} someone@mail.example"), (4, None)]
+    folder = samples.write_corpus(tmp_path / "data", documents=rows)
+    arguments = ["--data-dir", folder, "--out", out.path]
+    with stopped_before_marker("simhash_near_dedup"), pytest.raises(Stop):
+        corpus_pipeline.main(arguments)
+    finished = set(out.read("line_dedup").inputFiles())
+
+    corpus_pipeline.main(arguments)
+
+    assert set(out.read("line_dedup").inputFiles()) == finished
+    report = out.read("reports/stages").orderBy("step").collect()
+    assert [row.n_documents for row in report] == [4, 3, 2, 2, 2]
+    (sequence,) = out.read("sequences").collect()
+    pieces = (sequence.ids[start:end] for start, end in pairwise([*sequence.offsets, None]))
+    encode = Tokenizer.from_file(queries.tokenizer_file(queries.PACKING_TOKENIZER)).encode
+    assert dict(zip(sequence.doc_ids, pieces)) == {
+        doc_id: [*encode(text, add_special_tokens=False).ids, 0]
+        for doc_id, text in [rows[0], (3, f"{prose(3)} [EMAIL]")]
+    }
