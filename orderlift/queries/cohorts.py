@@ -73,7 +73,7 @@ def cohort_order_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the cohort's customers by their December and January orders; return the export."""
     out = new_job_folder(spark, "patterns")
     path = analysis.export_order_patterns(read_months(spark, data_dir), out)
-    return read_csv(spark, path, ORDER_PATTERNS, null_tokens=())
+    return read_csv(spark, path, ORDER_PATTERNS, line_breaks_in_fields=True, null_tokens=())
 
 
 def monthly_migration(spark: SparkSession, data_dir: str) -> DataFrame:
