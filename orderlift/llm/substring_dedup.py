@@ -52,17 +52,17 @@ def remove_repeated_substrings(
     of_text = batch_function(scheme.of_texts, UNITS_TYPE)(F.col("text"))
     units = settle(texts.select("key", of_text.alias("units")))
     firsts = settle(_earliest(units))
-    repeats = _all_but(firsts, units)
+    repeats = settle(_all_but(firsts, units))
     if passage_words is not None:
         passages = settle(_contested_passages(firsts, texts, scheme))
-        both = repeats.union(_all_but(_earliest(passages), passages))
-        repeats = both.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        both = repeats.union(_all_but(settle(_earliest(passages)), passages))
+        repeats = settle(both.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
     # Only the texts that lose something go to Python.
     losing = F.when(F.col("spans").isNotNull(), whole_text()).alias("text")
     cut = batch_function(cut_units, CUT_TYPE)(F.struct(losing, "spans"))
     return table.restore(
-        with_findings(rows, settle(repeats)).withColumn("cut", cut),
+        with_findings(rows, repeats).withColumn("cut", cut),
         text=F.coalesce("cut.text", "text"),
         removed_spans=F.coalesce("cut.spans", F.array()),
     )
