@@ -36,14 +36,13 @@ class Policy:
     """What is protected, and how much a term may tell about it.
 
     A term occurs with an entity if it is among the ``window`` terms on either side of a mention. It
-    is revealing if that happens in ``min_support`` documents or more, and its disclosure exceeds
-    ``max_disclosure``. Its generalisation is its first ``prefix_chars`` characters and a star.
+    is revealing if its disclosure exceeds ``max_disclosure``, be it in a single document. Its
+    generalisation is its first ``prefix_chars`` characters and a star.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.9
     window: int = 10
-    min_support: int = 2
     prefix_chars: int = 2
 
     def generalised(self, term: Column) -> Column:
@@ -130,8 +129,7 @@ def _revealing_forms(rows: DataFrame, exposed: DataFrame, policy: Policy) -> Dat
     entities = contexts.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
     together = contexts.select("row", "entity", F.explode("forms").alias("form"))
     pairs = together.groupBy("entity", "form").agg(F.count_distinct("row").alias("with_both"))
-    pairs = settle(pairs.where(F.col("with_both") >= policy.min_support))
-    pairs = settle(lookup(pairs, entities, ["entity"], spread_by="form"))
+    pairs = settle(lookup(settle(pairs), entities, ["entity"], spread_by="form"))
 
     all_forms = policy.forms(F.regexp_extract_all(whole_text(), F.lit(_TERM), 0))
     forms = rows.select(F.explode(all_forms).alias("form")).groupBy("form").count()

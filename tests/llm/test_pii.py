@@ -53,7 +53,7 @@ def forms(terms: list[str]) -> set[str]:
     return {form for term in terms for form in (term.lower(), term.lower()[:2] + "*")}
 
 
-def plain_disclosures(texts: list[str], min_support: int) -> dict[str, float]:
+def plain_disclosures(texts: list[str]) -> dict[str, float]:
     with_form, with_entity, with_both = Counter(), Counter(), Counter()
     for text in texts:
         with_form.update(forms(TERM.findall(text)))
@@ -71,9 +71,8 @@ def plain_disclosures(texts: list[str], min_support: int) -> dict[str, float]:
     strongest = {}
     for (entity, form), count in with_both.items():
         prior = with_entity[entity] / len(texts)
-        if count >= min_support:
-            disclosure = math.log(count / with_form[form] / prior) / -math.log(prior)
-            strongest[form] = max(strongest.get(form, -math.inf), disclosure)
+        disclosure = math.log(count / with_form[form] / prior) / -math.log(prior)
+        strongest[form] = max(strongest.get(form, -math.inf), disclosure)
     return strongest
 
 
@@ -94,17 +93,17 @@ def test_identifiers_are_exactly_those_of_the_plain_patterns(spark, mixed_rows,
 def test_long_runs_and_many_identifiers_in_one_text(spark):
     runs = ["7" * 300_000, "1 " * 150_000, "a" * 300_000, "@ 1.2 + b@" + "c." * 100_000 + "d"]
     many = " é ".join(f"10.0.{number // 256}.{number % 256}" for number in range(10_000))
-    cleaned = pii.sanitize(samples.documents(spark, [(1, " x ".join(runs)), (2, many)]))
-    assert_same_rows(
-        cleaned.select("doc_id", "text"),
-        [(1, " x ".join([*runs[:3], "@ 1.2 + [EMAIL]"])), (2, " é ".join(["[IP]"] * 10_000))],
-    )
+    # The same terms stand in a text without identifiers, so none of them is revealing.
+    plain = (3, " x ".join([*runs[:3], "@ 1.2 + é"]))
+    cleaned = pii.sanitize(samples.documents(spark, [(1, " x ".join(runs)), (2, many), plain]))
+    masked = [(1, " x ".join([*runs[:3], "@ 1.2 + [EMAIL]"])), (2, " é ".join(["[IP]"] * 10_000))]
+    assert_same_rows(cleaned.select("doc_id", "text"), [*masked, plain])
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_disclosure_is_measured_over_the_whole_corpus(spark, standard_rows):
-    policy = pii.Policy(max_disclosure=0.51, min_support=1)
-    expected = plain_disclosures([text for _, text in standard_rows], policy.min_support)
+    policy = pii.Policy(max_disclosure=0.51)
+    expected = plain_disclosures([text for _, text in standard_rows])
     revealing = [item for item in expected.items() if item[1] > policy.max_disclosure]
     assert 0 < len(revealing) < len(expected)
     docs = samples.documents(spark, standard_rows)
@@ -116,8 +115,8 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     texts = {
         "\ufeff😀 Write to Thorwald Qyx: t@q.example. Qyx!": "\ufeff😀 Write to Th* [REMOVED]: "
         "[EMAIL]. [REMOVED]!",
-        "T@Q.example is the mail of thorwald qyx": "[EMAIL] is the mail of th* [REMOVED]",
-        "The host of Ulf is +1 10.20.30.40 today": "The host of Ulf is [PHONE][IP] today",
+        "T@Q.example is the mail of thorwald qyx": "[EMAIL] is the [REMOVED] of th* [REMOVED]",
+        "The host of Ulf is +1 10.20.30.40 today": "The [REMOVED] of [REMOVED] is [PHONE][IP] to*",
         **{f"Write to the {n}th office": f"Write to the {n}th office" for n in range(30)},
         None: None,
         "": "",
@@ -128,6 +127,13 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert [row.text for row in cleaned] == list(texts.values())
 
 
+def test_a_unique_name_beside_a_one_off_address_is_masked(spark, tmp_path):
+    texts = ["Write to Thorwald: t@q.example", *(f"Write to the {n}th office" for n in range(30))]
+    folder = samples.write_corpus(tmp_path, documents=list(enumerate(texts)))
+    found = queries.personal_data(spark, folder).where("spans != ''")
+    assert_same_rows(found.select("doc_id", "spans"), [(0, "email:19:30,term:9:17")])
+
+
 def test_an_entity_in_every_document_is_masked_but_nothing_reveals_it(spark):
     policy = pii.Policy(detectors=[Detector("illness", r"(?i)\bflu\b")])
     cleaned = pii.sanitize(samples.documents(spark, [(1, "Ulf has Flu")] * 2), policy)

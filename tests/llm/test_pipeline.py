@@ -1,7 +1,8 @@
-"""The stages one by one and together. The addresses and junk are made up."""
+"""The stages one by one and together. The names, addresses and junk are made up."""
 
 from __future__ import annotations
 
+import re
 from itertools import pairwise
 
 import pytest
@@ -29,6 +30,19 @@ QUERIES = [
 ]
 
 
+def without_own_words(text: str, *others: str) -> str:
+    """What masking leaves of a text with a one-off address: the words that others have too."""
+    shared = set(re.findall(r"\w+", " ".join(others).lower()))
+    prefixes = {word[:2] for word in shared}
+
+    def remedy(word: str) -> str:
+        if word.lower() in shared:
+            return word
+        return f"{word[:2]}*" if len(word) > 2 and word[:2].lower() in prefixes else "[REMOVED]"
+
+    return re.sub(r"\w+", lambda match: remedy(match[0]), text)
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, samples.write_corpus(tmp_path)).collect() == []
@@ -45,7 +59,18 @@ def test_every_stage_takes_effect(spark, tmp_path):
         (6, f"{prose(6)} Mail: someone@mail.example"),
         (7, None),
     ]
-    left = [rows[0], (3, prose(3)), (6, f"{prose(6)} Mail: [EMAIL]")]
+    masked = without_own_words(f"{prose(6)} Mail:", rows[0][1], prose(3))
+    left = [rows[0], (3, prose(3)), (6, f"{masked} [EMAIL]")]
+    packed = corpus_pipeline.run(spark, samples.write_corpus(tmp_path, documents=rows))
+    expected = queries.packing_plan(samples.documents(spark, left))
+    assert_same_rows(*(plan.drop("sequence_id", "offset") for plan in (packed, expected)))
+
+
+def test_a_unique_name_beside_a_one_off_address_is_not_packed(spark, tmp_path):
+    others = [(1, f"{prose(1, 30)} {prose(3)}"), (2, f"{prose(2, 30)} {prose(4)}")]
+    letter = f"{prose(1, 30)} {prose(2, 30)}"
+    rows = [*others, (3, f"{letter} Thorwald t@q.example")]
+    left = [*others, (3, f"{letter} Th* [EMAIL]")]
     packed = corpus_pipeline.run(spark, samples.write_corpus(tmp_path, documents=rows))
     expected = queries.packing_plan(samples.documents(spark, left))
     assert_same_rows(*(plan.drop("sequence_id", "offset") for plan in (packed, expected)))
@@ -92,5 +117,5 @@ def test_a_stopped_script_goes_on_and_saves_the_sequences(spark, out, tmp_path,
     encode = Tokenizer.from_file(queries.tokenizer_file(queries.PACKING_TOKENIZER)).encode
     assert dict(zip(sequence.doc_ids, pieces)) == {
         doc_id: [*encode(text, add_special_tokens=False).ids, 0]
-        for doc_id, text in [rows[0], (3, f"{prose(3)} [EMAIL]")]
+        for doc_id, text in [rows[0], (3, f"{without_own_words(prose(3), prose(1))} [EMAIL]")]
     }
