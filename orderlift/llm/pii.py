@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlift.llm import spans
-from orderlift.llm.arrays import let, running, with_computed
+from orderlift.llm.arrays import let, with_computed
 from orderlift.llm.documents import Carried, whole_text
 from orderlift.llm.execution import lookup, settle
 from orderlift.llm.identifiers import DETECTORS, Detector, find_identifiers
@@ -35,14 +35,13 @@ _SPANS_TYPE = "array<struct<start int, end int, kind string, replacement string>
 class Policy:
     """What is protected, and how much a term may tell about it.
 
-    A term occurs with an entity if it is among the ``window`` terms on either side of a mention. It
+    A term occurs with an entity if one document holds both, however far apart they stand. It
     is revealing if its disclosure exceeds ``max_disclosure``, be it in a single document. Its
     generalisation is its first ``prefix_chars`` characters and a star.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.9
-    window: int = 10
     prefix_chars: int = 2
 
     def generalised(self, term: Column) -> Column:
@@ -104,43 +103,59 @@ def _marked(rows: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_terms(exposed: DataFrame) -> DataFrame:
-    """Add the ``terms`` outside the mentions, and for each mention the ``terms_before`` it."""
+    """Add the ``terms`` outside the mentions."""
     between = F.transform(
         spans.gaps(whole_text(), F.col("mentions")),
         lambda gap: spans.matches(gap["value"], _TERM, gap["start"]),
     )
-    return with_computed(
-        with_computed(exposed, between=between),
-        terms=F.flatten("between"),
-        terms_before=running(F.transform("between", lambda terms: F.size(terms))),
-    )
+    return with_computed(exposed, terms=F.flatten(between))
 
 
 def _revealing_forms(rows: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
-    def context(mention: Column, number: Column) -> Column:
-        before = F.col("terms_before")[number]
-        first = F.greatest(before - policy.window, F.lit(0))
-        near = F.slice("terms", first + 1, before + policy.window - first)["value"]
-        entity = F.concat_ws(":", mention["kind"], mention["entity"])
-        return F.struct(entity.alias("entity"), policy.forms(near).alias("forms"))
-
-    per_mention = F.inline(F.transform("mentions", context))
-    contexts = settle(_with_terms(exposed).select("row", per_mention))
-    entities = contexts.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    together = contexts.select("row", "entity", F.explode("forms").alias("form"))
-    pairs = together.groupBy("entity", "form").agg(F.count_distinct("row").alias("with_both"))
-    pairs = settle(lookup(settle(pairs), entities, ["entity"], spread_by="form"))
-
-    all_forms = policy.forms(F.regexp_extract_all(whole_text(), F.lit(_TERM), 0))
-    forms = rows.select(F.explode(all_forms).alias("form")).groupBy("form").count()
-    counted = lookup(pairs, forms.toDF("form", "with_form"), ["form"], spread_by="entity")
-    information = F.log(F.lit(rows.count()) / F.col("with_entity"))
+    def forms_in(text: Column) -> Column:
+        return policy.forms(F.regexp_extract_all(text, F.lit(_TERM), 0))
+
+    # A mention that starts or ends inside a word leaves a further term behind.
+    outside = F.concat_ws(" ", spans.gaps(whole_text(), F.col("mentions"))["value"])
+    split_off = F.array_except(forms_in(outside), "forms").alias("split_off")
+    worded = with_computed(exposed, forms=forms_in(whole_text()))
+    worded = settle(worded.select("row", "forms", split_off))
+    every = rows.select(F.explode(forms_in(whole_text())).alias("form"))
+    forms = every.union(worded.select(F.explode("split_off"))).groupBy("form").count()
+    held = worded.select("row", F.explode(F.concat("forms", "split_off")).alias("form"))
+    counted = lookup(held, forms.toDF("form", "with_form"), ["form"], spread_by="row")
+
+    # A form shares at most all of an entity's documents, so a commoner one cannot reveal it.
+    rarity = F.lit(rows.count()) / F.col("with_entity")
+    commonest = F.ceil(F.col("with_entity") * F.pow(rarity, 1 - policy.max_disclosure))
+    together = counted.join(_entities(exposed), "row").where(F.col("with_form") <= commonest)
+    pairs = together.groupBy("entity", "form", "with_entity", "with_form").agg(
+        F.count("*").alias("with_both")
+    )
     left_open = F.log(F.col("with_form") / F.col("with_both"))
-    disclosure = F.max(1 - F.try_divide(left_open, information)).alias("disclosure")
-    strongest = counted.groupBy("form").agg(disclosure)
+    disclosure = F.max(1 - F.try_divide(left_open, F.log(rarity))).alias("disclosure")
+    strongest = pairs.groupBy("form").agg(disclosure)
     return strongest.where(F.col("disclosure") > policy.max_disclosure)
 
 
+def _entities(exposed: DataFrame) -> DataFrame:
+    """Each ``entity`` with each ``row`` that mentions it, and their number as ``with_entity``.
+
+    Entities of the very same rows are revealed alike, so one stands for all: a long list of
+    addresses is paired with its terms once. Sets of rows are compared by a 128-bit digest.
+    """
+    names = F.transform("mentions", lambda x: F.concat_ws(":", x["kind"], x["entity"]))
+    mentioned = settle(exposed.select("row", F.explode(F.array_distinct(names)).alias("entity")))
+    entities = mentioned.groupBy("entity").agg(
+        F.count("*").alias("with_entity"),
+        F.bit_xor(F.xxhash64("row")).alias("digest_high"),
+        F.bit_xor(F.xxhash64(F.lit(1), "row")).alias("digest_low"),
+    )
+    alike = entities.groupBy("with_entity", "digest_high", "digest_low")
+    chosen = alike.agg(F.min("entity").alias("entity")).select("entity", "with_entity")
+    return settle(lookup(mentioned, chosen, ["entity"], spread_by="row"))
+
+
 def _remedies(revealing: DataFrame, policy: Policy) -> DataFrame:
     """Each revealing term as ``form``, and whether it is safe to ``generalise`` it."""
     form = F.col("form")

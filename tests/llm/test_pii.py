@@ -56,18 +56,15 @@ def forms(terms: list[str]) -> set[str]:
 def plain_disclosures(texts: list[str]) -> dict[str, float]:
     with_form, with_entity, with_both = Counter(), Counter(), Counter()
     for text in texts:
-        with_form.update(forms(TERM.findall(text)))
-        blanked, entities, pairs = text, set(), set()
-        for _, start, end in identifiers(text):
-            blanked = blanked[:start] + " " * (end - start) + blanked[end:]
+        blanked, entities = text, set()
         for kind, start, end in identifiers(text):
+            blanked = blanked[:start] + " " * (end - start) + blanked[end:]
             value = text[start:end].lower()
-            entity = kind, re.sub(r"\D", "", value) if kind in ("card", "phone") else value
-            near = TERM.findall(blanked[:start])[-10:] + TERM.findall(blanked[start:])[:10]
-            entities.add(entity)
-            pairs |= {(entity, form) for form in forms(near)}
+            entities.add((kind, re.sub(r"\D", "", value) if kind in ("card", "phone") else value))
+        held = forms(TERM.findall(text) + TERM.findall(blanked))
+        with_form.update(held)
         with_entity.update(entities)
-        with_both.update(pairs)
+        with_both.update((entity, form) for entity in entities for form in held)
     strongest = {}
     for (entity, form), count in with_both.items():
         prior = with_entity[entity] / len(texts)
@@ -134,6 +131,21 @@ def test_a_unique_name_beside_a_one_off_address_is_masked(spark, tmp_path):
     assert_same_rows(found.select("doc_id", "spans"), [(0, "email:19:30,term:9:17")])
 
 
+def test_a_name_counts_wherever_it_stands_in_the_document(spark):
+    body = "to the office " * 10
+    texts = {
+        f"Thorwald {body}t@q.example": f"Th* {body}[EMAIL]",
+        f"{body}Thekla k@q.example": f"{body}Th* [EMAIL]",
+        f"Thekla {body}k@q.example": f"Th* {body}[EMAIL]",
+        f"Thyra {body}thyra@q.example": f"Th* {body}[EMAIL]",
+        f"{body}thyra@q.example": f"{body}[EMAIL]",
+        f"{body}Thilo10.20.30.40 10.20.30.41": f"{body}Th*[IP] [IP]",
+        **{f"{body}{n}": f"{body}{n}" for n in range(30)},
+    }
+    cleaned = pii.sanitize(samples.documents(spark, enumerate(texts))).orderBy("doc_id")
+    assert [row.text for row in cleaned.collect()] == list(texts.values())
+
+
 def test_an_entity_in_every_document_is_masked_but_nothing_reveals_it(spark):
     policy = pii.Policy(detectors=[Detector("illness", r"(?i)\bflu\b")])
     cleaned = pii.sanitize(samples.documents(spark, [(1, "Ulf has Flu")] * 2), policy)
