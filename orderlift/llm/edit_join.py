@@ -5,10 +5,14 @@ line's t + 1 segments stays whole, and segment i (from 0) can be taken to have a
 before it and t - i after it. So the first half of the segments is measured from the line's start
 and the rest from its end, and a probe shifts by no more than the nearer end allows. Lengths are
 indexed in bands that share one layout of segments: three edits take 8 keys per line, not 30.
+
+A line allows one edit per ``chars_per_edit`` characters, up to ``max_edits``, and a pair allows what
+its shorter line does. Short lines thus have fewer segments, which stay long enough to be selective.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -18,47 +22,68 @@ from orderlift.llm.arrays import with_computed
 from orderlift.llm.execution import lookup, settle
 from orderlift.llm.kernels.edit_distance import places_with_earlier_match
 
-# From one band of lengths to the next, every segment grows by this many characters.
+# From one band of lengths to the next, every segment grows by this many characters. Short
+# lines have none to spare, so their bands are narrower.
 SEGMENT_STEP = 4
 # A task holds two slices of a bucket at a time, each of about this size at most.
 SLICE_LINES = 2_000
 SLICE_CHARS = 8_000_000
 
 
+def allowed_edits(length: Column, max_edits: int, chars_per_edit: int) -> Column:
+    """How many edits a line of some length allows."""
+    return F.least((length / chars_per_edit).cast("int"), F.lit(max_edits))
+
+
 def with_postings(
-    lines: DataFrame, column: str, max_edits: int, min_chars: int = 0, step: int = SEGMENT_STEP
+    lines: DataFrame,
+    column: str,
+    max_edits: int,
+    allowed: Callable[[Column], Column],
+    step: int = SEGMENT_STEP,
 ) -> DataFrame:
     """Add as ``postings`` the buckets of a line's ``segments``, and the others that it ``probes``.
 
-    A line with fewer than ``min_chars`` characters has none.
+    ``allowed`` gives the edits for a length, never fewer for a greater one. A line that allows none
+    can only have exact copies, and has no postings.
     """
-    line, length, own, shorter = map(F.col, (column, "chars", "own_width", "shorter_width"))
+    line, length = F.col(column), F.col("chars")
+    wide, narrow = step * (max_edits + 1), min(step, 2) * (max_edits + 1)
 
-    def segment_width(line_length: Column) -> Column:
-        return (F.greatest(line_length, F.lit(0)) / (step * (max_edits + 1))).cast("int") * step
+    def band_start(chars: Column) -> Column:
+        return chars - chars % F.when(chars < 2 * wide, narrow).otherwise(wide)
 
-    def buckets(width: Column, in_place: bool) -> list[Column]:
+    def layout(band: str) -> dict[str, Column]:
+        start = F.col(band)
+        edits = allowed(start + F.when(start < 2 * wide, narrow).otherwise(wide) - 1)
+        return {f"{band}_edits": edits, f"{band}_width": (start / (edits + 1)).cast("int")}
+
+    def buckets(band: str, in_place: bool) -> Column:
+        edits, width = F.col(f"{band}_edits"), F.col(f"{band}_width")
         found = []
+        # Segments are taken from both ends in turn, so fewer edits need only the first buckets.
         for number in range(max_edits + 1):
-            from_end = max_edits - number
-            start = number * width if number <= from_end else length - (from_end + 1) * width
-            reach = min(number, from_end)
+            reach, from_end = divmod(number, 2)
+            start = length - (reach + 1) * width if from_end else reach * width
             shifts = [shift for shift in range(-reach, reach + 1) if (shift == 0) == in_place]
             # Empty segments are all alike, so one bucket serves for them.
             index = F.when(width > 0, number)
-            found += [F.xxhash64(width, index, line.substr(start + x + 1, width)) for x in shifts]
-        return found
-
-    segments = F.array_distinct(F.array(*buckets(own, True)))
-    in_own_band = buckets(own, False)
-    in_both_bands = [*in_own_band, *buckets(shorter, True), *buckets(shorter, False)]
-    probes = F.when(shorter < own, F.array(*in_both_bands)).otherwise(F.array(*in_own_band))
+            found += [F.xxhash64(band, index, line.substr(start + (x + 1), width)) for x in shifts]
+        needed = edits + 1 if in_place else F.shiftright(edits * edits, 1)
+        return F.slice(F.array(*found).cast("array<long>"), 1, needed)
+
+    segments = F.array_distinct(buckets("own", True))
+    reaches_shorter = (F.col("shorter") < F.col("own")) & (F.col("shorter_edits") > 0)
+    in_shorter = F.concat(buckets("shorter", True), buckets("shorter", False))
+    in_shorter = F.when(reaches_shorter, in_shorter).otherwise(F.array())
+    probes = F.concat(buckets("own", False), in_shorter)
     postings = F.struct(segments.alias("segments"), probes.alias("probes"))
     # Counting a line's characters takes a pass over it, so that is a step of its own.
-    measured = lines.withColumn("chars", F.length(line)).withColumns(
-        {"own_width": segment_width(length), "shorter_width": segment_width(length - max_edits)}
+    banded = lines.withColumn("chars", F.length(line)).withColumns(
+        {"own": band_start(length), "shorter": band_start(F.greatest(length - max_edits, F.lit(0)))}
     )
-    return measured.select(*lines.columns, F.when(length >= min_chars, postings).alias("postings"))
+    measured = banded.withColumns(layout("own") | layout("shorter"))
+    return measured.select(*lines.columns, F.when(allowed(length) > 0, postings).alias("postings"))
 
 
 def in_shared_buckets(lines: DataFrame) -> DataFrame:
@@ -78,7 +103,7 @@ def in_shared_buckets(lines: DataFrame) -> DataFrame:
     return members.join(lines.drop("postings"), "entry").drop("entry")
 
 
-def with_earlier_match(members: DataFrame, max_edits: int) -> DataFrame:
+def with_earlier_match(members: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
     """The ``place`` of each ``line`` that is within the edits of an earlier one in its bucket.
 
     The members are saved rows of ``in_shared_buckets`` with their text. A bucket too large for one
@@ -90,12 +115,12 @@ def with_earlier_match(members: DataFrame, max_edits: int) -> DataFrame:
     if sliced is None:
         tiled = members.withColumn("tile", F.col("bucket"))
     else:
-        narrowed = _narrowed(settle(sliced.where(F.col("slices") > 1)), max_edits)
+        narrowed = _narrowed(settle(sliced.where(F.col("slices") > 1)), max_edits, chars_per_edit)
         members = settle(sliced.where(F.col("slices") == 1).drop("slices").unionByName(narrowed))
         tiled = _tiled(_with_slices(members) or members.withColumn("slices", F.lit(1)))
     ordered = tiled.repartition("tile").sortWithinPartitions("tile", "place")
     schema = members.select("place").schema
-    verify = partial(places_with_earlier_match, max_edits=max_edits)
+    verify = partial(places_with_earlier_match, max_edits=max_edits, chars_per_edit=chars_per_edit)
     return ordered.select("tile", "place", "indexed", "line").mapInArrow(verify, schema)
 
 
@@ -109,7 +134,7 @@ def _with_slices(members: DataFrame) -> DataFrame | None:
     return lookup(members, crowded, ["bucket"], "left", spread_by="place").fillna({"slices": 1})
 
 
-def _narrowed(crowded: DataFrame, max_edits: int) -> DataFrame:
+def _narrowed(crowded: DataFrame, max_edits: int, chars_per_edit: int = 1) -> DataFrame:
     """Split buckets by segments of what is left without the head and tail that all lines share.
 
     Lines made from one template crowd a bucket, but differ in their filled-in part. What the
@@ -120,11 +145,12 @@ def _narrowed(crowded: DataFrame, max_edits: int) -> DataFrame:
         _common_head(F.min(line), F.max(line)).alias("head"),
         _common_head(F.min(backwards), F.max(backwards)).alias("tail"),
         F.min(F.length(line)).alias("shortest"),
+        allowed_edits(F.max(F.length(line)), max_edits, chars_per_edit).alias("edits"),
     )
     framed = lookup(crowded, frames, ["bucket"], spread_by="place")
     frame = F.least(F.col("head") + F.col("tail"), F.col("shortest"))
     cores = with_computed(framed, core=line.substr(F.col("head") + 1, F.length(line) - frame))
-    keyed = with_postings(cores, "core", max_edits, step=1)
+    keyed = with_postings(cores, "core", max_edits, lambda _: F.col("edits"), step=1)
     within_parent = [
         F.transform(f"postings.{part}", lambda key: F.xxhash64("bucket", key)).alias(part)
         for part in ("segments", "probes")

@@ -57,13 +57,13 @@ class _Member(NamedTuple):
 
 
 def places_with_earlier_match(
-    batches: Iterable[pa.RecordBatch], max_edits: int
+    batches: Iterable[pa.RecordBatch], max_edits: int, chars_per_edit: int
 ) -> Iterator[pa.RecordBatch]:
     """The ``place`` of each line near an earlier one, from rows sorted by ``tile`` and place."""
     members = chain.from_iterable(map(_members, batches))
     tiles = (list(tile) for _, tile in groupby(members, attrgetter("tile")))
-    places = chain.from_iterable(_matched_in_tile(tile, max_edits) for tile in tiles)
-    for some in batched(places, _ROWS_PER_BATCH):
+    matched = (_matched_in_tile(tile, max_edits, chars_per_edit) for tile in tiles)
+    for some in batched(chain.from_iterable(matched), _ROWS_PER_BATCH):
         yield pa.record_batch({"place": pa.concat_arrays(some)})
 
 
@@ -72,14 +72,17 @@ def _members(batch: pa.RecordBatch) -> Iterator[_Member]:
     return map(_Member, *plain, batch["place"])
 
 
-def _matched_in_tile(members: list[_Member], max_edits: int) -> Iterator[pa.Array]:
+def _matched_in_tile(
+    members: list[_Member], max_edits: int, chars_per_edit: int
+) -> Iterator[pa.Array]:
     _, flags, lines, places = zip(*members)
     indexed = np.array(flags)
     profiles = np.array([_profile(line) for line in lines], np.int32)
+    edits = [min(len(line) // chars_per_edit, max_edits) for line in lines]
     for at in range(1, len(members)):
-        similar = np.abs(profiles[:at] - profiles[at]).sum(axis=1) <= 2 * max_edits
+        similar = np.abs(profiles[:at] - profiles[at]).sum(axis=1) <= 2 * edits[at]
         (earlier,) = (similar if flags[at] else similar & indexed[:at]).nonzero()
-        if any(within_edits(lines[other], lines[at], max_edits) for other in earlier[::-1]):
+        if any(within_edits(lines[x], lines[at], min(edits[x], edits[at])) for x in earlier[::-1]):
             yield pa.repeat(places[at], 1)
 
 

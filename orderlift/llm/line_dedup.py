@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +15,16 @@ from orderlift.llm.execution import settle, with_findings
 from orderlift.operators.reshape import stacked
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 3, min_chars: int = 32) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, max_edits: int = 3, chars_per_edit: int = 8
+) -> DataFrame:
     """Take the repeated lines out of ``text``, and add their numbers from 0 as ``removed_lines``.
 
     Lines end at a line feed and are compared without their outer white space. A line goes if an
-    earlier one, in its own document or an earlier document, equals it. It also goes if both have
-    ``min_chars`` characters or more and are within ``max_edits`` insertions, deletions and
-    substitutions; shorter lines are that close by chance. It does not matter whether the earlier
-    line stays, so no two lines that are left are close.
+    earlier one, in its own document or an earlier document, equals it. It also goes if the two are
+    close: within one insertion, deletion or substitution per ``chars_per_edit`` characters of the
+    shorter one, and ``max_edits`` at most. With more, short lines would match by chance. It does
+    not matter whether the earlier line stays, so no two lines that are left are close.
 
     Blank lines stay, and so does every row, even if no line is left of it. A text that loses
     nothing is unchanged, null included. Rows that agree in id and text count as one document and
@@ -30,9 +32,9 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 3, min_chars: int =
     """
     table = Carried(docs)
     rows = table.rows.withColumn("key", document_key())
-    firsts = settle(_first_occurrences(rows, max_edits, min_chars))
+    firsts = settle(_first_occurrences(rows, max_edits, chars_per_edit))
     members = settle(_with_text(settle(edit_join.in_shared_buckets(firsts)), rows))
-    by_document = _staying(firsts, edit_join.with_earlier_match(members, max_edits))
+    by_document = _staying(firsts, edit_join.with_earlier_match(members, max_edits, chars_per_edit))
 
     lines = F.col("lines")
     split = with_computed(with_findings(rows, settle(by_document)), lines=_lines())
@@ -43,7 +45,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 3, min_chars: int =
     return table.restore(judged, text=text, removed_lines=F.col("removed"))
 
 
-def _first_occurrences(rows: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _first_occurrences(rows: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
     """Each distinct line's first ``place``, its ``postings`` and an ``entry`` number.
 
     Only digests and keys are shuffled, and the copies of a line merge within each task first.
@@ -53,7 +55,8 @@ def _first_occurrences(rows: DataFrame, max_edits: int, min_chars: int) -> DataF
     keyed = with_computed(rows.select("doc_id", "text"), key=document_key())
     numbered = keyed.select("key", F.posexplode(_lines()).alias("number", "line"))
     filled = numbered.withColumn("line", _trimmed(line)).where(line != "")
-    hashed = edit_join.with_postings(filled, "line", max_edits, min_chars).select(
+    allowed = partial(edit_join.allowed_edits, max_edits=max_edits, chars_per_edit=chars_per_edit)
+    hashed = edit_join.with_postings(filled, "line", max_edits, allowed).select(
         F.xxhash64(line).alias("digest_high"),
         F.xxhash64(F.lit(1), line).alias("digest_low"),
         F.struct("key", "number").alias("place"),

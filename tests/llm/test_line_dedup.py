@@ -29,20 +29,19 @@ def is_close(one: str, other: str, edits: int) -> bool:
     return same is None or any(is_close(*pair, edits - 1) for pair in rests)
 
 
-def plainly_cleaned(rows: list[tuple], edits: int = 3, min_chars: int = 32) -> list[tuple]:
-    seen, long_ones, results = set(), [], {}
+def plainly_cleaned(rows: list[tuple], edits: int = 3, chars_per_edit: int = 8) -> list[tuple]:
+    seen, results = {}, {}
     for row in samples.in_rank_order(rows):
         left, removed = [], []
         for number, line in enumerate((row[1] or "").split("\n")):
             bare = line.strip(" \t\x0b\x0c\r")
-            is_long = len(bare) >= min_chars
-            is_near = is_long and any(is_close(other, bare, edits) for other in long_ones)
-            if bare and (bare in seen or is_near):
+            own = min(len(bare) // chars_per_edit, edits)
+            near = (is_close(other, bare, min(own, allowed)) for other, allowed in seen.items())
+            if bare and (bare in seen or any(near)):
                 removed.append(number)
             else:
                 left.append(line)
-            seen.add(bare)
-            long_ones += [bare] * is_long
+            seen[bare] = own
         results[row] = (row[0], "\n".join(left) if removed else row[1], removed)
     return [results[row] for row in rows]
 
@@ -71,17 +70,30 @@ def test_the_standard_documents_and_odd_rows(spark, mixed_rows, tmp_path):
     assert_same_rows(cleaned, [(*row, len(row[2])) for row in plainly_cleaned(mixed_rows)])
 
 
-@pytest.mark.parametrize("edits", [0, 1, 3, 4])
-def test_no_close_pair_escapes_at_any_length(spark, edits):
+def test_short_lines_go_within_the_edits_that_their_length_allows(spark):
+    pairs = [
+        ("Copyright 2024 Example Ltd.", "Copyright 2025 Example Ltd."),
+        ("Sign up for our weekly letters.", "Sign up for our weekly letters..."),
+        ("Page 1 of 9", "Page 2 of 9"),
+        ("Read more", "Lead mare"),
+        ("Yes", "Yet"),
+    ]
+    docs = samples.documents(spark, enumerate(map("\n".join, zip(*pairs))))
+    removed = remove_repeated_lines(docs).select("doc_id", "removed_lines")
+    assert_same_rows(removed, [(0, []), (1, [0, 1, 2])])
+
+
+@pytest.mark.parametrize(("edits", "chars_per_edit"), [(0, 1), (1, 1), (3, 1), (4, 1), (3, 8)])
+def test_no_close_pair_escapes_at_any_length(spark, edits, chars_per_edit):
     rng = random.Random(edits)
     lines = ["".join(rng.choices("abcdefgé", k=size)) for size in range(1, 90) for _ in range(5)]
     lines += [edited(rng, line, rng.choice([edits, edits, edits + 1])) for line in lines]
     rows = as_rows(rng.sample(lines, len(lines)))
     docs = samples.with_clashing_columns(samples.documents(spark, rows), "removed_lines")
-    cleaned = remove_repeated_lines(docs, edits, min_chars=6).collect()
+    cleaned = remove_repeated_lines(docs, edits, chars_per_edit).collect()
     samples.assert_carried(cleaned)
     found = [(row.doc_id, row.text, row.removed_lines) for row in cleaned]
-    assert_same_rows(found, plainly_cleaned(rows, edits, min_chars=6))
+    assert_same_rows(found, plainly_cleaned(rows, edits, chars_per_edit))
 
 
 @pytest.mark.usefixtures("as_if_large")
