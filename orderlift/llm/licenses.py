@@ -45,8 +45,8 @@ class LicenseModel:
     slope: float = 1.0
     offset: float = 0.0
 
-    def best_family(self, grams: Column) -> Column:
-        """The ``family`` with the highest ``score`` for some n-grams; the first one in a tie."""
+    def scores(self, grams: Column) -> Column:
+        """Each family's score for some n-grams. The unknown class scores 0."""
         # Spark searches a map entry by entry, so the weights are spread over many small ones.
         buckets: list[dict] = [{} for _ in range(_WEIGHT_BUCKETS)]
         for gram, weights in self.weights.items():
@@ -59,13 +59,18 @@ class LicenseModel:
         def add(scores: Column, gram: Column) -> Column:
             return F.zip_with(scores, weights_of(gram), lambda score, weight: score + weight)
 
+        known = F.array_distinct(F.filter(grams, lambda gram: weights_of(gram).isNotNull()))
+        return F.aggregate(known, F.lit(list(self.intercepts)), add)
+
+    def best_family(self, grams: Column) -> Column:
+        """The ``family`` with the highest ``score`` for some n-grams; the first one in a tie."""
+
         def best(scores: Column) -> Column:
             place = F.array_position(scores, F.array_max(scores)).cast("int")
             family = F.element_at(F.lit(list(self.families)), place)
             return F.struct(family.alias("family"), F.array_max(scores).alias("score"))
 
-        known = F.array_distinct(F.filter(grams, lambda gram: weights_of(gram).isNotNull()))
-        return F.aggregate(known, F.lit(list(self.intercepts)), add, best)
+        return let(self.scores(grams), best)
 
     def probability(self, score: Column) -> Column:
         """The calibrated chance that the best family is right; the rest is the unknown class's."""
@@ -116,31 +121,56 @@ def scan_licenses(
 ) -> DataFrame:
     """Add each text's ``findings``, and the sorted families of the confirmed ones as ``licenses``.
 
-    A paragraph is a finding if its best family has ``min_probability``, and otherwise unknown. A
-    finding has the ``paragraph``'s number from 0, the ``family``, its ``probability``, and as
-    ``similarity`` the largest share of one template's word pairs that the paragraph holds. It is
-    ``confirmed`` from ``min_similarity`` on. A paragraph yields one family at most. Every row is
-    scanned alone, repeated ones too, and an empty or null text has no findings.
+    Every family that scores above the unknown class in a paragraph is compared with its templates,
+    and is a finding if they confirm it. The best family is one in any case if it has
+    ``min_probability``. A finding has the ``paragraph``'s number from 0, the ``family``, its
+    ``probability``, and as ``similarity`` the largest share of one template's word pairs that the
+    paragraph holds. It is ``confirmed`` from ``min_similarity`` on. A template that another
+    family's wording would confirm too counts for a runner-up only if held in full, so an LGPL
+    notice is not GPL as well. Every row is scanned alone, repeated ones too, and an empty or null
+    text has no findings.
     """
+    families = F.lit(list(model.families))
+    templates = _constant(
+        [_marked_templates(model, family, min_similarity) for family in model.families],
+        "array<array<struct<pairs array<string>, is_distinct boolean>>>",
+    )
 
     def classify(paragraph: Column, number: Column) -> Column:
-        def finding(best: Column) -> Column:
-            probability = model.probability(best["score"])
-            templates = _constant(model.template_pairs, "map<string, array<array<string>>>")
-            similarity = _similarity(_grams(paragraph), templates[best["family"]])
-            fields = F.struct(
-                number.alias("paragraph"),
-                best["family"].alias("family"),
-                probability.alias("probability"),
-                similarity.alias("similarity"),
-                (similarity >= min_similarity).alias("confirmed"),
-            )
-            return F.when(probability >= min_probability, fields)
-
-        return let(model.best_family(_grams(paragraph)), finding)
+        def judge(scores: Column) -> Column:
+            def finding(score: Column, at: Column) -> Column:
+                is_best = F.array_position(scores, F.array_max(scores)) == at + 1
+                is_likely = is_best & (model.probability(score) >= min_probability)
+
+                def share(held: Column, template: Column) -> Column:
+                    part = _share(held, template["pairs"])
+                    return F.when(is_best | template["is_distinct"] | (part == 1), part)
+
+                def report(similarity: Column) -> Column:
+                    fields = F.struct(
+                        number.alias("paragraph"),
+                        families[at].alias("family"),
+                        model.probability(score).alias("probability"),
+                        similarity.alias("similarity"),
+                        (similarity >= min_similarity).alias("confirmed"),
+                    )
+                    return F.when(is_likely | (similarity >= min_similarity), fields)
+
+                shares = let(
+                    _grams(paragraph),
+                    lambda held: F.transform(templates[at], lambda x: share(held, x)),
+                )
+                return F.when((score > 0) | is_likely, let(F.array_max(shares), report))
+
+            top = F.array_max(scores)
+            has_candidate = (top > 0) | (model.probability(top) >= min_probability)
+            return F.when(has_candidate, F.array_compact(F.transform(scores, finding)))
+
+        return let(model.scores(_grams(paragraph)), judge)
 
     table = Carried(docs)
-    findings = F.array_compact(F.transform(F.split(whole_text(), PARAGRAPH_BREAK), classify))
+    paragraphs = F.split(whole_text(), PARAGRAPH_BREAK)
+    findings = F.flatten(F.array_compact(F.transform(paragraphs, classify)))
     confirmed = F.filter("findings", lambda finding: finding["confirmed"])["family"]
     return table.restore(
         with_computed(table.rows, findings=findings),
@@ -160,11 +190,21 @@ def _grams(paragraph: Column) -> Column:
 
 def _similarity(grams: Column, templates: Column) -> Column:
     """The largest share of one template's word pairs that is among the n-grams."""
+    return F.array_max(let(grams, lambda held: F.transform(templates, lambda x: _share(held, x))))
+
+
+def _share(held: Column, pairs: Column) -> Column:
+    return F.size(F.array_intersect(held, pairs)) / F.size(pairs)
+
+
+def _marked_templates(model: LicenseModel, family: str, min_similarity: float) -> list[dict]:
+    """A family's templates. One ``is_distinct`` if no template of another family confirms it."""
+    others = [set(x) for name, xs in model.template_pairs.items() if name != family for x in xs]
 
-    def shares(held: Column) -> Column:
-        return F.transform(templates, lambda x: F.size(F.array_intersect(held, x)) / F.size(x))
+    def is_distinct(pairs: Sequence[str]) -> bool:
+        return all(len(other & set(pairs)) / len(pairs) < min_similarity for other in others)
 
-    return F.array_max(let(grams, shares))
+    return [{"pairs": x, "is_distinct": is_distinct(x)} for x in model.template_pairs[family]]
 
 
 def _background(docs: DataFrame, pairs: Mapping[str, list], most: int) -> DataFrame:

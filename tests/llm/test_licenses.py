@@ -7,6 +7,7 @@ import re
 import pytest
 
 from orderlift.llm import queries
+from orderlift.llm.license_templates import TEMPLATES
 from orderlift.llm.licenses import scan_licenses, train_license_model
 from tests.compare import assert_same_rows
 from tests.llm import samples
@@ -60,6 +61,24 @@ def test_new_wordings_are_recognised_and_lookalikes_are_not(spark, model):
     assert {row.text: row.licenses for row in scanned} == expected
 
 
+def test_every_family_of_a_paragraph_is_found(spark, model):
+    tags = "\n".join(f"SPDX-License-Identifier: {x}" for x in ("MIT", "Apache-2.0", "GPL-2.0"))
+    expected = {
+        "Licensed under the MIT License or the Apache License.": ["Apache", "MIT"],
+        "Use it under the GNU GPL or the GNU LGPL.": ["GPL", "LGPL"],
+        tags: ["Apache", "GPL", "MIT"],
+        "GNU Affero and General Public or Affero General, or the MIT License.": ["MIT"],
+    }
+    scanned = scan_licenses(samples.documents(spark, enumerate(expected)), model).collect()
+    assert {row.text: row.licenses for row in scanned} == expected
+
+
+def test_a_notice_does_not_confirm_families_of_similar_wording(spark, model):
+    expected = {text: [family] for family, texts in TEMPLATES.items() for text in texts}
+    scanned = scan_licenses(samples.documents(spark, enumerate(expected)), model).collect()
+    assert {row.text: row.licenses for row in scanned} == expected
+
+
 def test_probabilities_separate_notices_from_the_unknown(spark, model):
     texts = [*NOTICES, *NO_NOTICES, *map(prose, range(20))]
     scanned = scan_licenses(samples.documents(spark, enumerate(texts)), model, min_probability=0)
