@@ -6,8 +6,8 @@ before it and t - i after it. So the first half of the segments is measured from
 and the rest from its end, and a probe shifts by no more than the nearer end allows. Lengths are
 indexed in bands that share one layout of segments: three edits take 8 keys per line, not 30.
 
-A line allows one edit per ``chars_per_edit`` characters, up to ``max_edits``, and a pair allows what
-its shorter line does. Short lines thus have fewer segments, which stay long enough to be selective.
+A line allows one edit per ``chars_per_edit`` characters, up to ``max_edits``, and a pair allows
+what its shorter line does. Short lines thus have fewer segments, long enough to be selective.
 """
 
 from __future__ import annotations
