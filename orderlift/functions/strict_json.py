@@ -14,17 +14,17 @@ As in most JSON libraries, the last value of a repeated key wins.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StructField, StructType
 
 from orderlift.schemas import FLAG, TEXT, struct
 
 _TAG = " "
 _END = "end"
-_END_MARKER = f'{{"{_END}":""}}'
 _TAGGED_STRING = rf'"{_TAG}((?:[^"\\]++|\\.)*+")'
 
 
@@ -39,16 +39,41 @@ def parse_entries(line: Column, allow_nan: bool = False) -> Column:
     return _parse(line, MapType(TEXT, TEXT), allow_nan)
 
 
+def parse_record(line: Column, inferred: StructType) -> Column:
+    """A line as a struct of the schema inferred from all lines; null unless it is one JSON object.
+
+    Such a schema has text wherever types are mixed, so strings need no tags, and one parse types
+    every field, nested ones too. The array and its end marker get random names instead, which no
+    line can imitate. Only a line that fails this parse, say for an empty string in place of a
+    number, is read again field by field.
+    """
+    array, end = uuid.uuid4().hex, uuid.uuid4().hex
+
+    def at_once(parsed: Column) -> Column:
+        values = (F.get(parsed[array], 0)[name].alias(name) for name in inferred.names)
+        return F.when(_is_wrapped_object(parsed, array, end), F.struct(*values))
+
+    def field_by_field(parsed: Column) -> Column:
+        values = (typed_or_text(raw(parsed, x.name), x.dataType).alias(x.name) for x in inferred)
+        return F.when(is_object(parsed), F.struct(*values))
+
+    untagged = _parse_wrapped(line, array, end, StructType([*inferred, StructField(end, TEXT)]))
+    # Bound by ``transform``, a parse runs once however many of its fields are read.
+    return F.coalesce(
+        F.transform(F.array(untagged), at_once)[0],
+        F.transform(F.array(parse_fields(line, inferred.names)), field_by_field)[0],
+    )
+
+
 def is_object(parsed: Column) -> Column:
     """Whether the parsed line was exactly one JSON object."""
-    record, marker = (F.get(parsed["values"], index) for index in (0, 1))
-    return parsed["error"].isNull() & record.isNotNull() & marker[_END].isNotNull()
+    return _is_wrapped_object(parsed, "values", _END)
 
 
 def is_json(line: Column) -> Column:
     """Whether a line is exactly one JSON value of any type."""
     parsed = _parse(line, TEXT)
-    return parsed["error"].isNull() & F.get(parsed["values"], 1).eqNullSafe(_END_MARKER)
+    return parsed["error"].isNull() & F.get(parsed["values"], 1).eqNullSafe(_marker(_END))
 
 
 def is_blank(line: Column) -> Column:
@@ -120,12 +145,23 @@ def as_text(value: Column) -> Column:
     return F.when(value.startswith(_TAG), _untagged(value)).otherwise(_as_json(value))
 
 
+def typed_or_text(value: Column, kind: DataType) -> Column:
+    """``typed``, except that text takes the JSON of any other value."""
+    return as_text(value) if kind == TEXT else typed(value, kind)
+
+
 def _parse(line: Column, element: DataType, allow_nan: bool = False) -> Column:
     every_quote = F.replace(line, F.lit('"'), F.lit(f'"{_TAG}'))
     tagged = F.replace(every_quote, F.lit(rf'\"{_TAG}'), F.lit(r"\""))
+    return _parse_wrapped(tagged, "values", _END, element, allow_nan)
+
+
+def _parse_wrapped(
+    text: Column, array: str, end: str, element: DataType, allow_nan: bool = False
+) -> Column:
     return F.from_json(
-        F.concat(F.lit('{"values":['), tagged, F.lit(f",{_END_MARKER}]}}")),
-        struct(values=ArrayType(element), error=TEXT),
+        F.concat(F.lit(f'{{"{array}":['), text, F.lit(f",{_marker(end)}]}}")),
+        struct(**{array: ArrayType(element)}, error=TEXT),
         {
             "allowSingleQuotes": "false",
             "allowNonNumericNumbers": str(allow_nan).lower(),
@@ -134,6 +170,15 @@ def _parse(line: Column, element: DataType, allow_nan: bool = False) -> Column:
     )
 
 
+def _marker(end: str) -> str:
+    return f'{{"{end}":""}}'
+
+
+def _is_wrapped_object(parsed: Column, array: str, end: str) -> Column:
+    record, marker = (F.get(parsed[array], index) for index in (0, 1))
+    return parsed["error"].isNull() & record.isNotNull() & marker[end].isNotNull()
+
+
 def _unquoted(number: Column) -> Column:
     # Spark hands back NaN and numbers beyond the range of a double in quotes.
     return F.btrim(number, F.lit('"'))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,8 +72,8 @@ def read_json_lines(
     if schema is not None:
         return parse_lines(lines, schema, on_bad_line)
     inferred = without(spark.read.json(path, lineSep="\n").schema, ["_corrupt_record"])
-    values = (_value(_sound_raw(field.name), field, True).alias(field.name) for field in inferred)
-    return _parsed(lines, inferred.names, on_bad_line).select(*values)
+    records = _parse_once(lines, strict_json.parse_record(F.col("line_text"), inferred))
+    return _sifted(records, on_bad_line, F.isnotnull).select(f"{_PARSED}.*")
 
 
 def parse_lines(
@@ -205,8 +205,8 @@ def _sound_raw(name: str) -> Column:
 
 
 def _value(raw: Column, field: StructField, any_as_text: bool) -> Column:
-    if any_as_text and field.dataType == TEXT:
-        return strict_json.as_text(raw)
+    if any_as_text:
+        return strict_json.typed_or_text(raw, field.dataType)
     return strict_json.typed(raw, field.dataType)
 
 
@@ -217,8 +217,12 @@ def _parsed(
     return _sifted(_parse_once(lines, fields), on_bad_line)
 
 
-def _sifted(parsed: DataFrame, on_bad_line: OnBadLine) -> DataFrame:
-    is_sound = strict_json.is_object(F.col(_PARSED))
+def _sifted(
+    parsed: DataFrame,
+    on_bad_line: OnBadLine,
+    is_object: Callable[[Column], Column] = strict_json.is_object,
+) -> DataFrame:
+    is_sound = is_object(F.col(_PARSED))
     if on_bad_line == "null":
         return parsed
     if on_bad_line == "skip":

@@ -11,7 +11,9 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from orderlift.functions import strict_json
 from orderlift.jobs.load_check import check_load
 from orderlift.queries.ingest import order_load_check
 from orderlift.schemas import DOUBLE, FLAG, INT, ORDER_FEED, ORDER_JSON, TEXT, struct
@@ -80,6 +82,18 @@ def test_fields_are_those_that_python_reads(spark, mangled_lines):
     assert_same_rows(json_lines.parse_lines(feed, struct(a=TEXT, n=DOUBLE, b=FLAG)), expected)
 
 
+def test_whole_records_are_those_that_python_reads(spark, mangled_lines):
+    expected = []
+    for number, line in mangled_lines:
+        if isinstance(record := strict_loads(line), dict):
+            amount = only(record.get("n"), int, float)
+            amount = amount if amount is None else float(amount)
+            expected.append((number, amount, only(record.get("b"), bool)))
+    parsed = strict_json.parse_record(F.col("line_text"), struct(n=DOUBLE, b=FLAG))
+    records = table(spark, mangled_lines, ORDER_FEED).select("line_no", parsed.alias("record"))
+    assert_same_rows(records.dropna().select("line_no", "record.*"), expected)
+
+
 def test_bad_lines_are_those_that_python_rejects(spark, mangled_lines):
     def reason(line):
         if not line.strip(" \t\r\n"):
@@ -178,6 +192,33 @@ def test_an_inferred_schema_is_the_union_of_keys(spark, dirty_file):
     assert_same_rows(records, [("a", None, "1"), ("7", True, "x")])
 
 
+def test_lines_that_fit_the_inferred_schema_take_one_parse(spark, tmp_path, monkeypatch):
+    def refuse(line, names, allow_nan=False):
+        return parse_fields(F.raise_error(line).cast(TEXT), names, allow_nan)
+
+    parse_fields = strict_json.parse_fields
+    monkeypatch.setattr(strict_json, "parse_fields", refuse)
+    lines = [{"id": ' "a"', "items": [{"price": 1.5}], "end": ""}, {"id": [7], "a.b": 2}]
+    (tmp_path / "a.json").write_text("\n".join(map(json.dumps, lines)))
+    records = json_lines.read_json_lines(spark, str(tmp_path)).orderBy("id").collect()
+    assert records == [(None, "", ' "a"', [(1.5,)]), (2, None, "[7]", None)]
+
+
+def test_a_value_that_misses_its_inferred_type_costs_no_other_field(spark, tmp_path):
+    lines = [{"id": "a", "n": 1, "at": {"x": 2}}, {"id": "b", "n": "", "at": {"x": "", "y": "c"}}]
+    (tmp_path / "a.json").write_text("\n".join(map(json.dumps, lines)))
+    records = json_lines.read_json_lines(spark, str(tmp_path))
+    expected = [("a", 1, 2, None), ("b", None, None, "c")]
+    assert_same_rows(records.select("id", "n", "at.*"), expected)
+
+
+def test_text_after_the_object_makes_a_bad_line_under_an_inferred_schema(spark, tmp_path):
+    tails = ["", " x", ',{"n":9}', ',{"end":""}]}', '],"values":[{"n":9}', '],"error":null,"x":[9']
+    lines = [json.dumps({"n": number}) + tail for number, tail in enumerate(tails)]
+    (tmp_path / "a.json").write_text("\n".join(lines))
+    assert_same_rows(json_lines.read_json_lines(spark, str(tmp_path), on_bad_line="skip"), [(0,)])
+
+
 def test_lines_are_numbered_through_files_and_their_splits(spark, tmp_path):
     lines = [f"line {number}" for number in range(900)]
     (tmp_path / "a.json").write_text("\n".join(lines[:500]))
