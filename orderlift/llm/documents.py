substring_dedup: shuffle the texts once, and less with each unit

Symptom: Removing repeated substrings shuffled six times as much as it read.
Evidence: Over 0.51 GB it wrote and read 3,067 MB: 1,135 for two shuffles of the texts, the rest for unit rows with a wide document key and for span lists that were shuffled again to be joined.
Fix: Both joins share one shuffle of the texts, ids that prove unique serve as the key, lists are gathered on the join's partitioning, and the cut derives the losing passages from the staying ones.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 736 -> 851 s, shuffle 3.51 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.66 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 203 -> 170 MB; at 6 GB of input CPU 4655 -> 4006 s, shuffle 37.04 -> 21.09 GB, spill 0.00 -> 0.00 GB, read 32.87 -> 20.60 GB, longest task 40 -> 48 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 0.6 GB of input CPU 515 -> 597 s, shuffle 1.10 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.79 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 134 -> 118 MB.

@@ -15,12 +15,21 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
-def document_key(*rank: Column) -> Column:
+def has_unique_ids(docs: DataFrame) -> bool:
+    """Whether every row has a ``doc_id``, and no other row the same."""
+    n_rows, n_ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    return n_rows == n_ids
+
+
+def document_key(*rank: Column, unique_ids: bool = False) -> Column:
     """A value that tells documents apart, and sorts them by ``rank`` and then id, nulls last.
 
     It is never null, and rows share it only if they agree in rank, id and text. So a null or
-    repeated id neither mixes up documents in a join nor sends them all to one task.
+    repeated id neither mixes up documents in a join nor sends them all to one task. With
+    ``unique_ids`` and no rank the id does all that alone, in far fewer bytes.
     """
+    if unique_ids and not rank:
+        return F.col("doc_id")
     order = [part for value in (*rank, F.col("doc_id")) for part in (value.isNull(), value)]
     names = [*(f"order_{place}" for place in range(len(order) - 1)), "doc_id", "text_hash"]
     # Saved fields come back nullable. Were these not, a join would cast the key and shuffle again.

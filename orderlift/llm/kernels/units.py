@@ -7,6 +7,7 @@ import string
 import unicodedata
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise, repeat
 
 import numpy as np
@@ -16,8 +17,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 # A span is a start offset in the high half of a long, and an end offset in the low half.
 _HALF = 32
-_PASSAGE_FIELDS = ("span", "high", "low")
-_UNIT_FIELDS = (*_PASSAGE_FIELDS, "anchor", "anchor_uses")
+_PASSAGE_FIELDS = ("word", "high", "low")
+_UNIT_FIELDS = ("span", "high", "low", "anchor", "anchor_uses")
 _PUNCTUATION = string.punctuation.encode()
 
 PASSAGES_TYPE = f"array<struct<{' long, '.join(_PASSAGE_FIELDS)} long>>"
@@ -29,9 +30,13 @@ class _Words:
     """The hashes of a text's normalised words, and the words' offsets in the original."""
 
     def __init__(self, text: str) -> None:
-        self.hashes = _word_hashes(text)
+        self.text = text
         self.starts, self.ends = _word_offsets(text)
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return _word_hashes(self.text)
+
     def hashed(self, ranges: Collection[tuple[int, int]]) -> np.ndarray:
         """A row for each range of words: its span, and the two halves of its digest."""
         words = memoryview(self.hashes)
@@ -43,6 +48,11 @@ class _Words:
     def spans(self, first: np.ndarray, after: np.ndarray) -> np.ndarray:
         return self.starts[first] << _HALF | self.ends[after - 1]
 
+    def passages_in(self, spans: np.ndarray, size: int) -> np.ndarray:
+        """The number of the first word of each passage that lies within one of the spans."""
+        bounds = self.starts.searchsorted(np.divmod(spans, 1 << _HALF)).T.tolist()
+        return np.concatenate([np.arange(first, after - size + 1) for first, after in bounds])
+
 
 @dataclass(frozen=True)
 class Units:
@@ -63,18 +73,18 @@ class Units:
         return _struct_lists(found, _UNIT_FIELDS)
 
     def passages(self, rows: pa.StructArray) -> pa.ListArray:
-        """The single passages of each ``text`` that lie within one of its ``spans``.
+        """The single passages of each ``text`` that lie within one of its ``contested`` spans.
 
-        They all have one length, so a digest can be two fixed odd-weighted sums of word hashes.
+        They all have one length, so the number of its first ``word`` places one, and a digest can
+        be two fixed odd-weighted sums of word hashes.
         """
         found, size = [], self.passage_words
         weights = _word_hashes(" ".join(map(str, range(2 * size)))).reshape(2, size) | 1
-        for text, spans in zip(rows.field("text").to_pylist(), rows.field("spans")):
-            words, (starts, ends) = _Words(text), np.divmod(spans.values.to_numpy(), 1 << _HALF)
-            bounds = zip(words.starts.searchsorted(starts), words.starts.searchsorted(ends))
-            firsts = np.concatenate([np.arange(first, after - size + 1) for first, after in bounds])
+        for text, spans in zip(rows.field("text").to_pylist(), rows.field("contested")):
+            words = _Words(text)
+            firsts = words.passages_in(spans.values.to_numpy(), size)
             digests = sliding_window_view(words.hashes, size)[firsts] @ weights.T
-            found.append(np.column_stack([words.spans(firsts, firsts + size), digests]))
+            found.append(np.column_stack([firsts, digests]))
         return _struct_lists(found, _PASSAGE_FIELDS)
 
     def _separated(self, text: str, words: _Words) -> list[tuple[int, int]]:
@@ -98,17 +108,33 @@ class Units:
         return dict(zip(ranges, zip(anchors.tolist(), uses.tolist())))
 
 
-def cut_units(rows: pa.StructArray) -> pa.StructArray:
-    """Each ``text`` without its ``spans``, and those spans merged; null for a null text."""
+def cut_units(rows: pa.StructArray, passage_words: int | None = None) -> pa.StructArray:
+    """Each ``text`` without the repeats ``found`` in it, and their spans merged; null without any.
+
+    The repeats are the ``spans`` and, with ``passage_words``, the passages within the ``contested``
+    spans whose first word is not listed as ``staying``.
+    """
     results = [
-        None if text is None else _cut(text, spans.values.to_numpy())
-        for text, spans in zip(rows.field("text").to_pylist(), rows.field("spans"))
+        None if text is None else _cut(text, _repeats(text, found, passage_words))
+        for text, found in zip(rows.field("text").to_pylist(), rows.field("found"))
     ]
     span = pa.struct({"start": pa.int32(), "end": pa.int32()})
     return pa.array(results, pa.struct({"text": pa.string(), "spans": pa.list_(span)}))
 
 
-def _cut(text: str, spans: np.ndarray) -> dict:
+def _repeats(text: str, found: pa.StructScalar, size: int | None) -> np.ndarray:
+    spans = found["spans"].values.to_numpy()
+    if size is None or not len(found["contested"]):
+        return spans
+    words = _Words(text)
+    contested = words.passages_in(found["contested"].values.to_numpy(), size)
+    losing = contested[~np.isin(contested, found["staying"].values.to_numpy())]
+    return np.append(spans, words.spans(losing, losing + size))
+
+
+def _cut(text: str, spans: np.ndarray) -> dict | None:
+    if not len(spans):
+        return None
     starts, ends = np.sort(np.divmod(spans, 1 << _HALF))
     apart = starts[1:] > ends[:-1]
     starts, ends = starts[np.append(True, apart)].tolist(), ends[np.append(apart, True)].tolist()

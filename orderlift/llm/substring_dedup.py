@@ -13,13 +13,15 @@ therefore hold a repeat only if a different run has its anchor, and only then is
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlift.llm.documents import Carried, document_key, per_document, whole_text
+from orderlift.llm.documents import Carried, document_key, has_unique_ids, per_document, whole_text
 from orderlift.llm.execution import batch_function, lookup, settle, with_findings
 from orderlift.llm.kernels.units import CUT_TYPE, PASSAGES_TYPE, UNITS_TYPE, Units, cut_units
+from orderlift.operators.skew import fits_broadcast, shuffle_partitions
 
 SEPARATORS = {"line": r"\n", "paragraph": r"\n[ \t\r]*\n"}
 
@@ -47,22 +49,29 @@ def remove_repeated_substrings(
         raise ValueError("a unit needs at least one word")
     scheme = Units(SEPARATORS[unit], min_words, passage_words)
     table = Carried(docs)
-    rows = table.rows.withColumn("key", document_key(*map(table.column, rank_by)))
-    texts = rows.select("key", whole_text().alias("text"))
-    of_text = batch_function(scheme.of_texts, UNITS_TYPE)(F.col("text"))
-    units = settle(texts.select("key", of_text.alias("units")))
+    by_id = not rank_by and has_unique_ids(table.rows)
+    key = document_key(*map(table.column, rank_by), unique_ids=by_id)
+    # The texts are joined twice, and Spark shuffles them once if both joins ask for the same rows
+    # and columns. So both get the null filter of an inner join, and the id comes back from the key.
+    rows = table.rows.withColumn("key", key).where(F.col("key").isNotNull())
+    doc_id = F.col("key" if by_id else "key.doc_id")
+    of_text = batch_function(scheme.of_texts, UNITS_TYPE)(whole_text())
+    units = settle(rows.select("key", of_text.alias("units")))
     firsts = settle(_earliest(units))
-    repeats = _all_but(firsts, units)
-    if passage_words is not None:
-        passages = settle(_contested_passages(firsts, texts, scheme))
-        both = repeats.union(_all_but(_earliest(passages), passages))
-        repeats = both.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-
-    # Only the texts that lose something go to Python.
-    losing = F.when(F.col("spans").isNotNull(), whole_text()).alias("text")
-    cut = batch_function(cut_units, CUT_TYPE)(F.struct(losing, "spans"))
+    repeats = settle(_all_but(firsts, units))
+    if passage_words is None:
+        findings = repeats.select("key", F.struct("spans").alias("found"))
+    else:
+        contested = settle(_contested_runs(firsts))
+        passages = _contested_passages(contested, rows, scheme, rows_repeat=not by_id)
+        findings = _gathered(repeats, contested, _earliest(passages))
+
+    # Only the texts that may lose something go to Python.
+    losing = F.when(F.col("found").isNotNull(), whole_text()).alias("text")
+    cut = batch_function(partial(cut_units, passage_words=passage_words), CUT_TYPE)
+    judged = with_findings(rows, findings)
     return table.restore(
-        with_findings(rows, settle(repeats)).withColumn("cut", cut),
+        judged.withColumns({"doc_id": doc_id, "cut": cut(F.struct(losing, "found"))}),
         text=F.coalesce("cut.text", "text"),
         removed_spans=F.coalesce("cut.spans", F.array()),
     )
@@ -82,21 +91,53 @@ def _all_but(firsts: DataFrame, units: DataFrame) -> DataFrame:
     """
     every = units.select("key", F.col("units.span").alias("every")).dropDuplicates(["key"])
     staying = F.coalesce("spans", F.array())
-    judged = every.join(_by_document(firsts), "key", "left")
+    judged = every.join(_spans_by_document(firsts, "spans"), "key", "left")
     losing = judged.where(F.size("every") > F.size(staying))
     return losing.select("key", F.array_except("every", staying).alias("spans"))
 
 
-def _contested_passages(firsts: DataFrame, texts: DataFrame, scheme: Units) -> DataFrame:
-    """As ``units``, the passages of those distinct runs whose anchor is used more than once."""
+def _contested_runs(firsts: DataFrame) -> DataFrame:
+    """Per document, as ``contested``, the spans of distinct runs whose anchor is used again."""
     runs = firsts.where(F.col("anchor_uses") > 0)
     uses = runs.groupBy("anchor").agg(F.sum("anchor_uses").alias("uses"))
     shared = uses.where(F.col("uses") > 1).select("anchor")
-    contested = settle(_by_document(lookup(runs, shared, ["anchor"], "left_semi", spread_by="key")))
-    passages = batch_function(scheme.passages, PASSAGES_TYPE)(F.struct("text", "spans"))
-    opened = texts.dropDuplicates(["key"]).join(contested, "key")
-    return opened.select("key", passages.alias("units"))
+    contested = lookup(runs, shared, ["anchor"], "left_semi", spread_by="key")
+    return _spans_by_document(contested, "contested")
 
 
-def _by_document(units: DataFrame) -> DataFrame:
-    return per_document(units, F.collect_list("span").alias("spans"))
+def _contested_passages(
+    contested: DataFrame, rows: DataFrame, scheme: Units, *, rows_repeat: bool
+) -> DataFrame:
+    """As ``units``, the passages of the contested runs, once per document."""
+    if not fits_broadcast(contested):
+        # A partition's spans are far smaller than its texts, which a hash join need not sort.
+        contested = contested.hint("shuffle_hash")
+    opened = with_findings(rows, contested).where(F.col("contested").isNotNull())
+    if rows_repeat:
+        opened = opened.select("key", "text", "contested").dropDuplicates(["key"])
+    passages = batch_function(scheme.passages, PASSAGES_TYPE)
+    units = passages(F.struct(whole_text().alias("text"), "contested"))
+    return opened.select("key", units.alias("units"))
+
+
+def _gathered(repeats: DataFrame, contested: DataFrame, staying: DataFrame) -> DataFrame:
+    """Per document, all that was ``found``, in the form that ``cut_units`` takes."""
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    found = F.struct(
+        F.flatten(F.collect_list("spans")).alias("spans"),
+        F.flatten(F.collect_list("contested")).alias("contested"),
+        F.collect_list("word").alias("staying"),
+    )
+    return _by_document(reduce(stack, (repeats, contested, staying)), found.alias("found"))
+
+
+def _spans_by_document(units: DataFrame, name: str) -> DataFrame:
+    return _by_document(units.select("key", "span"), F.collect_list("span").alias(name))
+
+
+def _by_document(rows: DataFrame, aggregate: Column) -> DataFrame:
+    """Gather rows after one shuffle by ``key``, which serves a following join as well.
+
+    A task holds few rows of each document, so lists made ahead of the shuffle would only add bytes.
+    """
+    return per_document(rows.repartition(shuffle_partitions(rows), "key"), aggregate)

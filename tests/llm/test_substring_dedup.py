@@ -7,13 +7,14 @@ import string
 import unicodedata
 
 import pytest
+from pyspark.sql import DataFrame
 
 from orderlift.llm import queries
 from orderlift.llm.substring_dedup import remove_repeated_substrings
 from tests.compare import assert_same_rows
 from tests.llm import samples
 from tests.llm.samples import prose
-from tests.support import table
+from tests.support import physical_plan, settings, table
 
 
 def plainly_cleaned(rows: list[tuple]) -> list[tuple]:
@@ -40,12 +41,38 @@ def plainly_cleaned(rows: list[tuple]) -> list[tuple]:
     return [results[row] for row in rows]
 
 
+def as_tuples(cleaned: DataFrame) -> list[tuple]:
+    return [(i, text, list(map(tuple, spans)), n) for i, text, spans, n in cleaned.collect()]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_standard_documents_and_odd_rows(spark, mixed_rows, tmp_path):
     rows = [*mixed_rows, (2000, "again " * 120), (2001, f"{prose(20)} 😀 {prose(21)} {prose(20)}")]
     cleaned = queries.substring_dedup(spark, samples.write_corpus(tmp_path, documents=rows))
-    found = [(i, text, list(map(tuple, spans)), n) for i, text, spans, n in cleaned.collect()]
-    assert_same_rows(found, plainly_cleaned(rows))
+    assert_same_rows(as_tuples(cleaned), plainly_cleaned(rows))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_unique_ids_stand_for_their_documents_whatever_the_text(spark, mixed_rows, tmp_path):
+    texts = [*(text for _, text in mixed_rows), "again " * 120]
+    rows = [(100 - place, text) for place, text in enumerate(texts)]
+    cleaned = queries.substring_dedup(spark, samples.write_corpus(tmp_path, documents=rows))
+    assert "text_hash" not in physical_plan(cleaned)
+    assert_same_rows(as_tuples(cleaned), plainly_cleaned(rows))
+
+
+@pytest.mark.parametrize("ids", [(3, 1, 2, 4), (3, 1, 2, 2), (3, 1, 2, None)], ids=str)
+def test_the_texts_are_shuffled_once(spark, tmp_path, ids):
+    texts = [f"{prose(seed, 30)} {prose(40, 70)}" for seed in (41, 42, 43, 43)]
+    rows = [*zip(ids, texts), (5, None), (6, "")]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cleaned = queries.substring_dedup(spark, samples.write_corpus(tmp_path, documents=rows))
+        assert_same_rows(as_tuples(cleaned), plainly_cleaned(rows))
+    assert re.search(r"ReusedExchange \[text#", physical_plan(cleaned))
+
+
+def test_a_corpus_without_documents(spark, tmp_path):
+    assert not queries.substring_dedup(spark, samples.write_corpus(tmp_path)).collect()
 
 
 def test_a_passage_inside_a_line_is_cut_out_exactly(spark):
