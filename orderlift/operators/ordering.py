@@ -58,16 +58,23 @@ def first_two(
     return df.withColumn(_ROW, rank).where(F.col(_ROW) <= 2).groupBy(*groups).agg(*picks)
 
 
+def sorted_in_groups(df: DataFrame, groups: Sequence[str], order: SortKeys) -> DataFrame:
+    """The saved copy that ``with_running`` works on, for callers that have further use for it."""
+    return _range_blocks(df, [*groups, *order])
+
+
 def with_running(
-    df: DataFrame, groups: Sequence[str], order: SortKeys, folds: Mapping[str, Fold]
+    df: DataFrame, groups: Sequence[str], order: SortKeys | None, folds: Mapping[str, Fold]
 ) -> DataFrame:
     """Fold columns along an order within groups of any size.
 
     For each column in ``folds`` this adds ``<column>_before``, its fold over the group's earlier
     rows (null on the first), and ``<column>_total``, its fold over the whole group. A fold must
     be able to combine its own partial results, as ``F.sum``, ``F.max`` and ``F.last`` can.
+    The ``order`` is None for a table that comes from ``sorted_in_groups``.
     """
-    return _folded(_range_blocks(df, [*groups, *order]), groups, folds)
+    blocks = df if order is None else sorted_in_groups(df, groups, order)
+    return _folded(blocks, groups, folds)
 
 
 def with_running_by_number(df: DataFrame, sequence: str, folds: Mapping[str, Fold]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlift.functions.times import elapsed_days, format_to_second
 from orderlift.operators.joins import attach
-from orderlift.operators.ordering import with_running
+from orderlift.operators.ordering import sorted_in_groups, with_running
 from orderlift.operators.skew import find_hot_keys
 from orderlift.plans import months
 from orderlift.plans.audience import CUSTOMER, row_id
@@ -42,7 +42,7 @@ def enrich_orders(joined: DataFrame, month: months.Period = F.month) -> DataFram
     hot = find_hot_keys(orders, CUSTOMER)
     history = _history_in_one_task(orders.where(~hot.matches))
     if hot:
-        history = history.unionByName(_history_across_tasks(orders.where(hot.matches)))
+        history = history.unionByName(_history_across_tasks(hot.rows_of(orders)))
     derived = {
         "order_key": order_key(),
         "gap_days": elapsed_days(F.col("prev_order_ts"), F.col("order_ts")),
@@ -72,9 +72,11 @@ def _history_in_one_task(orders: DataFrame) -> DataFrame:
 
 
 def _history_across_tasks(orders: DataFrame) -> DataFrame:
-    running = with_running(orders, CUSTOMER, _time_order(orders), {"order_ts": F.last})
+    # The sorted copy holds only these customers, so their totals need no pass over all orders.
+    blocks = sorted_in_groups(orders, CUSTOMER, _time_order(orders))
+    running = with_running(blocks, CUSTOMER, order=None, folds={"order_ts": F.last})
     previous = running.withColumnRenamed("order_ts_before", "prev_order_ts").drop("order_ts_total")
-    totals = months.with_lifetime(months.order_totals(orders, months.MONTH_KEY))
+    totals = months.with_lifetime(months.order_totals(blocks, months.MONTH_KEY))
     return attach(
         previous,
         materialize(totals.drop("first_order_ts")),

@@ -95,9 +95,11 @@ class KeyedTable:
         self._write(self._merged(folders[first:]), kind, max(in_use))
 
     def _merged(self, folders: Sequence[str]) -> DataFrame:
-        rows = self._scan(folders)
+        # Nothing replaces the rows of the last folder, so only the earlier ones take the join.
+        rows = self._scan(folders[-1:])
         if len(folders) > 1:
-            rows = self._newest(rows, self._scan(folders[1:]))
+            earlier = self._newest(self._scan(folders[:-1]), self._scan(folders[1:]))
+            rows = earlier.select(*rows.columns).union(rows)
         return rows.select(*self.schema.names)
 
     def _newest(self, rows: DataFrame, changes: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import gzip
 import io
+import json
 import tarfile
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -63,6 +64,34 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def task_metrics(spark: SparkSession, step: Callable[[], object], log_folder: Path) -> list[dict]:
+    """The metrics of each of a step's tasks, by an event log of that step alone."""
+    log_folder.mkdir()
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "step", jvm.scala.Option.empty(), jvm.java.net.URI(log_folder.as_uri()), conf
+    )
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        step()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(listener)
+        listener.stop()
+    (log,) = log_folder.rglob("events_*")
+    tasks = (event.get("Task Metrics") for event in map(json.loads, log.read_text().splitlines()))
+    return [task for task in tasks if task]
+
+
+def rows_read(spark: SparkSession, step: Callable[[], object], log_folder: Path) -> int:
+    """The rows that all of a step's scans read."""
+    tasks = task_metrics(spark, step, log_folder)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a while."""

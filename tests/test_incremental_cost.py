@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -18,6 +17,7 @@ from orderlift.streaming.monitor import LiftMonitor
 from orderlift.streaming.orders import FirstCopies
 from orderlift.streaming.recency import CustomerRecency
 from orderlift.streaming.totals import CustomerMonths
+from tests.support import task_metrics
 
 Step = Callable[[], object]
 
@@ -62,25 +62,9 @@ def refreshed(out: JobFolder, history: DataFrame, batch: DataFrame) -> Step:
 
 
 def shuffled_rows(spark: SparkSession, step: Step, log_folder: Path) -> int:
-    """The rows that a step writes to shuffles, by an event log of that step alone."""
-    log_folder.mkdir()
-    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
-    conf = context.getConf().set("spark.eventLog.compress", "false")
-    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "step", jvm.scala.Option.empty(), jvm.java.net.URI(log_folder.as_uri()), conf
-    )
-    context.listenerBus().waitUntilEmpty()
-    listener.start()
-    context.addSparkListener(listener)
-    try:
-        step()
-        context.listenerBus().waitUntilEmpty()
-    finally:
-        context.removeSparkListener(listener)
-        listener.stop()
-    (log,) = log_folder.rglob("events_*")
-    tasks = (event.get("Task Metrics") for event in map(json.loads, log.read_text().splitlines()))
-    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks if task)
+    """The rows that a step writes to shuffles."""
+    tasks = task_metrics(spark, step, log_folder)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
 STREAMS = (FirstCopies, CustomerRecency, CustomerMonths, LiftMonitor)
