@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import replace
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from orderlift import schemas
 from orderlift.concurrency import run_together
 from orderlift.functions.text import from_text
 from orderlift.jobs.folder import JobFolder
+from orderlift.operators.keys import tally_keys
 from orderlift.operators.profile import null_counts
 from orderlift.operators.reshape import stacked
 from orderlift.plans import audience
@@ -77,20 +79,19 @@ def ingest(inputs: Inputs, out: JobFolder, load_date: date) -> DataFrame:
 
     Failed key checks are reported, with the keys of the rows behind them, and do not stop the job.
     """
+    members = save_audience(inputs.consumers, inputs.assignments, out)
+    # Both joins share one sample, which is not taken if an earlier run has finished them.
+    hot = cache(lambda: audience.hot_customers(inputs.orders, members))
 
     def keep_orders() -> DataFrame:
-        known = audience.known_orders(inputs.orders, inputs.consumers)
+        known = audience.known_orders(inputs.orders, inputs.consumers, hot())
         return audience.for_storage(known, load_date)
 
-    members, orders = run_together(
-        out.spark,
-        lambda: save_audience(inputs.consumers, inputs.assignments, out),
-        lambda: out.table(KEPT_ORDERS, keep_orders),
-    )
+    orders = out.table(KEPT_ORDERS, keep_orders)
     checks = {"orders": (orders, schemas.ORDER_KEY)}
     joined, _ = run_together(
         out.spark,
-        lambda: out.table(JOINED_ORDERS, lambda: audience.join_audience(orders, members)),
+        lambda: out.table(JOINED_ORDERS, lambda: audience.join_audience(orders, members, hot())),
         lambda: _report_keys("order_keys", checks, out),
     )
     return joined
@@ -134,12 +135,14 @@ def audit_keys(files: DataFrame, out: JobFolder) -> DataFrame:
 
 def _report_keys(name: str, checks: KeyChecks, out: JobFolder) -> DataFrame:
     """Report the checks' results, and save and return the rows that fail them."""
-    failing, _ = run_together(
-        out.spark,
-        lambda: out.table(f"reports/{name}_failing", lambda: key_failures(checks)),
-        lambda: out.report(name, lambda: key_report(checks)),
-    )
-    return failing
+
+    @cache
+    def tallies() -> dict[str, DataFrame]:
+        counts = (partial(tally_keys, *check) for check in checks.values())
+        return dict(zip(checks, run_together(out.spark, *counts)))
+
+    out.report(name, lambda: key_report(checks, tallies()))
+    return out.table(f"reports/{name}_failing", lambda: key_failures(checks, tallies()))
 
 
 def _csv_dataset(records: DataFrame, dataset: str, schema: StructType) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Spark broadcasts a side whose size is within the session's limit; beyond it the join shuffles,
 with the hot keys salted. Only ``narrowed`` asks for a broadcast, of rows that it has counted.
+Finding the hot keys takes a pass over the rows, which a caller who knows them spares with ``hot``.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ def merge(
     match_nulls: bool = True,
     suffixes: tuple[str, str] = ("_x", "_y"),
     spread_by: Sequence[str] = (),
+    hot: tuple[HotKeys, HotKeys] | None = None,
 ) -> DataFrame:
     """Join two tables the way pandas does; a key may be frequent on either side.
 
@@ -49,7 +51,7 @@ def merge(
         side.withColumnsRenamed({name: name + suffix for name in clashes})
         for side, suffix in zip((left, right), suffixes)
     )
-    hot_left, hot_right = _hot_keys_of_both(left, right, keys, how)
+    hot_left, hot_right = _hot_keys_of_both(left, right, keys, how, hot)
     return salted_join(
         left,
         right,
@@ -70,10 +72,14 @@ def attach(
     *,
     match_nulls: bool = False,
     spread_by: Sequence[str] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join rows to a lookup table that has only a few rows per key, such as an aggregate."""
     rows, lookup = _with_equal_key_types(rows, lookup, keys)
-    hot = NO_HOT_KEYS if fits_broadcast(lookup) else find_hot_keys(rows, keys)
+    if fits_broadcast(lookup):
+        hot = NO_HOT_KEYS
+    elif hot is None:
+        hot = find_hot_keys(rows, keys)
     return salted_join(
         rows, lookup, keys, how, hot_left=hot, match_nulls=match_nulls, spread_by=spread_by
     )
@@ -86,10 +92,13 @@ def keep_matching(
     *,
     match_nulls: bool = False,
     spread_by: Sequence[str] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The rows whose key occurs in the other table, each once however often it occurs there."""
     listed = others.select(*keys).distinct()
-    return attach(rows, listed, keys, "left_semi", match_nulls=match_nulls, spread_by=spread_by)
+    return attach(
+        rows, listed, keys, "left_semi", match_nulls=match_nulls, spread_by=spread_by, hot=hot
+    )
 
 
 def drop_matching(
@@ -169,13 +178,17 @@ def _join_type(how: str) -> str:
 
 
 def _hot_keys_of_both(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    known: tuple[HotKeys, HotKeys] | None,
 ) -> tuple[HotKeys, HotKeys]:
     """Hot keys per side; none are looked for if the join will not shuffle."""
     candidates = {"inner": (right, left), "left": (right,), "right": (left,), "full": ()}[how]
     if any(fits_broadcast(side) for side in candidates):
         return NO_HOT_KEYS, NO_HOT_KEYS
-    return find_hot_sides(left, right, keys)
+    return known or find_hot_sides(left, right, keys)
 
 
 def _with_equal_key_types(

@@ -7,19 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlift.functions.missing import any_missing
+from orderlift.functions.missing import any_missing, named
 from orderlift.operators.joins import attach
+from orderlift.operators.skew import counted_hot_keys, fits_broadcast
+from orderlift.workspace import materialize
 
+_IS_TOTAL = "_is_total"
 
-def check_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
+
+def tally_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Save the ``n_copies`` of each repeated or incomplete key, and a row with the table's size.
+
+    Given as ``tally``, this spares the other checks their own passes to count and sample the table.
+    """
+    counts = df.groupingSets([list(key), []], *key).agg(
+        F.count("*").alias("n_copies"), (F.grouping_id() != 0).alias(_IS_TOTAL)
+    )
+    is_bad = (F.col("n_copies") > 1) | any_missing(df, key)
+    return materialize(counts.where(F.col(_IS_TOTAL) | is_bad))
+
+
+def check_key(df: DataFrame, key: Sequence[str], tally: DataFrame | None = None) -> DataFrame:
     """One row: ``n_rows``, ``status``, ``n_bad_rows`` and ``passed``.
 
     Missing values are reported first (``nulls``), and only without them repeated keys
     (``duplicates``, first copies counted too). Otherwise, and for no rows, the status is ``ok``.
     """
-    counts = df.groupBy(*key).agg(F.count("*").alias("_rows"))
-    verdict = _verdict(F.col("_rows"), any_missing(df, key))
-    return counts.agg(verdict.alias("verdict")).select("verdict.*")
+    if tally is None:
+        counts = df.groupBy(*key).agg(F.count("*").alias("_rows"))
+        verdict = _verdict(F.col("_rows"), any_missing(df, key))
+        return counts.agg(verdict.alias("verdict")).select("verdict.*")
+    verdict = _verdict(F.when(~F.col(_IS_TOTAL), F.col("n_copies")), any_missing(df, key))
+    n_rows = F.coalesce(F.sum(F.when(F.col(_IS_TOTAL), F.col("n_copies"))), F.lit(0))
+    return tally.agg(verdict.withField("n_rows", n_rows).alias("verdict")).select("verdict.*")
 
 
 def check_key_in_stages(df: DataFrame, key: Sequence[str], full_key: Sequence[str]) -> DataFrame:
@@ -51,12 +71,28 @@ def null_key_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def duplicate_key_rows(
-    df: DataFrame, key: Sequence[str], spread_by: Sequence[str] = ()
+    df: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str] = (),
+    tally: DataFrame | None = None,
+    *,
+    or_missing: bool = False,
 ) -> DataFrame:
-    """Every row whose key occurs more than once, with ``n_copies``. Null equals null."""
-    counts = df.groupBy(*key).agg(F.count("*").alias("n_copies"))
-    repeated = counts.where(F.col("n_copies") > 1)
-    return attach(df, repeated, key, match_nulls=True, spread_by=spread_by)
+    """Every row whose key occurs more than once, with ``n_copies``. Null equals null.
+
+    With ``or_missing``, the other rows that lack a key column come along in the same pass.
+    """
+    if tally is None:
+        counts = df.groupBy(*key).agg(F.count("*").alias("n_copies"))
+    else:
+        counts = tally.where(~F.col(_IS_TOTAL)).drop(_IS_TOTAL)
+    wanted = counts.where(F.col("n_copies") > 1)
+    if or_missing:
+        wanted = wanted.union(null_key_rows(counts.where(F.col("n_copies") == 1), key))
+    hot = None
+    if tally is not None and not fits_broadcast(wanted):
+        hot = counted_hot_keys(tally, key, "n_copies", _IS_TOTAL)
+    return attach(df, wanted, key, match_nulls=True, spread_by=spread_by, hot=hot)
 
 
 def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -67,18 +103,23 @@ def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return duplicate_key_rows(df, key).drop("n_copies").withColumn("status", F.lit("duplicates"))
 
 
-def failing_rows(df: DataFrame, key: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
+def failing_rows(
+    df: DataFrame, key: Sequence[str], spread_by: Sequence[str] = (), tally: DataFrame | None = None
+) -> DataFrame:
     """All rows that break a key, with their ``problem``.
 
     It is ``nulls``, with the ``null_columns`` named, or among the other rows ``duplicates``, with
     ``n_copies``.
     """
+    tally = tally_keys(df, key) if tally is None else tally
+    incomplete = any_missing(df, key)
     missing = F.concat_ws(",", *(F.when(any_missing(df, [name]), name) for name in key))
-    details = {"problem": F.lit("nulls"), "null_columns": missing}
-    incomplete = null_key_rows(df, key).withColumns(details)
-    repeated = duplicate_key_rows(df.where(~any_missing(df, key)), key, spread_by)
-    labelled = repeated.withColumn("problem", F.lit("duplicates"))
-    return incomplete.unionByName(labelled, allowMissingColumns=True)
+    return duplicate_key_rows(df, key, spread_by, tally, or_missing=True).select(
+        *map(named, df.columns),
+        F.when(incomplete, "nulls").otherwise("duplicates").alias("problem"),
+        F.when(incomplete, missing).alias("null_columns"),
+        F.when(~incomplete, F.col("n_copies")).alias("n_copies"),
+    )
 
 
 def _verdict(rows: Column, incomplete: Column) -> Column:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from orderlift.operators.reshape import aliased
 
@@ -76,14 +76,15 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     There can be at most twice as many as partitions, which bounds what is fetched. The counts
     come from a sample: they only choose how rows are spread, never which rows come out.
     """
-    most = 2 * shuffle_partitions(df)
     sample = df.select(_as_text(keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
     # The roll-up adds the sample's size as a row with a null key, and no count is larger.
-    counts = sample.rollup("key").count().where(F.col("count") >= MIN_HOT_ROWS * SAMPLE_FRACTION)
-    largest = counts.orderBy(F.desc("count")).take(most + 1)
-    sample_size = max((count for _, count in largest), default=0)
-    hot = (tuple(key) for key, count in largest if key is not None and count * most >= sample_size)
-    return HotKeys(tuple(keys), frozenset(hot))
+    return _hottest(sample.rollup("key").count(), keys, MIN_HOT_ROWS * SAMPLE_FRACTION)
+
+
+def counted_hot_keys(counts: DataFrame, keys: Sequence[str], count: str, is_total: str) -> HotKeys:
+    """``find_hot_keys`` without a sample, from a ``count`` per key and a row with their total."""
+    key = F.when(~F.col(is_total), _as_text(keys))
+    return _hottest(counts.select(key, count).toDF("key", "count"), keys, MIN_HOT_ROWS)
 
 
 def find_hot_sides(
@@ -96,17 +97,20 @@ def find_hot_sides(
     """
     most = 2 * shuffle_partitions(left)
     floors = {"n_left": MIN_HOT_ROWS, "n_right": MIN_HOT_ROWS, "n_pairs": MIN_HOT_PAIRS}
-    loads = _estimated_loads(left, right, keys)
-    rankings = (
-        loads.where(F.col(measure) >= floor).orderBy(F.desc(measure)).limit(most + 1)
-        for measure, floor in floors.items()
-    )
-    largest = reduce(DataFrame.union, rankings).collect()
+
+    def ranking(measure: str) -> Column:
+        load = F.col(measure)
+        entry = F.struct(load.alias("load"), "key", "n_left", "n_right")
+        candidate = F.when(load >= floors[measure], entry)
+        # Spark's top-k aggregate has no public name yet. It ranks by all measures in one pass.
+        largest = InternalFunction.collect_top_k(candidate, most, False)
+        return F.struct(F.sum(load).alias("total"), largest.alias("largest")).alias(measure)
+
+    rankings = _estimated_loads(left, right, keys).agg(*map(ranking, floors)).first()
 
     def hot_by(measure: str) -> list[Row]:
-        total = max((row[measure] for row in largest), default=0)
-        least = max(floors[measure], total / most)
-        return [row for row in largest if row.key is not None and row[measure] >= least]
+        total, largest = rankings[measure]
+        return [row for row in largest if row.load >= total / most]
 
     def as_keys(rows: Iterable[Row]) -> HotKeys:
         return HotKeys(tuple(keys), frozenset(tuple(row.key) for row in rows))
@@ -181,8 +185,17 @@ def salted_join(
     return joined.drop(_SALT, _IS_COPY, *twins.values())
 
 
+def _hottest(counts: DataFrame, keys: Sequence[str], least: float) -> HotKeys:
+    """The hot keys by a ``count`` per ``key``, where a null key stands for all rows."""
+    most = 2 * shuffle_partitions(counts)
+    largest = counts.where(F.col("count") >= least).orderBy(F.desc("count")).take(most + 1)
+    total = max((count for _, count in largest), default=0)
+    hot = (tuple(key) for key, count in largest if key is not None and count * most >= total)
+    return HotKeys(tuple(keys), frozenset(hot))
+
+
 def _estimated_loads(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``n_left``, ``n_right`` and ``n_pairs`` per ``key``, and under a null key their totals."""
+    """``n_left``, ``n_right`` and ``n_pairs`` per ``key``."""
     sides = (
         side.select(_as_text(keys).alias("key"), F.lit(is_left).alias("is_left"))
         for side, is_left in ((left, True), (right, False))
@@ -191,8 +204,7 @@ def _estimated_loads(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     n_left = F.count_if("is_left") / SAMPLE_FRACTION
     n_right = F.count_if(~F.col("is_left")) / SAMPLE_FRACTION
     loads = {"n_left": n_left, "n_right": n_right, "n_pairs": n_left * n_right}
-    per_key = sample.groupBy("key").agg(*aliased(loads))
-    return per_key.rollup("key").agg(*(F.sum(name).alias(name) for name in loads))
+    return sample.groupBy("key").agg(*aliased(loads))
 
 
 def _with_salt(

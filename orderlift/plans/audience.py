@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderlift.functions.numbers import nan_to_null
 from orderlift.functions.times import parse_instant
 from orderlift.operators.joins import drop_matching, keep_matching, merge
+from orderlift.operators.skew import HotKeys, find_hot_sides, fits_broadcast
 from orderlift.schemas import DATE, PERSONAL_OR_UNUSED_FIELDS, TEXT
 from orderlift.sources.tables import Inputs
 from orderlift.workspace import materialize
@@ -19,6 +20,9 @@ CUSTOMER = ("customer_id",)
 AUDIENCE_COLUMNS = ("customer_id", "arm", "active", "created_at")
 ORDER_COLUMNS = ("record_no", "order_id", "customer_id", "merchant_id", "order_ts", "amount")
 
+# The customers that are hot among the orders, and those that are hot in the audience.
+HotCustomers = tuple[HotKeys, HotKeys]
+
 
 def build_audience(consumers: DataFrame, assignments: DataFrame) -> DataFrame:
     """All assigned customers and all consumers, matched where possible.
@@ -29,9 +33,19 @@ def build_audience(consumers: DataFrame, assignments: DataFrame) -> DataFrame:
     return merge(arms(assignments), _statuses(consumers), CUSTOMER, "outer", match_nulls=False)
 
 
-def known_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def hot_customers(orders: DataFrame, audience: DataFrame) -> HotCustomers | None:
+    """One sample for ``known_orders`` and ``join_audience``; None if the latter needs none."""
+    if fits_broadcast(audience) or fits_broadcast(orders.drop(*PERSONAL_OR_UNUSED_FIELDS)):
+        return None
+    return find_hot_sides(orders, audience, CUSTOMER)
+
+
+def known_orders(
+    orders: DataFrame, customers: DataFrame, hot: HotCustomers | None = None
+) -> DataFrame:
     """The orders whose customer is listed, each once. A null id matches nothing."""
-    return keep_matching(orders, customers, CUSTOMER, spread_by=row_id(orders))
+    on_either_side = None if hot is None else hot[0] | hot[1]
+    return keep_matching(orders, customers, CUSTOMER, spread_by=row_id(orders), hot=on_either_side)
 
 
 def unknown_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -45,9 +59,13 @@ def for_storage(orders: DataFrame, load_date: date) -> DataFrame:
     return orders.drop(*PERSONAL_OR_UNUSED_FIELDS).withColumn("ingestion_date", stamp)
 
 
-def join_audience(orders: DataFrame, audience: DataFrame) -> DataFrame:
+def join_audience(
+    orders: DataFrame, audience: DataFrame, hot: HotCustomers | None = None
+) -> DataFrame:
     """One row per order and audience row of its customer."""
-    return merge(orders, audience, CUSTOMER, "inner", match_nulls=False, spread_by=row_id(orders))
+    return merge(
+        orders, audience, CUSTOMER, "inner", match_nulls=False, spread_by=row_id(orders), hot=hot
+    )
 
 
 def joined_orders(inputs: Inputs, load_date: date | None = None) -> DataFrame:

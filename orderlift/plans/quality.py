@@ -32,18 +32,21 @@ _TRACES = ("file_path", "row_no", "record_no", "line_no")
 KeyChecks = Mapping[str, tuple[DataFrame, Sequence[str]]]
 
 
-def key_report(checks: KeyChecks) -> DataFrame:
-    """The result of each named check of a table's key."""
-    return stacked("check_name", {name: keys.check_key(*check) for name, check in checks.items()})
+def key_report(checks: KeyChecks, tallies: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """The result of each named check of a table's key, from its ``tally_keys`` if that is given."""
+    tallies = tallies or {}
+    results = {name: keys.check_key(*check, tallies.get(name)) for name, check in checks.items()}
+    return stacked("check_name", results)
 
 
-def key_failures(checks: KeyChecks) -> DataFrame:
+def key_failures(checks: KeyChecks, tallies: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The ``failing_rows`` of each named check, with nothing but their key and their origin."""
+    tallies = tallies or {}
     found = []
     for name, (rows, key) in checks.items():
         traces = [column for column in _TRACES if column in rows.columns]
         named = rows.select(F.lit(name).alias("check_name"), *traces, *key)
-        found.append(keys.failing_rows(named, key, traces))
+        found.append(keys.failing_rows(named, key, traces, tallies.get(name)))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
 
 

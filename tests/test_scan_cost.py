@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+from datetime import date
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderlift.jobs import ingest
+from orderlift.operators import keys
 from orderlift.operators.skew import HotKeys
 from orderlift.plans.enrichment import enrich_orders
 from orderlift.sources.keyed_table import KeyedTable
+from orderlift.sources.tables import Inputs
 from orderlift.workspace import materialize
 from tests.compare import assert_same_rows
 from tests.support import paths_for_large_data, rows_read, settings, table, task_metrics
@@ -64,3 +71,54 @@ def test_a_keyed_table_is_read_without_shuffling_its_latest_upsert(spark, tmp_pa
         tasks = task_metrics(spark, lambda: keyed.read().collect(), tmp_path / "log")
         assert_same_rows(keyed.read(), latest.union(earlier.where("k = 'kept'")))
     assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 100
+
+
+def test_ingest_goes_over_the_orders_five_times(spark, out, tmp_path):
+    size = 20_000
+    when = "timestamp_ntz '2025-01-01'"
+    ids = spark.range(0, 10, 1, 1).selectExpr("string(id) AS customer_id")
+    consumers = ids.selectExpr("*", "true AS active", f"{when} AS created_at")
+    assignments = ids.selectExpr("*", "'target' AS is_target")
+    orders = spark.range(0, size, 1, 2).selectExpr(
+        "id AS record_no",
+        "string(nullif(id % 19990, 15)) AS order_id",
+        "string(id % 10) AS customer_id",
+        "'m' AS merchant_id",
+        f"{when} AS order_created_at",
+    )
+    inputs = Inputs(*map(materialize, (consumers, assignments, orders)))
+    day = date(2025, 3, 1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        read = rows_read(spark, lambda: ingest.ingest(inputs, out, day), tmp_path / "log")
+    assert size <= read < 5.1 * size
+    assert out.read(ingest.JOINED_ORDERS).count() == size
+    assert_same_rows(out.read("reports/order_keys"), [("orders", size, "nulls", 1, False)])
+    problems = out.read("reports/order_keys_failing").groupBy("problem", "n_copies").count()
+    assert_same_rows(problems, [("nulls", None, 1), ("duplicates", 2, 20)])
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_a_tally_gives_the_verdicts_and_failing_rows_of_odd_keys(spark, large):
+    sound = [(1, "a", 1.0), (2, "a ", 1.0), (3, "", 1.0)]
+    repeated = [(4, "b", 0.0), (5, "b", -0.0), (6, "b", 0.0)]
+    incomplete = [(7, "a", float("nan")), (8, None, 1.0), *[(9, None, None)] * 3]
+    key = ["k", "x"]
+    with paths_for_large_data(spark) if large else nullcontext():
+        for rows in ([], sound, sound + repeated, sound + repeated + incomplete):
+            df = table(spark, rows, "n long, k string, x double")
+            tally = keys.tally_keys(df, key)
+            assert_same_rows(keys.check_key(df, key, tally), keys.check_key(df, key))
+            failing = keys.failing_rows(df, key, ["n"], tally).drop(*key).collect()
+            assert len(failing) == len(rows[3:])
+    expected = [(n, "duplicates", None, 3) for n in (4, 5, 6)] + [(9, "nulls", "k,x", None)] * 3
+    assert_same_rows(failing, [*expected, (7, "nulls", "x", None), (8, "nulls", "k", None)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("hot_key", ["-1", "NULL"])
+def test_a_tally_spreads_a_hot_key_over_tasks(spark, hot_key):
+    df = spark.range(0, 10_000, 1, 2).selectExpr("id", f"if(id % 5 = 0, {hot_key}, id) AS k")
+    failing = keys.failing_rows(df, ["k"], ["id"]).select(F.spark_partition_id().alias("task"))
+    loads = [n for _, n in failing.groupBy("task").count().collect()]
+    assert sum(loads) == 2_000
+    assert max(loads) < 1_000
